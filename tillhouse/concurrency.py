@@ -1,0 +1,24 @@
+"""Submit independent Spark actions together, so that none leaves the cluster half idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run the actions at once, under the caller's job group, and return their results in order.
+
+    If any fails, the first error is raised after all of them have ended.
+    """
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+    return [action.result() for action in running]

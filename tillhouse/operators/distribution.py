@@ -1,0 +1,74 @@
+"""Joins and repartitioning that stay even when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.sources.scratch import stage
+
+_MOST_SALTED_KEYS = 1000
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """How many partitions a shuffle needs to keep every core busy."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal rows out to all cores ahead of costly work, if the scan has too few partitions."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def lookup(
+    rows: DataFrame,
+    members: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to ``members``. Null is a key like any other.
+
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Members within the session's broadcast
+    limit are broadcast, and the rows stay where they are. Beyond it both sides are shuffled, with
+    each of the commonest keys salted over all partitions. ``key_source`` may name a frame that is
+    cheaper than ``rows`` to count those keys in.
+    """
+    if not _fits_broadcast(members):
+        # Size estimates after joins and aggregates are far too high; a written table's is true.
+        members = stage(members)
+    if _fits_broadcast(members):
+        return _join(rows, F.broadcast(members), on, how)
+
+    width = shuffle_width(rows.sparkSession)
+    counts = (rows if key_source is None else key_source).groupBy(F.xxhash64(*on)).count()
+    commonest = counts.orderBy(F.desc("count")).take(min(width, _MOST_SALTED_KEYS))
+    salts = F.when(F.xxhash64(*on).isin([key for key, _ in commonest]), width).otherwise(1)
+    # The input partition tells identical rows apart, and is the same again in a repeated task.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts).cast("int")
+    salted = rows.withColumn("_salt", salt)
+    copies = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(salted, copies, [*on, "_salt"], how).drop("_salt")
+
+
+def with_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add to each row the ``values`` of its group; without ``by``, those of the only row."""
+    if by:
+        return lookup(rows, values, by)
+    only_row = values.select(F.struct("*")).scalar()
+    return rows.withColumn("_values", only_row).select(*rows.columns, "_values.*")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _join(rows: DataFrame, members: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    aliases = {key: f"_member_{key}" for key in on}
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
+    return rows.join(members.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

@@ -1,0 +1,75 @@
+"""Small files and folder listings, on any file system that the Spark session can reach."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the scheme of its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if the folder does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
+def scanned_files(scan: DataFrame) -> list[str]:
+    """The URIs of the files behind a scan, including empty files, which yield no rows."""
+    # DataFrame.inputFiles would fetch them from the JVM one call at a time.
+    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    return strings.join(" ", scan._jdf.inputFiles()).split()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, in place of any earlier content."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()
+
+
+def create_whole(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears complete or not at all. The path must be free."""
+    draft = f"{path}.{uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
+class OwnFolder:
+    """A new, uniquely named folder. Such a folder is all that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self._spark = spark
+        self.path = f"{parent}/{label}-{uuid4().hex}"
+
+    def remove(self) -> None:
+        """Remove the folder with what was written to it."""
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)

@@ -1,0 +1,71 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.sources.files import OwnFolder
+
+_SETTING = "spark.checkpoint.dir"
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get(_SETTING, None)
+        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillhouse-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The path of a new folder in the shared folder."""
+    folder = OwnFolder(spark, shared_folder(spark), label)
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends.
+
+    It suits work whose results are all stored by then, such as a load or one batch of a stream.
+    """
+    made: list[OwnFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, as a reliable checkpoint that keeps their partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute rows once, as a Parquet table, to be read in their own session or by ``reader``.
+
+    Unlike a checkpoint it can be read by column, and the planner knows its true size. That makes
+    it the choice for large results and for those that are joined afterwards.
+    """
+    folder = scratch_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
