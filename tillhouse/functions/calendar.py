@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.literals import text_array
+
 # Full English names, in calendar order. The week starts on Monday.
 MONTH_NAMES = (
     "January February March April May June July August September October November December"
@@ -34,9 +36,9 @@ def period_label(date: Column | str) -> Column:
 
 def month_name(date: Column | str) -> Column:
     """The full English name of the date's month."""
-    return F.element_at(F.lit(MONTH_NAMES), F.month(date))
+    return F.element_at(text_array(MONTH_NAMES), F.month(date))
 
 
 def day_name(date: Column | str) -> Column:
     """The full English name of the date's weekday."""
-    return F.get(F.lit(DAY_NAMES), F.weekday(date))
+    return F.get(text_array(DAY_NAMES), F.weekday(date))

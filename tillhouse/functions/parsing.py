@@ -1,4 +1,7 @@
-"""Reading fields, numbers and times from text. What cannot be read is null, never an error."""
+"""Reading fields, numbers and times from text. What cannot be read is null, never an error.
+
+Each function takes the name of a text column, or a SQL expression for the text.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +12,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPACE = r"\p{IsWhite_Space}"
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _SHORT_NUMBER = r"\A-?\d{1,30}(?:\.\d{1,5})?\z"
 _CLOCK = r"(\d\d?:\d\d(?::\d\d)?)"
 
+# Rewrites any number as at most 37 of its leading digits, up to its fifth place, and one more digit.
+_SHORTENED = r"""
+    transform(
+        array(named_struct(
+            'sign', regexp_extract({text}, r'\A *(-?)'),
+            'digits', regexp_replace({text}, r'\A[ +-]*+[0.]*+|[. ]|[eE].*', ''),
+            'shift', coalesce(try_cast(regexp_extract({text}, r'[eE](.*)') AS DOUBLE), 0)
+                     - length(regexp_extract({text}, r'\.(\d*)')) + 5)),
+        n -> n.sign
+             || rpad(n.digits, int(least(greatest(length(n.digits) + n.shift, 0), 37)), '0')
+             || if(n.digits != '' AND length(rtrim('0', n.digits)) > length(n.digits) + n.shift, 1, 0)
+             || 'e-6'
+    )[0]"""
+
 
 class TimeLayout(NamedTuple):
     """One way of writing a time: a pattern, and how to put its groups in ISO order."""
@@ -27,52 +44,35 @@ DAY_FIRST = TimeLayout(MONTH_FIRST.pattern, "$3-$2-$1 $4")
 ISO = TimeLayout(r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z", "$0")
 
 
-def computed_once(value: Column) -> Column:
-    """The same value, from a generator, so that the optimizer does not copy it into each use."""
-    return F.explode(F.array(value))
-
-
 def strip_space(text: Column | str) -> Column:
     """The text without surrounding white space of any kind; ``trim`` only knows plain spaces."""
     return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of one comma-separated line, however many, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+def csv_fields(line: str) -> Column:
+    """The values of one comma-separated line, however many, without their quoting."""
+    unquoted = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    with_quotes = f"transform(regexp_extract_all({line} || ',', r'{_FIELD}'), field -> {unquoted})"
+    return F.expr(f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))""")
 
 
-def unquote(field: Column) -> Column:
-    """A CSV field's value: the outer quotes go, and doubled inner ones become single."""
-    quoted = field.startswith('"') & field.endswith('"')
-    return F.when(quoted, F.regexp_replace(field, r'\A"|"\z|"(")', "$1")).otherwise(field)
-
-
-def parse_number(text: Column) -> Column:
+def parse_number(text: str) -> Column:
     """Decimal text, with optional sign, fraction, exponent and spaces, as a ``decimal(38,6)``.
 
     Five places are kept as written, and the sixth is 1 if anything non-zero follows them. So the
     result is whole, truncates, and rounds to four places exactly as the written number does.
     Numbers too large for the type come out as at least 10^31, with their sign.
     """
-    digits = F.regexp_replace(text, r"\A[ +-]*+[0.]*+|[. ]|[eE].*", "")
-    exponent = F.regexp_extract(text, r"[eE]([+-]?\d+)", 1).try_cast("double")
-    places = F.length(F.regexp_extract(text, r"\.(\d*)", 1)) - F.coalesce(exponent, F.lit(0))
-    kept = F.least(F.greatest(F.length(digits) - places + 5, F.lit(0)), F.lit(37)).cast("int")
-    shortened = F.concat(
-        F.regexp_extract(text, r"\A *(-?)", 1),
-        F.rpad(digits, kept, "0"),
-        F.when(F.substr(digits, kept + 1).rlike("[1-9]"), "1e-6").otherwise("0e-6"),
-    )
-    readable = F.when(text.rlike(_SHORT_NUMBER), text).when(text.rlike(_NUMBER), shortened)
-    return readable.try_cast("decimal(38,6)")
-
-
-def parse_time(text: Column, layouts: Sequence[TimeLayout]) -> Column:
+    readable = f"""
+        CASE WHEN {text} RLIKE r'{_SHORT_NUMBER}' THEN {text}
+             WHEN {text} RLIKE r'{_NUMBER}' THEN {_SHORTENED.format(text=text)} END"""
+    return F.expr(f"try_cast({readable} AS DECIMAL(38,6))")
+
+
+def parse_time(text: str, layouts: Sequence[TimeLayout]) -> Column:
     """A zoneless time in the first layout that fits; null if none does or the time is impossible."""
     in_iso_order = [
-        F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso_order))
+        F.when(F.expr(text).rlike(pattern), F.regexp_replace(F.expr(text), pattern, iso_order))
         for pattern, iso_order in layouts
     ]
     return F.coalesce(*in_iso_order).try_cast("timestamp_ntz")

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
 from tillhouse.functions.exact import ratio, ratio_above, ratio_at_least, wide
-from tillhouse.operators.baskets import invoiced, with_item_ids
+from tillhouse.operators.baskets import counted_products, invoiced, lines_per_item, with_item_ids
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import TILE_SIZE, StandIns, shared_baskets
 from tillhouse.operators.distribution import lookup
 from tillhouse.operators.ordering import top_n_per_group, with_ordinal
 from tillhouse.operators.sales import Sales
-from tillhouse.sources.scratch import stage
+from tillhouse.sources.scratch import materialize, stage
 
 
 class _Catalogue(NamedTuple):
@@ -33,9 +33,9 @@ def _catalogue(sales: Sales, min_shared: int) -> _Catalogue:
     lines = invoiced(sales.lines)
 
     def encode() -> tuple[DataFrame, DataFrame]:
-        products = stage(sales.product_totals().select("product_key", "description", "line_count"))
-        sold = products.groupBy(F.col("description").alias("item")).agg(F.sum("line_count").alias("lines"))
-        names = stage(with_ordinal(sold.where(F.col("lines") >= min_shared).drop("lines"), ["item"], "item_id"))
+        products = counted_products(sales)
+        eligible = lines_per_item(products).where(F.col("line_count") >= min_shared).select("item")
+        names = stage(with_ordinal(materialize(eligible), ["item"], "item_id"))
         coded = with_item_ids(sales.using(products=products), lines, names)
         return names, stage(coded.select("invoice_no", "item_id").distinct())
 

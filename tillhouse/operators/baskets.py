@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.distribution import lookup
 from tillhouse.operators.ordering import top_n
 from tillhouse.operators.sales import Sales
-from tillhouse.sources.scratch import stage
+from tillhouse.sources.scratch import pin, stage
 
 
 def market_lines(sales: Sales, country: str | None) -> DataFrame:
@@ -30,14 +30,21 @@ def invoiced(lines: DataFrame) -> DataFrame:
     return lines.where("invoice_no IS NOT NULL")
 
 
+def counted_products(sales: Sales) -> DataFrame:
+    """Compute every product's ``description`` and ``line_count``."""
+    return stage(sales.product_totals().select("product_key", "description", "line_count"))
+
+
+def lines_per_item(products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``line_count`` of each item, from those of its products, within each ``by`` group."""
+    items = products.groupBy(*by, F.col("description").alias("item"))
+    return items.agg(F.sum("line_count").alias("line_count"))
+
+
 def item_line_counts(sales: Sales, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``line_count`` of each item among the given lines, within each ``by`` group."""
-    products = lines.groupBy(*by, "product_key").count()
-    return (
-        sales.with_product(products, "description")
-        .groupBy(*by, F.col("description").alias("item"))
-        .agg(F.sum("count").alias("line_count"))
-    )
+    products = lines.groupBy(*by, "product_key").agg(F.count("*").alias("line_count"))
+    return lines_per_item(sales.with_product(products, "description"), by)
 
 
 def top_items(sales: Sales, lines: DataFrame, limit: int) -> DataFrame:
@@ -77,8 +84,9 @@ def sample_baskets(sales: Sales, size: int = 5000, seed: int = 42) -> DataFrame:
 
 
 def number_items(names: DataFrame) -> DataFrame:
-    """Give each distinct ``item`` an ``item_id``. The numbers are fixed by writing them down."""
-    return stage(names.select("item").distinct().withColumn("item_id", F.monotonically_increasing_id()))
+    """Give each distinct ``item`` an ``item_id``. The numbers are fixed by computing them once."""
+    distinct = names.select("item").distinct()
+    return pin(distinct.withColumn("item_id", F.monotonically_increasing_id())).rows
 
 
 def with_item_ids(sales: Sales, lines: DataFrame, items: DataFrame) -> DataFrame:

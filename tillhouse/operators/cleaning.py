@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import ISO, MONTH_FIRST, TimeLayout, computed_once, parse_number, parse_time
+from tillhouse.functions.parsing import ISO, MONTH_FIRST, TimeLayout, parse_number, parse_time
+from tillhouse.operators.distribution import computed_once
 
 LINE_COLUMNS = (
     "invoice_no",
@@ -90,18 +91,18 @@ def _with_measures(sales: DataFrame) -> DataFrame:
 def _with_typed_values(records: DataFrame, time_layouts: Sequence[TimeLayout]) -> DataFrame:
     """Add ``typed``, with the value of each tested column, or null where it fails its test."""
     parsed = F.struct(
-        parse_number(F.col("quantity")).alias("units"),
-        F.round(parse_number(F.col("unit_price")), 4).alias("price"),
-        parse_number(F.col("customer_id")).alias("buyer"),
-        parse_time(F.col("invoice_date"), time_layouts).alias("sold_at"),
+        parse_number("quantity").alias("units"),
+        F.round(parse_number("unit_price"), 4).alias("price"),
+        parse_number("customer_id").alias("buyer"),
+        parse_time("invoice_date", time_layouts).alias("sold_at"),
     )
     typed = """
         struct(
-            CASE WHEN units > 0 AND units = floor(units) THEN try_cast(units AS INT) END AS quantity,
+            CASE WHEN units > 0 AND units % 1 = 0 THEN try_cast(units AS INT) END AS quantity,
             CASE WHEN price > 0 THEN try_cast(price AS DECIMAL(18,4)) END AS unit_price,
             try_cast(if(buyer < 0, ceil(buyer), floor(buyer)) AS BIGINT) AS customer_id,
             description,
             sold_at AS invoice_date
         )"""
-    read = records.withColumn("parsed", computed_once(parsed)).select(*records.columns, "parsed.*")
-    return read.withColumn("typed", computed_once(F.expr(typed)))
+    read = computed_once(records, "parsed", parsed).select(*records.columns, "parsed.*")
+    return computed_once(read, "typed", F.expr(typed))

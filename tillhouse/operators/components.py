@@ -1,28 +1,37 @@
 """Connected components by randomised contraction.
 
-Every round, each node merges into the first of its neighbours and itself in a fresh hash order.
-That shrinks any graph by a steady factor, so even a long chain takes a logarithmic number of rounds
-(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+Every pass puts the nodes in a fresh hash order. Each node merges into the first node that it can
+reach within the block of edges that a task holds. Even if that is only a direct neighbour, the
+graph shrinks by a steady factor, so a long chain takes a logarithmic number of passes (Bögeholz,
+Brand and Todor, "In-database connected component analysis", 2020).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.distribution import lookup
 from tillhouse.sources.scratch import stage
 
+# With Arrow's usual batches of 10,000 rows, a block is a million edges.
+BATCHES_PER_BLOCK = 100
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, batches_per_block: int = BATCHES_PER_BLOCK) -> DataFrame:
     """Each ``node`` of the edges (``low``, ``high``), with a ``component`` id shared by its group."""
-    edges = stage(edges.select("low", "high"))
+    edges = stage(edges.select("low", "high").hint("rebalance"))
     merges = []
     while not merges or not edges.isEmpty():
-        merges.append(stage(_merge_targets(edges, len(merges))))
+        merges.append(stage(_merge_targets(edges, len(merges), batches_per_block)))
         edges = stage(_contract(edges, merges[-1]))
 
-    # From the last round back, each step joins to a smaller table than the one before.
+    # From the last pass back, so that only the final step handles all the nodes.
     components = merges.pop()
     for earlier in reversed(merges):
         later = components.selectExpr("node AS component", "component AS final")
@@ -31,10 +40,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _merge_targets(edges: DataFrame, round_no: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(round_no), end), F.col(end).alias("id")) for end in edges.columns]
-    offers = edges.select(F.explode(F.array("low", "high")).alias("node"), F.least(*ends).alias("first"))
-    return offers.groupBy("node").agg(F.min("first")["id"].alias("component"))
+def _merge_targets(edges: DataFrame, seed: int, batches_per_block: int) -> DataFrame:
+    def first_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while block := list(islice(batches, batches_per_block)):
+            low, high, low_hash, high_hash = map(np.asarray, pa.Table.from_batches(block).columns)
+            nodes, seen_at, ends = np.unique([low, high], return_index=True, return_inverse=True)
+            order = np.argsort(np.concatenate([low_hash, high_hash])[seen_at])
+            ends = np.argsort(order)[ends].reshape(2, -1)
+            parent = np.arange(len(nodes))
+            while (parent[ends[0]] != parent[ends[1]]).any():
+                np.minimum.at(parent, parent[ends].max(axis=0), parent[ends].min(axis=0))
+                while (parent != parent[parent]).any():
+                    parent = parent[parent]
+            yield pa.record_batch({"node": nodes[order], "first": nodes[order][parent]})
+
+    hashed = edges.select("*", *(F.xxhash64(F.lit(seed), end) for end in edges.columns))
+    offers = hashed.mapInArrow(first_reachable, "node bigint, first bigint")
+    return offers.groupBy("node").agg(F.min_by("first", F.xxhash64(F.lit(seed), "first")).alias("component"))
 
 
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:

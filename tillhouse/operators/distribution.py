@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import stage
 
 _MOST_SALTED_KEYS = 1000
+# Salts fall on partitions at random, so it takes several for each to fill them evenly.
+_SALTS_PER_PARTITION = 16
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -24,6 +27,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column. Behind a generator, it is not copied into every filter that uses it."""
+    return rows.withColumn(name, value).withColumn(name, F.expr(f"explode(array(`{name}`))"))
+
+
 def lookup(
     rows: DataFrame,
     members: DataFrame,
@@ -35,7 +43,7 @@ def lookup(
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Members within the session's broadcast
     limit are broadcast, and the rows stay where they are. Beyond it both sides are shuffled, with
-    each of the commonest keys salted over all partitions. ``key_source`` may name a frame that is
+    each of the commonest keys salted by its share of them. ``key_source`` may name a frame that is
     cheaper than ``rows`` to count those keys in.
     """
     if not _fits_broadcast(members):
@@ -44,10 +52,7 @@ def lookup(
     if _fits_broadcast(members):
         return _join(rows, F.broadcast(members), on, how)
 
-    width = shuffle_width(rows.sparkSession)
-    counts = (rows if key_source is None else key_source).groupBy(F.xxhash64(*on)).count()
-    commonest = counts.orderBy(F.desc("count")).take(min(width, _MOST_SALTED_KEYS))
-    salts = F.when(F.xxhash64(*on).isin([key for key, _ in commonest]), width).otherwise(1)
+    salts = _salt_count(rows if key_source is None else key_source, on)
     # The input partition tells identical rows apart, and is the same again in a repeated task.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts).cast("int")
     salted = rows.withColumn("_salt", salt)
@@ -63,6 +68,20 @@ def with_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str] = ()
     return rows.withColumn("_values", only_row).select(*rows.columns, "_values.*")
 
 
+def _salt_count(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Into how many parts a row's key is split. A hash collision only splits a key needlessly."""
+    width = shuffle_width(rows.sparkSession)
+    fingerprint = f"xxhash64({', '.join(on)})"
+    counts = rows.groupBy(F.expr(fingerprint)).count()
+    commonest = dict(counts.orderBy(F.desc("count")).take(min(width, _MOST_SALTED_KEYS)))
+    if not commonest:
+        return F.lit(1)
+    part = sum(commonest.values()) / (width * _SALTS_PER_PARTITION)
+    keys = ", ".join(f"{key}L" for key in commonest)
+    parts = ", ".join(f"{key}L, {ceil(count / part)}" for key, count in commonest.items())
+    return F.expr(f"if({fingerprint} IN ({keys}), map({parts})[{fingerprint}], 1)")
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

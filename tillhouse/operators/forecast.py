@@ -14,6 +14,7 @@ from tillhouse.operators.ordering import top_n_per_group
 from tillhouse.operators.reports import daily_revenue, revenue
 from tillhouse.operators.sales import Sales
 from tillhouse.operators.trend import fit_trend, index_series, line_ahead, line_at, slope, trend_sums
+from tillhouse.sources.scratch import materialize
 
 FORECAST_DAYS = 30
 # Residuals that deviate by less than this are rounding noise around a perfect line.
@@ -105,6 +106,7 @@ def backtest_forecast(series: DataFrame, days: int = FORECAST_DAYS) -> DataFrame
 
     Running sums give the fit up to every date in one pass. A day without sales counts as 0.
     """
+    series = materialize(series)
     so_far = Window.orderBy("full_date")
     fits = series.select(
         F.col("full_date").alias("last_date"),

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import together
 from tillhouse.functions.exact import ratio, ratio_at_least
 from tillhouse.operators.baskets import (
+    counted_products,
     draw_invoices,
     encode_baskets,
     invoiced,
     item_line_counts,
+    lines_per_item,
     market_lines,
     merge_equal_baskets,
     number_items,
@@ -31,7 +33,7 @@ from tillhouse.operators.baskets import (
 )
 from tillhouse.operators.distribution import lookup, with_group_values
 from tillhouse.operators.sales import Sales
-from tillhouse.sources.scratch import materialize, stage
+from tillhouse.sources.scratch import Pinned, materialize, pin, stage
 
 MIN_SUPPORT = 0.02
 HOME_MARKET = "United Kingdom"
@@ -72,40 +74,64 @@ def mine_itemsets(
     frequent = _is_frequent("freq", min_support, min_count)
     patterns = materialize(merge_equal_baskets(baskets, by))
     if totals is None:
-        totals = materialize(patterns.groupBy(*by).agg(F.sum("weight").alias("baskets")))
-    walk = patterns.selectExpr(*by, "weight", "CAST(array() AS ARRAY<BIGINT>) AS ids", "basket AS rest")
-    levels = []
-    while True:
-        # Every frequent set found in a basket grows by each of the basket's later items.
-        walk = walk.select("*", F.posexplode("rest").alias("place", "id")).selectExpr(
-            *by, "weight", "array_append(ids, bigint(id)) AS ids", "slice(rest, place + 2, size(rest)) AS rest"
+        totals = patterns.groupBy(*by).agg(F.sum("weight").alias("baskets"))
+    walk = patterns.selectExpr(*by, "weight", "basket AS rest", "posexplode(basket) AS (place, id)")
+    key = [*by, "id"]
+    singles = with_group_values(_counts(walk, key), totals, by).withColumn("ids", F.array("id"))
+    levels = [_numbered(singles.where(frequent))]
+    # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
+    while levels[-1].count > len(levels):
+        sets = levels[-1].rows
+        # Each frequent set found in a basket grows by each of the basket's later items.
+        walk = (
+            lookup(walk, sets.select(*key, "set_no"), key)
+            .selectExpr("weight", "set_no AS parent", "slice(rest, place + 2, size(rest)) AS rest")
+            .selectExpr("*", "posexplode(rest) AS (place, id)")
         )
-        counts = walk.groupBy(*by, "ids").agg(F.sum("weight").alias("freq"))
-        levels.append(stage(with_group_values(counts, totals, by).where(frequent)))
-        # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
-        if levels[-1].count() <= len(levels):
-            break
-        walk = lookup(walk, levels[-1].select(*by, "ids"), [*by, "ids"], "semi")
-    named = translate_sets(reduce(DataFrame.union, levels), "ids", items, "item", "itemsets")
-    return named.select(*by, "itemsets", "freq", "baskets")
+        key = ["parent", "id"]
+        parents = sets.selectExpr("set_no AS parent", *by, "baskets", "ids")
+        grown = lookup(_counts(walk, key), parents, ["parent"]).where(frequent)
+        levels.append(_numbered(grown.withColumn("ids", F.expr("ids || array(id)"))))
+    found = reduce(DataFrame.union, (sets.select(*by, "ids", "freq", "baskets") for sets, _ in levels))
+    named = translate_sets(found, "ids", items, "item", "itemsets")
+    return pin(named.select(*by, "itemsets", "freq", "baskets")).rows
 
 
-def all_itemsets(
-    sales: Sales,
-    lines: DataFrame,
-    min_support: float = MIN_SUPPORT,
-    min_count: int = 1,
-    by: Sequence[str] = (),
+def _counts(walk: DataFrame, key: Sequence[str]) -> DataFrame:
+    return walk.groupBy(*key).agg(F.sum("weight").alias("freq"))
+
+
+def _numbered(sets: DataFrame) -> Pinned:
+    return pin(sets.withColumn("set_no", F.monotonically_increasing_id()))
+
+
+def basket_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Count the ``baskets`` among the given lines, for each ``by`` group."""
+    return pin(lines.groupBy(*by).agg(F.count_distinct("invoice_no").alias("baskets"))).rows
+
+
+def all_itemsets(sales: Sales, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """The frequent itemsets over every item and basket."""
+    lines = invoiced(sales.lines)
+    products, totals = together(
+        lines.sparkSession, lambda: counted_products(sales), lambda: basket_totals(lines)
+    )
+    items = shortlist_items(lines_per_item(products), totals, min_support)
+    baskets = encode_baskets(sales.using(products=products), lines, items)
+    return mine_itemsets(baskets, items, min_support, totals=totals)
+
+
+def _itemsets_of_lines(
+    sales: Sales, lines: DataFrame, min_support: float, min_count: int = 1, by: Sequence[str] = ()
 ) -> DataFrame:
     """The frequent itemsets over every item and basket of the given lines."""
     lines = invoiced(lines)
-    products, totals = together(
+    line_counts, totals = together(
         lines.sparkSession,
-        lambda: stage(sales.products),
-        lambda: stage(lines.groupBy(*by).agg(F.count_distinct("invoice_no").alias("baskets"))),
+        lambda: materialize(item_line_counts(sales, lines, by)),
+        lambda: basket_totals(lines, by),
     )
-    sales = sales.using(products=products)
-    items = shortlist_items(item_line_counts(sales, lines, by), totals, min_support, min_count, by)
+    items = shortlist_items(line_counts, totals, min_support, min_count, by)
     baskets = encode_baskets(sales, lines, items, [*by, "invoice_no"])
     return mine_itemsets(baskets, items, min_support, min_count, by, totals)
 
@@ -114,8 +140,9 @@ def itemsets_by_country(
     sales: Sales, min_support: float = MIN_SUPPORT, min_count: int = 10
 ) -> DataFrame:
     """Each country's frequent itemsets. ``min_count`` keeps chance out of the small markets."""
-    lines = sales.using(customers=stage(sales.customers)).with_customer(sales.lines, "country")
-    return all_itemsets(sales, lines, min_support, min_count, ["country"])
+    sales = sales.with_computed_members()
+    lines = sales.with_customer(sales.lines, "country")
+    return _itemsets_of_lines(sales, lines, min_support, min_count, ["country"])
 
 
 def market_itemsets(
@@ -131,16 +158,13 @@ def market_itemsets(
     Invoices without any of those items are no baskets. ``None`` lifts the limit on the country or
     on the items. With a ``sample_size``, a uniform sample of that many baskets is mined.
     """
-    customers, products = together(
-        sales.lines.sparkSession, lambda: stage(sales.customers), lambda: stage(sales.products)
-    )
-    sales = sales.using(customers, products)
+    sales = sales.with_computed_members()
     lines = market_lines(sales, country)
     if item_count is None:
         if sample_size is not None:
             drawn = draw_invoices(invoiced(lines).select("invoice_no").distinct(), sample_size, seed)
             lines = lookup(lines, stage(drawn), ["invoice_no"], "semi")
-        return all_itemsets(sales, lines, min_support)
+        return _itemsets_of_lines(sales, lines, min_support)
     items = number_items(top_items(sales, lines, item_count))
     baskets = encode_baskets(sales, invoiced(lines), items)
     if sample_size is not None:
@@ -160,5 +184,6 @@ def baskets_holding(baskets: DataFrame, sets: DataFrame) -> DataFrame:
     """
     probes = baskets.withColumn("anchor", F.explode("basket"))
     filed = sets.withColumn("anchor", F.element_at("ids", -1))
-    holds_all = F.expr("forall(ids, id -> array_contains(basket, id))")
+    # The last id is the anchor, so testing the first settles all but the longer sets.
+    holds_all = "array_contains(basket, ids[0]) AND (size(ids) < 3 OR array_except(ids, basket) = array())"
     return lookup(probes, filed, ["anchor"]).where(holds_all).drop("anchor")

@@ -1,36 +1,80 @@
 """Euclidean k-means as repeated DataFrame aggregates.
 
 MLlib's estimator cannot start from given centres, fits one k at a time, and may answer differently
-for another partitioning. Here a round is one aggregate over all points that serves any number of
+for another partitioning. Here a step is one aggregate over all points that serves any number of
 models. Only centres, and a fixed-size sample that suggests the first ones, leave the executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 300
-_SEED_SAMPLE_SIZE = 2048
+from tillhouse.sources.scratch import cached
+
+#: The centres of each numbered model, one row per cluster.
+Models = Mapping[int, np.ndarray]
+
+MAX_STEPS = 300
+# The distances to this many centres are written out for code generation; more are looped over.
+_MOST_UNROLLED_CENTRES = 16
+_SEED_SAMPLE_SIZE = 1024
 _SEED_TRIALS = 5
-_SEED_ROUNDS = 50
+_SEED_STEPS = 50
+
+
+def assign(points: DataFrame, features: Sequence[str], models: Models) -> DataFrame:
+    """Each point once per ``model``, with its nearest ``cluster`` and the ``squared_distance``.
+
+    Ties go to the first centre. Both are null for a model without centres.
+    """
+    nearest = _nearest(features, "centres", models)
+    return (
+        points.selectExpr("*", _model_rows(centres=models))
+        .selectExpr(*points.columns, "model", f"if(size(centres) > 0, {nearest}, NULL) AS nearest")
+        .select(*points.columns, "model", "nearest.cluster", "nearest.squared_distance")
+    )
+
+
+def _model_rows(**columns: Models) -> str:
+    """SQL that generates a row per model, with its centres flattened into one array per column.
+
+    As generated rows the centres stay out of the compiled code, which every step can then reuse.
+    """
 
+    def row(model: int) -> str:
+        arrays = [
+            f"CAST(array({', '.join(f'{x!r}D' for x in centres[model].ravel().tolist())})"
+            f" AS ARRAY<DOUBLE>) AS {name}"
+            for name, centres in columns.items()
+        ]
+        return f"struct({model} AS model, {', '.join(arrays)})"
 
-def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
-    """A struct of the nearest centre's ``squared_distance`` and ``cluster``; ties go to the first."""
-    table = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres.tolist())
-    gaps = [f"({feature} - centre[{axis}])" for axis, feature in enumerate(features)]
-    distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
-    option = f"struct({distance} AS squared_distance, index AS cluster)"
-    return F.expr(f"array_min(transform(array({table}), (centre, index) -> {option}))")
+    return f"inline(array({', '.join(map(row, columns['centres']))}))"
+
+
+def _nearest(features: Sequence[str], centres: str, models: Models) -> str:
+    def option(cluster: int | str) -> str:
+        distance = " + ".join(
+            f"pow({feature} - get({centres}, {cluster} * {len(features)} + {axis}), 2)"
+            for axis, feature in enumerate(features)
+        )
+        reachable = f"coalesce({distance}, double('inf'))"
+        return f"struct({reachable} AS squared_distance, {cluster} AS cluster)"
+
+    most = max(1, *map(len, models.values()))
+    if most <= _MOST_UNROLLED_CENTRES:
+        return f"array_min(array({', '.join(map(option, range(most)))}))"
+    return f"array_min(transform(sequence(0, {most - 1}), index -> {option('index')}))"
 
 
 def seed_centres(
     points: DataFrame, features: Sequence[str], sizes: Sequence[int], seed: int
-) -> dict[int, np.ndarray]:
+) -> Models:
     """Starting centres for each k in ``sizes``: k of them, or one per distinct point if fewer.
 
     The points must be z-scores. They are sampled by their squared length, so that no outlier is
@@ -38,17 +82,19 @@ def seed_centres(
     The draw comes from a hash of each point and so does not depend on partitioning.
     """
     length = " + ".join(f"{feature} * {feature}" for feature in features)
-    uniform = f"(shiftrightunsigned(xxhash64({seed}L, {', '.join(features)}), 11) + 1) / {2**53}"
+    # Single precision hides the last digits of a z-score, which do depend on partitioning.
+    hashed = f"xxhash64({seed}L, {', '.join(f'float({feature})' for feature in features)})"
+    uniform = f"((shiftrightunsigned({hashed}, 11) + 1) / {2**53})"
     drawn = (
         points.groupBy(*features)
         .count()
         .withColumn("importance", F.expr(f"count * (1 + ({length}) / {len(features)})"))
-        .withColumn("priority", F.expr(f"importance / ({uniform})"))
+        .withColumn("priority", F.expr(f"importance / {uniform}"))
         .orderBy(F.desc("priority"), *features)
         .take(_SEED_SAMPLE_SIZE)
     )
     if not drawn:
-        return {}
+        return {k: np.empty((0, len(features))) for k in sizes}
     table = np.array(drawn, dtype=float)
     sample, (counts, importance, priority) = table[:, :-3], table[:, -3:].T
     cutoff = priority[-1] if len(drawn) == _SEED_SAMPLE_SIZE else 0.0
@@ -75,7 +121,7 @@ def _fit_sample(
         centres = np.vstack([centres, random.choice(sample, p=odds / odds.sum())])
         odds = weights * _squared_distances(sample, centres).min(axis=1)
     owners = None
-    for _ in range(_SEED_ROUNDS):
+    for _ in range(_SEED_STEPS):
         earlier, owners = owners, _squared_distances(sample, centres).argmin(axis=1)
         if np.array_equal(earlier, owners):
             break
@@ -85,69 +131,71 @@ def _fit_sample(
     return centres
 
 
+class _Step(NamedTuple):
+    sizes: np.ndarray
+    arrivals: np.ndarray
+    means: np.ndarray
+
+
 def settle_centres(
     points: DataFrame,
     features: Sequence[str],
-    starts: Mapping[int, np.ndarray],
+    starts: Models,
     tolerance: float = 0.0,
-    max_rounds: int = MAX_ROUNDS,
+    max_steps: int = MAX_STEPS,
     refill_empty: bool = False,
-) -> dict[int, np.ndarray]:
+) -> Models:
     """Run Lloyd's algorithm for each model in ``starts`` and return the centres to assign by.
 
     A model is settled when moving its centres to their members' means would reassign no more than
-    the ``tolerance`` share of the points; the last round is the caller's own assignment. A centre
+    the ``tolerance`` share of the points; the last step is the caller's own assignment. A centre
     without members stays put, or with ``refill_empty`` moves to the worst-placed point.
     """
-    current, previous, settled = dict(starts), {}, {}
-    for _ in range(max_rounds - 1):
-        if not current:
-            break
-        for model, (sizes, means, moved) in _lloyd_round(points, features, current, previous).items():
-            if model in previous and moved <= tolerance * sizes.sum():
-                settled[model] = previous[model]
-                del current[model]
-            elif refill_empty and not sizes.all():
-                previous.pop(model, None)
-                current[model] = _refilled(points, features, current[model], sizes.argmin())
-            else:
-                previous[model], current[model] = current[model], means
-    return settled | current
-
-
-def _lloyd_round(
-    points: DataFrame,
-    features: Sequence[str],
-    current: Mapping[int, np.ndarray],
-    previous: Mapping[int, np.ndarray],
-) -> dict[int, tuple[np.ndarray, np.ndarray, int]]:
-    """Per model: its clusters' sizes and means, and how many points changed cluster."""
-    assignments = [
-        F.struct(
-            F.lit(model).alias("model"),
-            nearest_centre(features, centres)["cluster"].alias("cluster"),
-            nearest_centre(features, previous.get(model, centres))["cluster"].alias("before"),
-        )
-        for model, centres in current.items()
-    ]
+    current, previous, settled = {model: c for model, c in starts.items() if len(c)}, {}, {}
+    with cached(points.select(*features)) as points:
+        for _ in range(max_steps - 1):
+            if not current:
+                break
+            for model, step in _step(points, features, current, previous).items():
+                moved = step.arrivals.sum()
+                if model in previous and moved <= tolerance * step.sizes.sum():
+                    # The tolerance has been verified for the clusters of the previous centres.
+                    settled[model] = previous[model] if moved else current[model]
+                    del current[model], previous[model]
+                elif refill_empty and not step.sizes.all():
+                    previous.pop(model, None)
+                    current[model] = _refilled(points, features, current[model], step.sizes.argmin())
+                else:
+                    previous[model], current[model] = current[model], step.means
+    return {**starts, **settled, **current}
+
+
+def _step(
+    points: DataFrame, features: Sequence[str], current: Models, previous: Models
+) -> dict[int, _Step]:
+    """Per model and cluster: its size, how many of its points are new to it, and their mean."""
     clusters = (
-        points.select(*features, F.inline(F.array(*assignments)))
+        points.selectExpr("*", _model_rows(centres=current, earlier={**current, **previous}))
+        .selectExpr(
+            *features,
+            "model",
+            f"{_nearest(features, 'centres', current)}.cluster AS cluster",
+            f"{_nearest(features, 'earlier', current)}.cluster AS before",
+        )
         .groupBy("model", "cluster")
         .agg(F.count("*"), F.expr("count_if(cluster != before)"), *map(F.avg, features))
     )
-    sizes = {model: np.zeros(len(centres), dtype=int) for model, centres in current.items()}
-    means = {model: centres.copy() for model, centres in current.items()}
-    moved = dict.fromkeys(current, 0)
+    steps = {model: _Step(np.zeros(len(c)), np.zeros(len(c)), c.copy()) for model, c in current.items()}
     for model, cluster, size, arrivals, *mean in clusters.collect():
-        sizes[model][cluster], means[model][cluster] = size, mean
-        moved[model] += arrivals
-    return {model: (sizes[model], means[model], moved[model]) for model in current}
+        step = steps[model]
+        step.sizes[cluster], step.arrivals[cluster], step.means[cluster] = size, arrivals, mean
+    return steps
 
 
 def _refilled(
     points: DataFrame, features: Sequence[str], centres: np.ndarray, empty: int
 ) -> np.ndarray:
-    distance = nearest_centre(features, centres)["squared_distance"]
+    placed = assign(points, features, {0: centres})
     refilled = centres.copy()
-    refilled[empty] = points.orderBy(distance.desc(), *features).select(*features).first()
+    refilled[empty] = placed.orderBy(F.desc("squared_distance"), *features).select(*features).first()
     return refilled

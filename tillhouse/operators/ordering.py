@@ -1,8 +1,8 @@
-"""Numbering, running totals and top-N lists that never sort a whole table in one task."""
+"""Numbering, running totals and top-N lists that never gather a large table in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,59 +13,48 @@ from tillhouse.sources.scratch import materialize
 Order = Sequence[Column | str]
 
 
-def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort rows into ranges, numbered by ``_range``; ``_row`` rises by one inside each.
-
-    Spark draws the range bounds from a sample, so the result is fixed before it is read twice.
-    """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ids = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    return materialize(ranged.withColumns(ids))
-
-
-def with_ordinal(
-    rows: DataFrame, order: Order, name: str, by: Sequence[str] = (), size: str | None = None
+def running_totals(
+    rows: DataFrame, order: Order, values: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Number rows 1..n without gaps in a total ``order``, separately for each ``by`` group.
+    """Add each value's running total as ``<name>`` and its grand total as ``<name>_total``.
 
-    A large group spans many ranges. Each range numbers its own rows, and only the ranges' sizes
-    are added up. ``size`` names an optional column for n.
+    ``order`` must be total within each ``by`` group. The rows are cut into ranges of that order, so
+    a large group spans many tasks. Each range adds up its own rows, and starts from the sum of the
+    ranges before it. ``rows`` is read twice, so it should already be computed.
     """
-    ranged = _sorted_ranges(rows, [*by, *order])
+    in_range = Window.partitionBy("_range", *by)
+    so_far = in_range.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {name: F.sum(value).over(so_far) for name, value in values.items()}
+    if rows.rdd.getNumPartitions() <= 1:
+        totals = {f"{name}_total": F.sum(value).over(in_range) for name, value in values.items()}
+        only_range = rows.coalesce(1).withColumn("_range", F.spark_partition_id())
+        return only_range.withColumns(running | totals).drop("_range")
+
+    # Spark draws the bounds of the ranges from a sample, so they are fixed before being used twice.
+    ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
     group = Window.partitionBy(*by)
     offsets = (
         ranged.groupBy("_range", *by)
-        .agg(F.count("*").alias("_rows"), F.max("_row").alias("_last"))
-        .withColumn("_offset", F.sum("_rows").over(group.orderBy("_range")) - F.col("_last"))
-    )
-    if size:
-        offsets = offsets.withColumn(size, F.sum("_rows").over(group))
-    numbered = lookup(ranged, offsets.drop("_rows", "_last"), ["_range", *by])
-    return numbered.withColumn(name, F.expr("_row + _offset")).drop("_range", "_row", "_offset")
-
-
-def with_running_total(rows: DataFrame, order: Order, value: str) -> DataFrame:
-    """Add ``rank``, and the ``running_total`` and ``grand_total`` of a column, in a total order."""
-    ranged = _sorted_ranges(rows, order)
-    offsets = (
-        ranged.groupBy("_range")
-        .agg(F.count("*").alias("size"), F.max("_row").alias("last"), F.sum(value).alias("total"))
-        .selectExpr(
+        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        .select(
             "_range",
-            "sum(size) OVER (ORDER BY _range) - last AS _offset",
-            "sum(total) OVER (ORDER BY _range) - total AS _preceding",
-            "sum(total) OVER () AS grand_total",
+            *by,
+            *((F.sum(n).over(group.orderBy("_range")) - F.col(n)).alias(f"_{n}") for n in values),
+            *(F.sum(name).over(group).alias(f"{name}_total") for name in values),
         )
     )
-    in_range = F.sum(value).over(Window.partitionBy("_range").orderBy("_row"))
-    return lookup(ranged, offsets, ["_range"]).select(
-        *rows.columns,
-        F.expr("_row + _offset").alias("rank"),
-        (F.col("_preceding") + in_range).alias("running_total"),
-        "grand_total",
+    return (
+        lookup(ranged.withColumns(running), offsets, ["_range", *by])
+        .withColumns({name: F.col(name) + F.col(f"_{name}") for name in values})
+        .drop("_range", *(f"_{name}" for name in values))
     )
 
 
+def with_ordinal(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number already computed rows 1..n without gaps, in a total ``order``."""
+    return running_totals(rows, order, {name: F.lit(1)}).drop(f"{name}_total")
+
+
 def top_n(rows: DataFrame, order: Order, limit: int | None) -> DataFrame:
     """The first ``limit`` rows, or all for ``None``, in order and with their ``rank`` from 1."""
     if limit is None:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.distribution import with_group_values
-from tillhouse.operators.ordering import with_ordinal
+from tillhouse.operators.ordering import running_totals
 
 
 class Score(NamedTuple):
@@ -34,30 +34,32 @@ def quantile_scores(
 ) -> DataFrame:
     """Add scores from 1 to ``bins``, with bins closed on the right, within each ``by`` group.
 
-    ``rows`` is read several times, so it should be cheap to compute.
+    ``rows`` is read several times, so it should already be computed.
     """
     if bins < 2:
         raise ValueError(f"scoring needs at least 2 bins, got {bins}")
     values = F.array(*(F.col(score.column) for score in scores))
     measured = rows.select(*by, row_id, F.posexplode(values).alias("metric", "value"))
-    ranked = with_ordinal(
-        measured.where("value IS NOT NULL"), ["value", row_id], "rank", [*by, "metric"], size="n"
+    ranked = running_totals(
+        measured.where("value IS NOT NULL"), ["value", row_id], {"rank": F.lit(1)}, [*by, "metric"]
     )
-    # Among few rows, one row can be several edges at once.
-    cuts = f"filter(sequence(1, {bins - 1}), cut -> (n - 1) * cut div {bins} = rank - 1)"
-    edge = F.struct("metric", "value", F.col(row_id).alias("id"))
-    edges = (
-        ranked.withColumn("cut", F.explode(F.expr(cuts)))
-        .groupBy(*by)
-        .agg(F.collect_list(edge).alias("_edges"))
-    )
-    columns = {score.name: _score(score, metric, row_id, bins) for metric, score in enumerate(scores)}
-    return with_group_values(rows, edges, by).withColumns(columns).drop("_edges")
+    cuts = ranked.withColumn("cut", F.expr(f"explode(sequence(1, {bins - 1}))"))
+    edge_lists = [
+        F.expr(f"collect_list(struct(value, {row_id} AS id)) FILTER (WHERE metric = {metric})")
+        .alias(f"_{score.name}")
+        for metric, score in enumerate(scores)
+    ]
+    edges = cuts.where(f"rank - 1 = (rank_total - 1) * cut div {bins}").groupBy(*by).agg(*edge_lists)
+    scored = [_score(score, row_id, bins) for score in scores]
+    return with_group_values(rows, edges, by).select(*rows.columns, *scored)
 
 
-def _score(score: Score, metric: int, row_id: str, bins: int) -> Column:
-    below = f"edge.value < {score.column}"
+def _score(score: Score, row_id: str, bins: int) -> Column:
+    below = "{edge}.value < {value}"
     if score.split_ties:
-        below += f" OR (edge.value = {score.column} AND edge.id < {row_id})"
-    passed = F.expr(f"size(filter(_edges, edge -> edge.metric = {metric} AND ({below})))")
-    return F.when(F.isnotnull(score.column), bins - passed if score.reverse else passed + 1)
+        below += " OR ({edge}.value = {value} AND {edge}.id < {id})"
+    passed = " + ".join(
+        f"int({below})".format(edge=f"get(_{score.name}, {index})", value=score.column, id=row_id)
+        for index in range(bins - 1)
+    )
+    return F.expr(f"{bins} - ({passed})" if score.reverse else f"1 + {passed}").alias(score.name)

@@ -17,7 +17,7 @@ from tillhouse.functions.calendar import (
     period_label,
 )
 from tillhouse.functions.exact import ratio, rounded_ratio
-from tillhouse.operators.ordering import top_n, top_n_per_group, with_running_total
+from tillhouse.operators.ordering import running_totals, top_n, top_n_per_group
 from tillhouse.operators.sales import Sales
 from tillhouse.sources.scratch import materialize
 
@@ -114,8 +114,9 @@ def product_revenue_ranking(sales: Sales) -> DataFrame:
     """Every product in rank order, with the share of revenue that it and its betters make up."""
     columns = ["stock_code", "description", "revenue", "units_sold"]
     products = materialize(sales.product_totals().select(*columns))
-    return with_running_total(products, by_revenue("stock_code"), "revenue").select(
-        "rank", *columns, ratio("running_total", "grand_total").alias("cumulative_share")
+    sums = {"rank": F.lit(1), "cumulated": F.col("revenue")}
+    return running_totals(products, by_revenue("stock_code"), sums).select(
+        "rank", *columns, ratio("cumulated", "cumulated_total").alias("cumulative_share")
     )
 
 

@@ -8,19 +8,27 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import together
 from tillhouse.functions.exact import ratio_at_least
 from tillhouse.operators.baskets import (
+    counted_products,
     encode_baskets,
     invoiced,
+    lines_per_item,
     merge_equal_baskets,
     number_items,
     translate_sets,
 )
 from tillhouse.operators.distribution import lookup, with_group_values
-from tillhouse.operators.itemsets import MIN_SUPPORT, baskets_holding, mine_itemsets, shortlist_items
+from tillhouse.operators.itemsets import (
+    MIN_SUPPORT,
+    basket_totals,
+    baskets_holding,
+    mine_itemsets,
+    shortlist_items,
+)
 from tillhouse.operators.ordering import top_n_per_group
 from tillhouse.operators.rfm import latest_date
 from tillhouse.operators.rules import MEASURES, MIN_CONFIDENCE, SIDES, association_rules, with_measures
 from tillhouse.operators.sales import Sales
-from tillhouse.sources.scratch import materialize, stage
+from tillhouse.sources.scratch import materialize, pin, stage
 
 
 def _as_set(side: str) -> Column:
@@ -40,8 +48,7 @@ def measure_rules(
     """
     parts = F.array(F.sort_array(F.array_union(*SIDES)), *SIDES)
     needed = rules.select("*", F.posexplode(parts).alias("part", "names"))
-    sets = translate_sets(needed.select("names").distinct(), "names", items, "item_id", "ids")
-    sets = stage(sets)
+    sets = pin(translate_sets(needed.select("names").distinct(), "names", items, "item_id", "ids")).rows
     counts = (
         baskets_holding(merge_equal_baskets(baskets), sets.select("ids"))
         .groupBy("ids")
@@ -71,9 +78,9 @@ def recheck_rules(
     complete = published.select(*map(_as_set, SIDES)).where("size(antecedents) > 0 AND size(consequents) > 0")
     rules, products, total = together(
         lines.sparkSession,
-        lambda: stage(complete.distinct()),
+        lambda: pin(complete.distinct()).rows,
         lambda: stage(sales.products),
-        lambda: materialize(lines.agg(F.count_distinct("invoice_no").alias("baskets"))),
+        lambda: basket_totals(lines),
     )
     items = _named_items(rules)
     baskets = encode_baskets(sales.using(products=products), lines, items)
@@ -96,27 +103,20 @@ def validate_on_later_sales(
     spans = sales.lines.groupBy("invoice_no").agg(
         F.min("full_date").alias("first_date"), F.max("full_date").alias("last_date")
     )
-    spans, products = together(
-        spans.sparkSession,
-        lambda: stage(spans),
-        lambda: stage(sales.product_totals().select("product_key", "description", "line_count")),
-    )
+    spans, products = together(spans.sparkSession, lambda: stage(spans), lambda: counted_products(sales))
     older = F.datediff(latest_date(spans, "last_date"), "first_date") >= days
     ages = invoiced(spans).select("invoice_no", older.alias("older"))
     totals = materialize(ages.selectExpr("count_if(older) AS older", "count_if(NOT older) AS later"))
     older_total, later_total = (totals.selectExpr(f"{age} AS baskets") for age in totals.columns)
 
-    line_counts = products.groupBy(F.col("description").alias("item")).agg(
-        F.sum("line_count").alias("line_count")
-    )
-    items = shortlist_items(line_counts, older_total, min_support)
+    items = shortlist_items(lines_per_item(products), older_total, min_support)
     encoded = encode_baskets(sales.using(products=products), invoiced(sales.lines), items)
     baskets = materialize(encoded.join(ages, "invoice_no").drop("invoice_no"))
     itemsets = mine_itemsets(baskets.where("older"), items, min_support, totals=older_total)
-    rules = association_rules(stage(itemsets), min_confidence).selectExpr(
+    rules = association_rules(itemsets, min_confidence).selectExpr(
         *SIDES, "support AS mined_support", "confidence AS mined_confidence"
     )
-    return measure_rules(materialize(rules), baskets.where("NOT older"), items, later_total).selectExpr(
+    return measure_rules(pin(rules).rows, baskets.where("NOT older"), items, later_total).selectExpr(
         *SIDES,
         "mined_support AS support",
         "mined_confidence AS confidence",

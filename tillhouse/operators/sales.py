@@ -9,9 +9,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import together
 from tillhouse.functions.calendar import date_from_key
 from tillhouse.operators.distribution import lookup
 from tillhouse.operators.star import PRODUCT, first_seen
+from tillhouse.sources.scratch import stage
 
 
 def purchase_totals() -> list[Column]:
@@ -57,6 +59,10 @@ class Sales(ABC):
         members = self.products.select("product_key", *columns)
         return lookup(rows, members, ["product_key"], key_source=self.lines)
 
+    def with_computed_members(self) -> Sales:
+        """The same sales, with customers and products that are cheap to look up repeatedly."""
+        return self
+
     def using(self, customers: DataFrame | None = None, products: DataFrame | None = None) -> Sales:
         """The same sales, looking members up in tables that have already been computed."""
         other = copy(self)
@@ -102,6 +108,10 @@ class LineSales(Sales):
         totals = first_seen(self._clean_lines, PRODUCT, **_PRODUCT_SUMS)
         return totals.withColumn("product_key", F.col("stock_code")).drop("src_order")
 
+    def with_computed_members(self) -> Sales:
+        spark = self._clean_lines.sparkSession
+        return self.using(*together(spark, lambda: stage(self.customers), lambda: stage(self.products)))
+
     def with_customer(self, rows: DataFrame, *columns: str) -> DataFrame:
         if columns == ("customer_id",):
             return rows.withColumn("customer_id", F.col("customer_key").cast("string"))

@@ -1,7 +1,7 @@
 """Customer segments: k-means on the z-scores of recency, frequency and spend, named by spend.
 
-``metrics`` has one row per ``customer_id`` with the three metrics and is cheap to read again.
-``labels`` has the ``segment_label`` that each ``customer_id`` was given earlier.
+``metrics`` has one already computed row per ``customer_id`` with the three metrics, and ``points``
+also has their z-scores. ``labels`` has the ``segment_label`` that each customer was given earlier.
 """
 
 from __future__ import annotations
@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.exact import ratio
-from tillhouse.operators.kmeans import MAX_ROUNDS, nearest_centre, seed_centres, settle_centres
+from tillhouse.functions.literals import text_array
+from tillhouse.operators.kmeans import MAX_STEPS, Models, assign, seed_centres, settle_centres
 from tillhouse.operators.rfm import METRICS
 from tillhouse.operators.scaling import Scaler
 
 FEATURES = ("z_recency", "z_frequency", "z_monetary")
 # The segments' names, from the highest mean spend down. Further ones are "Segment 5" onwards.
 SEGMENT_NAMES = ("Champions", "Loyal Customers", "At Risk", "Lost")
-# Clustering from scratch ends when another round would move at most this share of the customers.
+# Clustering from scratch ends when another step would move at most this share of the customers.
 SETTLED_SHARE = 0.002
 _MOST_SEGMENTS = 10_000
 
@@ -32,55 +33,55 @@ def segment_names(count: int) -> list[str]:
     return [*SEGMENT_NAMES, *further][:count]
 
 
+def segment_averages() -> list[Column]:
+    """The aggregates that profile a group of customers: its size and its mean metrics."""
+    return [
+        F.count("*").alias("customers"),
+        F.avg("recency_days").alias("avg_recency"),
+        F.avg("frequency").alias("avg_frequency"),
+        ratio(F.sum("monetary"), F.count("*")).alias("avg_monetary"),
+    ]
+
+
 def standardize(metrics: DataFrame) -> DataFrame:
     """Add the three z-scores. Outliers are neither clipped nor left out."""
     return Scaler.fit(metrics, METRICS).standardize(metrics, FEATURES)
 
 
-def with_labels(customers: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
-    """Join each customer to their stored ``segment_label``."""
-    keyed = labels.select(F.col("customer_id").cast("string"), "segment_label")
+def with_labels(
+    customers: DataFrame, labels: DataFrame, how: str = "inner", name: str = "segment_label"
+) -> DataFrame:
+    """Join each customer to their stored label."""
+    keyed = labels.select(F.col("customer_id").cast("string"), F.col("segment_label").alias(name))
     return customers.join(keyed, "customer_id", how)
 
 
-def _fit(points: DataFrame, sizes: Sequence[int], seed: int) -> dict[int, np.ndarray]:
+def _fit(points: DataFrame, sizes: Sequence[int], seed: int) -> Models:
     if min(sizes) < 1:
         raise ValueError(f"there must be at least 1 cluster, got {min(sizes)}")
     starts = seed_centres(points, FEATURES, sizes, seed)
-    fitted = settle_centres(points, FEATURES, starts, SETTLED_SHARE, refill_empty=True)
-    return {k: fitted.get(k, np.empty((0, len(FEATURES)))) for k in sizes}
-
-
-def nearest_segment(centres: np.ndarray) -> Column:
-    """The nearest centre's ``squared_distance`` and ``cluster``; null if there are no centres."""
-    if not len(centres):
-        return F.lit(None).cast("struct<squared_distance: double, cluster: int>")
-    return nearest_centre(FEATURES, centres)
-
-
-def _pick(names: Sequence[str | None], index: Column | str) -> Column:
-    return F.get(F.lit(list(names)).cast("array<string>"), index)
+    return settle_centres(points, FEATURES, starts, SETTLED_SHARE, refill_empty=True)
 
 
 def label_clusters(clustered: DataFrame) -> DataFrame:
     """Add ``segment_label``: clusters are named by descending mean spend, ties by their number."""
-    totals = clustered.where("cluster IS NOT NULL").groupBy("cluster")
-    spend = {
-        cluster: Fraction(total) / size
-        for cluster, total, size in totals.agg(F.sum("monetary"), F.count("*")).collect()
-    }
+    totals = clustered.groupBy("cluster").agg(F.sum("monetary"), F.count("*")).collect()
+    spend = {cluster: Fraction(total) / size for cluster, total, size in totals if cluster is not None}
     ranked = sorted(spend, key=lambda cluster: (-spend[cluster], cluster))
     names = dict(zip(ranked, segment_names(len(ranked))))
-    by_number = [names.get(cluster) for cluster in range(max(names, default=-1) + 1)]
-    return clustered.withColumn("segment_label", _pick(by_number, "cluster"))
+    by_number = text_array(map(names.get, range(max(names, default=-1) + 1)))
+    return clustered.withColumn("segment_label", F.get(by_number, "cluster"))
+
+
+def place_in_segments(points: DataFrame, model: Models) -> DataFrame:
+    """Add the nearest ``cluster`` of a single model, and that cluster's ``segment_label``."""
+    return label_clusters(assign(points, FEATURES, model).select(*points.columns, "cluster"))
 
 
 def cluster_customers(metrics: DataFrame, clusters: int = 4, seed: int = 42) -> DataFrame:
     """Add ``cluster`` and ``segment_label``. Fewer distinct points than clusters give one each."""
     points = standardize(metrics)
-    centres = _fit(points, [clusters], seed)[clusters]
-    clustered = points.withColumn("cluster", nearest_segment(centres)["cluster"])
-    return label_clusters(clustered).drop(*FEATURES)
+    return place_in_segments(points, _fit(points, [clusters], seed)).drop(*FEATURES)
 
 
 def compare_segment_counts(
@@ -88,31 +89,17 @@ def compare_segment_counts(
 ) -> DataFrame:
     """The profile of every segment for each number of clusters ``k``. All are fitted together."""
     points = standardize(metrics)
-    assignments = [
-        F.struct(F.lit(k).alias("k"), nearest_segment(centres)["cluster"].alias("cluster"))
-        for k, centres in _fit(points, sizes, seed).items()
-    ]
     scatter = " + ".join(f"var_pop({feature})" for feature in FEATURES)
     profiles = (
-        points.select("*", F.inline(F.array(*assignments)))
-        .groupBy("k", "cluster")
+        assign(points, FEATURES, _fit(points, sizes, seed))
+        .groupBy(F.col("model").alias("k"), "cluster")
         .agg(*segment_averages(), F.expr(f"count(*) * ({scatter}) AS within_ss"))
     )
     rank = F.row_number().over(Window.partitionBy("k").orderBy(F.desc("avg_monetary"), "cluster"))
-    label = _pick(segment_names(max(sizes)), rank - 1).alias("segment_label")
+    label = F.element_at(text_array(segment_names(max(sizes))), rank).alias("segment_label")
     return profiles.select("k", label, *profiles.columns[2:])
 
 
-def segment_averages() -> list[Column]:
-    """The aggregates that profile a group of customers: its size and its mean metrics."""
-    return [
-        F.count("*").alias("customers"),
-        F.avg("recency_days").alias("avg_recency"),
-        F.avg("frequency").alias("avg_frequency"),
-        ratio(F.sum("monetary"), F.count("*")).alias("avg_monetary"),
-    ]
-
-
 def label_centres(points: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray]:
     """The labels that have customers, in ascending order, and their customers' mean points."""
     means = with_labels(points, labels).groupBy("segment_label").agg(*map(F.avg, FEATURES))
@@ -127,26 +114,17 @@ def assign_unlabelled(metrics: DataFrame, labels: DataFrame) -> DataFrame:
     """Each customer without a label, with the nearest segment and the ``distance`` to its centre."""
     points = standardize(metrics)
     names, centres = label_centres(points, labels)
-    nearest = nearest_segment(centres)
-    return with_labels(points, labels, "anti").select(
+    return assign(with_labels(points, labels, "anti"), FEATURES, {0: centres}).select(
         "customer_id",
-        _pick(names, nearest["cluster"]).alias("segment_label"),
-        F.sqrt(nearest["squared_distance"]).alias("distance"),
+        F.get(text_array(names), "cluster").alias("segment_label"),
+        F.sqrt("squared_distance").alias("distance"),
     )
 
 
-def refine_segments(metrics: DataFrame, labels: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def refine_segments(metrics: DataFrame, labels: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
     """Re-cluster everyone from the stored segments' centres until nobody moves."""
     points = standardize(metrics)
     _, centres = label_centres(points, labels)
-    if len(centres):
-        centres = settle_centres(points, FEATURES, {0: centres}, max_rounds=max_rounds)[0]
-    return relabel(points, centres, labels).select("customer_id", "previous_label", "segment_label")
-
-
-def relabel(points: DataFrame, centres: np.ndarray, labels: DataFrame) -> DataFrame:
-    """Add the nearest ``cluster``, its ``segment_label``, and the stored ``previous_label``."""
-    named = label_clusters(points.withColumn("cluster", nearest_segment(centres)["cluster"]))
-    renamed = {"segment_label": "previous_label", "new_label": "segment_label"}
-    both = with_labels(named.withColumnRenamed("segment_label", "new_label"), labels, "left")
-    return both.withColumnsRenamed(renamed)
+    model = settle_centres(points, FEATURES, {0: centres}, max_steps=max_steps)
+    relabelled = with_labels(place_in_segments(points, model), labels, "left", "previous_label")
+    return relabelled.select("customer_id", "previous_label", "segment_label")

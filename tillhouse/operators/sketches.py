@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import month_start, period_label
 from tillhouse.functions.exact import ratio_at_least
+from tillhouse.functions.literals import is_one_of, text_array
 from tillhouse.operators.sales import Sales
 
 # 2^14 registers give a standard error of 0.8%.
@@ -35,7 +36,7 @@ def order_sketches(sales: Sales) -> DataFrame:
 
 def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     """Revenue and estimated orders and customers by country and month, by either, and overall."""
-    levels = F.lit(["country_month", "country", "month", "all"])
+    levels = text_array(["country_month", "country", "month", "all"])
     estimates = [
         F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("orders", "customers")
     ]
@@ -80,7 +81,7 @@ def frequent_products(sales: Sales, min_share: float = 0.002) -> DataFrame:
     # One summary per core, not per input block, since a single task merges them all.
     per_core = codes.coalesce(codes.sparkSession.sparkContext.defaultParallelism)
     (candidates,) = per_core.freqItems(["stock_code"], min_share).first()
-    watched = F.when(F.col("stock_code").isin(candidates), F.col("stock_code")).alias("stock_code")
+    watched = F.when(is_one_of("stock_code", candidates), F.col("stock_code")).alias("stock_code")
     return (
         codes.groupBy(watched)
         .agg(F.count("*").alias("line_count"))

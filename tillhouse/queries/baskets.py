@@ -12,7 +12,6 @@ from tillhouse.plans.full_run import RULES_FILE
 from tillhouse.queries.common import open_store, output_folder, sales_in
 from tillhouse.sources import rule_json
 from tillhouse.sources.archive import restore_files
-from tillhouse.sources.scratch import stage
 from tillhouse.sources.tables import read_table
 
 
@@ -41,8 +40,8 @@ def sample_baskets(spark: SparkSession, data_dir: str, size: int = 5000, seed: i
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Every set of items that enough of all baskets hold."""
-    sales = sales_in(spark, data_dir)
-    return itemsets.with_support(itemsets.all_itemsets(sales, sales.lines, min_support)).drop("baskets")
+    frequent = itemsets.all_itemsets(sales_in(spark, data_dir), min_support)
+    return itemsets.with_support(frequent).drop("baskets")
 
 
 def mine_basket_rules(
@@ -67,14 +66,13 @@ def mine_rules_all_items(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """The rules over all countries, items and baskets, with the full set of measures."""
-    sales = sales_in(spark, data_dir)
-    frequent = stage(itemsets.all_itemsets(sales, sales.lines, min_support))
+    frequent = itemsets.all_itemsets(sales_in(spark, data_dir), min_support)
     return rules.rule_metrics(rules.association_rules(frequent, min_confidence))
 
 
 def rules_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules of every country, each mined on its own baskets, in one run."""
-    frequent = stage(itemsets.itemsets_by_country(sales_in(spark, data_dir)))
+    frequent = itemsets.itemsets_by_country(sales_in(spark, data_dir))
     mined = rules.association_rules(frequent, by=["country"])
     return mined.select("country", *SIDES, "freq", *MEASURES)
 
@@ -82,14 +80,14 @@ def rules_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def rules_from_sample(spark: SparkSession, data_dir: str, size: int = 5000, seed: int = 42) -> DataFrame:
     """An estimate of the home market's rules from a uniform sample of its baskets."""
     frequent = itemsets.market_itemsets(sales_in(spark, data_dir), sample_size=size, seed=seed)
-    return rules.association_rules(stage(frequent)).select(*SIDES, *MEASURES)
+    return rules.association_rules(frequent).select(*SIDES, *MEASURES)
 
 
 def publish_top_rules(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 20
 ) -> DataFrame:
     """Replace the JSON file of the home market's rules with the highest lift, and read it back."""
-    frequent = stage(itemsets.market_itemsets(sales_in(spark, data_dir)))
+    frequent = itemsets.market_itemsets(sales_in(spark, data_dir))
     path = f"{output_folder(spark, output_dir)}/{RULES_FILE}"
     mining.publish_top_rules(rules.association_rules(frequent), path, limit)
     published = rule_json.parse_rules(rule_json.read_files(spark, path))

@@ -13,18 +13,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import (
-    ISO,
-    MONTH_FIRST,
-    TimeLayout,
-    computed_once,
-    csv_fields,
-    strip_space,
-    unquote,
-)
-from tillhouse.operators.distribution import lookup, spread
+from tillhouse.functions.literals import is_one_of, text_array
+from tillhouse.functions.parsing import ISO, MONTH_FIRST, TimeLayout, csv_fields, strip_space
+from tillhouse.operators.distribution import computed_once, lookup, spread
 from tillhouse.sources.archive import file_name, file_names, warn_about_files
-from tillhouse.sources.scratch import materialize, stage
+from tillhouse.sources.scratch import materialize
 
 # The usual header of an export, and the column that each name stands for.
 HEADER_COLUMNS = {
@@ -71,7 +64,7 @@ class SalesCsv:
 
     def files(self) -> DataFrame:
         """Per ``file_name``, the ``missing_columns`` of its header and whether it is ``accepted``."""
-        required = F.lit(list(self.csv_format.header_columns))
+        required = text_array(self.csv_format.header_columns)
         missing = F.filter(required, lambda _, index: F.get("positions", index) == 0)
         return self.headers.select(
             "file_name", _is_complete().alias("accepted"), missing.alias("missing_columns")
@@ -87,20 +80,20 @@ class SalesCsv:
 
     def records(self) -> DataFrame:
         """``file_name``, ``record_no`` and the required columns as untrimmed text, null if missing."""
-        missing = list(self.csv_format.missing_tokens)
-        picked = F.transform("positions", lambda place: unquote(F.get("fields", place - 1)))
-        values = F.transform(picked, lambda value: F.when(~value.isin(missing), value))
-        columns = enumerate(self.csv_format.header_columns.values())
-        return (
+        columns = list(self.csv_format.header_columns.values())
+        picked = (
             self.lines.where(_is_complete())
-            .withColumn("fields", computed_once(csv_fields(F.col("line"))))
-            .withColumn("values", computed_once(values))
+            .withColumn("fields", csv_fields("line"))
             .selectExpr(
                 "file_name",
                 "CAST(record_no AS BIGINT)",
-                *(f"values[{index}] AS `{name}`" for index, name in columns),
+                *(f"get(fields, positions[{i}] - 1) AS {name}" for i, name in enumerate(columns)),
             )
         )
+        missing = self.csv_format.missing_tokens
+        return picked.withColumns(
+            {name: F.when(~is_one_of(name, missing), F.col(name)) for name in columns}
+        )
 
 
 def _is_complete() -> Column:
@@ -113,22 +106,19 @@ def _decoded(raw: str, csv_format: CsvFormat) -> Column:
     return F.decode(F.col(raw).cast("binary"), csv_format.encoding)
 
 
-def _with_positions(rows: DataFrame, header: Column, csv_format: CsvFormat) -> DataFrame:
-    fields = csv_fields(F.coalesce(header, F.lit("")))
-    names = F.transform(fields, lambda name: strip_space(unquote(name)))
-    positions = [F.array_position("names", name) for name in csv_format.header_columns]
-    return (
-        rows.withColumn("names", names)
-        .withColumn("positions", F.array(*positions).cast("array<int>"))
-        .drop("names")
-    )
+def _with_positions(rows: DataFrame, header: str, csv_format: CsvFormat) -> DataFrame:
+    names = F.transform(csv_fields(f"coalesce({header}, '')"), strip_space)
+    required = text_array(csv_format.header_columns)
+    positions = F.transform(required, lambda name: F.array_position("names", name).cast("int"))
+    return computed_once(rows.withColumn("names", names), "positions", positions).drop("names")
 
 
 def from_archive(archive: DataFrame, csv_format: CsvFormat = CsvFormat()) -> SalesCsv:
     """The CSV files in a table of ``file_name`` and ``content``."""
-    lines = F.split(_decoded("content", csv_format), r"\r?\n|\r\z")
+    text = F.concat(_decoded("content", csv_format), F.lit("\n"))
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
     cut = archive.select("file_name", F.filter(lines, lambda line: F.trim(line) != "").alias("lines"))
-    headed = _with_positions(cut, F.get("lines", 0), csv_format)
+    headed = _with_positions(cut, "get(lines, 0)", csv_format)
     numbered = headed.select("file_name", "positions", F.posexplode("lines").alias("record_no", "line"))
     return SalesCsv(headed.drop("lines"), spread(numbered.where("record_no > 0")), csv_format)
 
@@ -167,11 +157,11 @@ def from_text(text: DataFrame, csv_format: CsvFormat = CsvFormat()) -> SalesCsv:
     A task numbers the lines of its own block of a file. Only one summary row per block is
     shuffled, to learn the file's header and how many lines precede the block.
     """
-    line = F.regexp_replace(_decoded("value", csv_format), r"\r\z", "")
-    lines = stage(
-        text.where(~F.ltrim("value").isin("", "\r")).select(
-            "uri", "block", line.alias("line"), F.monotonically_increasing_id().alias("line_id")
-        )
+    lines = materialize(
+        text.select("uri", "block", _decoded("value", csv_format).alias("line"))
+        .withColumn("line", F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"))
+        .where("trim(line) != ''")
+        .withColumn("line_id", F.monotonically_increasing_id())
     )
     in_file = Window.partitionBy("uri").orderBy("block")
     blocks = (
@@ -190,7 +180,7 @@ def from_text(text: DataFrame, csv_format: CsvFormat = CsvFormat()) -> SalesCsv:
             F.first("first_line").over(in_file).alias("header"),
         )
     )
-    blocks = materialize(_with_positions(blocks, F.col("header"), csv_format).drop("header"))
+    blocks = materialize(_with_positions(blocks, "header", csv_format).drop("header"))
     numbered = lookup(lines, blocks, ["uri", "block"]).selectExpr(
         "file_name", "positions", "preceding + line_id - first_id AS record_no", "line"
     )

@@ -7,11 +7,13 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import OwnFolder
 
+MOST_PINNED_ROWS = 20_000
 _SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -60,6 +62,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in the executors' memory during a loop. What is lost is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute rows once, as a Parquet table, to be read in their own session or by ``reader``.
 
@@ -69,3 +80,23 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+
+
+class Pinned(NamedTuple):
+    """Computed rows and their number."""
+
+    rows: DataFrame
+    count: int
+
+
+def pin(rows: DataFrame) -> Pinned:
+    """Compute a result that is usually short, such as a model.
+
+    Up to ``MOST_PINNED_ROWS`` rows become constants of the plan, which spares a write and a read.
+    A longer result is staged instead.
+    """
+    head = rows.limit(MOST_PINNED_ROWS + 1).toArrow()
+    if head.num_rows <= MOST_PINNED_ROWS:
+        return Pinned(rows.sparkSession.createDataFrame(head, rows.schema), head.num_rows)
+    staged = stage(rows)
+    return Pinned(staged, staged.count())

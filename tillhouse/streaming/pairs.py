@@ -17,19 +17,20 @@ from tillhouse.functions.exact import ratio, ratio_at_least, wide
 from tillhouse.operators.cleaning import valid_sales
 from tillhouse.operators.distribution import lookup, with_group_values
 from tillhouse.operators.itemsets import MIN_SUPPORT
+from tillhouse.sources.scratch import stage
 from tillhouse.sources.store import Change, TableStore
-from tillhouse.streaming.sink import KeyedTable, StreamJob
+from tillhouse.streaming.sink import StreamJob, SummedTable
 
 PAIRS = "product_pairs"
 CONTENTS = "basket_contents"
 BASKET_COUNT = "basket_count"
-CODES = KeyedTable("code_counts", ["stock_code"])
+CODES = SummedTable("code_counts", ["stock_code"])
 PAIR_COUNTS = "pair_counts"
 
 _STATE = {
     CONTENTS: "invoice_no string, stock_code string",
     BASKET_COUNT: "baskets bigint",
-    CODES.name: "stock_code string, holders bigint, batch_no bigint",
+    CODES.name: "stock_code string, holders bigint",
     PAIR_COUNTS: "code_a string, code_b string, freq bigint",
 }
 
@@ -42,13 +43,20 @@ def track_pairs(
         with store.change() as change:
             for name, schema in _STATE.items():
                 change.clear(name, schema)
-    contents = valid_sales(lines).select("invoice_no", "stock_code").dropna().dropDuplicates()
+    contents = valid_sales(lines).select("invoice_no", "stock_code").dropna()
     return StreamJob(contents, store, partial(_apply, min_support), "append")
 
 
 def _apply(min_support: float, change: Change, batch: DataFrame) -> None:
-    arrived = change.append(CONTENTS, batch)
-    together(change.spark, lambda: _count_baskets(change, arrived), lambda: _count_codes(change, arrived))
+    delivered = stage(batch.distinct(), change.spark)
+    invoices = delivered.select("invoice_no").distinct()
+    continued = stage(lookup(change.read(CONTENTS), invoices, ["invoice_no"], "semi"))
+    arrived = change.append(CONTENTS, delivered.join(continued, delivered.columns, "anti"))
+    together(
+        change.spark,
+        lambda: _count_baskets(change, invoices, continued),
+        lambda: CODES.add(change, arrived.selectExpr("stock_code", "1 AS holders")),
+    )
 
     was_frequent, frequent = (
         with_group_values(CODES.read(tables), tables.read(BASKET_COUNT)).where(
@@ -72,9 +80,7 @@ def _apply(min_support: float, change: Change, batch: DataFrame) -> None:
     change.replace(PAIRS, pairs.select("code_a", "code_b", "freq", *measures))
 
 
-def _count_baskets(change: Change, arrived: DataFrame) -> None:
-    invoices = arrived.select("invoice_no").distinct()
-    continued = lookup(change.before.read(CONTENTS), invoices, ["invoice_no"], "semi")
+def _count_baskets(change: Change, invoices: DataFrame, continued: DataFrame) -> None:
     terms = (
         change.read(BASKET_COUNT)
         .union(invoices.agg(F.count("*")))
@@ -83,12 +89,6 @@ def _count_baskets(change: Change, arrived: DataFrame) -> None:
     change.replace(BASKET_COUNT, terms.agg(F.sum("baskets").alias("baskets")))
 
 
-def _count_codes(change: Change, arrived: DataFrame) -> None:
-    added = arrived.groupBy("stock_code").agg(F.count("*").alias("holders"))
-    terms = CODES.read(change, among=added.select("stock_code")).union(added)
-    CODES.upsert(change, terms.groupBy("stock_code").agg(F.sum("holders").alias("holders")))
-
-
 def _new_pairs(
     earlier: DataFrame, arrived: DataFrame, frequent: DataFrame, was_frequent: DataFrame
 ) -> DataFrame:

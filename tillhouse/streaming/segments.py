@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
+from tillhouse.operators import segments
 from tillhouse.operators.kmeans import seed_centres, settle_centres
 from tillhouse.operators.rfm import METRICS, with_recency
 from tillhouse.operators.scaling import Scaler
-from tillhouse.operators.segments import FEATURES, SEGMENT_NAMES, label_centres, relabel
+from tillhouse.operators.segments import FEATURES, SEGMENT_NAMES
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.store import Change, TableStore
 from tillhouse.sources.tables import local_table
@@ -25,12 +27,13 @@ from tillhouse.streaming.totals import CUSTOMERS, customer_totals
 SEGMENTS = "customer_segments"
 CENTRES = "segment_centres"
 _CENTRE_SCHEMA = "cluster int, recency_days double, frequency double, monetary double"
+_K = len(SEGMENT_NAMES)
 
 
 def adapt_segments(
     lines: DataFrame, labels: DataFrame, store: TableStore, steps: int = 3, seed: int = 42
 ) -> StreamJob:
-    """Keep ``CENTRES`` and every customer's label in ``SEGMENTS`` current.
+    """Keep ``CENTRES``, and every customer's old and new label in ``SEGMENTS``, current.
 
     The centres start at the means of the customers in ``labels``, and take ``steps`` per batch.
     """
@@ -40,16 +43,18 @@ def adapt_segments(
         metrics = with_recency(stage(CUSTOMERS.read(change))).select("customer_id", *METRICS)
         scaler = Scaler.fit(metrics, METRICS)
         points = scaler.standardize(metrics, FEATURES)
-        centres = _starting_centres(change, scaler, points, labels, seed)
-        if len(centres):
-            centres = settle_centres(points, FEATURES, {0: centres}, max_rounds=steps + 1, refill_empty=True)[0]
-        placed = [(cluster, *centre) for cluster, centre in enumerate(scaler.unscaled(centres).tolist())]
-        columns = ["customer_id", *METRICS, "cluster", "previous_label", "segment_label"]
-        together(
-            change.spark,
-            lambda: change.replace(CENTRES, local_table(change.spark, placed, _CENTRE_SCHEMA).coalesce(1)),
-            lambda: change.replace(SEGMENTS, relabel(points, centres, labels).select(*columns)),
-        )
+        start = {_K: _starting_centres(change, scaler, points, labels, seed)}
+        model = settle_centres(points, FEATURES, start, max_steps=steps + 1, refill_empty=True)
+
+        def store_centres() -> None:
+            rows = [(i, *centre) for i, centre in enumerate(scaler.unscaled(model[_K]).tolist())]
+            change.replace(CENTRES, local_table(change.spark, rows, _CENTRE_SCHEMA).coalesce(1))
+
+        def store_labels() -> None:
+            placed = segments.place_in_segments(points, model).drop(*FEATURES)
+            change.replace(SEGMENTS, segments.with_labels(placed, labels, "left", "previous_label"))
+
+        together(change.spark, store_centres, store_labels)
 
     return StreamJob(customer_totals(lines), store, adapt, "update")
 
@@ -58,11 +63,10 @@ def _starting_centres(
     change: Change, scaler: Scaler, points: DataFrame, labels: DataFrame, seed: int
 ) -> np.ndarray:
     """The stored centres once there is a full set; until then the labels' means, or else a seeding."""
-    wanted = len(SEGMENT_NAMES)
-    stored = change.read(CENTRES).orderBy("cluster").select(*METRICS).collect() if CENTRES in change else []
-    if len(stored) >= wanted:
-        return scaler.scaled(np.array(stored, dtype=float))
-    _, means = label_centres(points, labels.where(labels.segment_label.isin(*SEGMENT_NAMES)))
-    if len(means) == wanted:
-        return means
-    return seed_centres(points, FEATURES, [wanted], seed).get(wanted, means)
+    if CENTRES in change:
+        stored = sorted(change.read(CENTRES).collect())
+        if len(stored) == _K:
+            return scaler.scaled(np.array(stored)[:, 1:])
+    named = labels.where(F.col("segment_label").isin(*SEGMENT_NAMES))
+    _, means = segments.label_centres(points, named)
+    return means if len(means) == _K else seed_centres(points, FEATURES, [_K], seed)[_K]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from tillhouse.operators.ordering import top_n_per_group
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import Change, Tables, TableStore
 
-_MOST_FOLDERS = 16
+MOST_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -57,31 +58,55 @@ class StreamJob:
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A stored table with one current row per key, to which a batch adds only its changed rows.
+class _BatchedTable(ABC):
+    """A stored table with one row per key, to which a batch writes only what it changes.
 
-    Reading picks each key's row from the latest batch. After a number of batches the current rows
-    are written out as a whole, which keeps reading cheap.
+    Reading merges the batches' rows. Every so many batches the merged rows are written out as a
+    whole, which keeps reading cheap.
     """
 
     name: str
     key: Sequence[str]
 
-    def upsert(self, change: Change, rows: DataFrame) -> DataFrame:
-        """Insert or replace rows, at most one per key, and return them as stored."""
-        if self.name in change and len(change.folders(self.name)) >= _MOST_FOLDERS:
-            change.replace(self.name, self._current(change))
-        stamped = rows.withColumn("batch_no", F.lit(change.batch).cast("bigint"))
-        return change.append(self.name, stamped).drop("batch_no")
-
     def read(self, tables: Tables, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key columns match a row of ``among``."""
         return self._current(tables, among).drop("batch_no")
 
+    @abstractmethod
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        """One row per key, from the rows of several batches."""
+
     def _current(self, tables: Tables, among: DataFrame | None = None) -> DataFrame:
         rows = tables.read(self.name)
         if among is not None:
             rows = lookup(rows, among, among.columns, "semi")
-        if len(tables.folders(self.name)) <= 1:
-            return rows
+        return self._merge(rows) if len(tables.folders(self.name)) > 1 else rows
+
+    def _write(self, change: Change, rows: DataFrame) -> DataFrame:
+        if self.name in change and len(change.folders(self.name)) >= MOST_FOLDERS:
+            change.replace(self.name, self._current(change))
+        return change.append(self.name, rows)
+
+
+class KeyedTable(_BatchedTable):
+    """A table in which a key's row from the latest batch counts."""
+
+    def upsert(self, change: Change, rows: DataFrame) -> DataFrame:
+        """Insert or replace rows, at most one per key, and return them as stored."""
+        stamped = rows.withColumn("batch_no", F.lit(change.batch).cast("bigint"))
+        return self._write(change, stamped).drop("batch_no")
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
         return top_n_per_group(rows, self.key, [F.desc("batch_no")], 1).drop("rank")
+
+
+class SummedTable(_BatchedTable):
+    """A table of totals, in which a key's rows from all batches add up."""
+
+    def add(self, change: Change, amounts: DataFrame) -> None:
+        """Add amounts, any number per key, to the totals."""
+        self._write(change, self._merge(amounts))
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in rows.columns if name not in self.key]
+        return rows.groupBy(*self.key).agg(*sums)

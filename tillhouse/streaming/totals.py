@@ -1,7 +1,8 @@
 """Running totals over a stream of invoice lines.
 
-A sale counts however late it comes, so there is no watermark. The state holds one row per day,
-per customer, or per product and window, and never the lines themselves.
+A sale counts however late it comes, so there is no watermark. Spark's state holds one row per day
+or per customer, never the lines themselves. Totals per product and window are too many for that
+and keep growing, so they are kept only in their stored table.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from tillhouse.operators.reports import by_revenue, revenue
 from tillhouse.operators.rfm import METRICS, with_recency
 from tillhouse.operators.sales import LineSales
 from tillhouse.sources.store import Tables, TableStore
-from tillhouse.streaming.sink import KeyedTable, StreamJob
+from tillhouse.streaming.sink import KeyedTable, StreamJob, SummedTable
 
 DAYS = KeyedTable("daily_revenue", ["full_date"])
 CUSTOMERS = KeyedTable("customer_totals", ["customer_id"])
-PRODUCT_WINDOWS = KeyedTable("product_window_totals", ["window_start", "stock_code"])
+PRODUCT_WINDOWS = SummedTable("product_window_totals", ["window_start", "stock_code"])
 
 
 def track_daily_revenue(lines: DataFrame, store: TableStore) -> StreamJob:
@@ -49,15 +50,16 @@ def track_product_windows(
     lines: DataFrame, store: TableStore, weeks: int = 4
 ) -> StreamJob:
     """Keep ``PRODUCT_WINDOWS`` current, for windows of ``weeks`` weeks that start every Monday."""
-    # Windows are counted from 1970-01-01, which was a Thursday.
-    window = F.window("invoice_date", f"{weeks} weeks", "1 week", startTime="4 days")
-    totals = (
-        valid_sales(lines)
-        .groupBy(window, "stock_code")
-        .agg(revenue(), F.sum("quantity").alias("units_sold"))
-        .selectExpr("date(window.start) AS window_start", "stock_code", "revenue", "units_sold")
-    )
-    return StreamJob(totals, store, PRODUCT_WINDOWS.upsert, "update")
+
+    def add(change: Change, sales: DataFrame) -> None:
+        # Summing by week first leaves far fewer rows to be copied into their windows.
+        monday = F.date_sub("full_date", F.weekday("full_date")).alias("monday")
+        weekly = sales.groupBy(monday, "stock_code").agg(revenue(), F.sum("quantity").alias("units_sold"))
+        starts = F.array(*(F.date_sub("monday", 7 * back) for back in range(weeks)))
+        PRODUCT_WINDOWS.add(change, weekly.withColumn("window_start", F.explode(starts)).drop("monday"))
+
+    sales = valid_sales(lines).select("full_date", "stock_code", "quantity", "line_revenue")
+    return StreamJob(sales, store, add, "append")
 
 
 def current_top_products(tables: Tables, limit: int = 10) -> DataFrame:
