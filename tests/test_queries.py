@@ -34,12 +34,14 @@ STATEMENTS = {
     ingest.quarantine_csv_lines: ingest_sql.QUARANTINE_CSV_LINES,
     ingest.audit_export_files: ingest_sql.AUDIT_EXPORT_FILES,
     ingest.load_warehouse: ingest_sql.LOAD_WAREHOUSE,
+    ingest.filter_valid_sales: ingest_sql.VALID_SALES,
     ingest.cleaning_loss_by_month: ingest_sql.CLEANING_LOSS_BY_MONTH,
     ingest.repeated_sale_lines: ingest_sql.REPEATED_SALE_LINES,
     warehouse.build_dim_date: warehouse_sql.DATE_DIMENSION,
     warehouse.build_dim_customer: warehouse_sql.CUSTOMER_DIMENSION,
     warehouse.build_dim_product: warehouse_sql.PRODUCT_DIMENSION,
     warehouse.build_fact_sales: warehouse_sql.FACT_SALES,
+    warehouse.star_join: warehouse_sql.FLAT_SALES,
     warehouse.query_stored_warehouse: warehouse_sql.QUARTERLY_FIGURES,
     warehouse.first_seen_conflicts: warehouse_sql.FIRST_SEEN_CONFLICTS,
     warehouse.merge_invoice_updates: warehouse_sql.MERGED_SALES,
@@ -70,6 +72,7 @@ STATEMENTS = {
     customers.segment_monthly_revenue: customers_sql.SEGMENT_MONTHLY_REVENUE,
     customers.customer_details: customers_sql.CUSTOMER_DETAILS,
     customers.lookup_customers: customers_sql.ANSWERED_LOOKUPS,
+    baskets.basket_lines: baskets_sql.BASKET_LINES,
     baskets.top_basket_items: baskets_sql.TOP_BASKET_ITEMS,
     baskets.build_baskets: baskets_sql.BASKETS,
     baskets.sample_baskets: None,
@@ -86,6 +89,7 @@ STATEMENTS = {
     baskets.bought_together: baskets_sql.BOUGHT_TOGETHER,
     baskets.product_affinity_groups: baskets_sql.AFFINITY_GROUPS,
     forecasts.run_revenue_forecast: forecasts_sql.FORECAST_SUMMARY,
+    forecasts.fit_trend: forecasts_sql.REVENUE_TREND,
     forecasts.forecast_revenue: forecasts_sql.FORECAST_REVENUE,
     forecasts.actual_vs_forecast: forecasts_sql.ACTUAL_VS_FORECAST,
     forecasts.thinned_forecast_timeline: forecasts_sql.THINNED_FORECAST_TIMELINE,

@@ -36,6 +36,18 @@ def test_a_reader_keeps_the_tables_that_it_opened(spark, store):
     assert store.unused_folders() == [f"{store.root}/{folder}" for folder in reader.folders("numbers")]
 
 
+def test_a_writer_clears_away_only_its_own_replaced_data(spark, store, monkeypatch):
+    store.replace("numbers", spark.range(1))
+    (from_earlier_run,) = store.folders("numbers")
+    monkeypatch.setattr("tillhouse.sources.store.KEPT_VERSIONS", 2)
+    writer = TableStore(spark, store.root)
+    writer.replace("steady", spark.range(9))
+    *_, previous, current = (writer.replace("numbers", spark.range(size)) for size in (2, 3, 4))
+    assert (previous.count(), current.count(), writer.read("steady").count()) == (3, 4, 9)
+    assert len(writer.unused_folders()) == 2
+    assert f"{store.root}/{from_earlier_run}" in writer.unused_folders()
+
+
 def test_a_second_writer_is_refused(spark, store):
     rival = TableStore(spark, store.root)
     store.replace("numbers", spark.range(1))

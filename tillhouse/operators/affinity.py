@@ -30,7 +30,7 @@ class _Catalogue(NamedTuple):
 
 def _catalogue(sales: Sales, min_shared: int) -> _Catalogue:
     """The baskets, reduced to the items with enough lines to share ``min_shared`` of them."""
-    lines = invoiced(sales.lines)
+    lines = invoiced(sales.lines).select("invoice_no", "product_key")
 
     def encode() -> tuple[DataFrame, DataFrame]:
         products = counted_products(sales)

@@ -18,11 +18,18 @@ from tillhouse.sources.scratch import pin, stage
 
 
 def market_lines(sales: Sales, country: str | None) -> DataFrame:
-    """The sales lines of one country's customers, or all lines for ``None``."""
-    if country is None:
-        return sales.lines
-    residents = sales.customers.where(F.col("country") == country).select("customer_key")
-    return lookup(sales.lines, residents, ["customer_key"], "semi")
+    """``invoice_no`` and ``product_key`` of the sales to one country's customers; all for ``None``."""
+    lines = sales.lines.select("customer_key", "invoice_no", "product_key")
+    if country is not None:
+        residents = sales.customers.where(F.col("country") == country).select("customer_key")
+        lines = lookup(lines, residents, ["customer_key"], "semi")
+    return lines.drop("customer_key")
+
+
+def basket_lines(sales: Sales, country: str | None) -> DataFrame:
+    """The ``invoice_no`` and ``item`` of every sale to one country's customers."""
+    named = sales.with_product(market_lines(sales, country), "description")
+    return named.selectExpr("invoice_no", "description AS item")
 
 
 def invoiced(lines: DataFrame) -> DataFrame:
@@ -44,7 +51,7 @@ def lines_per_item(products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def item_line_counts(sales: Sales, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``line_count`` of each item among the given lines, within each ``by`` group."""
     products = lines.groupBy(*by, "product_key").agg(F.count("*").alias("line_count"))
-    return lines_per_item(sales.with_product(products, "description"), by)
+    return lines_per_item(sales.with_product(products, "description", even=True), by)
 
 
 def top_items(sales: Sales, lines: DataFrame, limit: int) -> DataFrame:
@@ -104,7 +111,7 @@ def encode_baskets(
     No basket is longer than the list of items, and a key without any of them has no row.
     """
     basket = F.sort_array(F.collect_set("item_id")).alias("basket")
-    return with_item_ids(sales, lines, items).groupBy(*key).agg(basket)
+    return with_item_ids(sales, lines.select(*key, "product_key"), items).groupBy(*key).agg(basket)
 
 
 def merge_equal_baskets(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -98,7 +98,7 @@ def _with_typed_values(records: DataFrame, time_layouts: Sequence[TimeLayout]) -
     )
     typed = """
         struct(
-            CASE WHEN units > 0 AND units % 1 = 0 THEN try_cast(units AS INT) END AS quantity,
+            CASE WHEN units > 0 AND floor(units) = ceil(units) THEN try_cast(units AS INT) END AS quantity,
             CASE WHEN price > 0 THEN try_cast(price AS DECIMAL(18,4)) END AS unit_price,
             try_cast(if(buyer < 0, ceil(buyer), floor(buyer)) AS BIGINT) AS customer_id,
             description,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import stage
 
+_SELF_BALANCING_WAVES = 64
 _MOST_SALTED_KEYS = 1000
 # Salts fall on partitions at random, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 16
@@ -21,10 +22,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal rows out to all cores ahead of costly work, if the scan has too few partitions."""
+def spread(scan: DataFrame, *chunk: Column | str) -> DataFrame:
+    """Deal chunks of rows out evenly ahead of costly work, so that no large input holds it up.
+
+    A scan with many partitions for each core evens itself out, and is spared the shuffle.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    waves = max(1, scan.rdd.getNumPartitions() // cores)
+    return scan if waves >= _SELF_BALANCING_WAVES else scan.repartition(waves * cores, *chunk)
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -32,6 +37,13 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.expr(f"explode(array(`{name}`))"))
 
 
+def join_on(rows: DataFrame, members: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on columns of the same name, with null as a key like any other."""
+    aliases = {key: f"_member_{key}" for key in on}
+    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    return rows.join(members.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
 def lookup(
     rows: DataFrame,
     members: DataFrame,
@@ -39,7 +51,7 @@ def lookup(
     how: str = "inner",
     key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to ``members``. Null is a key like any other.
+    """Like ``join_on``, for ``rows`` among which a key may be hot.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Members within the session's broadcast
     limit are broadcast, and the rows stay where they are. Beyond it both sides are shuffled, with
@@ -50,14 +62,14 @@ def lookup(
         # Size estimates after joins and aggregates are far too high; a written table's is true.
         members = stage(members)
     if _fits_broadcast(members):
-        return _join(rows, F.broadcast(members), on, how)
+        return join_on(rows, F.broadcast(members), on, how)
 
     salts = _salt_count(rows if key_source is None else key_source, on)
     # The input partition tells identical rows apart, and is the same again in a repeated task.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts).cast("int")
     salted = rows.withColumn("_salt", salt)
     copies = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join(salted, copies, [*on, "_salt"], how).drop("_salt")
+    return join_on(salted, copies, [*on, "_salt"], how).drop("_salt")
 
 
 def with_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -85,9 +97,3 @@ def _salt_count(rows: DataFrame, on: Sequence[str]) -> Column:
 def _fits_broadcast(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def _join(rows: DataFrame, members: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    aliases = {key: f"_member_{key}" for key in on}
-    same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
-    return rows.join(members.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

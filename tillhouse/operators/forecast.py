@@ -82,17 +82,16 @@ def forecast_by_country(sales: Sales, days: int = FORECAST_DAYS) -> DataFrame:
     per_customer = sales.lines.groupBy("customer_key", "full_date").agg(
         F.sum("line_revenue").alias("line_revenue")
     )
-    daily = daily_revenue(sales.with_customer(per_customer, "country"), "country")
+    daily = daily_revenue(sales.with_customer(per_customer, "country", even=True), "country")
     fits = fit_trend(index_series(daily, "country"), "country")
     forecast = line_ahead("horizon").value().alias("forecasted_revenue")
     return _with_horizon(fits, days).select("country", "horizon", "full_date", forecast)
 
 
-def product_revenue_trends(sales: Sales) -> DataFrame:
-    """Each product's trend over the dates on which it sold, and its value on the next such date."""
-    series = index_series(daily_revenue(sales.lines, "product_key"), "product_key")
-    return sales.with_product(fit_trend(series, "product_key"), "stock_code").select(
-        "stock_code",
+def describe_fits(fits: DataFrame, *names: str) -> DataFrame:
+    """The unrounded figures of fitted lines, and each one's value on its next sale date."""
+    return fits.select(
+        *names,
         F.col("sale_days").cast("int"),
         slope().value().alias("slope_per_day"),
         line_at("0").value().alias("intercept"),
@@ -101,6 +100,13 @@ def product_revenue_trends(sales: Sales) -> DataFrame:
     )
 
 
+def product_revenue_trends(sales: Sales) -> DataFrame:
+    """Each product's trend over the dates on which it sold."""
+    series = index_series(daily_revenue(sales.lines, "product_key"), "product_key")
+    fits = sales.with_product(fit_trend(series, "product_key"), "stock_code", even=True)
+    return describe_fits(fits, "stock_code")
+
+
 def backtest_forecast(series: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
     """The errors of the forecast as it would have been made at the end of each month.
 
@@ -147,7 +153,7 @@ def unusual_days(sales: Sales, threshold: float = 3.0) -> DataFrame:
         sales.lines.join(F.broadcast(flagged), "full_date").groupBy(*day, "customer_key").agg(revenue())
     )
     biggest_first = [F.desc("revenue"), F.col("customer_id").cast("bigint")]
-    buyers = sales.with_customer(spending, "customer_id")
+    buyers = sales.with_customer(spending, "customer_id", even=True)
     return top_n_per_group(buyers, ["full_date"], biggest_first, 1).selectExpr(
         *day, "customer_id AS top_customer_id", "revenue AS top_customer_revenue"
     )

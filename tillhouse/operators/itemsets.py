@@ -141,7 +141,8 @@ def itemsets_by_country(
 ) -> DataFrame:
     """Each country's frequent itemsets. ``min_count`` keeps chance out of the small markets."""
     sales = sales.with_computed_members()
-    lines = sales.with_customer(sales.lines, "country")
+    bought = invoiced(sales.lines).select("customer_key", "invoice_no", "product_key")
+    lines = stage(sales.with_customer(bought, "country").drop("customer_key"))
     return _itemsets_of_lines(sales, lines, min_support, min_count, ["country"])
 
 
@@ -159,7 +160,7 @@ def market_itemsets(
     on the items. With a ``sample_size``, a uniform sample of that many baskets is mined.
     """
     sales = sales.with_computed_members()
-    lines = market_lines(sales, country)
+    lines = stage(market_lines(sales, country))
     if item_count is None:
         if sample_size is not None:
             drawn = draw_invoices(invoiced(lines).select("invoice_no").distinct(), sample_size, seed)

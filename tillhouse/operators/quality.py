@@ -90,16 +90,11 @@ def audit_files(archive: DataFrame, csv_format: CsvFormat = CsvFormat()) -> Data
     """
     csv = sales_csv.from_archive(archive, csv_format)
     clean = clean_records(csv.records(), csv_format.time_layouts)
-    counts = (
-        csv.lines.selectExpr("file_name", "1 AS read", "0 AS kept")
-        .union(clean.selectExpr("file_name", "0", "1"))
-        .groupBy("file_name")
-        .agg(F.sum("read").alias("records"), F.sum("kept").alias("clean_records"))
-    )
+    counts = clean.groupBy("file_name").agg(F.count("*").alias("clean_records"))
     digests = materialize(archive.select("file_name", F.sha2("content", 512).alias("digest")))
     originals = digests.groupBy("digest").agg(F.min("file_name").alias("original"))
     duplicates = lookup(digests, originals, ["digest"]).selectExpr(
         "file_name", "nullif(original, file_name) AS duplicate_of"
     )
-    counted = csv.files().join(counts, "file_name", "left").fillna(0, ["records", "clean_records"])
+    counted = csv.files().join(counts, "file_name", "left").fillna({"clean_records": 0})
     return counted.join(duplicates, "file_name")

@@ -135,7 +135,7 @@ def top_products_by_country_month(sales: Sales, limit: int = 10) -> DataFrame:
     leaders = top_n_per_group(totals, market, [F.desc("rolled_up"), *by_revenue("stock_code")], limit + 1)
     share = ratio("revenue", F.max("revenue").over(Window.partitionBy(*market)))
     products = leaders.withColumn("revenue_share", share).where("rolled_up = 0")
-    return sales.with_product(products, "description").select(
+    return sales.with_product(products, "description", even=True).select(
         "country",
         period_label("month").alias("period"),
         (F.col("rank") - 1).alias("rank"),

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import month_start
 from tillhouse.operators.distribution import with_group_values
 from tillhouse.operators.quantiles import Score, quantile_scores
-from tillhouse.operators.sales import Sales, purchase_totals
+from tillhouse.operators.sales import CUSTOMER_TOTALS, Sales
+from tillhouse.operators.star import Total
 from tillhouse.sources.scratch import materialize
 
 METRICS = ("recency_days", "frequency", "monetary")
@@ -33,10 +34,8 @@ def with_recency(totals: DataFrame) -> DataFrame:
 
 def rfm_metrics(sales: Sales, *carried: str) -> DataFrame:
     """One row per ``customer_id`` with the three metrics and the ``carried`` customer columns."""
-    totals = sales.customer_totals().select(
-        "customer_id", *carried, "last_purchase", "frequency", "monetary"
-    )
-    return with_recency(materialize(totals)).select("customer_id", *carried, *METRICS)
+    totals = materialize(sales.customer_totals(with_country="country" in carried))
+    return with_recency(totals).select("customer_id", *carried, *METRICS)
 
 
 def _scores(prefix: str = "") -> list[Score]:
@@ -76,7 +75,7 @@ def score_migration(sales: Sales, days: int = 90) -> DataFrame:
         F.expr(f"sum(1) FILTER (WHERE age >= {days}) AS earlier_frequency"),
         F.expr(f"sum(line_revenue) FILTER (WHERE age >= {days}) AS earlier_monetary"),
     )
-    metrics = materialize(sales.with_customer(totals, "customer_id"))
+    metrics = materialize(sales.with_customer(totals, "customer_id", even=True))
     earlier, current = _scores("earlier_"), _scores()
     return (
         quantile_scores(metrics, "customer_id", earlier + current)
@@ -95,7 +94,8 @@ def monthly_snapshots(sales: Sales) -> DataFrame:
     bounds, and each is repeated for the snapshots up to their next active month.
     """
     closing = F.add_months(month_start("full_date"), 1).alias("since")
-    months = materialize(sales.lines.groupBy("customer_key", closing).agg(*purchase_totals()))
+    totals = map(Total.of_lines, CUSTOMER_TOTALS)
+    months = materialize(sales.lines.groupBy("customer_key", closing).agg(*totals))
     history = Window.partitionBy("customer_key").orderBy("since")
     standings = months.withColumns(
         {
@@ -104,10 +104,11 @@ def monthly_snapshots(sales: Sales) -> DataFrame:
             "until": F.lead("since").over(history),
         }
     )
-    calendar = months.agg(F.collect_set("since").alias("snapshot_dates"))
-    covered = F.expr("filter(snapshot_dates, day -> day >= since AND (until IS NULL OR day < until))")
+    calendar = months.agg(F.sort_array(F.collect_set("since")).alias("dates"))
+    first, after = "array_position(dates, since)", "coalesce(array_position(dates, until), size(dates) + 1)"
+    covered = F.expr(f"slice(dates, int({first}), int({after} - {first}))")
     return (
-        with_group_values(sales.with_customer(standings, "customer_id"), calendar)
+        with_group_values(sales.with_customer(standings, "customer_id", even=True), calendar)
         .withColumn("snapshot_date", F.explode(covered))
         .withColumn("recency_days", F.datediff("snapshot_date", "last_purchase"))
         .select("snapshot_date", "customer_id", *METRICS)

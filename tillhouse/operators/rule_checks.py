@@ -16,7 +16,7 @@ from tillhouse.operators.baskets import (
     number_items,
     translate_sets,
 )
-from tillhouse.operators.distribution import lookup, with_group_values
+from tillhouse.operators.distribution import lookup, shuffle_width, with_group_values
 from tillhouse.operators.itemsets import (
     MIN_SUPPORT,
     basket_totals,
@@ -141,6 +141,8 @@ def recommend(sales: Sales, published: DataFrame, limit: int = 3) -> DataFrame:
     )
     offers = translate_sets(best_offers, "antecedents", items, "item_id", "ids").drop("antecedents")
     purchases = encode_baskets(sales.using(products=products), sales.lines, items, ["customer_key"])
+    # The width is fixed because the rows multiply afterwards, which adaptive coalescing cannot see.
+    purchases = purchases.repartition(shuffle_width(purchases.sparkSession), "customer_key")
     suggestions = (
         baskets_holding(purchases, offers)
         .where("NOT array_contains(basket, offered)")
@@ -150,4 +152,5 @@ def recommend(sales: Sales, published: DataFrame, limit: int = 3) -> DataFrame:
     best = top_n_per_group(
         lookup(suggestions, items, ["item_id"]), ["customer_key"], [F.desc("confidence"), "item"], limit
     )
-    return sales.with_customer(best, "customer_id").select("customer_id", "rank", "item", "confidence")
+    named = sales.with_customer(best, "customer_id", even=True)
+    return named.select("customer_id", "rank", "item", "confidence")

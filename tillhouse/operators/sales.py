@@ -6,26 +6,26 @@ from abc import ABC, abstractmethod
 from copy import copy
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
 from tillhouse.functions.calendar import date_from_key
-from tillhouse.operators.distribution import lookup
-from tillhouse.operators.star import PRODUCT, first_seen
+from tillhouse.operators.distribution import join_on, lookup
+from tillhouse.operators.star import CUSTOMER, PRODUCT, Total, first_seen
 from tillhouse.sources.scratch import stage
 
-
-def purchase_totals() -> list[Column]:
-    """The aggregates that describe a customer's purchases. Frequency counts lines, not invoices."""
-    return [
-        F.max("full_date").alias("last_purchase"),
-        F.count("*").alias("frequency"),
-        F.sum("line_revenue").alias("monetary"),
-    ]
-
-
-_PRODUCT_SUMS = {"revenue": "line_revenue", "units_sold": "quantity", "line_count": "1"}
+# Frequency counts lines, not invoices.
+CUSTOMER_TOTALS = (
+    Total("last_purchase", "max", "full_date"),
+    Total("frequency", "sum", "1"),
+    Total("monetary", "sum", "line_revenue"),
+)
+PRODUCT_TOTALS = (
+    Total("revenue", "sum", "line_revenue"),
+    Total("units_sold", "sum", "quantity"),
+    Total("line_count", "sum", "1"),
+)
 
 
 class Sales(ABC):
@@ -42,22 +42,24 @@ class Sales(ABC):
     products: DataFrame
 
     @abstractmethod
-    def customer_totals(self) -> DataFrame:
-        """The customers with their ``last_purchase``, ``frequency`` and ``monetary``."""
+    def customer_totals(self, with_country: bool = False) -> DataFrame:
+        """The customers with the ``CUSTOMER_TOTALS``. Their country is only there if asked for."""
 
     @abstractmethod
     def product_totals(self) -> DataFrame:
-        """The products with their ``revenue``, ``units_sold`` and ``line_count``."""
+        """The products with the ``PRODUCT_TOTALS``."""
 
-    def with_customer(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add customer columns to rows that have a ``customer_key``."""
-        members = self.customers.select("customer_key", *columns)
-        return lookup(rows, members, ["customer_key"], key_source=self.lines)
+    def with_customer(self, rows: DataFrame, *columns: str, even: bool = False) -> DataFrame:
+        """Add customer columns by ``customer_key``. ``even`` promises that no key has many rows."""
+        return self._with_members(rows, self.customers.select("customer_key", *columns), even)
 
-    def with_product(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add product columns to rows that have a ``product_key``."""
-        members = self.products.select("product_key", *columns)
-        return lookup(rows, members, ["product_key"], key_source=self.lines)
+    def with_product(self, rows: DataFrame, *columns: str, even: bool = False) -> DataFrame:
+        """Add product columns by ``product_key``. ``even`` promises that no key has many rows."""
+        return self._with_members(rows, self.products.select("product_key", *columns), even)
+
+    def _with_members(self, rows: DataFrame, members: DataFrame, even: bool) -> DataFrame:
+        key = members.columns[:1]
+        return join_on(rows, members, key) if even else lookup(rows, members, key, key_source=self.lines)
 
     def with_computed_members(self) -> Sales:
         """The same sales, with customers and products that are cheap to look up repeatedly."""
@@ -92,35 +94,36 @@ class LineSales(Sales):
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self.customer_totals().select("customer_key", "customer_id", "country")
+        return self.customer_totals(with_country=True).select("customer_key", "customer_id", "country")
 
     @cached_property
     def products(self) -> DataFrame:
         return self.product_totals().select("product_key", "stock_code", "description")
 
-    def customer_totals(self) -> DataFrame:
-        totals = self._clean_lines.groupBy(F.col("customer_id").alias("customer_key")).agg(
-            F.min_by("country", "src_order").alias("country"), *purchase_totals()
-        )
-        return self.with_customer(totals, "customer_id")
+    def customer_totals(self, with_country: bool = False) -> DataFrame:
+        if with_country:
+            totals = first_seen(self._clean_lines, CUSTOMER, CUSTOMER_TOTALS).drop("src_order")
+        else:
+            totals = self._clean_lines.groupBy("customer_id").agg(*map(Total.of_lines, CUSTOMER_TOTALS))
+        return self.with_customer(totals.withColumnRenamed("customer_id", "customer_key"), "customer_id")
 
     def product_totals(self) -> DataFrame:
-        totals = first_seen(self._clean_lines, PRODUCT, **_PRODUCT_SUMS)
+        totals = first_seen(self._clean_lines, PRODUCT, PRODUCT_TOTALS)
         return totals.withColumn("product_key", F.col("stock_code")).drop("src_order")
 
     def with_computed_members(self) -> Sales:
         spark = self._clean_lines.sparkSession
         return self.using(*together(spark, lambda: stage(self.customers), lambda: stage(self.products)))
 
-    def with_customer(self, rows: DataFrame, *columns: str) -> DataFrame:
+    def with_customer(self, rows: DataFrame, *columns: str, even: bool = False) -> DataFrame:
         if columns == ("customer_id",):
             return rows.withColumn("customer_id", F.col("customer_key").cast("string"))
-        return super().with_customer(rows, *columns)
+        return super().with_customer(rows, *columns, even=even)
 
-    def with_product(self, rows: DataFrame, *columns: str) -> DataFrame:
+    def with_product(self, rows: DataFrame, *columns: str, even: bool = False) -> DataFrame:
         if columns == ("stock_code",):
             return rows.withColumn("stock_code", F.col("product_key"))
-        return super().with_product(rows, *columns)
+        return super().with_product(rows, *columns, even=even)
 
 
 class StarSales(Sales):
@@ -131,12 +134,11 @@ class StarSales(Sales):
         self.customers = customers
         self.products = products
 
-    def customer_totals(self) -> DataFrame:
-        totals = self.lines.groupBy("customer_key").agg(*purchase_totals())
-        members = self.customers.select("customer_key", "customer_id", "country")
-        return totals.join(members, "customer_key")
+    def customer_totals(self, with_country: bool = False) -> DataFrame:
+        totals = self.lines.groupBy("customer_key").agg(*map(Total.of_lines, CUSTOMER_TOTALS))
+        columns = ["customer_id", "country"] if with_country else ["customer_id"]
+        return totals.join(self.customers.select("customer_key", *columns), "customer_key")
 
     def product_totals(self) -> DataFrame:
-        sums = [F.sum(F.expr(value)).alias(name) for name, value in _PRODUCT_SUMS.items()]
-        members = self.products.select("product_key", "stock_code", "description")
-        return self.lines.groupBy("product_key").agg(*sums).join(members, "product_key")
+        totals = self.lines.groupBy("product_key").agg(*map(Total.of_lines, PRODUCT_TOTALS))
+        return totals.join(self.products.select("product_key", "stock_code", "description"), "product_key")

@@ -5,6 +5,7 @@ A customer keeps the country, and a product the description, of its first sale i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,22 @@ class Dimension(NamedTuple):
     attribute: str
 
 
+class Total(NamedTuple):
+    """A sum, minimum or maximum of a SQL expression. It can be taken over parts and then merged."""
+
+    name: str
+    function: str
+    value: str
+
+    def of_lines(self) -> Column:
+        """The aggregate over sales lines."""
+        return F.expr(f"{self.function}({self.value}) AS {self.name}")
+
+    def of_parts(self) -> Column:
+        """The aggregate over partial results."""
+        return F.expr(f"{self.function}({self.name}) AS {self.name}")
+
+
 CUSTOMER = Dimension("customer", "dim_customer", "customer_key", "customer_id", "country")
 PRODUCT = Dimension("product", "dim_product", "product_key", "stock_code", "description")
 DIM_DATE = "dim_date"
@@ -49,21 +66,17 @@ def date_dimension(sales: DataFrame) -> DataFrame:
     )
 
 
-def first_seen(sales: DataFrame, dimension: Dimension, **sums: str) -> DataFrame:
-    """Each member with the attribute and ``src_order`` of its first sale, and the named sums.
+def first_seen(sales: DataFrame, dimension: Dimension, totals: Sequence[Total] = ()) -> DataFrame:
+    """Each member with the attribute and ``src_order`` of its first sale, and its ``totals``.
 
     Grouping by the attribute first lets Spark hash the sales. Picking a text straight away would
     make it sort them.
     """
     key, attribute = dimension.natural_key, dimension.attribute
-    variants = sales.groupBy(key, attribute).agg(
-        F.min("src_order").alias("src_order"),
-        *(F.sum(F.expr(value)).alias(name) for name, value in sums.items()),
-    )
+    totals = [Total("src_order", "min", "src_order"), *totals]
+    variants = sales.groupBy(key, attribute).agg(*(total.of_lines() for total in totals))
     return variants.groupBy(key).agg(
-        F.min_by(attribute, "src_order").alias(attribute),
-        F.min("src_order").alias("src_order"),
-        *(F.sum(name).alias(name) for name in sums),
+        F.min_by(attribute, "src_order").alias(attribute), *(total.of_parts() for total in totals)
     )
 
 
@@ -97,3 +110,11 @@ def fact_table(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     keyed = lookup(lines, customer_keys, ["customer_id"])
     keyed = lookup(keyed, product_keys, ["stock_code"], key_source=lines)
     return keyed.select("invoice_no", "date_key", "customer_key", "product_key", *measures)
+
+
+def star_join(fact: DataFrame, *dimensions: DataFrame) -> DataFrame:
+    """The facts with the columns of the given dimensions, each joined on its first column."""
+    joined = fact
+    for dimension in dimensions:
+        joined = lookup(joined, dimension, dimension.columns[:1], key_source=fact)
+    return joined

@@ -75,7 +75,7 @@ def run_all(
             settings.sample_size,
             settings.seed,
         )
-        mining.publish_top_rules(mined, f"{output_folder}/{RULES_FILE}")
+        mining.publish_top_rules(mined.rules, f"{output_folder}/{RULES_FILE}")
 
     def model_and_report() -> None:
         together(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -27,6 +28,15 @@ RFM_SNAPSHOTS = "rfm_snapshots"
 ORDER_SKETCHES = "order_sketches"
 
 
+class MinedRules(NamedTuple):
+    """The stored results of basket mining, and their sizes."""
+
+    itemsets: DataFrame
+    rules: DataFrame
+    itemset_count: int
+    rule_count: int
+
+
 def segment_customers(store: TableStore, sales: Sales, clusters: int = 4, seed: int = 42) -> DataFrame:
     """Score and cluster every customer. The stored table leaves out the three separate scores."""
     clustered = segments.cluster_customers(rfm.rfm_metrics(sales), clusters, seed)
@@ -49,15 +59,15 @@ def mine_basket_rules(
     min_confidence: float = MIN_CONFIDENCE,
     sample_size: int | None = None,
     seed: int = 42,
-) -> DataFrame:
-    """Replace the stored itemsets and rules of a market, log their numbers and return the rules."""
+) -> MinedRules:
+    """Replace the stored itemsets and rules of a market, and report their numbers."""
     found = itemsets.market_itemsets(sales, country, item_count, min_support, sample_size, seed)
     with store.change() as change:
         frequent = change.replace(ITEMSETS, itemsets.with_support(found))
         mined = change.replace(RULES, rules.association_rules(frequent, min_confidence))
     counts = together(store.spark, frequent.count, mined.count)
     log.info("stored %d frequent itemsets and %d association rules", *counts)
-    return mined
+    return MinedRules(frequent, mined, *counts)
 
 
 def publish_top_rules(mined: DataFrame, path: str, limit: int = 20) -> None:

@@ -61,16 +61,17 @@ def stored_sales(tables: Tables) -> StarSales:
     return StarSales(tables.read(FACT), tables.read(CUSTOMER.table), tables.read(PRODUCT.table))
 
 
-def run_sql(tables: Tables, sql: str) -> DataFrame:
-    """Answer SQL that names the stored tables; they are temporary views while it is analysed.
+def open_warehouse(tables: Tables) -> None:
+    """Make every stored table a temporary view of the same name.
 
     Raises ``MissingTableError`` unless a load of the star schema has finished.
     """
     views = {name: tables.read(name) for name in dict.fromkeys([*STAR_TABLES, *tables.names()])}
     for name, table in views.items():
         table.createOrReplaceTempView(name)
-    try:
-        return tables.spark.sql(sql)
-    finally:
-        for name in views:
-            tables.spark.catalog.dropTempView(name)
+
+
+def run_sql(tables: Tables, sql: str) -> DataFrame:
+    """Answer SQL that names the stored tables."""
+    open_warehouse(tables)
+    return tables.spark.sql(sql)

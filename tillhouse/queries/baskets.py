@@ -19,6 +19,11 @@ def _published_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_json.parse_rules(read_table(spark, data_dir, "rule_files"))
 
 
+def basket_lines(spark: SparkSession, data_dir: str, country: str | None = HOME_MARKET) -> DataFrame:
+    """The invoice and item of every sale in a market: what basket mining starts from."""
+    return baskets.basket_lines(sales_in(spark, data_dir), country)
+
+
 def top_basket_items(
     spark: SparkSession, data_dir: str, country: str | None = HOME_MARKET, limit: int = TOP_ITEMS
 ) -> DataFrame:
@@ -56,7 +61,7 @@ def mine_basket_rules(
     """Find and store the rules among a market's best-selling items."""
     store, sales = open_store(spark, output_dir), sales_in(spark, data_dir)
     mined = mining.mine_basket_rules(store, sales, country, item_count, min_support, min_confidence)
-    return mined.select(*SIDES, *MEASURES)
+    return mined.rules.select(*SIDES, *MEASURES)
 
 
 def mine_rules_all_items(

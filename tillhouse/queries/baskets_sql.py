@@ -39,14 +39,16 @@ occurrences AS (
     ) WHERE {frequent}
 ),
 itemsets AS (SELECT DISTINCT market, items, freq, n FROM occurrences),
+splits AS MATERIALIZED (
+    SELECT w.market, a.items AS antecedents, w.freq, a.freq AS fa, w.n,
+           list_filter(w.items, lambda item: NOT list_contains(a.items, item)) AS consequents
+    FROM itemsets w JOIN itemsets a ON a.market = w.market AND list_has_all(w.items, a.items)
+),
 rules AS (
-    SELECT w.market, a.items AS antecedents, c.items AS consequents, w.freq, a.freq AS fa, c.freq AS fc, w.n,
-           w.freq / w.n AS support, w.freq / a.freq AS confidence, w.freq / a.freq / (c.freq / w.n) AS lift
-    FROM itemsets w
-    JOIN itemsets a ON a.market = w.market AND list_has_all(w.items, a.items)
-    JOIN itemsets c ON c.market = w.market
-         AND c.items = list_filter(w.items, lambda item: NOT list_contains(a.items, item))
-    WHERE 10 * w.freq >= 3 * a.freq
+    SELECT s.*, c.freq AS fc, s.freq / s.n AS support, s.freq / fa AS confidence,
+           s.freq / fa / (c.freq / s.n) AS lift
+    FROM splits s JOIN itemsets c ON c.market = s.market AND c.items = consequents
+    WHERE 10 * s.freq >= 3 * fa
 )"""
 
 
@@ -83,6 +85,8 @@ pairs AS (
     FROM counted a JOIN counted b ON a.invoice_no = b.invoice_no AND a.item <> b.item GROUP BY ALL
 )"""
 
+BASKET_LINES = f"WITH {SALES} SELECT invoice_no, item FROM sales WHERE home = 'United Kingdom'"
+
 TOP_BASKET_ITEMS = f"WITH {SALES}, {_TOP_ITEMS} SELECT * FROM top_items"
 
 BASKETS = f"WITH {SALES}, {_BASKETS} SELECT invoice_no, basket, len(basket)::INT AS basket_size FROM baskets"

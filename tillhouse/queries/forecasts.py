@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import forecast
+from tillhouse.operators import forecast, trend
 from tillhouse.operators.forecast import FORECAST_DAYS
 from tillhouse.plans import mining
 from tillhouse.queries.common import as_doubles, open_store, sales_in
@@ -22,6 +22,11 @@ def run_revenue_forecast(
     return as_doubles(mining.run_forecast(store, sales_in(spark, data_dir), days))
 
 
+def fit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unrounded least-squares line through the daily revenue, and how well it fits."""
+    return forecast.describe_fits(trend.fit_trend(_series(spark, data_dir)))
+
+
 def forecast_revenue(spark: SparkSession, data_dir: str, days: int = FORECAST_DAYS) -> DataFrame:
     """The revenue that the trend gives for each of the next days."""
     return as_doubles(forecast.forecast_revenue(_series(spark, data_dir), days))

@@ -12,6 +12,13 @@ SELECT 'LinearRegression' AS model, round(r2::DECIMAL(38, 12), 4)::DOUBLE AS r2_
 FROM fit
 """
 
+REVENUE_TREND = f"""
+WITH {SALES}, {SERIES}, {FORECAST}
+SELECT n::INT AS sale_days, slope AS slope_per_day, intercept, r2 AS r2_score,
+       intercept + slope * n AS next_revenue
+FROM fit
+"""
+
 FORECAST_REVENUE = f"WITH {SALES}, {SERIES}, {FORECAST} SELECT full_date, forecasted_revenue FROM forecast"
 
 ACTUAL_VS_FORECAST = f"""

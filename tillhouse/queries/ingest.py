@@ -50,6 +50,12 @@ def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     return as_doubles(warehouse.load_warehouse(store, export_folder(spark, data_dir)))
 
 
+def filter_valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales among the typed invoice lines, with the customer id as text and their revenue."""
+    sales = clean_lines(spark, data_dir).drop("full_date")
+    return sales.withColumn("customer_id", F.col("customer_id").cast("string"))
+
+
 def cleaning_loss_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines and the money that each cleaning rule keeps out of the warehouse, per month."""
     return as_doubles(quality.cleaning_loss_by_month(read_table(spark, data_dir, "invoice_lines")))

@@ -1,6 +1,6 @@
 """Reading, cleaning and auditing in DuckDB's SQL."""
 
-from tillhouse.queries.common_sql import AMOUNT, SALES, SALES_FROM_LINES
+from tillhouse.queries.common_sql import AMOUNT, IS_SALE, SALES, SALES_FROM_LINES
 from tillhouse.sources.sales_csv import HEADER_COLUMNS, MISSING_TOKENS
 
 _NUMBER = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
@@ -122,6 +122,11 @@ SELECT count(*) AS total_rows_loaded, count(DISTINCT customer_id) AS unique_cust
 FROM sales
 """
 
+VALID_SALES = f"""
+SELECT * REPLACE (customer_id::VARCHAR AS customer_id), ({AMOUNT})::DECIMAL(29, 4) AS line_revenue
+FROM invoice_lines WHERE {IS_SALE}
+"""
+
 CLEANING_LOSS_BY_MONTH = f"""
 SELECT strftime(invoice_date, '%Y-%m') AS period,
        CASE WHEN quantity < 0 THEN 'return'

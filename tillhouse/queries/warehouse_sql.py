@@ -38,6 +38,14 @@ SELECT invoice_no, strftime(full_date, '%Y%m%d')::INT AS date_key,
 FROM firsts
 """
 
+FLAT_SALES = f"""
+WITH {SALES}
+SELECT invoice_no, quantity, unit_price, line_revenue::DECIMAL(29, 4) AS line_revenue,
+       days.* EXCLUDE (date_key), customer_id::VARCHAR AS customer_id, home AS country,
+       stock_code, item AS description
+FROM sales JOIN ({DATE_DIMENSION}) days ON days.full_date = sales.full_date
+"""
+
 QUARTERLY_FIGURES = f"""
 WITH {SALES}
 SELECT year(full_date)::INT AS year, quarter(full_date)::INT AS quarter, home AS country,

@@ -67,7 +67,8 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         self._spark = spark
-        self.path = f"{parent}/{label}-{uuid4().hex}"
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
 
     def remove(self) -> None:
         """Remove the folder with what was written to it."""

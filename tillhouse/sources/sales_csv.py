@@ -18,6 +18,7 @@ from tillhouse.functions.parsing import ISO, MONTH_FIRST, TimeLayout, csv_fields
 from tillhouse.operators.distribution import computed_once, lookup, spread
 from tillhouse.sources.archive import file_name, file_names, warn_about_files
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import arriving_files
 
 # The usual header of an export, and the column that each name stands for.
 HEADER_COLUMNS = {
@@ -38,6 +39,7 @@ MISSING_TOKENS = (
 )
 
 LACKS_COLUMN = "skipped for lack of a required column"
+_CHUNK_LINES = 500
 
 
 @dataclass(frozen=True)
@@ -63,16 +65,16 @@ class SalesCsv:
     csv_format: CsvFormat
 
     def files(self) -> DataFrame:
-        """Per ``file_name``, the ``missing_columns`` of its header and whether it is ``accepted``."""
+        """Per ``file_name``: whether it is ``accepted``, its ``missing_columns`` and its ``records``."""
         required = text_array(self.csv_format.header_columns)
         missing = F.filter(required, lambda _, index: F.get("positions", index) == 0)
         return self.headers.select(
-            "file_name", _is_complete().alias("accepted"), missing.alias("missing_columns")
+            "file_name", _is_complete().alias("accepted"), missing.alias("missing_columns"), "records"
         )
 
     def rejected_files(self) -> DataFrame:
         """The files that give no records because they lack a required column."""
-        return self.files().where(~F.col("accepted")).drop("accepted")
+        return self.files().where(~F.col("accepted")).select("file_name", "missing_columns")
 
     def report_rejected_files(self) -> None:
         """Log a warning about the files that lack a required column."""
@@ -120,7 +122,9 @@ def from_archive(archive: DataFrame, csv_format: CsvFormat = CsvFormat()) -> Sal
     cut = archive.select("file_name", F.filter(lines, lambda line: F.trim(line) != "").alias("lines"))
     headed = _with_positions(cut, "get(lines, 0)", csv_format)
     numbered = headed.select("file_name", "positions", F.posexplode("lines").alias("record_no", "line"))
-    return SalesCsv(headed.drop("lines"), spread(numbered.where("record_no > 0")), csv_format)
+    records = spread(numbered.where("record_no > 0"), "file_name", F.expr(f"record_no div {_CHUNK_LINES}"))
+    headers = headed.selectExpr("file_name", "positions", "greatest(size(lines) - 1L, 0) AS records")
+    return SalesCsv(headers, records, csv_format)
 
 
 def from_folder(spark: SparkSession, folder: str, csv_format: CsvFormat = CsvFormat()) -> SalesCsv:
@@ -132,17 +136,14 @@ def from_folder(spark: SparkSession, folder: str, csv_format: CsvFormat = CsvFor
         file_names(text)
         .join(found.headers, "file_name", "left")
         .withColumn("positions", F.coalesce("positions", no_columns))
+        .fillna({"records": 0})
     )
     return SalesCsv(headers, found.lines, csv_format)
 
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw lines of the files landing in a folder; ``from_text`` reads each batch of them."""
-    reader = spark.readStream
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A copied file may keep an old modification time, and must be loaded all the same.
-    return _with_origin(reader.option("maxFileAge", "36500d").text(folder, lineSep="\n"))
+    return _with_origin(arriving_files(spark, files_per_batch).text(folder, lineSep="\n"))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -154,15 +155,19 @@ def _with_origin(text: DataFrame) -> DataFrame:
 def from_text(text: DataFrame, csv_format: CsvFormat = CsvFormat()) -> SalesCsv:
     """Number the lines of whole files, given in scan order with their ``uri`` and ``block``.
 
-    A task numbers the lines of its own block of a file. Only one summary row per block is
-    shuffled, to learn the file's header and how many lines precede the block.
+    A task numbers the lines of its own block of a file. One summary row per block then tells
+    what the file's header is and how many lines precede the block.
     """
-    lines = materialize(
+    scanned = (
         text.select("uri", "block", _decoded("value", csv_format).alias("line"))
-        .withColumn("line", F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"))
-        .where("trim(line) != ''")
+        .where(r"ltrim(value) NOT IN ('', '\r')")
         .withColumn("line_id", F.monotonically_increasing_id())
     )
+    lines = materialize(
+        spread(scanned, F.expr(f"line_id div {_CHUNK_LINES}")).withColumn(
+            "line", F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
+        )
+    )
     in_file = Window.partitionBy("uri").orderBy("block")
     blocks = (
         lines.groupBy("uri", "block")
@@ -177,6 +182,7 @@ def from_text(text: DataFrame, csv_format: CsvFormat = CsvFormat()) -> SalesCsv:
             "first_id",
             file_name("uri").alias("file_name"),
             (F.sum("size").over(in_file) - F.col("size")).alias("preceding"),
+            (F.sum("size").over(Window.partitionBy("uri")) - 1).alias("records"),
             F.first("first_line").over(in_file).alias("header"),
         )
     )
@@ -184,5 +190,5 @@ def from_text(text: DataFrame, csv_format: CsvFormat = CsvFormat()) -> SalesCsv:
     numbered = lookup(lines, blocks, ["uri", "block"]).selectExpr(
         "file_name", "positions", "preceding + line_id - first_id AS record_no", "line"
     )
-    headers = blocks.where("preceding = 0").select("file_name", "positions")
+    headers = blocks.where("preceding = 0").select("file_name", "positions", "records")
     return SalesCsv(headers, numbered.where("record_no > 0"), csv_format)

@@ -3,23 +3,27 @@
 Overwriting Parquet in place can leave new dimensions beside old facts when a job stops. So data
 always goes to new folders, ``<root>/<table>/<id>``, and a small JSON manifest, written last, says
 which folders make up each table. Readers follow the newest manifest in ``<root>/_manifests``.
-A store takes one writing application at a time.
+
+A store takes one writing application at a time. That application removes data that it wrote itself
+once it has been out of use for ``KEPT_VERSIONS`` changes, so a stream does not fill the disk. What
+earlier applications wrote is never removed.
 """
 
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from threading import Lock
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.sources import files
 
+KEPT_VERSIONS = 20
 _PARTITION = "part"
 
 
@@ -82,6 +86,7 @@ class Change(Tables):
         self.before = before
         #: The number of the stream batch being applied, or -1 outside a stream.
         self.batch = batch
+        self._made: dict[str, files.OwnFolder] = {}
 
     def clear(self, name: str, schema: str) -> None:
         """Make the table an empty one with the given columns."""
@@ -108,8 +113,9 @@ class Change(Tables):
     def _write(
         self, name: str, rows: DataFrame, kept: list[str], partition_by: Column | None
     ) -> DataFrame:
-        folder = f"{name}/{uuid4().hex}"
-        path = f"{self.root}/{folder}"
+        target = files.OwnFolder(self.spark, f"{self.root}/{name}", "data")
+        folder, path = f"{name}/{target.name}", target.path
+        self._made[folder] = target
         if partition_by is None:
             rows.write.parquet(path)
             added = [folder]
@@ -132,6 +138,8 @@ class TableStore(Tables):
         self.last_batch = -1
         self._version = 0
         self._lock = Lock()
+        self._made: dict[str, files.OwnFolder] = {}
+        self._recently_used: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
         folder = f"{self.root}/_manifests"
         published = [name for name in files.list_names(spark, folder) if name.endswith(".json")]
         if published:
@@ -152,6 +160,8 @@ class TableStore(Tables):
         written = {name: t for name, t in change._tables.items() if t is not before.get(name)}
         with self._lock:
             self._publish({**self._tables, **written}, max(batch, self.last_batch))
+            self._made.update(change._made)
+            self._discard_own_old_data()
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a single table, and return it as stored."""
@@ -160,12 +170,25 @@ class TableStore(Tables):
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned data, for a retention policy to clear away."""
-        unused = []
-        for name in self.names():
-            live = {folder.split("/")[1] for folder in self.folders(name)}
-            present = files.list_names(self.spark, f"{self.root}/{name}")
-            unused += [f"{self.root}/{name}/{part}" for part in present if part not in live]
-        return unused
+        present = [
+            f"{name}/{folder}"
+            for name in self.names()
+            for folder in files.list_names(self.spark, f"{self.root}/{name}")
+        ]
+        used = self._used_folders()
+        return [f"{self.root}/{folder}" for folder in present if folder not in used]
+
+    def _used_folders(self) -> set[str]:
+        return {
+            folder.partition(f"/{_PARTITION}=")[0]
+            for table in self._tables.values()
+            for folder in table.folders
+        }
+
+    def _discard_own_old_data(self) -> None:
+        self._recently_used.append(self._used_folders())
+        for folder in set(self._made).difference(*self._recently_used):
+            self._made.pop(folder).remove()
 
     def _publish(self, tables: dict[str, _Table], last_batch: int) -> None:
         manifest = {

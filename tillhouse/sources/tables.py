@@ -7,6 +7,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 _LINE = (
@@ -35,13 +36,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader for a stream of files. It also takes a copied file that kept an old time stamp."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of its files, with its fixed schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = arriving_files(spark, files_per_batch).schema(SCHEMAS[name])
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

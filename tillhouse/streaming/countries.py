@@ -66,8 +66,10 @@ def _apply_updates(change: Change, batch: DataFrame) -> None:
     affected = arrived.union(moved).selectExpr(_SUBJECT)
     before = stage(lookup(stored.selectExpr("*", _SUBJECT), affected, ["subject"], "semi").drop("subject"))
 
-    taken_out = _by_country(drop_superseded(before), HOMES.read(change.before))
-    put_in = _by_country(drop_superseded(before.union(arrived)), HOMES.read(change))
+    after = before.union(arrived)
+    buyers = after.select("customer_id").distinct()
+    taken_out = _by_country(drop_superseded(before), HOMES.read(change.before, among=buyers))
+    put_in = _by_country(drop_superseded(after), HOMES.read(change, among=buyers))
     figures = put_in.columns[1:]
     report = (
         change.read(REPORT)

@@ -14,8 +14,9 @@ from tillhouse.operators.cleaning import valid_sales
 from tillhouse.operators.ordering import top_n_per_group
 from tillhouse.operators.reports import by_revenue, revenue
 from tillhouse.operators.rfm import METRICS, with_recency
-from tillhouse.operators.sales import LineSales
-from tillhouse.sources.store import Tables, TableStore
+from tillhouse.operators.sales import CUSTOMER_TOTALS
+from tillhouse.operators.star import Total
+from tillhouse.sources.store import Change, Tables, TableStore
 from tillhouse.streaming.sink import KeyedTable, StreamJob, SummedTable
 
 DAYS = KeyedTable("daily_revenue", ["full_date"])
@@ -32,7 +33,9 @@ def track_daily_revenue(lines: DataFrame, store: TableStore) -> StreamJob:
 
 def customer_totals(lines: DataFrame) -> DataFrame:
     """The running totals of each customer. Their first sale need not be the first to arrive."""
-    return LineSales(valid_sales(lines)).customer_totals().drop("customer_key")
+    country = F.min_by("country", "src_order").alias("country")
+    totals = valid_sales(lines).groupBy("customer_id").agg(country, *map(Total.of_lines, CUSTOMER_TOTALS))
+    return totals.withColumn("customer_id", F.col("customer_id").cast("string"))
 
 
 def track_customers(lines: DataFrame, store: TableStore) -> StreamJob:
