@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import write_awkward_tables
-from tillhouse.session import create_session
+from tillhouse.cluster.session import create_session
 from tillhouse.sources.store import TableStore
 
 

@@ -15,7 +15,8 @@ def mixed_baskets(seed, large):
     chance = random.Random(seed)
     names = [f"ITEM {number}" for number in range(150)]
     small = [chance.sample(names[start : start + 4], 2) for start in chance.choices(range(0, 90, 3), k=500)]
-    return small + [chance.sample(names[60:], chance.randrange(9, 800 // large + 9) % 91) for _ in range(large)]
+    sizes = chance.choices(range(9, 90 if large < 10 else 19), k=large)
+    return small + [chance.sample(names[60:], size) for size in sizes]
 
 
 @pytest.mark.parametrize("large", [9, 80])
@@ -45,7 +46,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, edges_per_block):
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_block)
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1100)] + [(-7, 2**62)]
     random.Random(0).shuffle(edges)
+    components = connected_components(local_table(session, edges, "low long, high long"), 1)
     groups = {}
-    for node, component in connected_components(local_table(session, edges, "low long, high long"), 1).collect():
+    for node, component in components.collect():
         groups.setdefault(component, set()).add(node)
     assert sorted(groups.values(), key=len) == [{-7, 2**62}, set(range(1000, 1100)), set(range(301))]

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
-from tillhouse.operators.distribution import lookup
+from tillhouse.cluster.distribution import lookup
+from tillhouse.cluster.scratch import materialize
 from tillhouse.operators.ordering import running_totals, top_n
 from tillhouse.queries import revenue
-from tillhouse.sources.scratch import materialize
 
 
 def plan_of(result):
@@ -39,7 +39,8 @@ def test_identical_rows_of_a_hot_key_are_spread_over_the_tasks(wide_spark):
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_running_totals_continue_across_ranges(wide_spark, partitions):
     chance = random.Random(1)
-    rows = [(chance.choice(["big"] * 8 + ["small", None]), place, chance.randrange(9)) for place in range(300)]
+    names = chance.choices(["big", "small", None], [8, 1, 1], k=300)
+    rows = [(name, place, chance.randrange(9)) for place, name in enumerate(names)]
     table = wide_spark.createDataFrame(rows, "name string, place int, amount int").repartition(partitions)
     values = {"rank": F.lit(1), "sum": F.col("amount")}
     expected = []

@@ -52,7 +52,8 @@ def test_enormous_exponents_are_read_without_being_expanded(spark):
 
 
 def test_other_text_is_no_number(spark):
-    texts = [None, "", ".", "e5", "1e", "1,5", "£1", "NaN", "Infinity", "0x10", "1d", "1\n", "\t1", "٣", "- 1"]
+    texts = [None, "", ".", "e5", "1e", "1,5", "£1", "NaN", "Infinity", "0x10", "1d", "٣"]
+    texts += ["1\n", "\t1", "- 1"]
     assert on_texts(spark, texts, parsing.parse_number("text")) == [None] * len(texts)
 
 
@@ -116,7 +117,8 @@ def test_calendar_parts(wide_spark):
 def test_a_ratio_right_on_its_threshold(spark):
     rows = [(7, 100), (7 * 10**15 - 1, 10**17), (7 * 10**15 + 1, 10**17)]
     tests = exact.ratio_at_least("a", "b", 0.07), exact.ratio_above("a", "b", 0.07)
-    assert evaluate(spark, "a bigint, b bigint", rows, *tests) == [(True, False), (False, False), (True, True)]
+    verdicts = evaluate(spark, "a bigint, b bigint", rows, *tests)
+    assert verdicts == [(True, False), (False, False), (True, True)]
 
 
 @few_examples

@@ -3,12 +3,13 @@ from datetime import date
 import pytest
 
 from tests.support import assert_same_rows, clean_frame, frame, line, rows_of, update
+from tillhouse.cluster import files
+from tillhouse.operators import reports
 from tillhouse.operators.forecast import revenue_series
 from tillhouse.operators.sales import LineSales
 from tillhouse.plans import incremental
 from tillhouse.plans.incremental import SALES
 from tillhouse.plans.mining import DAILY_REVENUE
-from tillhouse.sources import files
 from tillhouse.sources.store import TableStore
 
 HISTORY = [
@@ -78,6 +79,18 @@ def test_new_members_get_further_keys_once(spark, store):
     assert_same_rows(second, [(*member, False) for member in members])
 
 
+def test_reports_see_the_applied_updates(spark, store):
+    history = clean_frame(spark, HISTORY)
+    incremental.store_dimensions(store, history)
+    incremental.store_sales(store, history)
+    newcomer = update(30, "2025-01-03", "new", code=None, price="150", customer=2, country="Peru")
+    incremental.apply_updates(store, feed(spark, [*LATE_FEED, newcomer]))
+    sales = incremental.updated_sales(store)
+    assert rows_of(reports.top_products(sales)) == [(1, None, "None", 150, 1), (2, "A", "A", 75, 4)]
+    countries = [(1, "Peru", 150, 1, 100), (2, "United Kingdom", 75, 2, 50)]
+    assert rows_of(reports.revenue_by_country(sales)) == countries
+
+
 def test_daily_revenue_follows_a_growing_feed(spark, store):
     sales = clean_frame(spark, HISTORY)
     store.replace(DAILY_REVENUE, revenue_series(LineSales(sales)))

@@ -151,7 +151,8 @@ def outcomes(request, spark, wide_spark, sample_dir, awkward_dir, tmp_path_facto
         plan = result._jdf.queryExecution().executedPlan().toString()
         return Outcome(result.columns, rows, plan, STATEMENTS[query] and run_sql(data_dir, STATEMENTS[query]))
 
-    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params["case"] for item in items]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {case: pool.submit(run, *case) for case in selected}
     pool.shutdown(cancel_futures=True)

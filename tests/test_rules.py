@@ -1,17 +1,17 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 from math import inf
 
 import pytest
 
 from tests.support import assert_same_rows, basket_lines, line, rows_of, run_sql, sales_of
+from tillhouse.cluster import scratch
 from tillhouse.operators import baskets, itemsets, rules
 from tillhouse.operators.rules import MEASURES, SIDES
 from tillhouse.queries import baskets as basket_queries
 from tillhouse.queries import baskets_sql
-from tillhouse.sources import scratch
 from tillhouse.sources.tables import local_table
 
 
@@ -124,7 +124,7 @@ def test_a_sample_of_whole_baskets_resembles_all_baskets(spark, data_root):
     assert len(sample) == 5000
     assert all(everything[number] == basket for number, basket in sample.items())
 
-    sampled, overall = (Counter(item for basket in b.values() for item in basket) for b in (sample, everything))
+    sampled, overall = (Counter(chain.from_iterable(each.values())) for each in (sample, everything))
     assert all(abs(sampled[item] / 5000 - overall[item] / len(everything)) < 0.02 for item in overall)
     places = {number: place / len(everything) for place, number in enumerate(sorted(everything))}
     assert all(abs(places[number] - place / 5000) < 0.02 for place, number in enumerate(sorted(sample)))

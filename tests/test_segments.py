@@ -6,9 +6,12 @@ import pandas as pd
 import pytest
 
 from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tillhouse.cluster.scratch import materialize
 from tillhouse.operators import kmeans, rfm, segments
+from tillhouse.plans import mining
 from tillhouse.queries import customers, customers_sql
-from tillhouse.sources.scratch import materialize
+from tillhouse.queries.common import as_doubles
+from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import local_table
 
 METRICS = list(rfm.METRICS)
@@ -72,7 +75,8 @@ def test_fewer_distinct_points_than_clusters_give_one_cluster_each(spark):
 
 def test_segments_do_not_depend_on_partitioning(spark):
     chance = random.Random(3)
-    points = [(chance.randrange(700), int(chance.paretovariate(1)), chance.randrange(999)) for _ in range(3000)]
+    frequencies = [int(chance.paretovariate(1)) for _ in range(3000)]
+    points = [(chance.randrange(700), frequency, chance.randrange(999)) for frequency in frequencies]
     metrics = metrics_of(spark, points)
     one, many = (segments.cluster_customers(materialize(metrics.repartition(n))) for n in (1, 7))
     assert_same_rows(many, rows_of(one))
@@ -80,7 +84,10 @@ def test_segments_do_not_depend_on_partitioning(spark):
 
 def test_stored_segments_are_a_settled_clustering(spark, sample_dir, store):
     result = customers.segment_customers(spark, sample_dir, store.root)
-    assert_same_rows(result.drop("cluster", "segment_label"), run_sql(sample_dir, customers_sql.RFM_SCORES)[1])
+    _, scores = run_sql(sample_dir, customers_sql.RFM_SCORES)
+    assert_same_rows(result.drop("cluster", "segment_label"), scores)
+    stored = as_doubles(TableStore(spark, store.root).read(mining.SEGMENTS))
+    assert_same_rows(stored, rows_of(result.drop("r_score", "f_score", "m_score")))
     table = result.toPandas()
     points = z_scores(table)
     means = np.array([points[table.cluster == cluster].mean(axis=0) for cluster in range(4)])

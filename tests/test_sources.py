@@ -1,3 +1,4 @@
+import gzip
 import json
 from datetime import datetime
 from decimal import Decimal
@@ -29,16 +30,31 @@ def test_values_lose_their_quoting_and_nothing_else(spark):
     ]
 
 
-def test_a_file_cut_into_many_blocks_is_numbered_as_one(spark, tmp_path):
+def test_a_file_cut_into_many_blocks_is_numbered_as_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sales_csv, "WHOLE_FILE_BYTES", 1000)
     lines = [f"{number},A,MUG,1,2024-01-01,1,1,UK" + "\r\n" * (1 + number % 3) for number in range(1, 301)]
     (tmp_path / "big.csv").write_bytes(("\n" * 1500 + HEADER + "\r\n" + "".join(lines)).encode())
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     records = sales_csv.from_folder(session, str(tmp_path / "big.csv")).records()
-    assert records.rdd.getNumPartitions() > 10
+    assert session.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
     assert_same_rows(records.select("record_no", "invoice_no"), [(n, str(n)) for n in range(1, 301)])
 
 
+def test_files_read_the_same_whole_or_in_blocks(spark, monkeypatch):
+    archive = frame(spark, "export_files", awkward_rows()["export_files"])
+    monkeypatch.setattr(sales_csv, "WHOLE_FILE_BYTES", len(HEADER))
+    whole, mixed = sales_csv.from_archive(archive), sales_csv.from_folder(spark, restore_files(archive))
+    assert_same_rows(mixed.records(), rows_of(whole.records()))
+    assert_same_rows(mixed.files(), rows_of(whole.files()))
+
+
+def test_a_compressed_file_is_unpacked(spark, tmp_path):
+    (tmp_path / "f.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n1,A,É".encode("latin-1")))
+    records = sales_csv.from_folder(spark, str(tmp_path)).records()
+    assert rows_of(records.select("file_name", "description")) == [("f.csv.gz", "É")]
+
+
 def test_encoding_and_header_names_are_parameters(spark, tmp_path):
     headers = {f"{name} №": column for name, column in HEADER_COLUMNS.items()}
     (tmp_path / "f.csv").write_text(",".join(headers) + "\n1,A,😀,1,2024-01-01,1,1,Ελλάδα", "utf-8")

@@ -5,8 +5,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
-from tillhouse.sources import scratch
+from tillhouse.cluster import scratch
+from tillhouse.cluster.concurrency import together
 from tillhouse.sources.store import MissingTableError, TableStore
 
 

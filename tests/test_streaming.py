@@ -21,9 +21,10 @@ from tests.support import (
     update,
     write_tables,
 )
-from tillhouse.queries import streams, streams_sql
+from tillhouse.cluster import files
+from tillhouse.operators import reports
+from tillhouse.queries import ingest_sql, streams, streams_sql
 from tillhouse.queries.common import as_doubles
-from tillhouse.sources import files
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import stream_table
 from tillhouse.streaming import countries, csv_files, pairs, segments, sink, totals
@@ -109,6 +110,8 @@ def test_each_arriving_file_is_loaded_once(spark, tmp_path, monkeypatch):
         result = run()
     data_dir = write_tables(tmp_path, export_files=archive)
     assert_same_rows(result, run_sql(data_dir, streams_sql.LOADED_FILES)[1])
+    sales = csv_files.loaded_sales(TableStore(spark, str(tmp_path / "output")))
+    assert_same_rows(as_doubles(reports.load_stats(sales)), run_sql(data_dir, ingest_sql.LOAD_WAREHOUSE)[1])
 
 
 def test_a_running_stream_restates_a_day_after_each_batch(spark, store, tmp_path):

@@ -11,12 +11,12 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.cluster.session import create_session
 from tillhouse.functions.parsing import DAY_FIRST, ISO, MONTH_FIRST
 from tillhouse.operators import reports, rules, segment_reports
 from tillhouse.plans import exports, mining, warehouse
 from tillhouse.plans.exports import CHART_DATASETS, SERVICE_DATASETS, ReportData
 from tillhouse.plans.full_run import WAREHOUSE_FOLDER, RunSettings, run_all
-from tillhouse.session import create_session
 from tillhouse.sources.sales_csv import CsvFormat
 from tillhouse.sources.store import MissingTableError, TableStore
 

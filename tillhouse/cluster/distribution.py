@@ -8,7 +8,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import stage
+from tillhouse.cluster.scratch import stage
 
 _SELF_BALANCING_WAVES = 64
 _MOST_SALTED_KEYS = 1000

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import OwnFolder
+from tillhouse.cluster.files import OwnFolder
 
 MOST_PINNED_ROWS = 20_000
 _SETTING = "spark.checkpoint.dir"
@@ -86,7 +86,7 @@ class Pinned(NamedTuple):
     """Computed rows and their number."""
 
     rows: DataFrame
-    count: int
+    size: int
 
 
 def pin(rows: DataFrame) -> Pinned:

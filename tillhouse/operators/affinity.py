@@ -7,15 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
+from tillhouse.cluster.concurrency import together
+from tillhouse.cluster.distribution import lookup
+from tillhouse.cluster.scratch import materialize, stage
 from tillhouse.functions.exact import ratio, ratio_above, ratio_at_least, wide
 from tillhouse.operators.baskets import counted_products, invoiced, lines_per_item, with_item_ids
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import TILE_SIZE, StandIns, shared_baskets
-from tillhouse.operators.distribution import lookup
 from tillhouse.operators.ordering import top_n_per_group, with_ordinal
 from tillhouse.operators.sales import Sales
-from tillhouse.sources.scratch import materialize, stage
 
 
 class _Catalogue(NamedTuple):

@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.distribution import lookup
+from tillhouse.cluster.distribution import lookup
+from tillhouse.cluster.scratch import pin, stage
 from tillhouse.operators.ordering import top_n
 from tillhouse.operators.sales import Sales
-from tillhouse.sources.scratch import pin, stage
 
 
 def market_lines(sales: Sales, country: str | None) -> DataFrame:

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.cluster.distribution import computed_once
 from tillhouse.functions.parsing import ISO, MONTH_FIRST, TimeLayout, parse_number, parse_time
-from tillhouse.operators.distribution import computed_once
 
 LINE_COLUMNS = (
     "invoice_no",

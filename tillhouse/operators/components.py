@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.distribution import lookup
-from tillhouse.sources.scratch import stage
+from tillhouse.cluster.distribution import lookup
+from tillhouse.cluster.scratch import stage
 
 # With Arrow's usual batches of 10,000 rows, a block is a million edges.
 BATCHES_PER_BLOCK = 100

@@ -18,20 +18,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.distribution import lookup, shuffle_width
+from tillhouse.cluster.distribution import lookup, shuffle_width
+from tillhouse.cluster.scratch import stage
 from tillhouse.operators.ordering import top_n, top_n_per_group
-from tillhouse.sources.scratch import stage
 
 TILE_SIZE = 1000
 _MASK_BITS = 63
 
 
 class StandIns(NamedTuple):
-    """Of interchangeable partners, keep the first ``count`` by these columns of ``items``."""
+    """Of interchangeable partners, keep the first ``limit`` by these columns of ``items``."""
 
     items: DataFrame
     order: Sequence[str]
-    count: int
+    limit: int
 
 
 def shared_baskets(
@@ -108,9 +108,8 @@ def _pairs_in_giants(masks: DataFrame, min_shared: int, stand_ins: StandIns) ->
         .withColumn("larger", F.expr("mask & (shiftleft(1L, giant) - 1)"))
         .where(f"getbit(mask, giant) = 1 AND bit_count(larger) + 1 >= {min_shared}")
     )
-    chosen = top_n_per_group(
-        lookup(members, stand_ins.items, ["item_id"]), ["giant", "larger"], stand_ins.order, stand_ins.count
-    )
+    described = lookup(members, stand_ins.items, ["item_id"])
+    chosen = top_n_per_group(described, ["giant", "larger"], stand_ins.order, stand_ins.limit)
     partners = chosen.selectExpr("giant", "item_id AS partner", "mask AS partner_mask")
     spread_members = members.repartition(shuffle_width(masks.sparkSession), "giant", "item_id")
     return (

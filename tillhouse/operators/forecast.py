@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.cluster.scratch import materialize
 from tillhouse.functions.calendar import day_name, month_start
 from tillhouse.operators.ordering import top_n_per_group
 from tillhouse.operators.reports import daily_revenue, revenue
 from tillhouse.operators.sales import Sales
 from tillhouse.operators.trend import fit_trend, index_series, line_ahead, line_at, slope, trend_sums
-from tillhouse.sources.scratch import materialize
 
 FORECAST_DAYS = 30
 # Residuals that deviate by less than this are rounding noise around a perfect line.

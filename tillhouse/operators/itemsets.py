@@ -16,7 +16,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
+from tillhouse.cluster.concurrency import together
+from tillhouse.cluster.distribution import lookup, with_group_values
+from tillhouse.cluster.scratch import Pinned, materialize, pin, stage
 from tillhouse.functions.exact import ratio, ratio_at_least
 from tillhouse.operators.baskets import (
     counted_products,
@@ -31,9 +33,7 @@ from tillhouse.operators.baskets import (
     top_items,
     translate_sets,
 )
-from tillhouse.operators.distribution import lookup, with_group_values
 from tillhouse.operators.sales import Sales
-from tillhouse.sources.scratch import Pinned, materialize, pin, stage
 
 MIN_SUPPORT = 0.02
 HOME_MARKET = "United Kingdom"
@@ -80,7 +80,7 @@ def mine_itemsets(
     singles = with_group_values(_counts(walk, key), totals, by).withColumn("ids", F.array("id"))
     levels = [_numbered(singles.where(frequent))]
     # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
-    while levels[-1].count > len(levels):
+    while levels[-1].size > len(levels):
         sets = levels[-1].rows
         # Each frequent set found in a basket grows by each of the basket's later items.
         walk = (

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import cached
+from tillhouse.cluster.scratch import cached
 
 #: The centres of each numbered model, one row per cluster.
 Models = Mapping[int, np.ndarray]

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.distribution import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.cluster.distribution import lookup
+from tillhouse.cluster.scratch import materialize
 
 Order = Sequence[Column | str]
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.cluster.distribution import lookup
+from tillhouse.cluster.scratch import materialize
 from tillhouse.functions.calendar import month_start, period_label
 from tillhouse.operators.cleaning import LINE_COLUMNS, clean_records, line_revenue
-from tillhouse.operators.distribution import lookup
 from tillhouse.operators.reports import revenue
 from tillhouse.sources import sales_csv
 from tillhouse.sources.sales_csv import CsvFormat
-from tillhouse.sources.scratch import materialize
 
 _OUTCOME = """
     CASE WHEN quantity < 0 THEN 'return'

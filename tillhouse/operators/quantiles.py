@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.distribution import with_group_values
+from tillhouse.cluster.distribution import with_group_values
 from tillhouse.operators.ordering import running_totals
 
 

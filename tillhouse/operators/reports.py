@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.cluster.scratch import materialize
 from tillhouse.functions.calendar import (
     MONTH_NAMES,
     day_name,
@@ -19,7 +20,6 @@ from tillhouse.functions.calendar import (
 from tillhouse.functions.exact import ratio, rounded_ratio
 from tillhouse.operators.ordering import running_totals, top_n, top_n_per_group
 from tillhouse.operators.sales import Sales
-from tillhouse.sources.scratch import materialize
 
 
 def revenue() -> Column:

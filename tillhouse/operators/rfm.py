@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.cluster.distribution import with_group_values
+from tillhouse.cluster.scratch import materialize
 from tillhouse.functions.calendar import month_start
-from tillhouse.operators.distribution import with_group_values
 from tillhouse.operators.quantiles import Score, quantile_scores
 from tillhouse.operators.sales import CUSTOMER_TOTALS, Sales
 from tillhouse.operators.star import Total
-from tillhouse.sources.scratch import materialize
 
 METRICS = ("recency_days", "frequency", "monetary")
 

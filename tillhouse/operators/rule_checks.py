@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
+from tillhouse.cluster.concurrency import together
+from tillhouse.cluster.distribution import lookup, shuffle_width, with_group_values
+from tillhouse.cluster.scratch import materialize, pin, stage
 from tillhouse.functions.exact import ratio_at_least
 from tillhouse.operators.baskets import (
     counted_products,
@@ -16,7 +18,6 @@ from tillhouse.operators.baskets import (
     number_items,
     translate_sets,
 )
-from tillhouse.operators.distribution import lookup, shuffle_width, with_group_values
 from tillhouse.operators.itemsets import (
     MIN_SUPPORT,
     basket_totals,
@@ -28,7 +29,6 @@ from tillhouse.operators.ordering import top_n_per_group
 from tillhouse.operators.rfm import latest_date
 from tillhouse.operators.rules import MEASURES, MIN_CONFIDENCE, SIDES, association_rules, with_measures
 from tillhouse.operators.sales import Sales
-from tillhouse.sources.scratch import materialize, pin, stage
 
 
 def _as_set(side: str) -> Column:

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.cluster.distribution import lookup
 from tillhouse.functions.exact import ratio, ratio_at_least, ratio_sort_key, rounded_ratio, wide
-from tillhouse.operators.distribution import lookup
 from tillhouse.operators.ordering import top_n
 
 MIN_CONFIDENCE = 0.3

@@ -9,11 +9,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
-from tillhouse.functions.calendar import date_from_key
-from tillhouse.operators.distribution import join_on, lookup
+from tillhouse.cluster.concurrency import together
+from tillhouse.cluster.distribution import join_on, lookup
+from tillhouse.cluster.scratch import stage
 from tillhouse.operators.star import CUSTOMER, PRODUCT, Total, first_seen
-from tillhouse.sources.scratch import stage
 
 # Frequency counts lines, not invoices.
 CUSTOMER_TOTALS = (
@@ -127,18 +126,18 @@ class LineSales(Sales):
 
 
 class StarSales(Sales):
-    """Sales from a fact table and its customer and product dimensions."""
+    """Sales from stored lines and their customer and product dimensions."""
 
-    def __init__(self, fact: DataFrame, customers: DataFrame, products: DataFrame) -> None:
-        self.lines = fact.withColumn("full_date", date_from_key("date_key"))
+    def __init__(self, lines: DataFrame, customers: DataFrame, products: DataFrame) -> None:
+        self.lines = lines
         self.customers = customers
         self.products = products
 
     def customer_totals(self, with_country: bool = False) -> DataFrame:
         totals = self.lines.groupBy("customer_key").agg(*map(Total.of_lines, CUSTOMER_TOTALS))
         columns = ["customer_id", "country"] if with_country else ["customer_id"]
-        return totals.join(self.customers.select("customer_key", *columns), "customer_key")
+        return self.with_customer(totals, *columns, even=True)
 
     def product_totals(self) -> DataFrame:
         totals = self.lines.groupBy("product_key").agg(*map(Total.of_lines, PRODUCT_TOTALS))
-        return totals.join(self.products.select("product_key", "stock_code", "description"), "product_key")
+        return self.with_product(totals, "stock_code", "description", even=True)

@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.cluster.distribution import lookup
 from tillhouse.functions.calendar import month_start, period_label
 from tillhouse.functions.exact import ratio, rounded_ratio, wide
 from tillhouse.functions.parsing import strip_space
-from tillhouse.operators.distribution import lookup
 from tillhouse.operators.reports import orders, revenue
 from tillhouse.operators.rfm import METRICS
 from tillhouse.operators.sales import Sales

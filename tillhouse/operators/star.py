@@ -8,13 +8,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.cluster.distribution import lookup
+from tillhouse.cluster.scratch import materialize
 from tillhouse.functions.calendar import date_key, day_name, month_name
-from tillhouse.operators.distribution import lookup
 from tillhouse.operators.ordering import with_ordinal
-from tillhouse.sources.scratch import materialize
 
 
 class Dimension(NamedTuple):

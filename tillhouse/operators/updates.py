@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.cluster.distribution import lookup
 from tillhouse.operators.cleaning import is_sale, valid_sales
-from tillhouse.operators.distribution import lookup
 from tillhouse.operators.reports import daily_revenue
 
 ON_TIME_HOURS = 24
@@ -47,8 +47,8 @@ def restated_days(sales: DataFrame, updates: DataFrame) -> DataFrame:
     It is worked out from the history and the whole feed, so applying it twice does no harm.
     """
     replaced = newest_versions(updates).selectExpr("invoice_no", "true AS replaced")
-    history = lookup(sales.select("invoice_no", "full_date", "line_revenue"), replaced, ["invoice_no"], "left")
-    remaining = history.groupBy("full_date").agg(
+    history = sales.select("invoice_no", "full_date", "line_revenue")
+    remaining = lookup(history, replaced, ["invoice_no"], "left").groupBy("full_date").agg(
         F.expr("sum(line_revenue) FILTER (WHERE replaced IS NULL) AS daily_revenue"),
         F.expr("any(replaced) AS touched"),
     )

@@ -11,14 +11,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
+from tillhouse.cluster.concurrency import together
+from tillhouse.cluster.scratch import materialize
 from tillhouse.functions.calendar import MONTH_NAMES
 from tillhouse.operators import forecast, reports, rfm, segment_reports
 from tillhouse.operators.sales import Sales
 from tillhouse.operators.segments import with_labels
 from tillhouse.plans.mining import DAILY_REVENUE, FORECAST, SEGMENTS
 from tillhouse.plans.warehouse import stored_sales
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Tables
 from tillhouse.sources.tables import local_table
 

@@ -7,7 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.concurrency import together
+from tillhouse.cluster.concurrency import together
+from tillhouse.cluster.scratch import scratch_scope
 from tillhouse.operators.forecast import FORECAST_DAYS
 from tillhouse.operators.itemsets import HOME_MARKET, MIN_SUPPORT, TOP_ITEMS
 from tillhouse.operators.rules import MIN_CONFIDENCE
@@ -16,7 +17,6 @@ from tillhouse.plans import mining
 from tillhouse.plans.exports import ReportData, control_totals, export_reports
 from tillhouse.plans.warehouse import load_warehouse, stored_sales
 from tillhouse.sources.sales_csv import CsvFormat
-from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import local_table
 

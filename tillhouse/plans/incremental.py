@@ -10,19 +10,23 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
+from tillhouse.cluster.concurrency import together
+from tillhouse.cluster.distribution import lookup
+from tillhouse.cluster.scratch import scratch_scope, stage
 from tillhouse.operators import updates as feed
 from tillhouse.operators.cleaning import valid_sales
-from tillhouse.operators.distribution import lookup
+from tillhouse.operators.sales import StarSales
 from tillhouse.operators.star import CUSTOMER, PRODUCT, Dimension, member_dimension
 from tillhouse.operators.trend import index_series
 from tillhouse.plans.mining import DAILY_REVENUE
-from tillhouse.sources.scratch import scratch_scope, stage
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import Tables, TableStore
 
 SALES = "sales_line"
 APPLIED_VERSIONS = "applied_versions"
 
+# What a version is a version of. A line without an invoice number is a subject of its own.
+_SUBJECT = "coalesce('invoice ' || invoice_no, 'line ' || line_id) AS subject"
+
 
 def _stored_form(sales: DataFrame, origin: str, source_id: str) -> DataFrame:
     return sales.selectExpr(
@@ -55,21 +59,13 @@ def merge_updates(store: TableStore, updates: DataFrame) -> None:
     The applied versions are remembered. A version that comes again, or after a newer one, is
     ignored, so a voided invoice stays void.
     """
-    # A line without an invoice number is a subject of its own, with a single version.
-    subject = F.expr("coalesce('invoice ' || invoice_no, 'line ' || line_id)")
     with scratch_scope():
-        lines = feed.current_lines(updates).withColumn("subject", subject)
-        applied = store.read(APPLIED_VERSIONS).groupBy("subject").agg(F.max("received_at").alias("applied"))
-        known = lookup(lines, applied, ["subject"], "left")
-        lines = stage(known.where("applied IS NULL OR received_at > applied"))
+        lines = stage(_not_yet_applied(feed.current_lines(updates), store.read(APPLIED_VERSIONS)))
         if lines.isEmpty():
             return
-
         invoices = lines.select("invoice_no").dropna().distinct()
         inserted = _stored_form(valid_sales(lines), "update", "line_id")
-        withdrawn = lookup(store.read(SALES).select("invoice_no", "full_date"), invoices, ["invoice_no"], "semi")
-        dates = withdrawn.select("full_date").union(inserted.select("full_date"))
-        months = {str(month) for (month,) in dates.select(_month()).distinct().collect()}
+        months = _touched_months(store.read(SALES), invoices, inserted)
         kept = lookup(store.read(SALES, months), invoices, ["invoice_no"], "anti")
         with store.change() as change:
             together(
@@ -79,6 +75,18 @@ def merge_updates(store: TableStore, updates: DataFrame) -> None:
             )
 
 
+def _not_yet_applied(lines: DataFrame, applied: DataFrame) -> DataFrame:
+    newest = applied.groupBy("subject").agg(F.max("received_at").alias("applied"))
+    compared = lookup(lines.selectExpr("*", _SUBJECT), newest, ["subject"], "left")
+    return compared.where("applied IS NULL OR received_at > applied").drop("applied")
+
+
+def _touched_months(stored: DataFrame, invoices: DataFrame, inserted: DataFrame) -> set[str]:
+    withdrawn = lookup(stored.select("invoice_no", "full_date"), invoices, ["invoice_no"], "semi")
+    months = withdrawn.select(_month()).union(inserted.select(_month())).distinct()
+    return {str(month) for (month,) in months.collect()}
+
+
 def store_dimensions(store: TableStore, sales: DataFrame) -> None:
     """Replace the customer and product dimensions."""
     with scratch_scope(), store.change() as change:
@@ -100,9 +108,7 @@ def add_new_members(store: TableStore, updates: DataFrame) -> DataFrame:
         def extend(dimension: Dimension) -> DataFrame:
             existing = change.read(dimension.table)
             added = change.append(dimension.table, member_dimension(sales, dimension, existing))
-            members = existing.withColumn("is_new", F.lit(False)).union(
-                added.withColumn("is_new", F.lit(True))
-            )
+            members = existing.selectExpr("*", "false").union(added.selectExpr("*", "true"))
             named = members.toDF("surrogate_key", "natural_key", "attribute", "is_new")
             return named.select(F.lit(dimension.name).alias("dimension"), "*")
 
@@ -110,6 +116,21 @@ def add_new_members(store: TableStore, updates: DataFrame) -> DataFrame:
     return customers.union(products)
 
 
+def apply_updates(store: TableStore, updates: DataFrame) -> None:
+    """Bring the dimensions and then the sales up to date, so no sale ever lacks its members."""
+    add_new_members(store, updates)
+    merge_updates(store, updates)
+
+
+def updated_sales(tables: Tables) -> StarSales:
+    """The stored sales with their dimensions, ready for any report or mining job."""
+    return StarSales(
+        tables.read(SALES).withColumnsRenamed({"customer_id": "customer_key", "stock_code": "product_key"}),
+        tables.read(CUSTOMER.table).withColumn("customer_key", F.col("customer_id")),
+        tables.read(PRODUCT.table).withColumn("product_key", F.col("stock_code")),
+    )
+
+
 def refresh_daily_revenue(store: TableStore, sales: DataFrame, updates: DataFrame) -> DataFrame:
     """Restate the stored days that the feed touches, and return all days before and after.
 

@@ -7,14 +7,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillhouse.concurrency import together
+from tillhouse.cluster.concurrency import together
+from tillhouse.cluster.scratch import materialize
 from tillhouse.operators import forecast, itemsets, rfm, rules, segments
 from tillhouse.operators.forecast import FORECAST_DAYS
 from tillhouse.operators.itemsets import HOME_MARKET, MIN_SUPPORT, TOP_ITEMS
 from tillhouse.operators.rules import MIN_CONFIDENCE
 from tillhouse.operators.sales import Sales
 from tillhouse.sources import rule_json
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import TableStore
 
 log = logging.getLogger(__name__)

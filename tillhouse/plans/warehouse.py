@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillhouse.concurrency import together
+from tillhouse.cluster.concurrency import together
+from tillhouse.cluster.scratch import scratch_scope, stage
+from tillhouse.functions.calendar import date_from_key
 from tillhouse.operators import reports, star
 from tillhouse.operators.cleaning import clean_records
 from tillhouse.operators.sales import StarSales
@@ -12,7 +14,6 @@ from tillhouse.operators.star import CUSTOMER, DIM_DATE, FACT, PRODUCT, STAR_TAB
 from tillhouse.sources import sales_csv
 from tillhouse.sources.archive import warn_about_files
 from tillhouse.sources.sales_csv import CsvFormat
-from tillhouse.sources.scratch import scratch_scope, stage
 from tillhouse.sources.store import Change, Tables, TableStore
 
 REJECTED_FILES = "rejected_files"
@@ -58,7 +59,8 @@ def load_warehouse(store: TableStore, csv_folder: str, csv_format: CsvFormat = C
 
 def stored_sales(tables: Tables) -> StarSales:
     """The stored star schema, ready for reports and mining."""
-    return StarSales(tables.read(FACT), tables.read(CUSTOMER.table), tables.read(PRODUCT.table))
+    lines = tables.read(FACT).withColumn("full_date", date_from_key("date_key"))
+    return StarSales(lines, tables.read(CUSTOMER.table), tables.read(PRODUCT.table))
 
 
 def open_warehouse(tables: Tables) -> None:

@@ -69,7 +69,8 @@ elements AS (
 ),
 published AS (
     SELECT file_name, rule_no,
-           (rule -> 'antecedents')::VARCHAR[] AS antecedents, (rule -> 'consequents')::VARCHAR[] AS consequents,
+           (rule -> 'antecedents')::VARCHAR[] AS antecedents,
+           (rule -> 'consequents')::VARCHAR[] AS consequents,
            (rule ->> 'support')::DOUBLE AS support, (rule ->> 'confidence')::DOUBLE AS confidence,
            (rule ->> 'lift')::DOUBLE AS lift
     FROM elements
@@ -172,7 +173,8 @@ best AS (
     FROM offers WHERE NOT list_contains(bought, item) GROUP BY customer_id, item
 )
 SELECT customer_id::VARCHAR AS customer_id,
-       row_number() OVER (PARTITION BY customer_id ORDER BY confidence DESC, item)::INT AS rank, item, confidence
+       row_number() OVER (PARTITION BY customer_id ORDER BY confidence DESC, item)::INT AS rank,
+       item, confidence
 FROM best QUALIFY rank <= 3
 """
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.cluster.scratch import scratch_folder
 from tillhouse.operators.cleaning import valid_sales
 from tillhouse.operators.sales import LineSales
 from tillhouse.sources.archive import restore_files
-from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table
 

@@ -14,7 +14,7 @@ def _totals(*datasets: tuple[str, str, str]) -> str:
 
 
 _CHARTS = _totals(
-    ("01_revenue_by_country", "revenue", f"SELECT * FROM ({revenue_sql.REVENUE_BY_COUNTRY}) WHERE rank <= 10"),
+    ("01_revenue_by_country", "revenue", f"FROM ({revenue_sql.REVENUE_BY_COUNTRY}) WHERE rank <= 10"),
     ("02_monthly_revenue", "revenue", revenue_sql.MONTHLY_REVENUE),
     ("03_customer_segments", "avg_revenue", customers_sql.SEGMENT_DISTRIBUTION),
     ("04_top_products", "revenue", revenue_sql.TOP_DESCRIPTIONS),

@@ -13,14 +13,13 @@ _VALUES = ",\n           ".join(
 # In ISO-8859-1 every byte is its own code point.
 _RECORDS = rf"""
 texts AS (
-    SELECT file_name, coalesce(array_to_string(list_transform(
-               regexp_extract_all(hex(content), '..'), lambda byte: chr(('0x' || byte)::INT)), ''), '') AS text
-    FROM export_files
+    SELECT file_name, array_to_string(list_transform(bytes, lambda b: chr(('0x' || b)::INT)), '') AS text
+    FROM (SELECT file_name, regexp_extract_all(hex(content), '..') AS bytes FROM export_files)
 ),
 file_lines AS (
     SELECT file_name, unnest(lines) AS line, generate_subscripts(lines, 1) - 1 AS record_no
     FROM (SELECT file_name,
-                 list_filter(regexp_split_to_array(text, '\r?\n'), lambda line: trim(line, ' ') <> '') AS lines
+                 list_filter(regexp_split_to_array(text, '\r?\n'), lambda l: trim(l, ' ') <> '') AS lines
           FROM texts)
 ),
 split_lines AS (

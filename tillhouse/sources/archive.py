@@ -12,15 +12,15 @@ import pyarrow.fs as arrow_fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources import files
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.cluster import files
+from tillhouse.cluster.scratch import scratch_folder
 from tillhouse.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
-# A name that a folder cannot hold, or that Spark would skip as hidden, is restored URL-encoded
-# between these marks. Reading a folder takes them off again.
-_PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9 ._-]*\z"
+# A name that a folder might not hold, or that Spark might take for a hidden or compressed file,
+# is restored URL-encoded between these marks. Reading a folder takes them off again.
+_PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9 ._-]*\.(csv|json)\z"
 _ESCAPE_OPEN, _ESCAPE_CLOSE = "~escaped~", "~"
 _NAMES_LOGGED = 20
 
@@ -53,7 +53,7 @@ def restore_files(archive: DataFrame) -> str:
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
                 draft = f"{path}/_{uuid4().hex}"
-                with system.open_output_stream(draft) as stream:
+                with system.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_py())
                 system.move(draft, f"{path}/{name}")
             yield batch.select(["name"])

@@ -7,7 +7,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.sources import files
+from tillhouse.cluster import files
 from tillhouse.sources.archive import file_name, file_names, warn_about_files
 
 RULE_FIELDS = {

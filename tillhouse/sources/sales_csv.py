@@ -13,11 +13,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.cluster.distribution import computed_once, lookup, spread
+from tillhouse.cluster.scratch import materialize
 from tillhouse.functions.literals import is_one_of, text_array
 from tillhouse.functions.parsing import ISO, MONTH_FIRST, TimeLayout, csv_fields, strip_space
-from tillhouse.operators.distribution import computed_once, lookup, spread
 from tillhouse.sources.archive import file_name, file_names, warn_about_files
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import arriving_files
 
 # The usual header of an export, and the column that each name stands for.
@@ -39,12 +39,13 @@ MISSING_TOKENS = (
 )
 
 LACKS_COLUMN = "skipped for lack of a required column"
+WHOLE_FILE_BYTES = 8 * 2**20
 _CHUNK_LINES = 500
 
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How a sales channel writes its exports. The encoding must be a superset of ASCII."""
+    """How a sales channel writes its exports. The encoding is ISO-8859-1, UTF-8 or US-ASCII."""
 
     encoding: str = "ISO-8859-1"
     header_columns: Mapping[str, str] = field(default_factory=HEADER_COLUMNS.copy)
@@ -128,17 +129,31 @@ def from_archive(archive: DataFrame, csv_format: CsvFormat = CsvFormat()) -> Sal
 
 
 def from_folder(spark: SparkSession, folder: str, csv_format: CsvFormat = CsvFormat()) -> SalesCsv:
-    """The CSV files in a folder, or a single file. A large file is read by many tasks."""
+    """The CSV files in a folder, or a single file.
+
+    A small file is read whole by one task. A large or compressed one is read as blocks of lines.
+    """
+    small = F.expr(f"_metadata.file_size <= {WHOLE_FILE_BYTES} AND _metadata.file_name ILIKE '%.csv'")
+    contents = spark.read.format("binaryFile").load(folder).where(small)
+    archive = contents.select(file_name("_metadata.file_path").alias("file_name"), "content")
+    found = from_archive(archive, csv_format)
+    headers, lines = found.headers, found.lines
+
     text = spark.read.text(folder, lineSep="\n")
-    found = from_text(_with_origin(text), csv_format)
+    large = _with_origin(text.where(~small))
+    if large.rdd.getNumPartitions():
+        found = from_text(large, csv_format)
+        headers, lines = headers.unionByName(found.headers), lines.unionByName(found.lines)
+
+    # Empty files give no rows to either reader.
     no_columns = F.array_repeat(F.lit(0), len(csv_format.header_columns))
     headers = (
         file_names(text)
-        .join(found.headers, "file_name", "left")
+        .join(headers, "file_name", "left")
         .withColumn("positions", F.coalesce("positions", no_columns))
         .fillna({"records": 0})
     )
-    return SalesCsv(headers, found.lines, csv_format)
+    return SalesCsv(headers, lines, csv_format)
 
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

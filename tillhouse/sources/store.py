@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.sources import files
+from tillhouse.cluster import files
 
 KEPT_VERSIONS = 20
 _PARTITION = "part"

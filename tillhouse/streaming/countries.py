@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
+from tillhouse.cluster.concurrency import together
+from tillhouse.cluster.distribution import lookup
+from tillhouse.cluster.scratch import scratch_scope, stage
 from tillhouse.operators.cleaning import is_sale, line_revenue
-from tillhouse.operators.distribution import lookup
 from tillhouse.operators.star import CUSTOMER, first_seen
 from tillhouse.operators.updates import drop_superseded, feed_sales
-from tillhouse.sources.scratch import scratch_scope, stage
 from tillhouse.sources.store import Change, Tables, TableStore
 from tillhouse.streaming.invoices import first_deliveries
 from tillhouse.streaming.sink import KeyedTable, StreamJob

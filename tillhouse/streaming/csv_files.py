@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import clean_records
 from tillhouse.operators.reports import revenue
+from tillhouse.operators.sales import LineSales
 from tillhouse.sources import sales_csv
 from tillhouse.sources.sales_csv import CsvFormat
 from tillhouse.sources.store import Change, Tables, TableStore
@@ -36,6 +37,11 @@ def load_arriving_files(
     return StreamJob(text, store, load, "append")
 
 
+def loaded_sales(tables: Tables) -> LineSales:
+    """The sales loaded so far, ready for any report or mining job."""
+    return LineSales(tables.read(CLEAN_LINES).withColumn("src_order", F.struct("file_name", "record_no")))
+
+
 def loaded_files(tables: Tables) -> DataFrame:
     """Per loaded file: its stored lines, their revenue and their first and last date."""
     return tables.read(CLEAN_LINES).groupBy("file_name").agg(

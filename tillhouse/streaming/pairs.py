@@ -12,12 +12,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
+from tillhouse.cluster.concurrency import together
+from tillhouse.cluster.distribution import lookup, with_group_values
+from tillhouse.cluster.scratch import stage
 from tillhouse.functions.exact import ratio, ratio_at_least, wide
 from tillhouse.operators.cleaning import valid_sales
-from tillhouse.operators.distribution import lookup, with_group_values
 from tillhouse.operators.itemsets import MIN_SUPPORT
-from tillhouse.sources.scratch import stage
 from tillhouse.sources.store import Change, TableStore
 from tillhouse.streaming.sink import StreamJob, SummedTable
 

@@ -12,13 +12,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
+from tillhouse.cluster.concurrency import together
+from tillhouse.cluster.scratch import stage
 from tillhouse.operators import segments
 from tillhouse.operators.kmeans import seed_centres, settle_centres
 from tillhouse.operators.rfm import METRICS, with_recency
 from tillhouse.operators.scaling import Scaler
 from tillhouse.operators.segments import FEATURES, SEGMENT_NAMES
-from tillhouse.sources.scratch import stage
 from tillhouse.sources.store import Change, TableStore
 from tillhouse.sources.tables import local_table
 from tillhouse.streaming.sink import StreamJob

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.operators.distribution import lookup
+from tillhouse.cluster.distribution import lookup
+from tillhouse.cluster.scratch import scratch_scope
 from tillhouse.operators.ordering import top_n_per_group
-from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import Change, Tables, TableStore
 
 MOST_FOLDERS = 16
