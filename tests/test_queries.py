@@ -141,7 +141,7 @@ def outcomes(request, spark, wide_spark, sample_dir, awkward_dir, tmp_path_facto
     setups = {
         "sample": (spark, sample_dir),
         "awkward": (wide_spark, awkward_dir),
-        "no_sales": (spark, no_sales),
+        "no_sales": (spark.newSession(), no_sales),
     }
 
     def run(query, data):

@@ -36,6 +36,8 @@ def test_a_file_cut_into_many_blocks_is_numbered_as_one(spark, tmp_path, monkeyp
     (tmp_path / "big.csv").write_bytes(("\n" * 1500 + HEADER + "\r\n" + "".join(lines)).encode())
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    # With this limit, reading the file whole would be an error.
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
     records = sales_csv.from_folder(session, str(tmp_path / "big.csv")).records()
     assert session.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
     assert_same_rows(records.select("record_no", "invoice_no"), [(n, str(n)) for n in range(1, 301)])

@@ -90,13 +90,13 @@ def _orders(lines: DataFrame) -> DataFrame:
 
 
 def _update_homes(change: Change, lines: DataFrame) -> DataFrame:
-    """Store and return the customers that are new, or whose first line is now an earlier one."""
+    """Store the new customers and those whose first line is now an earlier one; return the latter."""
     seen = first_seen(feed_sales(lines), CUSTOMER)
     known = HOMES.read(change, among=lines.select("customer_id").distinct()).selectExpr(
         "customer_id", "src_order AS known_order", "true AS known"
     )
     earlier = seen.join(known, "customer_id", "left").where("known IS NULL OR src_order < known_order")
-    return HOMES.upsert(change, earlier.select(*seen.columns))
+    return HOMES.upsert(change, earlier.select(*seen.columns)).join(known, "customer_id", "semi")
 
 
 def _by_country(orders: DataFrame, homes: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Pairs of stock codes bought together, kept current while invoices arrive in pieces.
 
-Only two frequent codes can make a frequent pair, so pairs are counted for those alone. A batch adds
-the pairs that it completes. When a code turns frequent, its earlier baskets are treated as if the
-code had only just arrived in them, which catches its pairs up in the same step.
+Only two frequent codes can make a frequent pair, so pairs are counted for those alone. There are at
+most as many as the mean basket size divided by the support, however large one basket is. A batch
+adds the pairs that it completes. When a code turns frequent, its earlier baskets are treated as if
+the code had only just arrived in them, which catches its pairs up in the same step.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.cluster.concurrency import together
 from tillhouse.cluster.distribution import lookup, with_group_values
-from tillhouse.cluster.scratch import stage
+from tillhouse.cluster.scratch import pin, stage
 from tillhouse.functions.exact import ratio, ratio_at_least, wide
 from tillhouse.operators.cleaning import valid_sales
 from tillhouse.operators.itemsets import MIN_SUPPORT
@@ -25,19 +26,18 @@ PAIRS = "product_pairs"
 CONTENTS = "basket_contents"
 BASKET_COUNT = "basket_count"
 CODES = SummedTable("code_counts", ["stock_code"])
+FREQUENT_CODES = "frequent_codes"
 PAIR_COUNTS = "pair_counts"
 
 _STATE = {
     CONTENTS: "invoice_no string, stock_code string",
     BASKET_COUNT: "baskets bigint",
-    CODES.name: "stock_code string, holders bigint",
+    FREQUENT_CODES: "stock_code string, holders bigint, baskets bigint",
     PAIR_COUNTS: "code_a string, code_b string, freq bigint",
 }
 
 
-def track_pairs(
-    lines: DataFrame, store: TableStore, min_support: float = MIN_SUPPORT
-) -> StreamJob:
+def track_pairs(lines: DataFrame, store: TableStore, min_support: float = MIN_SUPPORT) -> StreamJob:
     """Keep in ``PAIRS`` the pairs of codes that at least ``min_support`` of the baskets hold."""
     if CONTENTS not in store:
         with store.change() as change:
@@ -51,33 +51,16 @@ def _apply(min_support: float, change: Change, batch: DataFrame) -> None:
     delivered = stage(batch.distinct(), change.spark)
     invoices = delivered.select("invoice_no").distinct()
     continued = stage(lookup(change.read(CONTENTS), invoices, ["invoice_no"], "semi"))
-    arrived = change.append(CONTENTS, delivered.join(continued, delivered.columns, "anti"))
-    together(
+    arrived = delivered.join(continued, delivered.columns, "anti")
+    arrived, *_ = together(
         change.spark,
-        lambda: _count_baskets(change, invoices, continued),
-        lambda: CODES.add(change, arrived.selectExpr("stock_code", "1 AS holders")),
+        partial(change.append, CONTENTS, arrived),
+        partial(CODES.add, change, arrived.selectExpr("stock_code", "1 AS holders")),
+        partial(_count_baskets, change, invoices, continued),
     )
-
-    was_frequent, frequent = (
-        with_group_values(CODES.read(tables), tables.read(BASKET_COUNT)).where(
-            ratio_at_least("holders", "baskets", min_support)
-        )
-        for tables in (change.before, change)
-    )
-    counts = (
-        change.read(PAIR_COUNTS)
-        .select("code_a", "code_b", "freq")
-        .union(_new_pairs(change.before.read(CONTENTS), arrived, frequent, was_frequent))
-        .groupBy("code_a", "code_b")
-        .agg(F.sum("freq").alias("freq"))
-    )
-    # These joins also drop the pairs of codes that are no longer frequent.
-    counts = lookup(counts, frequent.toDF("code_a", "holders_a", "baskets"), ["code_a"])
-    counts = lookup(counts, frequent.drop("baskets").toDF("code_b", "holders_b"), ["code_b"])
-    pairs = change.replace(PAIR_COUNTS, counts).where(ratio_at_least("freq", "baskets", min_support))
-    lift = ratio(wide("freq") * wide("baskets"), wide("holders_a") * wide("holders_b"))
-    measures = [ratio("freq", "baskets").alias("support"), lift.alias("lift")]
-    change.replace(PAIRS, pairs.select("code_a", "code_b", "freq", *measures))
+    codes = with_group_values(CODES.read(change), change.read(BASKET_COUNT))
+    change.replace(FREQUENT_CODES, codes.where(ratio_at_least("holders", "baskets", min_support)))
+    _add_pairs(change, _fresh_pairs(_changed_baskets(change, arrived, continued)), min_support)
 
 
 def _count_baskets(change: Change, invoices: DataFrame, continued: DataFrame) -> None:
@@ -89,24 +72,40 @@ def _count_baskets(change: Change, invoices: DataFrame, continued: DataFrame) ->
     change.replace(BASKET_COUNT, terms.agg(F.sum("baskets").alias("baskets")))
 
 
-def _new_pairs(
-    earlier: DataFrame, arrived: DataFrame, frequent: DataFrame, was_frequent: DataFrame
-) -> DataFrame:
-    """Count the pairs of frequent codes in which at least one code is fresh in its basket."""
-    counted = was_frequent.selectExpr("stock_code", "true AS counted")
-    codes = frequent.join(counted, "stock_code", "left").selectExpr("stock_code", "counted IS NULL AS fresh")
-    old = lookup(earlier, codes, ["stock_code"])
-    new = lookup(arrived, codes, ["stock_code"]).withColumn("fresh", F.lit(True))
-    touched = new.union(old.where("fresh")).select("invoice_no").distinct()
-    baskets = (
-        lookup(old, touched, ["invoice_no"], "semi")
-        .union(new)
-        .groupBy("invoice_no")
-        .agg(F.sort_array(F.collect_list(F.struct("stock_code", "fresh"))).alias("codes"))
-    )
+def _changed_baskets(change: Change, arrived: DataFrame, continued: DataFrame) -> DataFrame:
+    """The frequent codes of the baskets with new pairs, and whether each is ``fresh`` in its basket."""
+    counted = change.before.read(FREQUENT_CODES).selectExpr("stock_code", "true AS counted")
+    compared = change.read(FREQUENT_CODES).join(counted, "stock_code", "left")
+    codes = pin(compared.selectExpr("stock_code", "counted IS NULL AS fresh")).rows
+    known = lookup(continued, codes, ["stock_code"])
+    if not codes.where("fresh").isEmpty():
+        history = lookup(change.before.read(CONTENTS), codes, ["stock_code"])
+        revisited = history.where("fresh").select("invoice_no").distinct()
+        known = known.union(lookup(history, revisited, ["invoice_no"], "semi")).distinct()
+    return known.union(lookup(arrived, codes, ["stock_code"]).withColumn("fresh", F.lit(True)))
+
+
+def _fresh_pairs(contents: DataFrame) -> DataFrame:
+    """One row for each pair in a basket of which at least one code is fresh."""
+    codes = F.sort_array(F.collect_list(F.struct("stock_code", "fresh"))).alias("codes")
     return (
-        baskets.select("codes", F.posexplode("codes").alias("place", "a"))
+        contents.groupBy("invoice_no")
+        .agg(codes)
+        .selectExpr("codes", "posexplode(codes) AS (place, a)")
         .selectExpr("a", "explode(slice(codes, place + 2, size(codes))) AS b")
         .where("a.fresh OR b.fresh")
         .selectExpr("a.stock_code AS code_a", "b.stock_code AS code_b", "1L AS freq")
     )
+
+
+def _add_pairs(change: Change, added: DataFrame, min_support: float) -> None:
+    frequent = change.read(FREQUENT_CODES)
+    terms = added.union(change.read(PAIR_COUNTS).select(*added.columns))
+    counts = terms.groupBy("code_a", "code_b").agg(F.sum("freq").alias("freq"))
+    # These joins also drop the pairs of codes that are no longer frequent.
+    counts = lookup(counts, frequent.toDF("code_a", "holders_a", "baskets"), ["code_a"])
+    counts = lookup(counts, frequent.drop("baskets").toDF("code_b", "holders_b"), ["code_b"])
+    pairs = change.replace(PAIR_COUNTS, counts).where(ratio_at_least("freq", "baskets", min_support))
+    lift = ratio(wide("freq") * wide("baskets"), wide("holders_a") * wide("holders_b"))
+    measures = [ratio("freq", "baskets").alias("support"), lift.alias("lift")]
+    change.replace(PAIRS, pairs.select(*added.columns, *measures))
