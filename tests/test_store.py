@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tillhouse.cluster import scratch
+from tillhouse.cluster import files, scratch
 from tillhouse.cluster.concurrency import together
 from tillhouse.sources.store import MissingTableError, TableStore
 
@@ -91,9 +91,15 @@ def test_a_result_too_long_to_pin_stays_whole(spark):
 
 @pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
-    chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///c"}))
-    assert chosen == ["hdfs:///c"]
+
+
+def test_the_folder_that_the_session_names_is_used(monkeypatch):
+    monkeypatch.setattr(files, "qualified", lambda _, path: path)
+    chosen = ["file:/local"]
+    context = SimpleNamespace(getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs://shared/scratch"})
+    assert scratch.shared_folder(session) == scratch.shared_folder(session) == "hdfs://shared/scratch"
+    assert len(chosen) == 2

@@ -58,7 +58,7 @@ def lookup(
     each of the commonest keys salted by its share of them. ``key_source`` may name a frame that is
     cheaper than ``rows`` to count those keys in.
     """
-    if not _fits_broadcast(members):
+    if not _fits_broadcast(members) and not _is_plain_scan(members):
         # Size estimates after joins and aggregates are far too high; a written table's is true.
         members = stage(members)
     if _fits_broadcast(members):
@@ -95,5 +95,12 @@ def _salt_count(rows: DataFrame, on: Sequence[str]) -> Column:
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's broadcast limit, or are constants of the plan."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= limit or plan.nodeName() == "LocalRelation"
+
+
+def _is_plain_scan(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return (plan.child() if plan.nodeName() == "Project" else plan).nodeName() == "LogicalRelation"

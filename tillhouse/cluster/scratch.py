@@ -11,9 +11,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.cluster import files
 from tillhouse.cluster.files import OwnFolder
 
 MOST_PINNED_ROWS = 20_000
+MOST_PINNED_BYTES = 8 * 2**20
 _SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -24,11 +26,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(_SETTING, None)
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+    configured, current = spark.conf.get(_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if not (current or "").startswith(files.qualified(spark, configured)):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillhouse-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()
 
 
@@ -92,11 +97,11 @@ class Pinned(NamedTuple):
 def pin(rows: DataFrame) -> Pinned:
     """Compute a result that is usually short, such as a model.
 
-    Up to ``MOST_PINNED_ROWS`` rows become constants of the plan, which spares a write and a read.
-    A longer result is staged instead.
+    A short result becomes constants of the plan, which spares a write and a read. A longer one is
+    staged instead, whole.
     """
     head = rows.limit(MOST_PINNED_ROWS + 1).toArrow()
-    if head.num_rows <= MOST_PINNED_ROWS:
+    if head.num_rows <= MOST_PINNED_ROWS and head.nbytes <= MOST_PINNED_BYTES:
         return Pinned(rows.sparkSession.createDataFrame(head, rows.schema), head.num_rows)
     staged = stage(rows)
     return Pinned(staged, staged.count())

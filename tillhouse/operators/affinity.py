@@ -11,7 +11,7 @@ from tillhouse.cluster.concurrency import together
 from tillhouse.cluster.distribution import lookup
 from tillhouse.cluster.scratch import materialize, stage
 from tillhouse.functions.exact import ratio, ratio_above, ratio_at_least, wide
-from tillhouse.operators.baskets import counted_products, invoiced, lines_per_item, with_item_ids
+from tillhouse.operators.baskets import counted_products, invoiced, item_codes, lines_per_item
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import TILE_SIZE, StandIns, shared_baskets
 from tillhouse.operators.ordering import top_n_per_group, with_ordinal
@@ -36,7 +36,7 @@ def _catalogue(sales: Sales, min_shared: int) -> _Catalogue:
         products = counted_products(sales)
         eligible = lines_per_item(products).where(F.col("line_count") >= min_shared).select("item")
         names = stage(with_ordinal(materialize(eligible), ["item"], "item_id"))
-        coded = with_item_ids(sales.using(products=products), lines, names)
+        coded = lookup(lines, item_codes(sales.using(products=products), names), ["product_key"])
         return names, stage(coded.select("invoice_no", "item_id").distinct())
 
     (names, contents), baskets = together(

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.cluster.concurrency import together
 from tillhouse.cluster.distribution import lookup
 from tillhouse.cluster.scratch import pin, stage
 from tillhouse.operators.ordering import top_n
@@ -83,11 +84,20 @@ def draw_invoices(invoices: DataFrame, size: int, seed: int) -> DataFrame:
     return invoices.orderBy(F.xxhash64(F.lit(seed), "invoice_no"), "invoice_no").limit(size)
 
 
+def lines_of_sample(lines: DataFrame, size: int, seed: int) -> DataFrame:
+    """All the lines of a uniform sample of ``size`` invoices."""
+    drawn = draw_invoices(invoiced(lines).select("invoice_no").distinct(), size, seed)
+    return lookup(lines, pin(drawn).rows, ["invoice_no"], "semi")
+
+
 def sample_baskets(sales: Sales, size: int = 5000, seed: int = 42) -> DataFrame:
     """A repeatable uniform sample of whole baskets. Only the drawn ones are assembled."""
-    lines = invoiced(sales.lines)
-    drawn = draw_invoices(lines.select("invoice_no").distinct(), size, seed)
-    return build_baskets(sales, lookup(lines, drawn, ["invoice_no"], "semi")).drop("basket_size")
+    lines, products = together(
+        sales.lines.sparkSession,
+        lambda: lines_of_sample(sales.lines, size, seed),
+        lambda: stage(sales.products),
+    )
+    return build_baskets(sales.using(products=products), lines).drop("basket_size")
 
 
 def number_items(names: DataFrame) -> DataFrame:
@@ -96,11 +106,10 @@ def number_items(names: DataFrame) -> DataFrame:
     return pin(distinct.withColumn("item_id", F.monotonically_increasing_id())).rows
 
 
-def with_item_ids(sales: Sales, lines: DataFrame, items: DataFrame) -> DataFrame:
-    """The lines of the given items, with their ``item_id``."""
+def item_codes(sales: Sales, items: DataFrame) -> DataFrame:
+    """The ``product_key`` of every product that is one of the given items, with its ``item_id``."""
     names = sales.products.selectExpr("product_key", "description AS item")
-    codes = lookup(names, items.select("item", "item_id"), ["item"]).drop("item")
-    return lookup(lines, codes, ["product_key"], key_source=sales.lines)
+    return lookup(names, items.select("item", "item_id"), ["item"]).drop("item")
 
 
 def encode_baskets(
@@ -110,8 +119,8 @@ def encode_baskets(
 
     No basket is longer than the list of items, and a key without any of them has no row.
     """
-    basket = F.sort_array(F.collect_set("item_id")).alias("basket")
-    return with_item_ids(sales, lines.select(*key, "product_key"), items).groupBy(*key).agg(basket)
+    coded = lookup(lines.select(*key, "product_key"), pin(item_codes(sales, items)).rows, ["product_key"])
+    return coded.groupBy(*key).agg(F.sort_array(F.collect_set("item_id")).alias("basket"))
 
 
 def merge_equal_baskets(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:

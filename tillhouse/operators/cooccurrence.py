@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cluster.distribution import lookup, shuffle_width
-from tillhouse.cluster.scratch import stage
+from tillhouse.cluster.scratch import pin, stage
 from tillhouse.operators.ordering import top_n, top_n_per_group
 
 TILE_SIZE = 1000
@@ -48,7 +48,7 @@ def shared_baskets(
         counts = _count_in_tiles(contents.withColumn("tiles", F.lit(1)))
         return counts.where(F.col("freq") >= min_shared)
 
-    giants = top_n(large, [F.desc("count"), "invoice_no"], _MASK_BITS).drop("count")
+    giants = pin(top_n(large, [F.desc("count"), "invoice_no"], _MASK_BITS).drop("count")).rows
     masks = stage(
         lookup(contents, giants, ["invoice_no"])
         .groupBy("item_id")

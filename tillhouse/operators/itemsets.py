@@ -26,6 +26,7 @@ from tillhouse.operators.baskets import (
     encode_baskets,
     invoiced,
     item_line_counts,
+    lines_of_sample,
     lines_per_item,
     market_lines,
     merge_equal_baskets,
@@ -35,6 +36,7 @@ from tillhouse.operators.baskets import (
 )
 from tillhouse.operators.sales import Sales
 
+# By default, sets in 2% of the baskets are mined among the home market's 50 commonest items.
 MIN_SUPPORT = 0.02
 HOME_MARKET = "United Kingdom"
 TOP_ITEMS = 50
@@ -163,8 +165,7 @@ def market_itemsets(
     lines = stage(market_lines(sales, country))
     if item_count is None:
         if sample_size is not None:
-            drawn = draw_invoices(invoiced(lines).select("invoice_no").distinct(), sample_size, seed)
-            lines = lookup(lines, stage(drawn), ["invoice_no"], "semi")
+            lines = lines_of_sample(lines, sample_size, seed)
         return _itemsets_of_lines(sales, lines, min_support)
     items = number_items(top_items(sales, lines, item_count))
     baskets = encode_baskets(sales, invoiced(lines), items)

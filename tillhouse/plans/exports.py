@@ -61,6 +61,7 @@ class Dataset(NamedTuple):
 _MONTHS = Dataset(lambda data: reports.monthly_revenue(data.sales))
 _TIMELINE = Dataset(lambda data: forecast.actual_vs_forecast(data.series, data.forecast))
 
+# The dashboard's seven charts, by the folder names under which their data is published.
 CHART_DATASETS = {
     "01_revenue_by_country": Dataset(
         lambda data: reports.revenue_by_country(data.sales, 10).select("country", "revenue")
@@ -77,6 +78,7 @@ CHART_DATASETS = {
     "07_rfm_scatter": Dataset(lambda data: segment_reports.scatter_points(data.segments), ["monetary"]),
 }
 
+# The answers that the reporting service gives.
 SERVICE_DATASETS = {
     "warehouse_summary": Dataset(lambda data: reports.warehouse_summary(data.sales), ["total_revenue"]),
     "top_products": Dataset(lambda data: reports.top_products(data.sales)),

@@ -9,6 +9,7 @@ from tillhouse.plans import incremental, mining, warehouse
 from tillhouse.queries.common import as_doubles, clean_lines, open_store, sales_in
 from tillhouse.sources.tables import read_table
 
+# These are plain joins of stored tables, whose hot keys adaptive execution splits by itself.
 QUARTERLY_FIGURES = """
     SELECT d.year, d.quarter, c.country,
            double(sum(f.line_revenue)) AS revenue,

@@ -5,6 +5,10 @@ A line may be redelivered at any later time, so the ids already seen are kept wi
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +24,13 @@ INVOICES = KeyedTable("invoices", ["invoice_no"])
 
 def first_deliveries(updates: DataFrame) -> DataFrame:
     """The stream of the feed without its redeliveries."""
-    return updates.dropDuplicates(["line_id"])
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["line_id"], return_index=True)[1])
+
+    # A stream's de-duplication shuffles every row, so all copies of a line would meet in one task.
+    return updates.mapInArrow(drop_nearby_copies, updates.schema).dropDuplicates(["line_id"])
 
 
 def route_updates(
