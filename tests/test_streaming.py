@@ -128,6 +128,18 @@ def test_a_running_stream_restates_a_day_after_each_batch(spark, store, tmp_path
         running.stop()
 
 
+def test_a_backlog_is_worked_off_in_batches_without_piling_up_folders(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "MOST_FOLDERS", 2)
+    for _ in range(5):
+        deliver(tmp_path, "invoice_lines", [line(day="2024-01-07")])
+    backlog = stream_table(spark, str(tmp_path), "invoice_lines", files_per_batch=1)
+    totals.track_product_windows(backlog, store, weeks=2).catch_up()
+    assert store.last_batch == 4
+    assert len(store.folders(totals.PRODUCT_WINDOWS.name)) == 2
+    expected = [(monday, 1, "A", 5, 5) for monday in (date(2023, 12, 25), date(2024, 1, 1))]
+    assert sorted(rows_of(totals.current_top_products(store))) == expected
+
+
 def test_pairs_catch_up_when_their_codes_turn_frequent_again(spark, store, tmp_path):
     def after(lines):
         deliver(tmp_path, "invoice_lines", lines)

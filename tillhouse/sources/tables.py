@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+_BATCH_BYTES_PER_CORE = 512 * 2**20
 _LINE = (
     "invoice_no string, stock_code string, description string, quantity int, "
     "invoice_date timestamp_ntz, unit_price decimal(18,4), customer_id bigint, country string"
@@ -37,9 +38,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader for a stream of files. It also takes a copied file that kept an old time stamp."""
+    """A reader for a stream of files. It also takes a copied file that kept an old time stamp.
+
+    Without ``files_per_batch``, a backlog is cut into batches by size, so a stop loses little work.
+    """
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+    if files_per_batch is not None:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def stream_table(

@@ -30,9 +30,7 @@ HOMES = KeyedTable("customer_countries", ["customer_id"])
 _SUBJECT = "coalesce('invoice ' || invoice_no, 'customer ' || customer_id) AS subject"
 
 
-def track_countries(
-    history: DataFrame, updates: DataFrame, store: TableStore
-) -> StreamJob:
+def track_countries(history: DataFrame, updates: DataFrame, store: TableStore) -> StreamJob:
     """Keep ``REPORT`` current, starting from the clean sales in ``history`` on the first run."""
     if REPORT not in store:
         with scratch_scope(), store.change() as change:
@@ -63,7 +61,7 @@ def _apply_updates(change: Change, batch: DataFrame) -> None:
     )
     stored = change.before.read(ORDERS)
     moved = lookup(stored, rehomed.select("customer_id"), ["customer_id"], "semi")
-    affected = arrived.union(moved).selectExpr(_SUBJECT)
+    affected = arrived.union(moved).selectExpr(_SUBJECT).distinct()
     before = stage(lookup(stored.selectExpr("*", _SUBJECT), affected, ["subject"], "semi").drop("subject"))
 
     after = before.union(arrived)

@@ -33,9 +33,7 @@ def first_deliveries(updates: DataFrame) -> DataFrame:
     return updates.mapInArrow(drop_nearby_copies, updates.schema).dropDuplicates(["line_id"])
 
 
-def route_updates(
-    updates: DataFrame, store: TableStore, on_time_hours: int = ON_TIME_HOURS
-) -> StreamJob:
+def route_updates(updates: DataFrame, store: TableStore, on_time_hours: int = ON_TIME_HOURS) -> StreamJob:
     """Store each line of the feed once in ``ROUTED_LINES``, in the partition of its route."""
 
     def append(change: Change, lines: DataFrame) -> None:
@@ -53,7 +51,7 @@ def track_invoices(updates: DataFrame, store: TableStore) -> StreamJob:
     """
 
     def upsert(change: Change, changed: DataFrame) -> None:
-        touched = VERSIONS.upsert(change, changed).select("invoice_no")
+        touched = VERSIONS.upsert(change, changed).select("invoice_no").distinct()
         invoices = VERSIONS.read(change, among=touched).groupBy("invoice_no").agg(
             F.max("received_at").alias("received_at"),
             F.count("*").cast("int").alias("versions"),

@@ -69,7 +69,7 @@ class _BatchedTable(ABC):
     key: Sequence[str]
 
     def read(self, tables: Tables, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key columns match a row of ``among``."""
+        """The current rows, or only those whose key columns match one of the distinct rows of ``among``."""
         return self._current(tables, among).drop("batch_no")
 
     @abstractmethod
