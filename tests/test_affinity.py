@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -15,11 +17,11 @@ def mixed_baskets(seed, large):
     chance = random.Random(seed)
     names = [f"ITEM {number}" for number in range(150)]
     small = [chance.sample(names[start : start + 4], 2) for start in chance.choices(range(0, 90, 3), k=500)]
-    sizes = chance.choices(range(9, 90 if large < 10 else 19), k=large)
+    sizes = chance.choices(range(13, 90 if large < 10 else 19), k=large)
     return small + [chance.sample(names[60:], size) for size in sizes]
 
 
-@pytest.mark.parametrize("large", [9, 80])
+@pytest.mark.parametrize("large, tile_size", [(9, 8), (9, 25), (80, 8), (80, 12)])
 @pytest.mark.parametrize(
     "operator, sql",
     [
@@ -27,10 +29,21 @@ def mixed_baskets(seed, large):
         pytest.param(affinity.affinity_groups, baskets_sql.AFFINITY_GROUPS, id="groups"),
     ],
 )
-def test_giant_and_tiled_baskets_give_the_same_as_all_pairs(spark, tmp_path, operator, sql, large):
+def test_large_baskets_give_the_same_as_counting_all_pairs(spark, tmp_path, operator, sql, large, tile_size):
     lines = basket_lines(mixed_baskets(large, large))
     _, expected = run_sql(write_tables(tmp_path, invoice_lines=lines), sql)
-    assert_same_rows(operator(sales_of(spark, lines), tile_size=8), expected)
+    assert_same_rows(operator(sales_of(spark, lines), tile_size=tile_size), expected)
+
+
+def test_slow_sellers_are_counted_exactly_in_baskets_cut_into_tiles(spark):
+    chance = random.Random(0)
+    baskets = [chance.sample(range(start, start + 16), 13) for start in range(0, 600, 4)]
+    rows = [(str(number), item) for number, basket in enumerate(baskets) for item in basket]
+    contents = local_table(spark, rows, "invoice_no string, item_id bigint")
+    everyone = StandIns(contents.select("item_id").distinct(), ["item_id"], 16)
+    counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    expected = [(*pair, count) for pair, count in counts.items() if count >= 3]
+    assert_same_rows(shared_baskets(contents, 3, everyone, tile_size=8), expected)
 
 
 def test_invoices_that_list_a_whole_catalogue_are_not_paired_off(spark):

@@ -1,13 +1,15 @@
-"""Exact counts of the baskets that two items share, without pairing off the giant baskets.
+"""Exact counts of the baskets that two items share, without shuffling every pair of every basket.
 
-Ordinary baskets are counted pair by pair, in tiles of bounded size whose counts are combined before
-the shuffle. That would be quadratic in the catalogue for an invoice that lists most of it. So the
-giant baskets become bits of a mask on each item, and two items share as many giants as their masks
-have common bits.
+An item hands over its partners in each of its baskets as one array. A slow seller's arrays are
+sorted into one list, and only the partners that recur in it are passed on; most never do. A best
+seller's list would be too long. It comes last in a basket, so its only partners are other best
+sellers, and those few pairs add up before the shuffle.
 
+Even that is quadratic in the catalogue for an invoice that lists most of it. So the giant baskets
+become bits of a mask on each item, and two items share as many giants as their masks share bits.
 Pairs that meet only in giants still have to be found. Take the smallest giant that a pair shares:
-what else it shares there depends only on the larger giants that hold each item. Items that agree
-in those are interchangeable partners, and a few stand-ins can speak for all of them.
+what else it shares depends only on the larger giants that hold each item. Items that agree in
+those are interchangeable partners, and a few stand-ins can speak for all of them.
 """
 
 from __future__ import annotations
@@ -19,11 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cluster.distribution import lookup, shuffle_width
-from tillhouse.cluster.scratch import pin, stage
-from tillhouse.operators.ordering import top_n, top_n_per_group
+from tillhouse.cluster.scratch import materialize, pin, stage
+from tillhouse.operators.ordering import running_totals, top_n, top_n_per_group
 
+#: The most items in one array. Its square is the most in one list.
 TILE_SIZE = 1000
 _MASK_BITS = 63
+# An item's key is its id, below a byte with minus the number of times that a partner must recur.
+_ID_BITS = 56
+_MOST_NEEDED = 127
 
 
 class StandIns(NamedTuple):
@@ -39,14 +45,14 @@ def shared_baskets(
 ) -> DataFrame:
     """Pairs of item ids ``low`` < ``high`` with ``freq``, their at least ``min_shared`` baskets.
 
-    ``contents`` has each ``invoice_no`` and ``item_id`` once. Every ``freq`` is exact. A pair is
-    left out only if each of its items has, listed, the stand-ins of the other as partners that
-    share at least as many baskets with it.
+    ``contents`` has each ``invoice_no`` and ``item_id``, from 0 to 2^56, once. Every ``freq`` is
+    exact. A pair that meets only in giants is left out if each of its items is listed with the
+    other's stand-ins, which share at least as many baskets with it.
     """
-    large = stage(contents.groupBy("invoice_no").count().where(F.col("count") > tile_size))
-    if large.isEmpty():
-        counts = _count_in_tiles(contents.withColumn("tiles", F.lit(1)))
-        return counts.where(F.col("freq") >= min_shared)
+    large, large_count = pin(contents.groupBy("invoice_no").count().where(F.col("count") > tile_size))
+    if not large_count:
+        keyed = _keyed(_with_needed(contents, large, min_shared, tile_size))
+        return _add_up(_partial_counts(_as_one_tile(keyed))).where(F.col("freq") >= min_shared)
 
     giants = pin(top_n(large, [F.desc("count"), "invoice_no"], _MASK_BITS).drop("count")).rows
     masks = stage(
@@ -54,51 +60,93 @@ def shared_baskets(
         .groupBy("item_id")
         .agg(F.expr("bit_or(shiftleft(1L, rank - 1)) AS mask"))
     )
-    others = lookup(lookup(contents, giants, ["invoice_no"], "anti"), large, ["invoice_no"], "left")
-    tiled = others.withColumn("tiles", F.expr(f"int(ceil(coalesce(count, 1) / {tile_size}))"))
-    pairs = (
-        _count_in_tiles(tiled)
-        .unionByName(_pairs_in_giants(masks, min_shared, stand_ins).withColumn("freq", F.lit(0)))
-        .groupBy("low", "high")
-        .agg(F.sum("freq").alias("freq"))
-    )
+    others = _with_needed(lookup(contents, giants, ["invoice_no"], "anti"), large, min_shared, tile_size)
+    # An item needs fewer ordinary baskets with a partner if its giants could make up the rest.
+    masked = lookup(others, masks, ["item_id"], "left", contents)
+    keyed = _keyed(masked.withColumn("needed", F.expr("needed - coalesce(bit_count(mask), 0)")))
+    tiled = _as_one_tile(keyed) if large_count <= _MASK_BITS else _cut_into_tiles(keyed, large, tile_size)
+
+    only_in_giants = _pairs_in_giants(masks, min_shared, stand_ins).withColumn("freq", F.lit(0))
+    pairs = _add_up(_partial_counts(tiled).union(only_in_giants))
     for end in ("low", "high"):
-        mask = masks.selectExpr(f"item_id AS {end}", f"mask AS {end}_mask")
-        pairs = lookup(pairs, mask, [end], "left", contents.selectExpr(f"item_id AS {end}"))
+        popularity = contents.selectExpr(f"item_id AS {end}")
+        pairs = lookup(pairs, masks.toDF(end, f"{end}_mask"), [end], "left", popularity)
     totals = pairs.selectExpr("low", "high", "freq + coalesce(bit_count(low_mask & high_mask), 0) AS freq")
     return totals.where(F.col("freq") >= min_shared)
 
 
-def _count_in_tiles(contents: DataFrame) -> DataFrame:
-    """Count pairs, with each basket cut into its number of ``tiles`` and each tile pair a row."""
-    cells = (
-        contents.withColumn("tile", F.expr("pmod(xxhash64(item_id), tiles)"))
-        .withColumn("other", F.expr("explode(sequence(0, tiles - 1))"))
-        .selectExpr(
-            "invoice_no",
-            "least(tile, other) AS first_tile",
-            "greatest(tile, other) AS second_tile",
-            "tile <= other AS in_first",
-            "item_id",
-        )
+def _with_needed(contents: DataFrame, large: DataFrame, min_shared: int, tile_size: int) -> DataFrame:
+    """Add how often a partner must recur in the item's list; 1 if the list could be too long."""
+    crowded = (
+        lookup(contents, large, ["invoice_no"], "left")
+        .groupBy("item_id")
+        .agg(F.expr(f"sum(coalesce(count, {tile_size})) AS longest_list"))
+        .where(F.col("longest_list") > tile_size**2)
+    )
+    return lookup(contents, pin(crowded).rows, ["item_id"], "left").selectExpr(
+        "invoice_no", "item_id", f"if(longest_list IS NULL, {min_shared}, 1) AS needed"
     )
+
+
+def _keyed(contents: DataFrame) -> DataFrame:
+    needed = f"bigint(least(greatest(needed, 1), {_MOST_NEEDED}))"
+    return contents.selectExpr("invoice_no", f"shiftleft(-{needed}, {_ID_BITS}) + item_id AS key")
+
+
+def _as_one_tile(keyed: DataFrame) -> DataFrame:
+    return keyed.selectExpr("invoice_no", "key", "0L AS tile", "1L AS tiles")
+
+
+def _cut_into_tiles(keyed: DataFrame, large: DataFrame, tile_size: int) -> DataFrame:
+    to_cut = materialize(lookup(keyed, large, ["invoice_no"], "semi"))
+    cut = running_totals(to_cut, ["key"], {"rank": F.lit(1)}, ["invoice_no"]).selectExpr(
+        "invoice_no", "key", f"(rank - 1) div {tile_size}", f"(rank_total - 1) div {tile_size} + 1"
+    )
+    return _as_one_tile(lookup(keyed, large, ["invoice_no"], "anti")).union(cut)
+
+
+def _add_up(partial_counts: DataFrame) -> DataFrame:
+    return partial_counts.groupBy("low", "high").agg(F.sum("freq").alias("freq"))
+
+
+def _partial_counts(tiled: DataFrame) -> DataFrame:
+    """Parts that add up to the count of each pair that recurs as often as its first key needs."""
+    arrays = _partner_arrays(tiled).withColumn("needed", F.expr(f"int(-shiftright(key, {_ID_BITS}))"))
+    direct = arrays.where("needed = 1").selectExpr("key", "explode(partners) AS partner", "1 AS freq")
+    lists = (
+        arrays.where("needed > 1")
+        .repartition(shuffle_width(tiled.sparkSession), "key")
+        .groupBy("key", "needed")
+        .agg(F.sort_array(F.flatten(F.collect_list("partners"))).alias("partners"))
+    )
+    # A run of equal partners passes the filter in all but its last needed - 1 places.
+    recurring = (
+        lists.selectExpr("*", "posexplode(partners) AS (place, partner)")
+        .where("get(partners, place + needed - 1) = partner")
+        .selectExpr("key", "partner", "if(get(partners, place - 1) = partner, 1, needed) AS freq")
+    )
+    ids = f"key & {2**_ID_BITS - 1}, partner & {2**_ID_BITS - 1}"
+    return direct.union(recurring).selectExpr(f"least({ids}) AS low", f"greatest({ids}) AS high", "freq")
+
+
+def _partner_arrays(tiled: DataFrame) -> DataFrame:
+    """For each ``key`` of a basket, the greater keys as arrays of ``partners``, one per tile."""
     cell = ["invoice_no", "first_tile", "second_tile"]
+    cells = tiled.selectExpr("*", "explode(sequence(0, tiles - 1)) AS other").selectExpr(
+        "invoice_no",
+        "least(tile, other) AS first_tile",
+        "greatest(tile, other) AS second_tile",
+        "if(tile <= other, key, NULL) AS first",
+        "if(tile > other, key, NULL) AS second",
+    )
     # The width is fixed because the rows multiply afterwards, which adaptive coalescing cannot see.
     sides = (
-        cells.repartition(shuffle_width(contents.sparkSession), *cell)
+        cells.repartition(shuffle_width(tiled.sparkSession), *cell)
         .groupBy(*cell)
-        .agg(
-            F.expr("collect_list(if(in_first, item_id, NULL)) AS firsts"),
-            F.expr("collect_list(if(in_first, NULL, item_id)) AS seconds"),
-        )
-    )
-    partners = "if(first_tile = second_tile, slice(firsts, place + 2, size(firsts)), seconds)"
-    return (
-        sides.select("*", F.posexplode("firsts").alias("place", "one"))
-        .selectExpr("one", f"explode({partners}) AS another")
-        .groupBy(F.least("one", "another").alias("low"), F.greatest("one", "another").alias("high"))
-        .agg(F.count("*").alias("freq"))
+        .agg(F.sort_array(F.collect_list("first")).alias("firsts"), F.collect_list("second").alias("seconds"))
     )
+    partners = "if(first_tile = second_tile, slice(firsts, place + 2, size(firsts)), seconds) AS partners"
+    return sides.selectExpr("*", "posexplode(firsts) AS (place, key)").selectExpr("key", partners)
 
 
 def _pairs_in_giants(masks: DataFrame, min_shared: int, stand_ins: StandIns) -> DataFrame:
