@@ -1,6 +1,7 @@
 """A small CSV file taken through the whole run, against figures worked out by hand."""
 
 import json
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -159,12 +160,11 @@ def test_baskets_and_published_rules(sales, output):
 
 
 def test_a_failing_report_does_not_stop_the_others(spark, tables, tmp_path, caplog):
-    data = ReportData.from_warehouse(tables)
-    broken = ReportData(data.sales, data.segments, data.series, data.forecast.drop("full_date"))
+    broken = replace(ReportData.from_warehouse(tables), forecast=lambda: tables.read("absent"))
     statuses = exports.export_reports(spark, broken, str(tmp_path))
     assert rows_of(statuses.where("status != 'ok'")) == [("05_revenue_forecast", "failed", None, None)]
     assert len(list(tmp_path.iterdir())) == 6
-    assert "report 05_revenue_forecast failed" in caplog.text and "full_date" in caplog.text
+    assert "report 05_revenue_forecast failed" in caplog.text and "no finished table" in caplog.text
 
 
 def test_service_json_reads_back_as_written(spark, command, tables, output):

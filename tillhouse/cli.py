@@ -52,7 +52,7 @@ def _top(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _customer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     data = ReportData.from_warehouse(_store(spark, args))
-    return segment_reports.customer_detail(data.sales.customers, data.segments, args.id.strip())
+    return segment_reports.customer_detail(data.customers(), data.segments(), args.id.strip())
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

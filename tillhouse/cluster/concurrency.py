@@ -5,11 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import Any
+from functools import cache
+from threading import Lock
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions at once, under the caller's job group, and return their results in order.
@@ -22,3 +26,14 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
             for action in actions
         ]
     return [action.result() for action in running]
+
+
+def once(action: Callable[[], T]) -> Callable[[], T]:
+    """An action that runs when first asked for. Other threads wait for it and share its result."""
+    lock, remembered = Lock(), cache(action)
+
+    def result() -> T:
+        with lock:
+            return remembered()
+
+    return result

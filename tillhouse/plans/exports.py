@@ -11,12 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.cluster.concurrency import together
+from tillhouse.cluster.concurrency import once, together
 from tillhouse.cluster.scratch import materialize
 from tillhouse.functions.calendar import MONTH_NAMES
 from tillhouse.operators import forecast, reports, rfm, segment_reports
 from tillhouse.operators.sales import Sales
 from tillhouse.operators.segments import with_labels
+from tillhouse.operators.star import CUSTOMER
 from tillhouse.plans.mining import DAILY_REVENUE, FORECAST, SEGMENTS
 from tillhouse.plans.warehouse import stored_sales
 from tillhouse.sources.store import Tables
@@ -27,28 +28,35 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ReportData:
-    """The sales, and the mining results that several reports share."""
+    """The sales, and the results that several reports share.
+
+    Each result is fetched on first use, so one that is missing fails only the reports that need it.
+    """
 
     sales: Sales
-    segments: DataFrame
-    series: DataFrame
-    forecast: DataFrame
+    customers: Callable[[], DataFrame]
+    segments: Callable[[], DataFrame]
+    series: Callable[[], DataFrame]
+    forecast: Callable[[], DataFrame]
 
     @classmethod
     def from_warehouse(cls, tables: Tables) -> ReportData:
         """Report on a stored star schema with its stored segments and forecast."""
-        return cls(stored_sales(tables), *map(tables.read, (SEGMENTS, DAILY_REVENUE, FORECAST)))
+        names = (CUSTOMER.table, SEGMENTS, DAILY_REVENUE, FORECAST)
+        return cls(stored_sales(tables), *(partial(tables.read, name) for name in names))
 
     @classmethod
     def from_labels(cls, sales: Sales, labels: DataFrame) -> ReportData:
         """Report on sales whose customers were given their segments earlier."""
-        customers, series = together(
-            labels.sparkSession,
-            lambda: rfm.rfm_metrics(sales, "customer_key", "country"),
-            lambda: materialize(forecast.revenue_series(sales)),
+        customers = once(lambda: rfm.rfm_metrics(sales, "customer_key", "country"))
+        series = once(lambda: materialize(forecast.revenue_series(sales)))
+        return cls(
+            sales,
+            customers,
+            lambda: with_labels(customers(), labels),
+            series,
+            lambda: forecast.forecast_revenue(series()),
         )
-        segments = with_labels(customers, labels)
-        return cls(sales.using(customers), segments, series, forecast.forecast_revenue(series))
 
 
 class Dataset(NamedTuple):
@@ -58,24 +66,26 @@ class Dataset(NamedTuple):
     amounts: Sequence[str] = ("revenue",)
 
 
+def _countries(data: ReportData, limit: int) -> DataFrame:
+    return reports.revenue_by_country(data.sales.using(data.customers()), limit)
+
+
 _MONTHS = Dataset(lambda data: reports.monthly_revenue(data.sales))
-_TIMELINE = Dataset(lambda data: forecast.actual_vs_forecast(data.series, data.forecast))
+_TIMELINE = Dataset(lambda data: forecast.actual_vs_forecast(data.series(), data.forecast()))
 
 # The dashboard's seven charts, by the folder names under which their data is published.
 CHART_DATASETS = {
-    "01_revenue_by_country": Dataset(
-        lambda data: reports.revenue_by_country(data.sales, 10).select("country", "revenue")
-    ),
+    "01_revenue_by_country": Dataset(lambda data: _countries(data, 10).select("country", "revenue")),
     "02_monthly_revenue": _MONTHS,
     "03_customer_segments": Dataset(
-        lambda data: segment_reports.segment_distribution(data.segments), ["avg_revenue"]
+        lambda data: segment_reports.segment_distribution(data.segments()), ["avg_revenue"]
     ),
     "04_top_products": Dataset(lambda data: reports.top_descriptions(data.sales)),
     "05_revenue_forecast": _TIMELINE,
     "06_dow_heatmap": Dataset(
-        lambda data: reports.weekday_month_pivot(data.series), [name.lower() for name in MONTH_NAMES]
+        lambda data: reports.weekday_month_pivot(data.series()), [name.lower() for name in MONTH_NAMES]
     ),
-    "07_rfm_scatter": Dataset(lambda data: segment_reports.scatter_points(data.segments), ["monetary"]),
+    "07_rfm_scatter": Dataset(lambda data: segment_reports.scatter_points(data.segments()), ["monetary"]),
 }
 
 # The answers that the reporting service gives.
@@ -83,13 +93,13 @@ SERVICE_DATASETS = {
     "warehouse_summary": Dataset(lambda data: reports.warehouse_summary(data.sales), ["total_revenue"]),
     "top_products": Dataset(lambda data: reports.top_products(data.sales)),
     "segment_summary": Dataset(
-        lambda data: segment_reports.segment_summary(data.segments), ["total_monetary"]
+        lambda data: segment_reports.segment_summary(data.segments()), ["total_monetary"]
     ),
-    "revenue_by_country": Dataset(lambda data: reports.revenue_by_country(data.sales)),
+    "revenue_by_country": Dataset(lambda data: _countries(data, 20)),
     "monthly_revenue": _MONTHS,
     "actual_vs_forecast": _TIMELINE,
     "customer_detail": Dataset(
-        lambda data: segment_reports.customer_details(data.sales.customers, data.segments),
+        lambda data: segment_reports.customer_details(data.customers(), data.segments()),
         ["monetary"],
     ),
 }

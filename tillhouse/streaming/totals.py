@@ -49,9 +49,7 @@ def current_customers(tables: Tables) -> DataFrame:
     return customers.select("customer_id", "country", "last_purchase", *METRICS)
 
 
-def track_product_windows(
-    lines: DataFrame, store: TableStore, weeks: int = 4
-) -> StreamJob:
+def track_product_windows(lines: DataFrame, store: TableStore, weeks: int = 4) -> StreamJob:
     """Keep ``PRODUCT_WINDOWS`` current, for windows of ``weeks`` weeks that start every Monday."""
 
     def add(change: Change, sales: DataFrame) -> None:
