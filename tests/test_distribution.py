@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of
 from tillhouse.cluster.distribution import lookup
 from tillhouse.cluster.scratch import materialize
-from tillhouse.operators.ordering import running_totals, top_n
+from tillhouse.operators.ordering import running_totals, top_n, with_ordinal
 from tillhouse.queries import revenue
 
 
@@ -51,6 +51,18 @@ def test_running_totals_continue_across_ranges(wide_spark, partitions):
     assert_same_rows(running_totals(materialize(table), ["place"], values, ["name"]), expected)
 
 
+def test_numbers_and_salted_joins_survive_the_loss_of_all_shuffle_output(wide_spark):
+    members = with_ordinal(materialize(wide_spark.range(500).toDF("key")), [F.desc("key")], "number")
+    rows = wide_spark.range(3000).selectExpr("id", "if(id % 3 = 0, 7, id % 500) AS key")
+    joined = lookup(rows, members, ["key"])
+    expected = [(number, key, 500 - key) for number, key in rows_of(rows)]
+    assert_same_rows(joined, expected)
+
+    executor = wide_spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_same_rows(joined, expected)
+
+
 def test_limits_of_a_top_list(spark):
     assert rows_of(top_n(spark.range(3), [F.desc("id")], None)) == [(2, 1), (1, 2), (0, 3)]
     assert rows_of(top_n(spark.range(3), [F.desc("id")], 0)) == []
