@@ -59,7 +59,7 @@ def test_a_compressed_file_is_unpacked(spark, tmp_path):
 
 def test_encoding_and_header_names_are_parameters(spark, tmp_path):
     headers = {f"{name} №": column for name, column in HEADER_COLUMNS.items()}
-    (tmp_path / "f.csv").write_text(",".join(headers) + "\n1,A,😀,1,2024-01-01,1,1,Ελλάδα", "utf-8")
+    (tmp_path / "f.csv").write_text(",".join(headers) + "\n1,A,😀,1,2024-01-01,1,1,Ελλάδα", "utf-8-sig")
     records = sales_csv.from_folder(spark, str(tmp_path), CsvFormat("UTF-8", headers)).records()
     assert rows_of(records.select("description", "country")) == [("😀", "Ελλάδα")]
 

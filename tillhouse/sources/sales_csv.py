@@ -105,7 +105,7 @@ def _is_complete() -> Column:
 
 def _decoded(raw: str, csv_format: CsvFormat) -> Column:
     if csv_format.encoding.upper() == "UTF-8":
-        return F.make_valid_utf8(F.col(raw).cast("string"))
+        return F.ltrim(F.make_valid_utf8(F.col(raw).cast("string")), F.lit("\N{BYTE ORDER MARK}"))
     return F.decode(F.col(raw).cast("binary"), csv_format.encoding)
 
 
