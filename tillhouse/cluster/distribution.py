@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.cluster.scratch import stage
+from tillhouse.cluster.sizes import estimated_bytes, is_hashable, row_bytes
 
 _SELF_BALANCING_WAVES = 64
 _MOST_SALTED_KEYS = 1000
@@ -49,27 +50,41 @@ def lookup(
     members: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    key_source: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Like ``join_on``, for ``rows`` among which a key may be hot.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Members within the session's broadcast
-    limit are broadcast, and the rows stay where they are. Beyond it both sides are shuffled, with
-    each of the commonest keys salted by its share of them. ``key_source`` may name a frame that is
-    cheaper than ``rows`` to count those keys in.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Members whose uncompressed size is within
+    the session's broadcast limit are broadcast, and the rows stay where they are. Beyond it both
+    sides are shuffled, with each of the commonest keys salted by its share of the rows. ``counts``
+    gives those shares, as the key columns followed by a number. Without it the rows are counted.
     """
-    if not _fits_broadcast(members) and not _is_plain_scan(members):
-        # Size estimates after joins and aggregates are far too high; a written table's is true.
+    if not _looks_small(members) and not _is_plain_scan(members):
+        # Size estimates after joins and aggregates are far too high; a written table's is not.
         members = stage(members)
-    if _fits_broadcast(members):
+    if _looks_small(members) and _is_small(members):
         return join_on(rows, F.broadcast(members), on, how)
 
-    salts = _salt_count(rows if key_source is None else key_source, on)
+    salts = _salt_count((key_counts(rows, on) if counts is None else counts).toDF(*on, "_count"), on)
     # The input partition tells identical rows apart, and is the same again in a repeated task.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts).cast("int")
-    salted = rows.withColumn("_salt", salt)
+    content = [field.name for field in rows.schema if is_hashable(field.dataType)]
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *content), salts).cast("int"))
     copies = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(salted, copies, [*on, "_salt"], how).drop("_salt")
+    return join_on(salted, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def even_lookup(rows: DataFrame, members: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``lookup``, for ``rows`` without a hot key, such as those of an aggregate.
+
+    Spark chooses the join, unless good compression would mislead it into a broadcast.
+    """
+    misleading = _looks_small(members) and not _is_small(members)
+    return join_on(rows, members.hint("merge") if misleading else members, on, how)
+
+
+def key_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The number of rows of each key, as ``lookup`` takes it."""
+    return rows.groupBy(*on).count()
 
 
 def with_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -80,25 +95,43 @@ def with_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str] = ()
     return rows.withColumn("_values", only_row).select(*rows.columns, "_values.*")
 
 
-def _salt_count(rows: DataFrame, on: Sequence[str]) -> Column:
+def _salt_count(counts: DataFrame, on: Sequence[str]) -> Column:
     """Into how many parts a row's key is split. A hash collision only splits a key needlessly."""
-    width = shuffle_width(rows.sparkSession)
+    width = shuffle_width(counts.sparkSession)
     fingerprint = f"xxhash64({', '.join(on)})"
-    counts = rows.groupBy(F.expr(fingerprint)).count()
-    commonest = dict(counts.orderBy(F.desc("count")).take(min(width, _MOST_SALTED_KEYS)))
+    # The rollup adds the grand total, under a null key.
+    totals = counts.selectExpr(f"{fingerprint} AS key", "_count").rollup("key").agg(F.sum("_count").alias("n"))
+    leaders = totals.where("n > 0").orderBy(F.desc("n"), "key").take(min(width, _MOST_SALTED_KEYS) + 1)
+    commonest = dict(leaders)
     if not commonest:
         return F.lit(1)
-    part = sum(commonest.values()) / (width * _SALTS_PER_PARTITION)
+    part = commonest.pop(None) / (width * _SALTS_PER_PARTITION)
     keys = ", ".join(f"{key}L" for key in commonest)
-    parts = ", ".join(f"{key}L, {ceil(count / part)}" for key, count in commonest.items())
+    parts = ", ".join(f"{key}L, {min(count, ceil(count / part))}" for key, count in commonest.items())
     return F.expr(f"if({fingerprint} IN ({keys}), map({parts})[{fingerprint}], 1)")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's broadcast limit, or are constants of the plan."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= limit or plan.nodeName() == "LocalRelation"
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _looks_small(rows: DataFrame) -> bool:
+    """Whether the planner, which goes by the size of files, takes the rows to fit a broadcast."""
+    return _is_constant(rows) or estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether rows that look small still fit a broadcast once they are decompressed."""
+    if _is_constant(rows):
+        return True
+    # One task can read files that small, which spares the sum a shuffle.
+    read = rows.coalesce(1) if _is_plain_scan(rows) else rows
+    ((size,),) = read.agg(F.sum(row_bytes(rows.schema))).collect()
+    return (size or 0) <= _broadcast_limit(rows)
+
+
+def _is_constant(rows: DataFrame) -> bool:
+    return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
 
 
 def _is_plain_scan(rows: DataFrame) -> bool:

@@ -22,3 +22,8 @@ def is_one_of(column: str, values: Iterable[str]) -> Column:
     """Whether a text column holds one of the values."""
     listed = ", ".join(map(_text, values))
     return F.expr(f"{column} IN ({listed})" if listed else "false")
+
+
+def number_array(values: Iterable[int]) -> Column:
+    """A constant array of 64-bit integers."""
+    return F.expr(f"CAST(array({', '.join(f'{value}L' for value in values)}) AS ARRAY<BIGINT>)")

@@ -58,8 +58,8 @@ def bought_together(
 
     items = stage(names.join(counts, "item_id").select("item_id", "item", "holders"))
     companions = items.toDF("companion_id", "companion", "companion_holders")
-    popularity = contents.selectExpr("item_id AS companion_id")
-    return lookup(best.join(items, "item_id"), companions, ["companion_id"], key_source=popularity).select(
+    popularity = items.select("item_id", "holders")
+    return lookup(best.join(items, "item_id"), companions, ["companion_id"], counts=popularity).select(
         "item",
         "rank",
         "companion",
@@ -87,8 +87,7 @@ def affinity_groups(
     rarest = StandIns(counts, ["holders", "item_id"], 1)
     pairs = shared_baskets(contents, min_shared, rarest, tile_size)
     for end in ("low", "high"):
-        popularity = contents.selectExpr(f"item_id AS {end}")
-        pairs = lookup(pairs, counts.toDF(end, f"{end}_holders"), [end], key_source=popularity)
+        pairs = lookup(pairs, counts.toDF(end, f"{end}_holders"), [end], counts=counts)
     links = pairs.where(
         ratio_at_least("freq", F.least("low_holders", "high_holders"), min_confidence)
         & ratio_above(wide("freq") * baskets, wide("low_holders") * wide("high_holders"), lift_above)

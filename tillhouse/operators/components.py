@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.cluster.distribution import lookup
+from tillhouse.cluster.distribution import key_counts, lookup
 from tillhouse.cluster.scratch import stage
 
 # With Arrow's usual batches of 10,000 rows, a block is a million edges.
@@ -62,7 +62,7 @@ def _merge_targets(edges: DataFrame, seed: int, batches_per_block: int) -> DataF
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
     moved = edges
     for end in edges.columns:
-        moved = lookup(moved, targets.toDF(end, f"new_{end}"), [end], key_source=edges)
+        moved = lookup(moved, targets.toDF(end, f"new_{end}"), [end], counts=key_counts(edges, [end]))
     return (
         moved.where("new_low != new_high")
         .selectExpr("least(new_low, new_high) AS low", "greatest(new_low, new_high) AS high")

@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.cluster.distribution import lookup, shuffle_width
+from tillhouse.cluster.distribution import key_counts, lookup, shuffle_width
 from tillhouse.cluster.scratch import materialize, pin, stage
 from tillhouse.operators.ordering import running_totals, top_n, top_n_per_group
 
@@ -62,14 +62,14 @@ def shared_baskets(
     )
     others = _with_needed(lookup(contents, giants, ["invoice_no"], "anti"), large, min_shared, tile_size)
     # An item needs fewer ordinary baskets with a partner if its giants could make up the rest.
-    masked = lookup(others, masks, ["item_id"], "left", contents)
+    popularity = key_counts(contents, ["item_id"])
+    masked = lookup(others, masks, ["item_id"], "left", popularity)
     keyed = _keyed(masked.withColumn("needed", F.expr("needed - coalesce(bit_count(mask), 0)")))
     tiled = _as_one_tile(keyed) if large_count <= _MASK_BITS else _cut_into_tiles(keyed, large, tile_size)
 
     only_in_giants = _pairs_in_giants(masks, min_shared, stand_ins).withColumn("freq", F.lit(0))
     pairs = _add_up(_partial_counts(tiled).union(only_in_giants))
     for end in ("low", "high"):
-        popularity = contents.selectExpr(f"item_id AS {end}")
         pairs = lookup(pairs, masks.toDF(end, f"{end}_mask"), [end], "left", popularity)
     totals = pairs.selectExpr("low", "high", "freq + coalesce(bit_count(low_mask & high_mask), 0) AS freq")
     return totals.where(F.col("freq") >= min_shared)

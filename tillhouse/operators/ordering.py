@@ -65,6 +65,25 @@ def top_n(rows: DataFrame, order: Order, limit: int | None) -> DataFrame:
     return leaders.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
+def hash_sample(rows: DataFrame, key: Sequence[str], size: int, seed: int, total: int) -> DataFrame:
+    """The ``size`` rows whose ``key`` has the lowest hashes: a uniform sample, whatever the layout.
+
+    ``rows`` is read twice, so it should already be computed; ``total`` is its number of rows. A limit
+    alone would send ``size`` rows from every partition to one task. So only the hashes below a
+    threshold compete, and the threshold is raised should they be too few.
+    """
+    if size < 0:
+        raise ValueError(f"a sample size must not be negative, got {size}")
+    draw, expected = F.xxhash64(F.lit(seed), *key), 2 * size + 100
+    while expected < total:
+        contenders = rows.where(draw < 2**64 * expected // total - 2**63)
+        if contenders.count() >= size:
+            rows = contenders
+            break
+        expected *= 4
+    return rows.orderBy(draw, *key).limit(size)
+
+
 def top_n_per_group(rows: DataFrame, by: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank`` from 1.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cluster.concurrency import together
-from tillhouse.cluster.distribution import join_on, lookup
+from tillhouse.cluster.distribution import even_lookup, key_counts, lookup
 from tillhouse.cluster.scratch import stage
 from tillhouse.operators.star import CUSTOMER, PRODUCT, Total, first_seen
 
@@ -58,7 +58,9 @@ class Sales(ABC):
 
     def _with_members(self, rows: DataFrame, members: DataFrame, even: bool) -> DataFrame:
         key = members.columns[:1]
-        return join_on(rows, members, key) if even else lookup(rows, members, key, key_source=self.lines)
+        if even:
+            return even_lookup(rows, members, key)
+        return lookup(rows, members, key, counts=key_counts(self.lines, key))
 
     def with_computed_members(self) -> Sales:
         """The same sales, with customers and products that are cheap to look up repeatedly."""

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.cluster.distribution import lookup
+from tillhouse.cluster.distribution import key_counts, lookup
 from tillhouse.cluster.scratch import materialize
 from tillhouse.functions.calendar import date_key, day_name, month_name
 from tillhouse.operators.ordering import with_ordinal
@@ -108,7 +108,7 @@ def fact_table(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     customer_keys = customers.select("customer_key", F.col("customer_id").cast("bigint"))
     product_keys = products.select("product_key", "stock_code")
     keyed = lookup(lines, customer_keys, ["customer_id"])
-    keyed = lookup(keyed, product_keys, ["stock_code"], key_source=lines)
+    keyed = lookup(keyed, product_keys, ["stock_code"], counts=key_counts(lines, ["stock_code"]))
     return keyed.select("invoice_no", "date_key", "customer_key", "product_key", *measures)
 
 
@@ -116,5 +116,6 @@ def star_join(fact: DataFrame, *dimensions: DataFrame) -> DataFrame:
     """The facts with the columns of the given dimensions, each joined on its first column."""
     joined = fact
     for dimension in dimensions:
-        joined = lookup(joined, dimension, dimension.columns[:1], key_source=fact)
+        key = dimension.columns[:1]
+        joined = lookup(joined, dimension, key, counts=key_counts(fact, key))
     return joined
