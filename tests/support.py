@@ -1,6 +1,7 @@
 """Builders for small inputs, and comparisons of results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -100,6 +101,22 @@ def run_sql(data_dir, sql):
     return list(result.columns), result.fetchall()
 
 
+@contextmanager
+def recorded_plans(spark):
+    """A list that, once the block has ended, holds the physical plan of everything run inside it."""
+    history, listeners = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def last_number():
+        listeners.waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    spark.range(0).collect()
+    plans, before = [], last_number()
+    yield plans
+    runs = (history.execution(number) for number in range(before + 1, last_number() + 1))
+    plans += [run.get().physicalPlanDescription() for run in runs if run.isDefined()]
+
+
 def rows_of(result):
     return [tuple(row) for row in result.collect()]
 
