@@ -41,6 +41,7 @@ from tillhouse.llm.texts import Texts, bounds_of, run_bounds
 #: The usual split for byte-level BPE: English endings, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 16 * 2**20
+_UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
 class Vocabulary(NamedTuple):
@@ -113,7 +114,7 @@ def decode(
     opens = F.coalesce("position", F.lit(0)) == 0
     spelled = exploded.join(tokens, "id", "left").select(
         F.when(opens, F.struct(*others, "position")).alias("head"),
-        F.coalesce("token", F.lit("\N{REPLACEMENT CHARACTER}".encode())).alias("token"),
+        F.coalesce("token", F.when(F.col("position").isNotNull(), F.lit(_UNKNOWN))).alias("token"),
     )
 
     def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
