@@ -16,9 +16,10 @@ from tillhouse.functions.parsing import DAY_FIRST, ISO, MONTH_FIRST
 from tillhouse.operators import reports, rules, segment_reports
 from tillhouse.plans import exports, mining, warehouse
 from tillhouse.plans.exports import CHART_DATASETS, SERVICE_DATASETS, ReportData
-from tillhouse.plans.full_run import WAREHOUSE_FOLDER, RunSettings, run_all
-from tillhouse.sources.sales_csv import CsvFormat
+from tillhouse.plans.full_run import WAREHOUSE_FOLDER, RunSettings, failed_reports, run_all
+from tillhouse.sources.sales_csv import HEADER_COLUMNS, CsvFormat
 from tillhouse.sources.store import MissingTableError, TableStore
+from tillhouse.sources.tables import local_table
 
 _DATASETS = SERVICE_DATASETS | CHART_DATASETS
 _RANKINGS = {
@@ -35,7 +36,11 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> TableStore:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     layouts = (DAY_FIRST if args.day_first else MONTH_FIRST, ISO)
     given = {field.name: getattr(args, field.name) for field in fields(RunSettings) if field.name in args}
-    settings = RunSettings(CsvFormat(args.encoding, time_layouts=layouts), **given)
+    renamed = dict(args.header)
+    headers = {renamed.get(column, name): column for name, column in HEADER_COLUMNS.items()}
+    if len(headers) < len(HEADER_COLUMNS):
+        raise SystemExit("each column needs a header name of its own")
+    settings = RunSettings(CsvFormat(args.encoding, headers, time_layouts=layouts), **given)
     return run_all(spark, args.input, args.output, settings)
 
 
@@ -64,6 +69,19 @@ def _export_json(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return exports.export_service_json(spark, data, f"{args.output}/service")
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return local_table(spark, [[folder] for folder in _store(spark, args).unused_folders()], "folder string")
+
+
+def _header(text: str) -> tuple[str, str]:
+    column, _, name = text.partition("=")
+    if column not in HEADER_COLUMNS.values() or not name:
+        raise argparse.ArgumentTypeError(
+            f"expected COLUMN=NAME with one of {', '.join(HEADER_COLUMNS.values())}"
+        )
+    return column, name
+
+
 def _or_all(convert: Callable[[str], object]) -> Callable[[str], object]:
     return lambda text: None if text == "all" else convert(text)
 
@@ -83,8 +101,22 @@ def build_parser() -> argparse.ArgumentParser:
     run = command("run", _run, "load CSV files, segment, mine, forecast and export")
     run.add_argument("--input", required=True, help="a CSV file, or a folder of them")
     run.add_argument("--encoding", default=defaults.csv_format.encoding)
+    run.add_argument(
+        "--header",
+        type=_header,
+        action="append",
+        default=[],
+        metavar="COLUMN=NAME",
+        help="what the files call a column, such as 'unit_price=Price'; may be repeated",
+    )
     run.add_argument("--day-first", action="store_true", help="read 3/7/2024 as 3 July")
     run.add_argument("--clusters", type=int, default=defaults.clusters)
+    run.add_argument(
+        "--cluster-tolerance",
+        type=float,
+        default=defaults.cluster_tolerance,
+        help="stop once a step would move at most this share of the customers",
+    )
     run.add_argument("--country", type=_or_all(str), default=defaults.country, help="or 'all'")
     run.add_argument("--item-count", type=_or_all(int), default=defaults.item_count, help="or 'all'")
     run.add_argument("--sample-size", type=int, help="mine a sample of this many baskets")
@@ -100,11 +132,15 @@ def build_parser() -> argparse.ArgumentParser:
     command("customer", _customer, "print one customer's details").add_argument("id")
     command("sql", _sql, "answer SQL over the stored tables").add_argument("statement")
     command("export-json", _export_json, "write the reporting service's answers as JSON")
+    command("unused", _unused, "list the folders of replaced data, which no table needs any more")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and print its result as one JSON record per line."""
+    """Run a command and print its result as one JSON record per line.
+
+    The exit code is 1 if a table is missing, or if a run could not publish one of its reports.
+    """
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
@@ -117,4 +153,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     records = result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
     for (record,) in records.toLocalIterator():
         print(record)
+    if args.action is _run and (failed := failed_reports(_store(spark, args))):
+        print(f"failed reports: {', '.join(failed)}", file=sys.stderr)
+        return 1
     return 0

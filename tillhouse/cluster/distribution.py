@@ -50,18 +50,21 @@ def lookup(
     members: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    counts: DataFrame | None = None,
+    counts: DataFrame | str | None = None,
 ) -> DataFrame:
     """Like ``join_on``, for ``rows`` among which a key may be hot.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Members whose uncompressed size is within
     the session's broadcast limit are broadcast, and the rows stay where they are. Beyond it both
     sides are shuffled, with each of the commonest keys salted by its share of the rows. ``counts``
-    gives those shares, as the key columns followed by a number. Without it the rows are counted.
+    gives those shares: as a table of the key columns followed by a number, or as the name of a column
+    of the members, which is not joined. Without it the rows are counted, which takes a pass over them.
     """
-    if not _looks_small(members) and not _is_plain_scan(members):
+    if not _looks_small(members):
         # Size estimates after joins and aggregates are far too high; a written table's is not.
-        members = stage(members)
+        members = stored(members)
+    if isinstance(counts, str):
+        members, counts = members.drop(counts), members.select(*on, counts)
     if _looks_small(members) and _is_small(members):
         return join_on(rows, F.broadcast(members), on, how)
 
@@ -82,6 +85,11 @@ def even_lookup(rows: DataFrame, members: DataFrame, on: Sequence[str], how: str
     return join_on(rows, members.hint("merge") if misleading else members, on, how)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows as a written table, unless they already are one."""
+    return rows if _is_plain_scan(rows) else stage(rows)
+
+
 def key_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The number of rows of each key, as ``lookup`` takes it."""
     return rows.groupBy(*on).count()
@@ -100,7 +108,8 @@ def _salt_count(counts: DataFrame, on: Sequence[str]) -> Column:
     width = shuffle_width(counts.sparkSession)
     fingerprint = f"xxhash64({', '.join(on)})"
     # The rollup adds the grand total, under a null key.
-    totals = counts.selectExpr(f"{fingerprint} AS key", "_count").rollup("key").agg(F.sum("_count").alias("n"))
+    keyed = counts.selectExpr(f"{fingerprint} AS key", "_count")
+    totals = keyed.rollup("key").agg(F.sum("_count").alias("n"))
     leaders = totals.where("n > 0").orderBy(F.desc("n"), "key").take(min(width, _MOST_SALTED_KEYS) + 1)
     commonest = dict(leaders)
     if not commonest:

@@ -26,11 +26,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def scanned_files(scan: DataFrame) -> list[str]:
-    """The URIs of the files behind a scan, including empty files, which yield no rows."""
-    # DataFrame.inputFiles would fetch them from the JVM one call at a time.
-    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    return strings.join(" ", scan._jdf.inputFiles()).split()
+def hidden_entries(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
+    """The names in a folder that start with ``_`` or ``.``, and whether each is a file."""
+    system, location = _locate(spark, folder)
+    if not system.isDirectory(location):
+        return []
+    hidden = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter("[_.]*"))
+    return sorted((entry.getPath().getName(), entry.isFile()) for entry in hidden)
+
+
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file behind a scan, including empty files, which yield no rows.
+
+    The list is the one that Spark made for the scan, and it stays in the JVM.
+    """
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file, which may be to another file system."""
+    ends = (*_locate(spark, source), *_locate(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -43,34 +62,53 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, in place of any earlier content."""
+def create_whole(spark: SparkSession, path: str, text: str) -> OwnPath:
+    """Create a small UTF-8 file that appears complete or not at all. The path must be free."""
+    system, location = _locate(spark, path)
+    draft = _draft(spark, path, text)
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(path)
+    return OwnPath(spark, path)
+
+
+def replace_whole(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file such that a reader finds all of the old content or all of the new."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
+    draft = _draft(spark, path, text)
+    if not system.rename(draft, location):
+        # HDFS renames over an existing file only when it is told to.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+        context.rename(draft, location, options)
+
+
+def _draft(spark: SparkSession, path: str, text: str):
+    system, location = _locate(spark, f"{path}.{uuid4().hex}.draft")
+    stream = system.create(location, False)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
+    return location
 
 
-def create_whole(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears complete or not at all. The path must be free."""
-    draft = f"{path}.{uuid4().hex}.draft"
-    write_text(spark, draft, text)
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(path)
-
+class OwnPath:
+    """A file or folder that this run has made. Such a path is all that this library ever removes."""
 
-class OwnFolder:
-    """A new, uniquely named folder. Such a folder is all that this library ever removes."""
-
-    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self._spark = spark
-        self.name = f"{label}-{uuid4().hex}"
-        self.path = f"{parent}/{self.name}"
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self.path = spark, path
 
     def remove(self) -> None:
-        """Remove the folder with what was written to it."""
+        """Remove it, with what was written to it."""
         system, location = _locate(self._spark, self.path)
         system.delete(location, True)
+
+
+class OwnFolder(OwnPath):
+    """A new, uniquely named folder."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.name = f"{label}-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")

@@ -12,12 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.cluster import files
-from tillhouse.cluster.files import OwnFolder
+from tillhouse.cluster.files import OwnFolder, OwnPath
+from tillhouse.cluster.sizes import row_bytes
 
 MOST_PINNED_ROWS = 20_000
 MOST_PINNED_BYTES = 8 * 2**20
 _SETTING = "spark.checkpoint.dir"
-_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[OwnPath] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,11 +48,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends.
+    """Remove the scratch folders and checkpoints made inside the block when it ends.
 
     It suits work whose results are all stored by then, such as a load or one batch of a stream.
     """
-    made: list[OwnFolder] = []
+    made: list[OwnPath] = []
     token = _scope.set(made)
     try:
         yield
@@ -64,7 +65,11 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, as a reliable checkpoint that keeps their partitions and order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    computed = rows.checkpoint()
+    if (made := _scope.get()) is not None:
+        written = computed._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        made.append(OwnPath(rows.sparkSession, written))
+    return computed
 
 
 @contextmanager
@@ -95,13 +100,14 @@ class Pinned(NamedTuple):
 
 
 def pin(rows: DataFrame) -> Pinned:
-    """Compute a result that is usually short, such as a model.
+    """Compute, once, a result that is usually short, such as a model.
 
-    A short result becomes constants of the plan, which spares a write and a read. A longer one is
-    staged instead, whole.
+    If it is found to be small, it becomes constants of the plan, which later steps can use without a
+    job of their own. A larger one stays in its checkpoint, whole.
     """
-    head = rows.limit(MOST_PINNED_ROWS + 1).toArrow()
-    if head.num_rows <= MOST_PINNED_ROWS and head.nbytes <= MOST_PINNED_BYTES:
-        return Pinned(rows.sparkSession.createDataFrame(head, rows.schema), head.num_rows)
-    staged = stage(rows)
-    return Pinned(staged, staged.count())
+    computed = materialize(rows)
+    measured = computed.select(row_bytes(rows.schema)).coalesce(1)
+    (sizes,) = measured.limit(MOST_PINNED_ROWS + 1).toArrow().columns
+    if len(sizes) > MOST_PINNED_ROWS or sum(sizes.to_pylist()) > MOST_PINNED_BYTES:
+        return Pinned(computed, computed.count())
+    return Pinned(rows.sparkSession.createDataFrame(computed.toArrow(), rows.schema), len(sizes))

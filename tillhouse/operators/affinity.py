@@ -13,7 +13,8 @@ from tillhouse.cluster.scratch import materialize, stage
 from tillhouse.functions.exact import ratio, ratio_above, ratio_at_least, wide
 from tillhouse.operators.baskets import counted_products, invoiced, item_codes, lines_per_item
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.cooccurrence import TILE_SIZE, StandIns, shared_baskets
+from tillhouse.operators.cooccurrence import TILE_SIZE, shared_baskets
+from tillhouse.operators.large_baskets import Connecting, Strongest
 from tillhouse.operators.ordering import top_n_per_group, with_ordinal
 from tillhouse.operators.sales import Sales
 
@@ -36,13 +37,16 @@ def _catalogue(sales: Sales, min_shared: int) -> _Catalogue:
         products = counted_products(sales)
         eligible = lines_per_item(products).where(F.col("line_count") >= min_shared).select("item")
         names = stage(with_ordinal(materialize(eligible), ["item"], "item_id"))
-        coded = lookup(lines, item_codes(sales.using(products=products), names), ["product_key"])
+        counted = sales.using(products=products)
+        coded = lookup(
+            lines, item_codes(counted, names), ["product_key"], counts=counted.line_counts("product_key")
+        )
         return names, stage(coded.select("invoice_no", "item_id").distinct())
 
     (names, contents), baskets = together(
         lines.sparkSession, encode, lines.select("invoice_no").distinct().count
     )
-    counts = contents.groupBy("item_id").agg(F.count("*").alias("holders"))
+    counts = stage(contents.groupBy("item_id").agg(F.count("*").alias("holders")))
     return _Catalogue(names, counts, contents, baskets)
 
 
@@ -51,15 +55,13 @@ def bought_together(
 ) -> DataFrame:
     """For every item, the ``limit`` companions that share most baskets with it; ties by name."""
     names, counts, contents, baskets = _catalogue(sales, min_shared)
-    # One stand-in more than is shown, since an item may be among the stand-ins of its own kind.
-    pairs = shared_baskets(contents, min_shared, StandIns(counts, ["item_id"], limit + 1), tile_size)
+    pairs = shared_baskets(contents, counts, min_shared, Strongest(limit), tile_size)
     both_ways = pairs.selectExpr("stack(2, low, high, high, low) AS (item_id, companion_id)", "freq")
     best = top_n_per_group(both_ways, ["item_id"], [F.desc("freq"), "companion_id"], limit)
 
     items = stage(names.join(counts, "item_id").select("item_id", "item", "holders"))
     companions = items.toDF("companion_id", "companion", "companion_holders")
-    popularity = items.select("item_id", "holders")
-    return lookup(best.join(items, "item_id"), companions, ["companion_id"], counts=popularity).select(
+    return lookup(best.join(items, "item_id"), companions, ["companion_id"], counts=counts).select(
         "item",
         "rank",
         "companion",
@@ -82,10 +84,9 @@ def affinity_groups(
     enough confidence, and their lift is above the threshold.
     """
     names, counts, contents, baskets = _catalogue(sales, min_shared)
-    counts = stage(counts)
-    # The rarest of interchangeable items is the easiest to link to, so it keeps them connected.
-    rarest = StandIns(counts, ["holders", "item_id"], 1)
-    pairs = shared_baskets(contents, min_shared, rarest, tile_size)
+    pairs = shared_baskets(
+        contents, counts, min_shared, Connecting(baskets, min_confidence, lift_above), tile_size
+    )
     for end in ("low", "high"):
         pairs = lookup(pairs, counts.toDF(end, f"{end}_holders"), [end], counts=counts)
     links = pairs.where(

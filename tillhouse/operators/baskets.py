@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.cluster.concurrency import together
 from tillhouse.cluster.distribution import lookup
 from tillhouse.cluster.scratch import pin, stage
-from tillhouse.operators.ordering import top_n
+from tillhouse.operators.ordering import hash_sample, top_n
 from tillhouse.operators.sales import Sales
 
 
@@ -22,8 +22,9 @@ def market_lines(sales: Sales, country: str | None) -> DataFrame:
     """``invoice_no`` and ``product_key`` of the sales to one country's customers; all for ``None``."""
     lines = sales.lines.select("customer_key", "invoice_no", "product_key")
     if country is not None:
+        sales = sales.with_computed_customers()
         residents = sales.customers.where(F.col("country") == country).select("customer_key")
-        lines = lookup(lines, residents, ["customer_key"], "semi")
+        lines = lookup(lines, residents, ["customer_key"], "semi", sales.line_counts("customer_key"))
     return lines.drop("customer_key")
 
 
@@ -79,9 +80,8 @@ def draw_invoices(invoices: DataFrame, size: int, seed: int) -> DataFrame:
 
     The lowest hashes of the invoice numbers win, so row order and partitioning play no part.
     """
-    if size < 0:
-        raise ValueError(f"a sample size must not be negative, got {size}")
-    return invoices.orderBy(F.xxhash64(F.lit(seed), "invoice_no"), "invoice_no").limit(size)
+    invoices = stage(invoices)
+    return hash_sample(invoices, ["invoice_no"], size, seed, invoices.count())
 
 
 def lines_of_sample(lines: DataFrame, size: int, seed: int) -> DataFrame:
@@ -119,7 +119,8 @@ def encode_baskets(
 
     No basket is longer than the list of items, and a key without any of them has no row.
     """
-    coded = lookup(lines.select(*key, "product_key"), pin(item_codes(sales, items)).rows, ["product_key"])
+    codes, counts = stage(item_codes(sales, items)), sales.line_counts("product_key")
+    coded = lookup(lines.select(*key, "product_key"), codes, ["product_key"], counts=counts)
     return coded.groupBy(*key).agg(F.sort_array(F.collect_set("item_id")).alias("basket"))
 
 

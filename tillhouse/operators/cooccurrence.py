@@ -5,117 +5,72 @@ sorted into one list, and only the partners that recur in it are passed on; most
 seller's list would be too long. It comes last in a basket, so its only partners are other best
 sellers, and those few pairs add up before the shuffle.
 
-Even that is quadratic in the catalogue for an invoice that lists most of it. So the giant baskets
-become bits of a mask on each item, and two items share as many giants as their masks share bits.
-Pairs that meet only in giants still have to be found. Take the smallest giant that a pair shares:
-what else it shares depends only on the larger giants that hold each item. Items that agree in
-those are interchangeable partners, and a few stand-ins can speak for all of them.
+Even that is quadratic in the catalogue for an invoice that lists most of it. All such baskets are
+left to ``large_baskets``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.cluster.distribution import key_counts, lookup, shuffle_width
-from tillhouse.cluster.scratch import materialize, pin, stage
-from tillhouse.operators.ordering import running_totals, top_n, top_n_per_group
+from tillhouse.cluster.distribution import lookup, shuffle_width
+from tillhouse.cluster.scratch import pin, stage
+from tillhouse.operators.large_baskets import Selection, with_large_baskets
 
-#: The most items in one array. Its square is the most in one list.
+#: The most items of an ordinary basket, and so of one array. Its square is the most in one list.
 TILE_SIZE = 1000
-_MASK_BITS = 63
 # An item's key is its id, below a byte with minus the number of times that a partner must recur.
 _ID_BITS = 56
 _MOST_NEEDED = 127
 
 
-class StandIns(NamedTuple):
-    """Of interchangeable partners, keep the first ``limit`` by these columns of ``items``."""
-
-    items: DataFrame
-    order: Sequence[str]
-    limit: int
-
-
 def shared_baskets(
-    contents: DataFrame, min_shared: int, stand_ins: StandIns, tile_size: int = TILE_SIZE
+    contents: DataFrame, holders: DataFrame, min_shared: int, selection: Selection, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Pairs of item ids ``low`` < ``high`` with ``freq``, their at least ``min_shared`` baskets.
 
-    ``contents`` has each ``invoice_no`` and ``item_id``, from 0 to 2^56, once. Every ``freq`` is
-    exact. A pair that meets only in giants is left out if each of its items is listed with the
-    other's stand-ins, which share at least as many baskets with it.
+    ``contents`` has each ``invoice_no`` and ``item_id``, from 0 to 2^56, once, and ``holders`` counts
+    them per item; both should already be computed. Every ``freq`` is exact. Of the pairs that meet only
+    in baskets of more than ``tile_size`` items, just those are there that the ``selection`` needs.
     """
-    large, large_count = pin(contents.groupBy("invoice_no").count().where(F.col("count") > tile_size))
+    sizes = contents.groupBy("invoice_no").count().where(F.col("count") > tile_size)
+    large, large_count = pin(sizes.withColumn("basket", F.monotonically_increasing_id()))
+    # A partner must recur this often in an item's list; once is enough if the list could be too long.
+    needs = holders.where(F.col("holders") > tile_size).selectExpr("item_id", "1 AS needed")
     if not large_count:
-        keyed = _keyed(_with_needed(contents, large, min_shared, tile_size))
-        return _add_up(_partial_counts(_as_one_tile(keyed))).where(F.col("freq") >= min_shared)
+        return _ordinary_pairs(contents, needs, holders, min_shared).where(F.col("freq") >= min_shared)
 
-    giants = pin(top_n(large, [F.desc("count"), "invoice_no"], _MASK_BITS).drop("count")).rows
-    masks = stage(
-        lookup(contents, giants, ["invoice_no"])
-        .groupBy("item_id")
-        .agg(F.expr("bit_or(shiftleft(1L, rank - 1)) AS mask"))
+    lengths = large.drop("basket")
+    in_large = lookup(contents, large.drop("count"), ["invoice_no"], counts=lengths).groupBy("item_id")
+    items = stage(
+        in_large.agg(F.sort_array(F.collect_list("basket")).alias("large")).join(holders, "item_id")
     )
-    others = _with_needed(lookup(contents, giants, ["invoice_no"], "anti"), large, min_shared, tile_size)
-    # An item needs fewer ordinary baskets with a partner if its giants could make up the rest.
-    popularity = key_counts(contents, ["item_id"])
-    masked = lookup(others, masks, ["item_id"], "left", popularity)
-    keyed = _keyed(masked.withColumn("needed", F.expr("needed - coalesce(bit_count(mask), 0)")))
-    tiled = _as_one_tile(keyed) if large_count <= _MASK_BITS else _cut_into_tiles(keyed, large, tile_size)
-
-    only_in_giants = _pairs_in_giants(masks, min_shared, stand_ins).withColumn("freq", F.lit(0))
-    pairs = _add_up(_partial_counts(tiled).union(only_in_giants))
+    # An item needs fewer ordinary baskets with a partner if its large ones could make up the rest.
+    needs = needs.union(items.selectExpr("item_id", f"{min_shared} - size(large)"))
+    needs = needs.groupBy("item_id").agg(F.min("needed").alias("needed"))
+    ordinary = lookup(contents, large.select("invoice_no"), ["invoice_no"], "anti", lengths)
+    pairs = _ordinary_pairs(ordinary, needs, holders, min_shared)
     for end in ("low", "high"):
-        pairs = lookup(pairs, masks.toDF(end, f"{end}_mask"), [end], "left", popularity)
-    totals = pairs.selectExpr("low", "high", "freq + coalesce(bit_count(low_mask & high_mask), 0) AS freq")
-    return totals.where(F.col("freq") >= min_shared)
-
-
-def _with_needed(contents: DataFrame, large: DataFrame, min_shared: int, tile_size: int) -> DataFrame:
-    """Add how often a partner must recur in the item's list; 1 if the list could be too long."""
-    crowded = (
-        lookup(contents, large, ["invoice_no"], "left")
-        .groupBy("item_id")
-        .agg(F.expr(f"sum(coalesce(count, {tile_size})) AS longest_list"))
-        .where(F.col("longest_list") > tile_size**2)
-    )
-    return lookup(contents, pin(crowded).rows, ["item_id"], "left").selectExpr(
-        "invoice_no", "item_id", f"if(longest_list IS NULL, {min_shared}, 1) AS needed"
-    )
-
-
-def _keyed(contents: DataFrame) -> DataFrame:
-    needed = f"bigint(least(greatest(needed, 1), {_MOST_NEEDED}))"
-    return contents.selectExpr("invoice_no", f"shiftleft(-{needed}, {_ID_BITS}) + item_id AS key")
-
-
-def _as_one_tile(keyed: DataFrame) -> DataFrame:
-    return keyed.selectExpr("invoice_no", "key", "0L AS tile", "1L AS tiles")
-
-
-def _cut_into_tiles(keyed: DataFrame, large: DataFrame, tile_size: int) -> DataFrame:
-    to_cut = materialize(lookup(keyed, large, ["invoice_no"], "semi"))
-    cut = running_totals(to_cut, ["key"], {"rank": F.lit(1)}, ["invoice_no"]).selectExpr(
-        "invoice_no", "key", f"(rank - 1) div {tile_size}", f"(rank_total - 1) div {tile_size} + 1"
+        pairs = lookup(
+            pairs, items.selectExpr(f"item_id AS {end}", f"true AS {end}_in"), [end], "left", holders
+        )
+    pairs = stage(pairs.selectExpr("low", "high", "freq", "coalesce(low_in AND high_in, false) AS may_grow"))
+    grown = with_large_baskets(items, pairs.where("may_grow").drop("may_grow"), min_shared, selection)
+    return grown.union(pairs.where("NOT may_grow").drop("may_grow")).where(F.col("freq") >= min_shared)
+
+
+def _ordinary_pairs(contents: DataFrame, needs: DataFrame, holders: DataFrame, min_shared: int) -> DataFrame:
+    """The count of each pair that recurs as often as its first item needs; by default, ``min_shared``."""
+    needed = f"bigint(least(greatest(coalesce(needed, {min_shared}), 1), {_MOST_NEEDED}))"
+    keyed = lookup(contents, needs, ["item_id"], "left", holders).selectExpr(
+        "invoice_no", f"shiftleft(-{needed}, {_ID_BITS}) + item_id AS key"
     )
-    return _as_one_tile(lookup(keyed, large, ["invoice_no"], "anti")).union(cut)
-
-
-def _add_up(partial_counts: DataFrame) -> DataFrame:
-    return partial_counts.groupBy("low", "high").agg(F.sum("freq").alias("freq"))
-
-
-def _partial_counts(tiled: DataFrame) -> DataFrame:
-    """Parts that add up to the count of each pair that recurs as often as its first key needs."""
-    arrays = _partner_arrays(tiled).withColumn("needed", F.expr(f"int(-shiftright(key, {_ID_BITS}))"))
+    arrays = _partner_arrays(keyed).withColumn("needed", F.expr(f"int(-shiftright(key, {_ID_BITS}))"))
     direct = arrays.where("needed = 1").selectExpr("key", "explode(partners) AS partner", "1 AS freq")
     lists = (
         arrays.where("needed > 1")
-        .repartition(shuffle_width(tiled.sparkSession), "key")
+        .repartition(shuffle_width(keyed.sparkSession), "key")
         .groupBy("key", "needed")
         .agg(F.sort_array(F.flatten(F.collect_list("partners"))).alias("partners"))
     )
@@ -126,43 +81,17 @@ def _partial_counts(tiled: DataFrame) -> DataFrame:
         .selectExpr("key", "partner", "if(get(partners, place - 1) = partner, 1, needed) AS freq")
     )
     ids = f"key & {2**_ID_BITS - 1}, partner & {2**_ID_BITS - 1}"
-    return direct.union(recurring).selectExpr(f"least({ids}) AS low", f"greatest({ids}) AS high", "freq")
+    parts = direct.union(recurring).selectExpr(f"least({ids}) AS low", f"greatest({ids}) AS high", "freq")
+    return parts.groupBy("low", "high").agg(F.sum("freq").alias("freq"))
 
 
-def _partner_arrays(tiled: DataFrame) -> DataFrame:
-    """For each ``key`` of a basket, the greater keys as arrays of ``partners``, one per tile."""
-    cell = ["invoice_no", "first_tile", "second_tile"]
-    cells = tiled.selectExpr("*", "explode(sequence(0, tiles - 1)) AS other").selectExpr(
-        "invoice_no",
-        "least(tile, other) AS first_tile",
-        "greatest(tile, other) AS second_tile",
-        "if(tile <= other, key, NULL) AS first",
-        "if(tile > other, key, NULL) AS second",
-    )
+def _partner_arrays(keyed: DataFrame) -> DataFrame:
+    """For each ``key`` of a basket, the greater keys as an array of ``partners``."""
     # The width is fixed because the rows multiply afterwards, which adaptive coalescing cannot see.
-    sides = (
-        cells.repartition(shuffle_width(tiled.sparkSession), *cell)
-        .groupBy(*cell)
-        .agg(F.sort_array(F.collect_list("first")).alias("firsts"), F.collect_list("second").alias("seconds"))
-    )
-    partners = "if(first_tile = second_tile, slice(firsts, place + 2, size(firsts)), seconds) AS partners"
-    return sides.selectExpr("*", "posexplode(firsts) AS (place, key)").selectExpr("key", partners)
-
-
-def _pairs_in_giants(masks: DataFrame, min_shared: int, stand_ins: StandIns) -> DataFrame:
-    """Each item with the stand-ins of each of its giants, where the giants alone are enough."""
-    members = (
-        masks.withColumn("giant", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
-        .withColumn("larger", F.expr("mask & (shiftleft(1L, giant) - 1)"))
-        .where(f"getbit(mask, giant) = 1 AND bit_count(larger) + 1 >= {min_shared}")
-    )
-    described = lookup(members, stand_ins.items, ["item_id"])
-    chosen = top_n_per_group(described, ["giant", "larger"], stand_ins.order, stand_ins.limit)
-    partners = chosen.selectExpr("giant", "item_id AS partner", "mask AS partner_mask")
-    spread_members = members.repartition(shuffle_width(masks.sparkSession), "giant", "item_id")
-    return (
-        lookup(spread_members, partners, ["giant"])
-        .withColumn("common", F.expr("mask & partner_mask"))
-        .where(f"item_id != partner AND shiftright(common, giant) = 1 AND bit_count(common) >= {min_shared}")
-        .selectExpr("least(item_id, partner) AS low", "greatest(item_id, partner) AS high")
+    baskets = (
+        keyed.repartition(shuffle_width(keyed.sparkSession), "invoice_no")
+        .groupBy("invoice_no")
+        .agg(F.sort_array(F.collect_list("key")).alias("keys"))
     )
+    members = baskets.selectExpr("keys", "posexplode(keys) AS (place, key)")
+    return members.selectExpr("key", "slice(keys, place + 2, size(keys)) AS partners")

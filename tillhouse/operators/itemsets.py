@@ -1,8 +1,9 @@
 """Frequent itemsets, found level by level (Agrawal and Srikant, 1994).
 
 MLlib's FP-Growth builds a tree of all the baskets of an item inside one task, and knows neither
-groups nor weights. Here equal baskets are merged first, and each level is one scan of them whose
-counts are combined before the shuffle. A hot item, basket or group therefore loads no single task.
+groups nor weights. Here equal baskets are merged first. Each level scans the stored frontier
+of the one before, the occurrences of its frequent sets, and combines its counts before the shuffle.
+A hot item, basket or group therefore loads no single task.
 
 A result has the ascending item names in ``itemsets``, the number of baskets that hold them in
 ``freq``, and the number of all baskets of its group in ``baskets``.
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cluster.concurrency import together
-from tillhouse.cluster.distribution import lookup, with_group_values
+from tillhouse.cluster.distribution import even_lookup, lookup, with_group_values
 from tillhouse.cluster.scratch import Pinned, materialize, pin, stage
 from tillhouse.functions.exact import ratio, ratio_at_least
 from tillhouse.operators.baskets import (
@@ -77,30 +78,44 @@ def mine_itemsets(
     patterns = materialize(merge_equal_baskets(baskets, by))
     if totals is None:
         totals = patterns.groupBy(*by).agg(F.sum("weight").alias("baskets"))
-    walk = patterns.selectExpr(*by, "weight", "basket AS rest", "posexplode(basket) AS (place, id)")
+    frontier = patterns.withColumnRenamed("basket", "rest")
     key = [*by, "id"]
-    singles = with_group_values(_counts(walk, key), totals, by).withColumn("ids", F.array("id"))
+    singles = with_group_values(_counts(frontier, key), totals, by).withColumn("ids", F.array("id"))
     levels = [_numbered(singles.where(frequent))]
     # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
     while levels[-1].size > len(levels):
         sets = levels[-1].rows
         # Each frequent set found in a basket grows by each of the basket's later items.
-        walk = (
-            lookup(walk, sets.select(*key, "set_no"), key)
-            .selectExpr("weight", "set_no AS parent", "slice(rest, place + 2, size(rest)) AS rest")
-            .selectExpr("*", "posexplode(rest) AS (place, id)")
+        found = lookup(
+            _steps(_pruned(frontier, sets)), sets.select(*key, "set_no", "freq"), key, counts="freq"
         )
+        rests = found.selectExpr("weight", "set_no AS parent", "slice(rest, place + 2, size(rest)) AS rest")
+        frontier = materialize(rests.where("size(rest) > 0"))
         key = ["parent", "id"]
         parents = sets.selectExpr("set_no AS parent", *by, "baskets", "ids")
-        grown = lookup(_counts(walk, key), parents, ["parent"]).where(frequent)
+        grown = even_lookup(_counts(frontier, key), parents, ["parent"]).where(frequent)
         levels.append(_numbered(grown.withColumn("ids", F.expr("ids || array(id)"))))
     found = reduce(DataFrame.union, (sets.select(*by, "ids", "freq", "baskets") for sets, _ in levels))
     named = translate_sets(found, "ids", items, "item", "itemsets")
     return pin(named.select(*by, "itemsets", "freq", "baskets")).rows
 
 
-def _counts(walk: DataFrame, key: Sequence[str]) -> DataFrame:
-    return walk.groupBy(*key).agg(F.sum("weight").alias("freq"))
+def _steps(frontier: DataFrame) -> DataFrame:
+    return frontier.selectExpr("*", "posexplode(rest) AS (place, id)")
+
+
+def _pruned(frontier: DataFrame, sets: DataFrame) -> DataFrame:
+    """The frontier without the items that are in none of the frequent sets, and so in no larger one.
+
+    A group has no more frequent items than its mean basket size divided by the support.
+    """
+    items = sets.selectExpr("explode(ids)").distinct().collect()
+    alive = ", ".join(f"{item}L" for (item,) in items)
+    return frontier.withColumn("rest", F.expr(f"filter(rest, id -> id IN ({alive}))"))
+
+
+def _counts(frontier: DataFrame, key: Sequence[str]) -> DataFrame:
+    return _steps(frontier).groupBy(*key).agg(F.sum("weight").alias("freq"))
 
 
 def _numbered(sets: DataFrame) -> Pinned:

@@ -2,7 +2,7 @@
 
 MLlib's estimator cannot start from given centres, fits one k at a time, and may answer differently
 for another partitioning. Here a step is one aggregate over all points that serves any number of
-models. Only centres, and a fixed-size sample that suggests the first ones, leave the executors.
+models. Only the centres leave the executors; ``centre_tables`` is for when they are too many.
 """
 
 from __future__ import annotations
@@ -22,9 +22,6 @@ Models = Mapping[int, np.ndarray]
 MAX_STEPS = 300
 # The distances to this many centres are written out for code generation; more are looped over.
 _MOST_UNROLLED_CENTRES = 16
-_SEED_SAMPLE_SIZE = 1024
-_SEED_TRIALS = 5
-_SEED_STEPS = 50
 
 
 def assign(points: DataFrame, features: Sequence[str], models: Models) -> DataFrame:
@@ -72,65 +69,6 @@ def _nearest(features: Sequence[str], centres: str, models: Models) -> str:
     return f"array_min(transform(sequence(0, {most - 1}), index -> {option('index')}))"
 
 
-def seed_centres(
-    points: DataFrame, features: Sequence[str], sizes: Sequence[int], seed: int
-) -> Models:
-    """Starting centres for each k in ``sizes``: k of them, or one per distinct point if fewer.
-
-    The points must be z-scores. They are sampled by their squared length, so that no outlier is
-    missed (Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets", 2018).
-    The draw comes from a hash of each point and so does not depend on partitioning.
-    """
-    length = " + ".join(f"{feature} * {feature}" for feature in features)
-    # Single precision hides the last digits of a z-score, which do depend on partitioning.
-    hashed = f"xxhash64({seed}L, {', '.join(f'float({feature})' for feature in features)})"
-    uniform = f"((shiftrightunsigned({hashed}, 11) + 1) / {2**53})"
-    drawn = (
-        points.groupBy(*features)
-        .count()
-        .withColumn("importance", F.expr(f"count * (1 + ({length}) / {len(features)})"))
-        .withColumn("priority", F.expr(f"importance / {uniform}"))
-        .orderBy(F.desc("priority"), *features)
-        .take(_SEED_SAMPLE_SIZE)
-    )
-    if not drawn:
-        return {k: np.empty((0, len(features))) for k in sizes}
-    table = np.array(drawn, dtype=float)
-    sample, (counts, importance, priority) = table[:, :-3], table[:, -3:].T
-    cutoff = priority[-1] if len(drawn) == _SEED_SAMPLE_SIZE else 0.0
-    weights = counts * np.maximum(1.0, cutoff / importance)
-
-    def best_start(k: int) -> np.ndarray:
-        random = np.random.default_rng(seed)
-        trials = [_fit_sample(sample, weights, k, random) for _ in range(_SEED_TRIALS)]
-        return min(trials, key=lambda centres: weights @ _squared_distances(sample, centres).min(1))
-
-    return {k: best_start(min(k, len(sample))) for k in sizes}
-
-
-def _squared_distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((sample[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _fit_sample(
-    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Weighted k-means++ on the seeding sample."""
-    centres, odds = sample[:0], weights
-    while len(centres) < k:
-        centres = np.vstack([centres, random.choice(sample, p=odds / odds.sum())])
-        odds = weights * _squared_distances(sample, centres).min(axis=1)
-    owners = None
-    for _ in range(_SEED_STEPS):
-        earlier, owners = owners, _squared_distances(sample, centres).argmin(axis=1)
-        if np.array_equal(earlier, owners):
-            break
-        for cluster in np.unique(owners):
-            members = owners == cluster
-            centres[cluster] = np.average(sample[members], axis=0, weights=weights[members])
-    return centres
-
-
 class _Step(NamedTuple):
     sizes: np.ndarray
     arrivals: np.ndarray
@@ -174,16 +112,16 @@ def _step(
     points: DataFrame, features: Sequence[str], current: Models, previous: Models
 ) -> dict[int, _Step]:
     """Per model and cluster: its size, how many of its points are new to it, and their mean."""
+    earlier = {**current, **previous}
+    cores = {model: _core_radii(centres, earlier[model]) ** 2 for model, centres in current.items()}
+    # Only a point outside its cluster's core needs a second search, among the earlier centres.
+    moved = f"{_nearest(features, 'earlier', current)}.cluster != nearest.cluster"
     clusters = (
-        points.selectExpr("*", _model_rows(centres=current, earlier={**current, **previous}))
-        .selectExpr(
-            *features,
-            "model",
-            f"{_nearest(features, 'centres', current)}.cluster AS cluster",
-            f"{_nearest(features, 'earlier', current)}.cluster AS before",
-        )
-        .groupBy("model", "cluster")
-        .agg(F.count("*"), F.expr("count_if(cluster != before)"), *map(F.avg, features))
+        points.selectExpr("*", _model_rows(centres=current, earlier=earlier, cores=cores))
+        .withColumn("nearest", F.expr(_nearest(features, "centres", current)))
+        .withColumn("is_new", F.expr(f"nearest.squared_distance >= cores[nearest.cluster] AND {moved}"))
+        .groupBy("model", "nearest.cluster")
+        .agg(F.count("*"), F.count_if("is_new"), *map(F.avg, features))
     )
     steps = {model: _Step(np.zeros(len(c)), np.zeros(len(c)), c.copy()) for model, c in current.items()}
     for model, cluster, size, arrivals, *mean in clusters.collect():
@@ -192,6 +130,12 @@ def _step(
     return steps
 
 
+def _core_radii(centres: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """Within this distance of a centre, by the triangle inequality, a point had that centre before too."""
+    gaps = np.linalg.norm(earlier[:, None] - earlier, axis=2) + np.diag(np.full(len(earlier), 1e9))
+    return np.maximum(0.499 * gaps.min(axis=1) - np.linalg.norm(centres - earlier, axis=1), 0)
+
+
 def _refilled(
     points: DataFrame, features: Sequence[str], centres: np.ndarray, empty: int
 ) -> np.ndarray:

@@ -30,29 +30,51 @@ def running_totals(
         only_range = rows.coalesce(1).withColumn("_range", F.spark_partition_id())
         return only_range.withColumns(running | totals).drop("_range")
 
+    ranged = _in_ranges(rows, [*by, *order])
+    # Each range goes to a task of its own; hashed, several would meet in one.
+    placed = ranged.repartitionById(ranged.rdd.getNumPartitions() or 1, "_range")
+    return (
+        _with_offsets(placed.withColumns(running), ranged, values, by)
+        .withColumns({name: F.col(name) + F.col(f"_{name}") for name in values})
+        .drop("_range", "_place", "_first", *(f"_{name}" for name in values))
+    )
+
+
+def with_ranks(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Like ``running_totals`` of ones, but the rows are shuffled once and numbered where they land."""
+    if rows.rdd.getNumPartitions() <= 1:
+        return running_totals(rows, order, {name: F.lit(1)}, by)
+    ranged = _in_ranges(rows, [*by, *order])
+    ranked = _with_offsets(ranged, ranged, {name: F.lit(1)}, by)
+    return ranked.select(*rows.columns, F.expr(f"_{name} + _place - _first + 1 AS {name}"), f"{name}_total")
+
+
+def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows with the number of their ``_range``, and a ``_place`` that counts up within it."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # Spark draws the bounds of the ranges from a sample, so they are fixed before being used twice.
-    ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    group = Window.partitionBy(*by)
+    return materialize(
+        ranged.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+
+
+def _with_offsets(
+    rows: DataFrame, ranged: DataFrame, values: Mapping[str, Column], by: Sequence[str]
+) -> DataFrame:
+    """Add the group's ``_first`` place in the range, its sums over earlier ranges, and its totals."""
+    group, sums = Window.partitionBy(*by), (F.sum(value).alias(name) for name, value in values.items())
     offsets = (
         ranged.groupBy("_range", *by)
-        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
-        .select(
-            "_range",
-            *by,
-            *((F.sum(n).over(group.orderBy("_range")) - F.col(n)).alias(f"_{n}") for n in values),
-            *(F.sum(name).over(group).alias(f"{name}_total") for name in values),
-        )
-    )
-    return (
-        lookup(ranged.withColumns(running), offsets, ["_range", *by])
-        .withColumns({name: F.col(name) + F.col(f"_{name}") for name in values})
-        .drop("_range", *(f"_{name}" for name in values))
+        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"), *sums)
+        .withColumns({f"_{name}": F.sum(name).over(group.orderBy("_range")) - F.col(name) for name in values})
+        .withColumns({f"{name}_total": F.sum(name).over(group) for name in values})
     )
+    return lookup(rows, offsets.drop(*values), ["_range", *by], counts="_rows")
 
 
 def with_ordinal(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number already computed rows 1..n without gaps, in a total ``order``."""
-    return running_totals(rows, order, {name: F.lit(1)}).drop(f"{name}_total")
+    return with_ranks(rows, order, name).drop(f"{name}_total")
 
 
 def top_n(rows: DataFrame, order: Order, limit: int | None) -> DataFrame:

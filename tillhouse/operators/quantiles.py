@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cluster.distribution import with_group_values
-from tillhouse.operators.ordering import running_totals
+from tillhouse.operators.ordering import with_ranks
 
 
 class Score(NamedTuple):
@@ -40,9 +40,7 @@ def quantile_scores(
         raise ValueError(f"scoring needs at least 2 bins, got {bins}")
     values = F.array(*(F.col(score.column) for score in scores))
     measured = rows.select(*by, row_id, F.posexplode(values).alias("metric", "value"))
-    ranked = running_totals(
-        measured.where("value IS NOT NULL"), ["value", row_id], {"rank": F.lit(1)}, [*by, "metric"]
-    )
+    ranked = with_ranks(measured.where("value IS NOT NULL"), ["value", row_id], "rank", [*by, "metric"])
     cuts = ranked.withColumn("cut", F.expr(f"explode(sequence(1, {bins - 1}))"))
     edge_lists = [
         F.expr(f"collect_list(struct(value, {row_id} AS id)) FILTER (WHERE metric = {metric})")

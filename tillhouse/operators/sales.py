@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from copy import copy
 from functools import cached_property
 
@@ -10,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cluster.concurrency import together
-from tillhouse.cluster.distribution import even_lookup, key_counts, lookup
-from tillhouse.cluster.scratch import stage
+from tillhouse.cluster.distribution import even_lookup, lookup, stored
 from tillhouse.operators.star import CUSTOMER, PRODUCT, Total, first_seen
 
 # Frequency counts lines, not invoices.
@@ -25,6 +25,7 @@ PRODUCT_TOTALS = (
     Total("units_sold", "sum", "quantity"),
     Total("line_count", "sum", "1"),
 )
+_LINE_COUNT = {"customer_key": "frequency", "product_key": "line_count"}
 
 
 class Sales(ABC):
@@ -35,9 +36,9 @@ class Sales(ABC):
 
     #: invoice_no, full_date, customer_key, product_key, quantity, line_revenue
     lines: DataFrame
-    #: customer_key, customer_id, country
+    #: customer_key, customer_id, country, and perhaps frequency
     customers: DataFrame
-    #: product_key, stock_code, description
+    #: product_key, stock_code, description, and perhaps line_count
     products: DataFrame
 
     @abstractmethod
@@ -50,22 +51,35 @@ class Sales(ABC):
 
     def with_customer(self, rows: DataFrame, *columns: str, even: bool = False) -> DataFrame:
         """Add customer columns by ``customer_key``. ``even`` promises that no key has many rows."""
-        return self._with_members(rows, self.customers.select("customer_key", *columns), even)
+        return self._with_members(rows, self.customers, "customer_key", columns, even)
 
     def with_product(self, rows: DataFrame, *columns: str, even: bool = False) -> DataFrame:
         """Add product columns by ``product_key``. ``even`` promises that no key has many rows."""
-        return self._with_members(rows, self.products.select("product_key", *columns), even)
+        return self._with_members(rows, self.products, "product_key", columns, even)
 
-    def _with_members(self, rows: DataFrame, members: DataFrame, even: bool) -> DataFrame:
-        key = members.columns[:1]
+    def line_counts(self, key: str) -> DataFrame | None:
+        """The number of lines of each ``customer_key`` or ``product_key``, if the members have it."""
+        members = self.customers if key == "customer_key" else self.products
+        return members.select(key, _LINE_COUNT[key]) if _LINE_COUNT[key] in members.columns else None
+
+    def _with_members(
+        self, rows: DataFrame, members: DataFrame, key: str, columns: Sequence[str], even: bool
+    ) -> DataFrame:
         if even:
-            return even_lookup(rows, members, key)
-        return lookup(rows, members, key, counts=key_counts(self.lines, key))
+            return even_lookup(rows, members.select(key, *columns), [key])
+        if _LINE_COUNT[key] in members.columns:
+            counted = members.select(key, *columns, F.col(_LINE_COUNT[key]).alias("_lines"))
+            return lookup(rows, counted, [key], counts="_lines")
+        return lookup(rows, members.select(key, *columns), [key], counts=self.line_counts(key))
 
     def with_computed_members(self) -> Sales:
         """The same sales, with customers and products that are cheap to look up repeatedly."""
         return self
 
+    def with_computed_customers(self) -> Sales:
+        """The same sales, with customers that are cheap to look up repeatedly."""
+        return self
+
     def using(self, customers: DataFrame | None = None, products: DataFrame | None = None) -> Sales:
         """The same sales, looking members up in tables that have already been computed."""
         other = copy(self)
@@ -95,11 +109,12 @@ class LineSales(Sales):
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self.customer_totals(with_country=True).select("customer_key", "customer_id", "country")
+        totals = self.customer_totals(with_country=True)
+        return totals.select("customer_key", "customer_id", "country", "frequency")
 
     @cached_property
     def products(self) -> DataFrame:
-        return self.product_totals().select("product_key", "stock_code", "description")
+        return self.product_totals().select("product_key", "stock_code", "description", "line_count")
 
     def customer_totals(self, with_country: bool = False) -> DataFrame:
         if with_country:
@@ -114,7 +129,10 @@ class LineSales(Sales):
 
     def with_computed_members(self) -> Sales:
         spark = self._clean_lines.sparkSession
-        return self.using(*together(spark, lambda: stage(self.customers), lambda: stage(self.products)))
+        return self.using(*together(spark, lambda: stored(self.customers), lambda: stored(self.products)))
+
+    def with_computed_customers(self) -> Sales:
+        return self.using(stored(self.customers))
 
     def with_customer(self, rows: DataFrame, *columns: str, even: bool = False) -> DataFrame:
         if columns == ("customer_id",):
@@ -130,10 +148,20 @@ class LineSales(Sales):
 class StarSales(Sales):
     """Sales from stored lines and their customer and product dimensions."""
 
-    def __init__(self, lines: DataFrame, customers: DataFrame, products: DataFrame) -> None:
+    def __init__(
+        self,
+        lines: DataFrame,
+        customers: DataFrame,
+        products: DataFrame,
+        line_counts: Mapping[str, DataFrame] | None = None,
+    ) -> None:
         self.lines = lines
         self.customers = customers
         self.products = products
+        self._line_counts = line_counts or {}
+
+    def line_counts(self, key: str) -> DataFrame | None:
+        return self._line_counts.get(key, super().line_counts(key))
 
     def customer_totals(self, with_country: bool = False) -> DataFrame:
         totals = self.lines.groupBy("customer_key").agg(*map(Total.of_lines, CUSTOMER_TOTALS))

@@ -13,18 +13,24 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.exact import ratio
+from tillhouse.cluster.distribution import lookup
+from tillhouse.cluster.scratch import Pinned, materialize, pin, stage
+from tillhouse.functions.exact import ratio, ratio_sort_key
 from tillhouse.functions.literals import text_array
-from tillhouse.operators.kmeans import MAX_STEPS, Models, assign, seed_centres, settle_centres
+from tillhouse.operators import centre_tables
+from tillhouse.operators.kmeans import MAX_STEPS, Models, assign, settle_centres
+from tillhouse.operators.ordering import with_ordinal
 from tillhouse.operators.rfm import METRICS
 from tillhouse.operators.scaling import Scaler
+from tillhouse.operators.seeding import seed_centres
 
 FEATURES = ("z_recency", "z_frequency", "z_monetary")
 # The segments' names, from the highest mean spend down. Further ones are "Segment 5" onwards.
 SEGMENT_NAMES = ("Champions", "Loyal Customers", "At Risk", "Lost")
-# Clustering from scratch ends when another step would move at most this share of the customers.
+# By default, clustering ends when another step would move at most this share of the customers.
 SETTLED_SHARE = 0.002
-_MOST_SEGMENTS = 10_000
+# More centres than this are kept in a table instead of being written into the plan.
+MOST_INLINE_CENTRES = 256
 
 
 def segment_names(count: int) -> list[str]:
@@ -56,11 +62,11 @@ def with_labels(
     return customers.join(keyed, "customer_id", how)
 
 
-def _fit(points: DataFrame, sizes: Sequence[int], seed: int) -> Models:
+def _fit(points: DataFrame, sizes: Sequence[int], seed: int, tolerance: float) -> Models:
     if min(sizes) < 1:
         raise ValueError(f"there must be at least 1 cluster, got {min(sizes)}")
     starts = seed_centres(points, FEATURES, sizes, seed)
-    return settle_centres(points, FEATURES, starts, SETTLED_SHARE, refill_empty=True)
+    return settle_centres(points, FEATURES, starts, tolerance, refill_empty=True)
 
 
 def label_clusters(clustered: DataFrame) -> DataFrame:
@@ -78,20 +84,25 @@ def place_in_segments(points: DataFrame, model: Models) -> DataFrame:
     return label_clusters(assign(points, FEATURES, model).select(*points.columns, "cluster"))
 
 
-def cluster_customers(metrics: DataFrame, clusters: int = 4, seed: int = 42) -> DataFrame:
-    """Add ``cluster`` and ``segment_label``. Fewer distinct points than clusters give one each."""
+def cluster_customers(
+    metrics: DataFrame, clusters: int = 4, seed: int = 42, tolerance: float = SETTLED_SHARE
+) -> DataFrame:
+    """Add ``cluster`` and ``segment_label``. Fewer distinct points than clusters give one each.
+
+    The steps end when the next would move at most the share ``tolerance`` of the customers.
+    """
     points = standardize(metrics)
-    return place_in_segments(points, _fit(points, [clusters], seed)).drop(*FEATURES)
+    return place_in_segments(points, _fit(points, [clusters], seed, tolerance)).drop(*FEATURES)
 
 
 def compare_segment_counts(
-    metrics: DataFrame, sizes: Sequence[int] = (3, 4, 5, 6), seed: int = 42
+    metrics: DataFrame, sizes: Sequence[int] = (3, 4, 5, 6), seed: int = 42, tolerance: float = SETTLED_SHARE
 ) -> DataFrame:
     """The profile of every segment for each number of clusters ``k``. All are fitted together."""
     points = standardize(metrics)
     scatter = " + ".join(f"var_pop({feature})" for feature in FEATURES)
     profiles = (
-        assign(points, FEATURES, _fit(points, sizes, seed))
+        assign(points, FEATURES, _fit(points, sizes, seed, tolerance))
         .groupBy(F.col("model").alias("k"), "cluster")
         .agg(*segment_averages(), F.expr(f"count(*) * ({scatter}) AS within_ss"))
     )
@@ -100,31 +111,60 @@ def compare_segment_counts(
     return profiles.select("k", label, *profiles.columns[2:])
 
 
-def label_centres(points: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The labels that have customers, in ascending order, and their customers' mean points."""
-    means = with_labels(points, labels).groupBy("segment_label").agg(*map(F.avg, FEATURES))
-    found = means.orderBy("segment_label").take(_MOST_SEGMENTS + 1)
-    if len(found) > _MOST_SEGMENTS:
-        raise ValueError(f"more than {_MOST_SEGMENTS} different labels cannot be segments")
-    centres = np.array([row[1:] for row in found], dtype=float).reshape(-1, len(FEATURES))
+def label_means(points: DataFrame, labels: DataFrame) -> Pinned:
+    """Each ``segment_label`` that has customers, with their mean point."""
+    by_label = with_labels(points, labels).groupBy("segment_label")
+    return pin(by_label.agg(*(F.avg(feature).alias(feature) for feature in FEATURES)))
+
+
+def inline_centres(means: Pinned) -> tuple[list[str], np.ndarray]:
+    """A few labels in ascending order, and their centres."""
+    found = means.rows.orderBy("segment_label").take(means.size)
+    centres = np.array([row[1:] for row in found], dtype=float).reshape(means.size, len(FEATURES))
     return [row.segment_label for row in found], centres
 
 
+def _centre_table(means: Pinned) -> DataFrame:
+    return stage(with_ordinal(means.rows, ["segment_label"], "cluster"))
+
+
 def assign_unlabelled(metrics: DataFrame, labels: DataFrame) -> DataFrame:
     """Each customer without a label, with the nearest segment and the ``distance`` to its centre."""
     points = standardize(metrics)
-    names, centres = label_centres(points, labels)
-    return assign(with_labels(points, labels, "anti"), FEATURES, {0: centres}).select(
-        "customer_id",
-        F.get(text_array(names), "cluster").alias("segment_label"),
-        F.sqrt("squared_distance").alias("distance"),
-    )
+    means, unlabelled = label_means(points, labels), with_labels(points, labels, "anti")
+    if means.size <= MOST_INLINE_CENTRES:
+        names, centres = inline_centres(means)
+        placed = assign(unlabelled, FEATURES, {0: centres})
+        placed = placed.withColumn("segment_label", F.get(text_array(names), "cluster"))
+    else:
+        centres = _centre_table(means)
+        placed = stage(centre_tables.assign(stage(unlabelled), "customer_id", FEATURES, centres))
+        placed = lookup(placed, centres.select("cluster", "segment_label"), ["cluster"])
+    return placed.select("customer_id", "segment_label", F.sqrt("squared_distance").alias("distance"))
 
 
 def refine_segments(metrics: DataFrame, labels: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
     """Re-cluster everyone from the stored segments' centres until nobody moves."""
     points = standardize(metrics)
-    _, centres = label_centres(points, labels)
-    model = settle_centres(points, FEATURES, {0: centres}, max_steps=max_steps)
-    relabelled = with_labels(place_in_segments(points, model), labels, "left", "previous_label")
+    means = label_means(points, labels)
+    if means.size <= MOST_INLINE_CENTRES:
+        _, centres = inline_centres(means)
+        placed = place_in_segments(
+            points, settle_centres(points, FEATURES, {0: centres}, max_steps=max_steps)
+        )
+    else:
+        placed = _label_many(
+            centre_tables.settle(points, "customer_id", FEATURES, _centre_table(means), max_steps)
+        )
+    relabelled = with_labels(placed, labels, "left", "previous_label")
     return relabelled.select("customer_id", "previous_label", "segment_label")
+
+
+def _label_many(clustered: DataFrame) -> DataFrame:
+    """Like ``label_clusters``, for any number of clusters."""
+    totals = clustered.groupBy("cluster").agg(F.sum("monetary").alias("spend"), F.count("*").alias("size"))
+    mean = ratio_sort_key(F.col("spend") * 10**4, "size")
+    ranked = with_ordinal(materialize(totals.withColumn("mean", mean)), [F.desc("mean"), "cluster"], "rank")
+    named = F.try_element_at(text_array(SEGMENT_NAMES), F.col("rank").cast("int"))
+    label = F.coalesce(named, F.concat(F.lit("Segment "), "rank")).alias("segment_label")
+    return lookup(clustered, ranked.select("cluster", label, "size"), ["cluster"], counts="size")

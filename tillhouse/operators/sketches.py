@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.cluster.distribution import shuffle_width
 from tillhouse.functions.calendar import month_start, period_label
 from tillhouse.functions.exact import ratio_at_least
 from tillhouse.functions.literals import is_one_of, text_array
@@ -17,17 +18,18 @@ _REGISTER_BITS = 14
 def order_sketches(sales: Sales) -> DataFrame:
     """Per country and month: exact revenue, and HyperLogLog sketches of orders and customers."""
     month = month_start("full_date").alias("month")
-    invoices = sales.lines.groupBy("customer_key", month, "invoice_no").agg(
-        F.sum("line_revenue").alias("revenue")
-    )
     # A sketch ignores empty text, which is an invoice number like any other.
     invoice = F.when(F.isnotnull("invoice_no"), F.xxhash64("invoice_no"))
+    # Each task sketches its own invoices, so none of them is shuffled.
+    customers = sales.lines.groupBy("customer_key", month).agg(
+        F.sum("line_revenue").alias("revenue"), F.hll_sketch_agg(invoice, _REGISTER_BITS).alias("orders")
+    )
     sketches = (
-        sales.with_customer(invoices, "customer_id", "country")
+        sales.with_customer(customers, "customer_id", "country", even=True)
         .groupBy("country", "month")
         .agg(
             F.sum("revenue").alias("revenue"),
-            F.hll_sketch_agg(invoice, _REGISTER_BITS).alias("orders"),
+            F.hll_union_agg("orders").alias("orders"),
             F.hll_sketch_agg("customer_id", _REGISTER_BITS).alias("customers"),
         )
     )
@@ -78,9 +80,9 @@ def frequent_products(sales: Sales, min_share: float = 0.002) -> DataFrame:
     counts only those candidates, with all other codes lumped together for the total.
     """
     codes = sales.with_product(sales.lines, "stock_code").select("stock_code").dropna()
-    # One summary per core, not per input block, since a single task merges them all.
-    per_core = codes.coalesce(codes.sparkSession.sparkContext.defaultParallelism)
-    (candidates,) = per_core.freqItems(["stock_code"], min_share).first()
+    # A single task merges the summaries, so there is one per shuffle partition and not per input block.
+    grouped = codes.coalesce(shuffle_width(codes.sparkSession))
+    (candidates,) = grouped.freqItems(["stock_code"], min_share).first()
     watched = F.when(is_one_of("stock_code", candidates), F.col("stock_code")).alias("stock_code")
     return (
         codes.groupBy(watched)

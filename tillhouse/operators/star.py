@@ -5,13 +5,13 @@ A customer keeps the country, and a product the description, of its first sale i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.cluster.distribution import key_counts, lookup
+from tillhouse.cluster.distribution import lookup
 from tillhouse.cluster.scratch import materialize
 from tillhouse.functions.calendar import date_key, day_name, month_name
 from tillhouse.operators.ordering import with_ordinal
@@ -48,11 +48,18 @@ PRODUCT = Dimension("product", "dim_product", "product_key", "stock_code", "desc
 DIM_DATE = "dim_date"
 FACT = "fact_sales_line"
 STAR_TABLES = (DIM_DATE, CUSTOMER.table, PRODUCT.table, FACT)
+#: How many facts each key has. Joins split the hot keys by it, and so need not count them.
+KEY_COUNTS = "fact_key_counts"
+KEYS = ("date_key", CUSTOMER.surrogate_key, PRODUCT.surrogate_key)
+LINE_COUNT = Total("line_count", "sum", "1")
 
 
-def date_dimension(sales: DataFrame) -> DataFrame:
-    """One row per day with a sale. The ISO week stands beside the calendar year; Monday is 0."""
-    days = sales.select("full_date").distinct()
+def date_dimension(sales: DataFrame, counted: bool = False) -> DataFrame:
+    """One row per day with a sale. The ISO week stands beside the calendar year; Monday is 0.
+
+    If ``counted``, each day also has its ``line_count``.
+    """
+    days = sales.groupBy("full_date").agg(LINE_COUNT.of_lines())
     return days.select(
         date_key("full_date").alias("date_key"),
         "full_date",
@@ -63,6 +70,7 @@ def date_dimension(sales: DataFrame) -> DataFrame:
         F.weekofyear("full_date").alias("week"),
         F.weekday("full_date").alias("day_of_week"),
         day_name("full_date").alias("day_name"),
+        *[LINE_COUNT.name] * counted,
     )
 
 
@@ -81,41 +89,44 @@ def first_seen(sales: DataFrame, dimension: Dimension, totals: Sequence[Total] =
 
 
 def member_dimension(
-    sales: DataFrame, dimension: Dimension, existing: DataFrame | None = None
+    sales: DataFrame, dimension: Dimension, existing: DataFrame | None = None, counted: bool = False
 ) -> DataFrame:
     """The members seen in ``sales``, with gap-free keys in the order of their first sales.
 
     Given an ``existing`` dimension, only new members are returned, and their keys follow on.
+    If ``counted``, each member also has its ``line_count``.
     """
     key = dimension.natural_key
-    members = first_seen(sales, dimension).withColumn(key, F.col(key).cast("string"))
+    members = first_seen(sales, dimension, [LINE_COUNT]).withColumn(key, F.col(key).cast("string"))
     taken = 0
     if existing is not None:
         members = lookup(members, existing.select(key), [key], "anti")
         taken = existing.count()
     numbered = with_ordinal(materialize(members), ["src_order"], "ordinal")
-    return numbered.select(
-        (F.col("ordinal") + taken).alias(dimension.surrogate_key), key, dimension.attribute
-    )
+    surrogate = (F.col("ordinal") + taken).alias(dimension.surrogate_key)
+    return numbered.select(surrogate, key, dimension.attribute, *[LINE_COUNT.name] * counted)
 
 
 def fact_table(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per sale, with the keys of its date, customer and product."""
+    """One row per sale, with the keys of its date, customer and product, from counted dimensions."""
     measures = ["quantity", "unit_price", "line_revenue"]
     lines = sales.select(
         "invoice_no", date_key("full_date").alias("date_key"), "customer_id", "stock_code", *measures
     )
-    customer_keys = customers.select("customer_key", F.col("customer_id").cast("bigint"))
-    product_keys = products.select("product_key", "stock_code")
-    keyed = lookup(lines, customer_keys, ["customer_id"])
-    keyed = lookup(keyed, product_keys, ["stock_code"], counts=key_counts(lines, ["stock_code"]))
-    return keyed.select("invoice_no", "date_key", "customer_key", "product_key", *measures)
+    customer_keys = customers.select("customer_key", F.col("customer_id").cast("bigint"), LINE_COUNT.name)
+    product_keys = products.select("product_key", "stock_code", LINE_COUNT.name)
+    keyed = lookup(lines, customer_keys, ["customer_id"], counts=LINE_COUNT.name)
+    keyed = lookup(keyed, product_keys, ["stock_code"], counts=LINE_COUNT.name)
+    return keyed.select("invoice_no", *KEYS, *measures)
 
 
-def star_join(fact: DataFrame, *dimensions: DataFrame) -> DataFrame:
-    """The facts with the columns of the given dimensions, each joined on its first column."""
+def star_join(fact: DataFrame, dimensions: Sequence[DataFrame], counts: Mapping[str, DataFrame]) -> DataFrame:
+    """The facts with the columns of the dimensions, each joined on its first column.
+
+    ``counts`` has the facts per key for those columns that it is known for.
+    """
     joined = fact
     for dimension in dimensions:
-        key = dimension.columns[:1]
-        joined = lookup(joined, dimension, key, counts=key_counts(fact, key))
+        key = dimension.columns[0]
+        joined = lookup(joined, dimension, [key], counts=counts.get(key))
     return joined

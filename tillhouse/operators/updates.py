@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.cluster.distribution import lookup
+from tillhouse.cluster.distribution import lookup, stored
 from tillhouse.operators.cleaning import is_sale, valid_sales
 from tillhouse.operators.reports import daily_revenue
 
@@ -44,25 +44,20 @@ def feed_sales(updates: DataFrame) -> DataFrame:
 def restated_days(sales: DataFrame, updates: DataFrame) -> DataFrame:
     """The new ``daily_revenue`` of every date that the feed touches; null if no sale is left.
 
-    It is worked out from the history and the whole feed, so applying it twice does no harm.
+    Those days alone are added up again, from the history and the whole feed, so applying the result
+    twice does no harm.
     """
-    replaced = newest_versions(updates).selectExpr("invoice_no", "true AS replaced")
-    history = sales.select("invoice_no", "full_date", "line_revenue")
-    remaining = lookup(history, replaced, ["invoice_no"], "left").groupBy("full_date").agg(
-        F.expr("sum(line_revenue) FILTER (WHERE replaced IS NULL) AS daily_revenue"),
-        F.expr("any(replaced) AS touched"),
-    )
-    added = daily_revenue(valid_sales(current_lines(updates))).withColumn("touched", F.lit(True))
+    replaced = stored(newest_versions(updates).select("invoice_no"))
+    withdrawn = lookup(sales.select("invoice_no", "full_date"), replaced, ["invoice_no"], "semi")
     # An earlier, shorter feed may have stored revenue on the dates of versions superseded since.
-    mentioned = valid_sales(updates).selectExpr("full_date", "NULL", "true")
-    return (
-        remaining.union(added)
-        .union(mentioned)
-        .groupBy("full_date")
-        .agg(F.sum("daily_revenue").alias("daily_revenue"), F.expr("any(touched) AS touched"))
-        .where("touched")
-        .drop("touched")
-    )
+    dates = withdrawn.select("full_date").union(valid_sales(updates).select("full_date")).distinct()
+    # The calendar bounds this list. As constants, the dates reach the scan of the history.
+    touched = dates.toArrow()
+    history = sales.where(F.col("full_date").isin(touched["full_date"].to_pylist()))
+    columns = ["invoice_no", "full_date", "line_revenue"]
+    remaining = lookup(history.select(*columns), replaced, ["invoice_no"], "anti")
+    totals = daily_revenue(remaining.union(valid_sales(current_lines(updates)).select(*columns)))
+    return sales.sparkSession.createDataFrame(touched, dates.schema).join(totals, "full_date", "left")
 
 
 def compare_days(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,17 +13,22 @@ from tillhouse.cluster.scratch import scratch_scope
 from tillhouse.operators.forecast import FORECAST_DAYS
 from tillhouse.operators.itemsets import HOME_MARKET, MIN_SUPPORT, TOP_ITEMS
 from tillhouse.operators.rules import MIN_CONFIDENCE
+from tillhouse.operators.segments import SETTLED_SHARE
 from tillhouse.operators.star import CUSTOMER, DIM_DATE, FACT, PRODUCT
 from tillhouse.plans import mining
 from tillhouse.plans.exports import ReportData, control_totals, export_reports
 from tillhouse.plans.warehouse import load_warehouse, stored_sales
 from tillhouse.sources.sales_csv import CsvFormat
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import Tables, TableStore
 from tillhouse.sources.tables import local_table
 
+log = logging.getLogger(__name__)
+
 WAREHOUSE_FOLDER = "warehouse"
 REPORTS_FOLDER = "reports"
 RULES_FILE = "association_rules.json"
+# The tables that say how the latest run went.
+LOAD_STATS, FORECAST_SUMMARY, REPORT_STATUSES = "load_stats", "forecast_summary", "report_statuses"
 
 # The tables of a run, with the columns that add up to each one's control total.
 _CONTROLLED = {
@@ -51,6 +57,7 @@ class RunSettings:
     min_confidence: float = MIN_CONFIDENCE
     forecast_days: int = FORECAST_DAYS
     seed: int = 42
+    cluster_tolerance: float = SETTLED_SHARE
 
 
 def run_all(
@@ -58,12 +65,17 @@ def run_all(
 ) -> DataFrame:
     """Load, segment, mine, forecast and export; return each table's row count and control total.
 
-    Every step replaces its own output, so a run that was stopped is simply started again.
+    Every step replaces its own output, so a run that was stopped is simply started again. The load
+    statistics, the forecast's fit and each report's status are logged and stored as tables.
     """
     store = TableStore(spark, f"{output_folder}/{WAREHOUSE_FOLDER}")
-    load_warehouse(store, input_folder, settings.csv_format)
+    statistics = load_warehouse(store, input_folder, settings.csv_format)
     sales = stored_sales(store)
 
+    def record(name: str, outcome: DataFrame) -> None:
+        for (row,) in store.replace(name, outcome.coalesce(1)).selectExpr("to_json(struct(*))").collect():
+            log.info("%s: %s", name, row)
+
     def mine_and_publish() -> None:
         mined = mining.mine_basket_rules(
             store,
@@ -80,15 +92,23 @@ def run_all(
     def model_and_report() -> None:
         together(
             spark,
-            lambda: mining.segment_customers(store, sales, settings.clusters, settings.seed),
-            lambda: mining.run_forecast(store, sales, settings.forecast_days),
+            lambda: mining.segment_customers(
+                store, sales, settings.clusters, settings.seed, settings.cluster_tolerance
+            ),
+            lambda: record(FORECAST_SUMMARY, mining.run_forecast(store, sales, settings.forecast_days)),
         )
-        export_reports(spark, ReportData.from_warehouse(store), f"{output_folder}/{REPORTS_FOLDER}")
+        data = ReportData.from_warehouse(store)
+        record(REPORT_STATUSES, export_reports(spark, data, f"{output_folder}/{REPORTS_FOLDER}"))
 
     def measure(name: str, amounts: list[str]) -> tuple:
         return name, *control_totals(store.read(name), amounts)
 
     with scratch_scope():
-        together(spark, mine_and_publish, model_and_report)
+        together(spark, mine_and_publish, model_and_report, partial(record, LOAD_STATS, statistics))
     totals = together(spark, *(partial(measure, *entry) for entry in _CONTROLLED.items()))
     return local_table(spark, totals, "table_name string, row_count bigint, amount double")
+
+
+def failed_reports(tables: Tables) -> list[str]:
+    """The reports that the latest run could not publish."""
+    return sorted(row.report for row in tables.read(REPORT_STATUSES).where("status != 'ok'").collect())

@@ -14,6 +14,7 @@ from tillhouse.operators.forecast import FORECAST_DAYS
 from tillhouse.operators.itemsets import HOME_MARKET, MIN_SUPPORT, TOP_ITEMS
 from tillhouse.operators.rules import MIN_CONFIDENCE
 from tillhouse.operators.sales import Sales
+from tillhouse.operators.segments import SETTLED_SHARE
 from tillhouse.sources import rule_json
 from tillhouse.sources.store import TableStore
 
@@ -37,9 +38,11 @@ class MinedRules(NamedTuple):
     rule_count: int
 
 
-def segment_customers(store: TableStore, sales: Sales, clusters: int = 4, seed: int = 42) -> DataFrame:
+def segment_customers(
+    store: TableStore, sales: Sales, clusters: int = 4, seed: int = 42, tolerance: float = SETTLED_SHARE
+) -> DataFrame:
     """Score and cluster every customer. The stored table leaves out the three separate scores."""
-    clustered = segments.cluster_customers(rfm.rfm_metrics(sales), clusters, seed)
+    clustered = segments.cluster_customers(rfm.rfm_metrics(sales), clusters, seed, tolerance)
     scores = ["r_score", "f_score", "m_score"]
     scored = materialize(
         rfm.rfm_scores(clustered).select(

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.cluster.concurrency import together
 from tillhouse.cluster.scratch import scratch_scope, stage
@@ -10,26 +14,42 @@ from tillhouse.functions.calendar import date_from_key
 from tillhouse.operators import reports, star
 from tillhouse.operators.cleaning import clean_records
 from tillhouse.operators.sales import StarSales
-from tillhouse.operators.star import CUSTOMER, DIM_DATE, FACT, PRODUCT, STAR_TABLES
+from tillhouse.operators.star import CUSTOMER, FACT, KEY_COUNTS, KEYS, PRODUCT, STAR_TABLES
 from tillhouse.sources import sales_csv
 from tillhouse.sources.archive import warn_about_files
-from tillhouse.sources.sales_csv import CsvFormat
+from tillhouse.sources.sales_csv import REJECTED_FILES, CsvFormat
 from tillhouse.sources.store import Change, Tables, TableStore
 
-REJECTED_FILES = "rejected_files"
 QUARANTINE = "quarantined_lines"
 
 
 def write_star(change: Change, sales: DataFrame) -> None:
-    """Replace the four star tables. The facts take their keys from the dimensions as stored."""
-    _, customers, products = together(
+    """Replace the four star tables, and the counts of their keys. The facts are laid out by month."""
+    dimensions = together(
         change.spark,
-        lambda: change.replace(DIM_DATE, star.date_dimension(sales)),
-        lambda: change.replace(CUSTOMER.table, star.member_dimension(sales, CUSTOMER)),
-        lambda: change.replace(PRODUCT.table, star.member_dimension(sales, PRODUCT)),
+        lambda: stage(star.date_dimension(sales, counted=True)),
+        lambda: stage(star.member_dimension(sales, CUSTOMER, counted=True)),
+        lambda: stage(star.member_dimension(sales, PRODUCT, counted=True)),
+    )
+    counts = (
+        members.select(F.lit(key).alias("key_column"), F.col(key).cast("bigint").alias("key"), "line_count")
+        for key, members in zip(KEYS, dimensions)
+    )
+
+    def write_facts() -> None:
+        # With the date in the files, and in order, a filter on it skips the other row groups.
+        facts = star.fact_table(sales, *dimensions[1:]).withColumn("full_date", date_from_key("date_key"))
+        change.replace(FACT, facts, partition_by=F.expr("date_key div 100"), sort_by=["date_key"])
+
+    together(
+        change.spark,
+        write_facts,
+        partial(change.replace, KEY_COUNTS, reduce(DataFrame.union, counts)),
+        *(
+            partial(change.replace, name, rows.drop("line_count"))
+            for name, rows in zip(STAR_TABLES, dimensions)
+        ),
     )
-    # In date order, Parquet's statistics let a query for a period skip the other row groups.
-    change.replace(FACT, star.fact_table(sales, customers, products).sortWithinPartitions("date_key"))
 
 
 def store_star(store: TableStore, sales: DataFrame) -> None:
@@ -57,10 +77,34 @@ def load_warehouse(store: TableStore, csv_folder: str, csv_format: CsvFormat = C
     return reports.load_stats(stored_sales(store))
 
 
-def stored_sales(tables: Tables) -> StarSales:
-    """The stored star schema, ready for reports and mining."""
-    lines = tables.read(FACT).withColumn("full_date", date_from_key("date_key"))
-    return StarSales(lines, tables.read(CUSTOMER.table), tables.read(PRODUCT.table))
+def stored_facts(tables: Tables) -> DataFrame:
+    """The fact table, without the copy of the date that its files keep for filters."""
+    return tables.read(FACT).drop("full_date")
+
+
+def stored_sales(tables: Tables, first: date = date.min, last: date = date.max) -> StarSales:
+    """The stored star schema, ready for reports and mining.
+
+    Given the ``first`` or ``last`` day of a period, only the folders of its months are opened.
+    """
+    if (first, last) == (date.min, date.max):
+        lines = tables.read(FACT)
+    else:
+        earliest, latest = (100 * day.year + day.month for day in (first, last))
+        months = [month for month in tables.partitions(FACT) if earliest <= int(month) <= latest]
+        lines = tables.read(FACT, months).where(F.col("full_date").between(first, last))
+    return StarSales(lines, tables.read(CUSTOMER.table), tables.read(PRODUCT.table), _key_counts(tables))
+
+
+def flat_sales(tables: Tables) -> DataFrame:
+    """Each stored sale with the columns of all its dimensions."""
+    dimensions = [tables.read(name) for name in STAR_TABLES if name != FACT]
+    return star.star_join(stored_facts(tables), dimensions, _key_counts(tables)).drop(*KEYS)
+
+
+def _key_counts(tables: Tables) -> dict[str, DataFrame]:
+    counts = tables.read(KEY_COUNTS)
+    return {key: counts.where(F.col("key_column") == key).drop("key_column") for key in KEYS}
 
 
 def open_warehouse(tables: Tables) -> None:
@@ -69,7 +113,7 @@ def open_warehouse(tables: Tables) -> None:
     Raises ``MissingTableError`` unless a load of the star schema has finished.
     """
     views = {name: tables.read(name) for name in dict.fromkeys([*STAR_TABLES, *tables.names()])}
-    for name, table in views.items():
+    for name, table in (views | {FACT: stored_facts(tables)}).items():
         table.createOrReplaceTempView(name)
 
 

@@ -11,7 +11,7 @@ from tillhouse.plans import mining
 from tillhouse.plans.full_run import RULES_FILE
 from tillhouse.queries.common import open_store, output_folder, sales_in
 from tillhouse.sources import rule_json
-from tillhouse.sources.archive import restore_files
+from tillhouse.sources.archive import restore_files, warn_about_files
 from tillhouse.sources.tables import read_table
 
 
@@ -99,10 +99,12 @@ def publish_top_rules(
     return published.selectExpr("rule_no AS rank", *SIDES, *MEASURES)
 
 
-def read_stored_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rules in the published JSON files, as typed rows. Unreadable files are logged."""
+def read_stored_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The rules in the published JSON files, as typed rows. Unreadable files are logged and stored."""
     files = rule_json.read_files(spark, restore_files(read_table(spark, data_dir, "rule_files")))
-    rule_json.report_unreadable_files(files)
+    store = open_store(spark, output_dir)
+    unreadable = store.replace(rule_json.UNREADABLE_FILES, rule_json.unreadable_files(files))
+    warn_about_files(unreadable, rule_json.NO_ARRAY)
     return rule_json.parse_rules(files)
 
 

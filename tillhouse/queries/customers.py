@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import rfm, segment_reports, segments
+from tillhouse.operators.segments import SETTLED_SHARE
 from tillhouse.plans import mining
 from tillhouse.queries.common import as_doubles, labels_in, open_store, sales_in
 from tillhouse.sources.tables import read_table
@@ -45,16 +46,22 @@ def standardize_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clusters: int = 4,
+    tolerance: float = SETTLED_SHARE,
 ) -> DataFrame:
     """Score all customers, cluster them into named segments and replace the stored segments."""
     store = open_store(spark, output_dir)
-    return as_doubles(mining.segment_customers(store, sales_in(spark, data_dir), clusters))
+    return as_doubles(
+        mining.segment_customers(store, sales_in(spark, data_dir), clusters, tolerance=tolerance)
+    )
 
 
-def compare_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_segment_counts(spark: SparkSession, data_dir: str, tolerance: float = SETTLED_SHARE) -> DataFrame:
     """The profiles of 3, 4, 5 and 6 segments side by side, to help choose their number."""
-    return segments.compare_segment_counts(_metrics(spark, data_dir))
+    return segments.compare_segment_counts(_metrics(spark, data_dir), tolerance=tolerance)
 
 
 def assign_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tillhouse.operators import cleaning, quality
 from tillhouse.plans import warehouse
 from tillhouse.queries.common import as_doubles, clean_lines, export_folder, open_store
 from tillhouse.sources import sales_csv
+from tillhouse.sources.archive import warn_about_files
 from tillhouse.sources.sales_csv import CsvFormat
 from tillhouse.sources.tables import read_table
 
@@ -17,10 +18,16 @@ def _archived_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_csv.from_archive(read_table(spark, data_dir, "export_files")).records()
 
 
-def read_sales_csv(spark: SparkSession, data_dir: str, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
-    """The records of the CSV exports as uniformly named text columns, numbered in file order."""
+def read_sales_csv(
+    spark: SparkSession, data_dir: str, csv_format: CsvFormat = CsvFormat(), output_dir: str | None = None
+) -> DataFrame:
+    """The records of the CSV exports as uniformly named text columns, numbered in file order.
+
+    The files that lack a required column are logged, and stored in the table ``rejected_files``.
+    """
     csv = sales_csv.from_folder(spark, export_folder(spark, data_dir), csv_format)
-    csv.report_rejected_files()
+    rejected = open_store(spark, output_dir).replace(sales_csv.REJECTED_FILES, csv.rejected_files())
+    warn_about_files(rejected, sales_csv.LACKS_COLUMN)
     return csv.records()
 
 

@@ -1,14 +1,15 @@
 """The streaming jobs, run until they have caught up with a data folder.
 
-Called again with the same ``output_dir``, a job over a table's files resumes with the new ones.
+Called again with the same ``output_dir``, a job resumes with what is new.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.queries.common import as_doubles, clean_lines, export_folder, labels_in, open_store
-from tillhouse.sources.tables import stream_table
+from tillhouse.queries.common import as_doubles, clean_lines, labels_in, open_store
+from tillhouse.sources.archive import restore_files
+from tillhouse.sources.tables import read_table, stream_table
 from tillhouse.streaming import countries, csv_files, invoices, pairs, segments, totals
 
 
@@ -20,10 +21,11 @@ def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "invoice_updates")
 
 
-def stream_load_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_export_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the CSV exports as a stream of files, each once, and sum up what each one gave."""
-    store = open_store(spark, None)
-    csv_files.load_arriving_files(export_folder(spark, data_dir), store).catch_up()
+    store = open_store(spark, output_dir)
+    landing = restore_files(read_table(spark, data_dir, "export_files"), f"{store.root}/landing")
+    csv_files.load_arriving_files(landing, store).catch_up()
     return as_doubles(csv_files.loaded_files(store))
 
 
@@ -59,14 +61,14 @@ def stream_adapt_segments(spark: SparkSession, data_dir: str, output_dir: str |
     """Every customer's segment, from centres that start at the stored segments and drift."""
     store = open_store(spark, output_dir)
     segments.adapt_segments(_lines(spark, data_dir), labels_in(spark, data_dir), store).catch_up()
-    return as_doubles(store.read(segments.SEGMENTS))
+    return as_doubles(segments.current_segments(store))
 
 
 def stream_route_late_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each line of the update feed once, routed as on time, late or rejected."""
     store = open_store(spark, output_dir)
     invoices.route_updates(_updates(spark, data_dir), store).catch_up()
-    routed = store.read(invoices.ROUTED_LINES)
+    routed = invoices.ROUTED_LINES.read(store)
     return routed.select("line_id", "invoice_no", "received_at", "route", "days_late")
 
 

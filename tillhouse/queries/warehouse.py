@@ -47,15 +47,14 @@ def build_fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None
     """Replace the stored fact table, together with the dimensions that its keys refer to."""
     store = open_store(spark, output_dir)
     warehouse.store_star(store, clean_lines(spark, data_dir))
-    return store.read(star.FACT)
+    return warehouse.stored_facts(store)
 
 
 def star_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the star schema and lay it out flat again: each sale with all its dimensions' columns."""
     store = open_store(spark, output_dir)
     warehouse.store_star(store, clean_lines(spark, data_dir))
-    tables = (star.FACT, star.DIM_DATE, star.CUSTOMER.table, star.PRODUCT.table)
-    return star.star_join(*map(store.read, tables)).drop("date_key", "customer_key", "product_key")
+    return warehouse.flat_sales(store)
 
 
 def query_stored_warehouse(

@@ -1,15 +1,22 @@
-"""Delivered files, which lie either in a folder or in an archive table of (file_name, content)."""
+"""Delivered files, which lie either in a folder or in an archive table of (file_name, content).
+
+Some names do not fit a folder, and Spark's readers pass over those that start with ``_`` or ``.``. Such
+a file is read under a short alias, and its real name is joined back.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
+from hashlib import sha256
+from itertools import batched
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.cluster import files
@@ -18,59 +25,86 @@ from tillhouse.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
-# A name that a folder might not hold, or that Spark might take for a hidden or compressed file,
-# is restored URL-encoded between these marks. Reading a folder takes them off again.
-_PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9 ._-]*\.(csv|json)\z"
-_ESCAPE_OPEN, _ESCAPE_CLOSE = "~escaped~", "~"
-_NAMES_LOGGED = 20
-
-
-def file_name(uri: Column | str) -> Column:
-    """The name of the file that a URI points to."""
-    on_disk = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
-    escaped = F.regexp_extract(on_disk, rf"\A{_ESCAPE_OPEN}(.*){_ESCAPE_CLOSE}\z", 1)
-    return F.when(on_disk.startswith(_ESCAPE_OPEN), F.url_decode(escaped)).otherwise(on_disk)
-
-
-def file_names(scan: DataFrame) -> DataFrame:
-    """The ``file_name`` of every file behind a scan, empty ones included."""
-    uris = local_table(scan.sparkSession, [[uri] for uri in files.scanned_files(scan)], "uri string")
-    return uris.select(file_name("uri").alias("file_name"))
-
-
-def restore_files(archive: DataFrame) -> str:
-    """Write an archive's files, byte for byte, to a new shared folder, and return its path.
-
-    The executors write them. Each file takes its name only when complete, so a repeated task
-    does no harm.
+_PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9 ._-]{0,199}\.(csv|json)\z"
+_ALIASES, _ALIAS_SCHEMA = "_aliases", "alias string, file_name string"
+# What Hadoop jobs and uploads in progress leave in a folder.
+_NO_DELIVERY = re.compile(r"_SUCCESS|.*\.(crc|draft|part|tmp|_COPYING_)", re.DOTALL)
+#: The endings by which Spark knows a compressed file.
+COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)"
+_NAMES_PER_LOG_LINE = 50
+
+
+class Folder:
+    """A folder of delivered files, or a single file."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path = spark, path
+        listed = files.hidden_entries(spark, path)
+        #: The delivered files that Spark would pass over.
+        self.hidden = [name for name, is_file in listed if is_file and not _NO_DELIVERY.fullmatch(name)]
+        self._aliases = []
+        if (_ALIASES, False) in listed:
+            self._aliases.append(spark.read.schema(_ALIAS_SCHEMA).parquet(f"{path}/{_ALIASES}").distinct())
+
+    def readable_paths(self) -> list[str]:
+        """The paths under which Spark sees all the files."""
+        return [self._path, *([self.reveal(self.hidden)] if self.hidden else [])]
+
+    def reveal(self, hidden: Sequence[str]) -> str:
+        """Copy some hidden files to a new shared folder, under aliases, and return its path."""
+        copies = scratch_folder(self._spark, "revealed")
+        aliases = {_alias(name): name for name in hidden}
+        for alias, name in aliases.items():
+            files.copy(self._spark, f"{self._path}/{name}", f"{copies}/{alias}")
+        self._aliases.append(local_table(self._spark, list(aliases.items()), _ALIAS_SCHEMA))
+        return copies
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Add the ``file_name`` of the file that each row's ``uri`` points to."""
+        on_disk = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
+        named = rows.withColumn("file_name", on_disk)
+        for aliases in self._aliases:
+            named = named.withColumnRenamed("file_name", "alias").join(aliases, "alias", "left")
+            named = named.select(*rows.columns, F.coalesce("file_name", "alias").alias("file_name"))
+        return named
+
+
+def _alias(name: str) -> str:
+    return sha256(name.encode()).hexdigest() + re.search(f"({COMPRESSED})?$", name)[0]
+
+
+def restore_files(archive: DataFrame, folder: str | None = None) -> str:
+    """Write an archive's files, byte for byte, to ``folder`` or a new shared one, and return its path.
+
+    The executors write them. Each file takes its name only when complete, and one that is already
+    there is left alone, so a repeated task or call does no harm.
     """
-    folder = scratch_folder(archive.sparkSession, "files")
-    files.write_text(archive.sparkSession, f"{folder}/_restored", "")
+    spark = archive.sparkSession
+    folder = files.qualified(spark, folder) if folder else scratch_folder(spark, "files")
     uri = quote(folder.replace("s3a://", "s3://", 1), safe=":/@")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = arrow_fs.FileSystem.from_uri(uri)
         for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                draft = f"{path}/_{uuid4().hex}"
-                with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_py())
-                system.move(draft, f"{path}/{name}")
-            yield batch.select(["name"])
+            for name, content in zip(batch["alias"].to_pylist(), batch["content"]):
+                if not system.get_file_info(f"{path}/{name}").is_file:
+                    draft = f"{path}/_{uuid4().hex}.draft"
+                    with system.open_output_stream(draft, compression=None) as stream:
+                        stream.write(content.as_py())
+                    system.move(draft, f"{path}/{name}")
+            yield batch.select(["alias", "file_name"])
 
     name = F.col("file_name")
-    escaped = F.concat(F.lit(_ESCAPE_OPEN), F.url_encode(name), F.lit(_ESCAPE_CLOSE))
-    named = archive.select(
-        F.when(name.rlike(_PLAIN_NAME), name).otherwise(escaped).alias("name"),
-        F.col("content").cast("binary"),
+    alias = F.when(name.rlike(_PLAIN_NAME), name).otherwise(F.sha2(name, 256))
+    written = archive.select(alias.alias("alias"), name, F.col("content").cast("binary")).mapInArrow(
+        write, _ALIAS_SCHEMA
     )
-    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    written.where("alias != file_name").write.parquet(f"{folder}/{_ALIASES}", "append")
     return folder
 
 
 def warn_about_files(problems: DataFrame, complaint: str) -> None:
-    """Log the first names in ``problems`` and, if there are more, how many."""
-    shown = [row.file_name for row in problems.orderBy("file_name").take(_NAMES_LOGGED)]
-    if shown:
-        count = len(shown) if len(shown) < _NAMES_LOGGED else problems.count()
-        log.warning("%d file(s) %s: %s", count, complaint, ", ".join(shown))
+    """Log every ``file_name`` of an already computed table, a few to a line."""
+    names = (row.file_name for row in problems.select("file_name").orderBy("file_name").toLocalIterator())
+    for some in batched(names, _NAMES_PER_LOG_LINE):
+        log.warning("%d file(s) %s: %s", len(some), complaint, ", ".join(some))

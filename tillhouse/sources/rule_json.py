@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.cluster import files
-from tillhouse.sources.archive import file_name, file_names, warn_about_files
+from tillhouse.sources.archive import Folder
 
 RULE_FIELDS = {
     "antecedents": "array<string>",
@@ -17,26 +17,28 @@ RULE_FIELDS = {
     "confidence": "double",
     "lift": "double",
 }
+UNREADABLE_FILES = "unreadable_rule_files"
+NO_ARRAY = "skipped as no complete JSON array"
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``content`` of a rule file, or of all in a folder. The path must exist."""
-    text = spark.read.text(path, wholetext=True)
-    filled = text.select(file_name("_metadata.file_path").alias("file_name"), "value")
-    return (
-        file_names(text)
-        .join(filled, "file_name", "left")
-        .select("file_name", F.coalesce("value", F.lit("")).alias("content"))
-    )
+    folder = Folder(spark, path)
+    text = spark.read.text(folder.readable_paths(), wholetext=True)
+    filled = folder.named(text.selectExpr("_metadata.file_path AS uri", "value"))
+    listed = folder.named(files.scanned_files(text))
+    return listed.join(filled, "file_name", "left").selectExpr("file_name", "coalesce(value, '') AS content")
 
 
 def _elements() -> Column:
-    # Spark's parser stops after the first value and takes a lone object for an array. Inside an
-    # envelope, it reaches the closing field only if the content is one complete value.
-    envelope = F.concat(F.lit('{"elements":'), "content", F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, "elements array<string>, complete boolean", _STRICT_JSON)
-    return F.when(parsed["complete"], parsed["elements"])
+    # Spark's parser stops after the first value and takes a lone object for an array. So the content
+    # is parsed as a field of an object and as an element of an array. Nothing but white space can
+    # follow a value in both.
+    in_object = F.concat(F.lit('{"elements":'), "content", F.lit(',"complete":true}'))
+    in_array = F.concat(F.lit("["), "content", F.lit("]"))
+    parsed = F.from_json(in_object, "elements array<string>, complete boolean", _STRICT_JSON)
+    return F.when(parsed["complete"] & (F.json_array_length(in_array) == 1), parsed["elements"])
 
 
 def parse_rules(rule_files: DataFrame) -> DataFrame:
@@ -54,12 +56,10 @@ def unreadable_files(rule_files: DataFrame) -> DataFrame:
     return rule_files.where(_elements().isNull()).select("file_name")
 
 
-def report_unreadable_files(rule_files: DataFrame) -> None:
-    """Log a warning about the files that are not one complete JSON array."""
-    warn_about_files(unreadable_files(rule_files), "skipped as no complete JSON array")
-
-
 def write_rules(ranked: DataFrame, path: str) -> None:
-    """Write a short list of rules as one JSON array, in the order of their ``rank``."""
+    """Write a short list of rules as one JSON array, in the order of their ``rank``.
+
+    An earlier file stays as it is until the new one is complete.
+    """
     rules = [row.asDict() for row in ranked.orderBy("rank").select(*RULE_FIELDS).collect()]
-    files.write_text(ranked.sparkSession, path, json.dumps(rules, indent=2) + "\n")
+    files.replace_whole(ranked.sparkSession, path, json.dumps(rules, indent=2) + "\n")

@@ -8,16 +8,17 @@ first. So the files are read as lines and cut into fields with built-in function
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.cluster import files
 from tillhouse.cluster.distribution import computed_once, lookup, spread
-from tillhouse.cluster.scratch import materialize
+from tillhouse.cluster.scratch import materialize, stage
 from tillhouse.functions.literals import is_one_of, text_array
 from tillhouse.functions.parsing import ISO, MONTH_FIRST, TimeLayout, csv_fields, strip_space
-from tillhouse.sources.archive import file_name, file_names, warn_about_files
+from tillhouse.sources.archive import COMPRESSED, Folder
 from tillhouse.sources.tables import arriving_files
 
 # The usual header of an export, and the column that each name stands for.
@@ -38,14 +39,19 @@ MISSING_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+REJECTED_FILES = "rejected_files"
 LACKS_COLUMN = "skipped for lack of a required column"
-WHOLE_FILE_BYTES = 8 * 2**20
 _CHUNK_LINES = 500
+_BYTE_ORDER_MARK = "X'EFBBBF'"
 
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How a sales channel writes its exports. The encoding is ISO-8859-1, UTF-8 or US-ASCII."""
+    """How a sales channel writes its exports.
+
+    The encoding is ISO-8859-1, UTF-8 or US-ASCII. Only UTF-8 has a byte order mark. In the others
+    its three bytes are part of the first header name, as a sign that the encoding is the wrong one.
+    """
 
     encoding: str = "ISO-8859-1"
     header_columns: Mapping[str, str] = field(default_factory=HEADER_COLUMNS.copy)
@@ -77,10 +83,6 @@ class SalesCsv:
         """The files that give no records because they lack a required column."""
         return self.files().where(~F.col("accepted")).select("file_name", "missing_columns")
 
-    def report_rejected_files(self) -> None:
-        """Log a warning about the files that lack a required column."""
-        warn_about_files(self.rejected_files(), LACKS_COLUMN)
-
     def records(self) -> DataFrame:
         """``file_name``, ``record_no`` and the required columns as untrimmed text, null if missing."""
         columns = list(self.csv_format.header_columns.values())
@@ -103,10 +105,14 @@ def _is_complete() -> Column:
     return ~F.array_contains("positions", 0)
 
 
+def _is_utf8(csv_format: CsvFormat) -> bool:
+    return csv_format.encoding.upper() == "UTF-8"
+
+
 def _decoded(raw: str, csv_format: CsvFormat) -> Column:
-    if csv_format.encoding.upper() == "UTF-8":
-        return F.ltrim(F.make_valid_utf8(F.col(raw).cast("string")), F.lit("\N{BYTE ORDER MARK}"))
-    return F.decode(F.col(raw).cast("binary"), csv_format.encoding)
+    if _is_utf8(csv_format):
+        return F.make_valid_utf8(F.expr(raw).cast("string"))
+    return F.decode(F.expr(raw).cast("binary"), csv_format.encoding)
 
 
 def _with_positions(rows: DataFrame, header: str, csv_format: CsvFormat) -> DataFrame:
@@ -118,7 +124,8 @@ def _with_positions(rows: DataFrame, header: str, csv_format: CsvFormat) -> Data
 
 def from_archive(archive: DataFrame, csv_format: CsvFormat = CsvFormat()) -> SalesCsv:
     """The CSV files in a table of ``file_name`` and ``content``."""
-    text = F.concat(_decoded("content", csv_format), F.lit("\n"))
+    unmarked = f"if(startswith(content, {_BYTE_ORDER_MARK}), substr(content, 4), content)"
+    text = F.concat(_decoded(unmarked if _is_utf8(csv_format) else "content", csv_format), F.lit("\n"))
     lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
     cut = archive.select("file_name", F.filter(lines, lambda line: F.trim(line) != "").alias("lines"))
     headed = _with_positions(cut, "get(lines, 0)", csv_format)
@@ -128,32 +135,28 @@ def from_archive(archive: DataFrame, csv_format: CsvFormat = CsvFormat()) -> Sal
     return SalesCsv(headers, records, csv_format)
 
 
-def from_folder(spark: SparkSession, folder: str, csv_format: CsvFormat = CsvFormat()) -> SalesCsv:
-    """The CSV files in a folder, or a single file.
+def from_folder(spark: SparkSession, path: str, csv_format: CsvFormat = CsvFormat()) -> SalesCsv:
+    """The CSV files in a folder, or a single file, whatever their sizes and names.
 
-    A small file is read whole by one task. A large or compressed one is read as blocks of lines.
+    Each is listed and read once, in blocks of lines. A compressed file is unpacked.
     """
-    small = F.expr(f"_metadata.file_size <= {WHOLE_FILE_BYTES} AND _metadata.file_name ILIKE '%.csv'")
-    contents = spark.read.format("binaryFile").load(folder).where(small)
-    archive = contents.select(file_name("_metadata.file_path").alias("file_name"), "content")
-    found = from_archive(archive, csv_format)
-    headers, lines = found.headers, found.lines
-
-    text = spark.read.text(folder, lineSep="\n")
-    large = _with_origin(text.where(~small))
-    if large.rdd.getNumPartitions():
-        found = from_text(large, csv_format)
-        headers, lines = headers.unionByName(found.headers), lines.unionByName(found.lines)
-
-    # Empty files give no rows to either reader.
+    folder = Folder(spark, path)
+    text = read_text(spark, folder.readable_paths())
+    found = from_text(text, folder, csv_format)
+    # Empty files give the reader no rows.
     no_columns = F.array_repeat(F.lit(0), len(csv_format.header_columns))
     headers = (
-        file_names(text)
-        .join(headers, "file_name", "left")
-        .withColumn("positions", F.coalesce("positions", no_columns))
+        folder.named(files.scanned_files(text))
+        .join(found.headers, "file_name", "left")
+        .select("file_name", F.coalesce("positions", no_columns).alias("positions"), "records")
         .fillna({"records": 0})
     )
-    return SalesCsv(headers, lines, csv_format)
+    return replace(found, headers=headers)
+
+
+def read_text(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The raw lines of some files, as ``from_text`` takes them."""
+    return _with_origin(spark.read.text(paths, lineSep="\n"))
 
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -163,47 +166,79 @@ def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr(
-        "_metadata.file_path AS uri", "_metadata.file_block_start AS block", "value"
+        "_metadata.file_path AS uri", "_metadata.file_block_start AS block", "_metadata.file_size", "value"
     )
 
 
-def from_text(text: DataFrame, csv_format: CsvFormat = CsvFormat()) -> SalesCsv:
-    """Number the lines of whole files, given in scan order with their ``uri`` and ``block``.
+def from_text(text: DataFrame, folder: Folder, csv_format: CsvFormat = CsvFormat()) -> SalesCsv:
+    """Number the lines of whole files of a ``folder``, given in scan order.
 
     A task numbers the lines of its own block of a file. One summary row per block then tells
     what the file's header is and how many lines precede the block.
     """
-    scanned = (
-        text.select("uri", "block", _decoded("value", csv_format).alias("line"))
-        .where(r"ltrim(value) NOT IN ('', '\r')")
-        .withColumn("line_id", F.monotonically_increasing_id())
-    )
-    lines = materialize(
-        spread(scanned, F.expr(f"line_id div {_CHUNK_LINES}")).withColumn(
-            "line", F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
-        )
+    scanned = text.selectExpr(
+        "*",
+        "monotonically_increasing_id() AS scan_id",
+        r"if(ltrim(value) IN ('', '\r'), NULL, monotonically_increasing_id()) AS line_id",
     )
+    lines = stage(spread(scanned, F.expr(f"scan_id div {_CHUNK_LINES}")))
     in_file = Window.partitionBy("uri").orderBy("block")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     blocks = (
-        lines.groupBy("uri", "block")
+        lines.groupBy("uri", "block", "file_size")
         .agg(
-            F.count("*").alias("size"),
+            F.count("line_id").alias("size"),
+            F.sum(F.octet_length("value") + 1).alias("bytes"),
             F.min("line_id").alias("first_id"),
-            F.min_by("line", "line_id").alias("first_line"),
+            F.min_by("value", "line_id").alias("first_line"),
+            F.min_by(F.isnull("line_id"), "scan_id").alias("starts_blank"),
         )
         .select(
             "uri",
             "block",
             "first_id",
-            file_name("uri").alias("file_name"),
+            "size",
             (F.sum("size").over(in_file) - F.col("size")).alias("preceding"),
-            (F.sum("size").over(Window.partitionBy("uri")) - 1).alias("records"),
-            F.first("first_line").over(in_file).alias("header"),
+            (F.sum("size").over(whole_file) - 1).alias("records"),
+            F.first("first_line", ignorenulls=True).over(whole_file).alias("header"),
+            F.first("starts_blank").over(whole_file).alias("starts_blank"),
+            (F.col("file_size") - F.sum("bytes").over(whole_file)).alias("unseen_bytes"),
         )
     )
-    blocks = materialize(_with_positions(blocks, "header", csv_format).drop("header"))
-    numbered = lookup(lines, blocks, ["uri", "block"]).selectExpr(
-        "file_name", "positions", "preceding + line_id - first_id AS record_no", "line"
+    if not _is_utf8(csv_format):
+        blocks = _with_mark_restored(blocks)
+    blocks = _with_positions(blocks.withColumn("header", _line("header", csv_format)), "header", csv_format)
+    blocks = materialize(folder.named(blocks.drop("header", "starts_blank", "unseen_bytes")))
+
+    places = blocks.drop("records", "size")
+    numbered = lookup(lines, places, ["uri", "block"], counts=blocks.select("uri", "block", "size")).select(
+        "file_name",
+        "positions",
+        F.expr("preceding + line_id - first_id AS record_no"),
+        _line("value", csv_format).alias("line"),
+    )
+    headers = blocks.where("block = 0").selectExpr(
+        "file_name", "positions", "greatest(records, 0) AS records"
     )
-    headers = blocks.where("preceding = 0").select("file_name", "positions", "records")
     return SalesCsv(headers, numbered.where("record_no > 0"), csv_format)
+
+
+def _line(raw: str, csv_format: CsvFormat) -> Column:
+    raw = f"binary({raw})"
+    return _decoded(f"if(endswith({raw}, X'0D'), substr({raw}, 1, length({raw}) - 1), {raw})", csv_format)
+
+
+def _with_mark_restored(blocks: DataFrame) -> DataFrame:
+    """Put back before each header the byte order mark that Hadoop's line reader takes off any file.
+
+    It shows as three bytes that no line accounts for; two, if the last line has no line break.
+    """
+    marked = F.col("unseen_bytes").isin(2, 3) & ~F.col("uri").rlike(f"{COMPRESSED}$")
+    # On a blank first line, the mark alone is the header, and the next line is a record.
+    header = F.expr(f"string({_BYTE_ORDER_MARK} || binary(if(starts_blank, '', header)))")
+    return blocks.withColumns(
+        {
+            "header": F.when(marked, header).otherwise(F.col("header")),
+            "records": F.col("records") + (marked & F.col("starts_blank")).cast("int"),
+        }
+    )

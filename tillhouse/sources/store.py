@@ -4,16 +4,16 @@ Overwriting Parquet in place can leave new dimensions beside old facts when a jo
 always goes to new folders, ``<root>/<table>/<id>``, and a small JSON manifest, written last, says
 which folders make up each table. Readers follow the newest manifest in ``<root>/_manifests``.
 
-A store takes one writing application at a time. That application removes data that it wrote itself
-once it has been out of use for ``KEPT_VERSIONS`` changes, so a stream does not fill the disk. What
-earlier applications wrote is never removed.
+A store takes one writing application at a time. That application removes the data and manifests that
+it wrote itself once they have been out of use for a given number of changes, so a stream does not
+fill the disk. What earlier applications wrote is never removed.
 """
 
 from __future__ import annotations
 
 import json
 from collections import deque
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 from typing import NamedTuple
@@ -36,8 +36,14 @@ class _Table(NamedTuple):
     folders: list[str]
 
 
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def partition_of(folder: str) -> str:
+    """The name of the partition that a table's folder holds; empty if it is not partitioned."""
+    return folder.partition(f"/{_PARTITION}=")[2]
+
+
+def write_of(folder: str) -> str:
+    """The folder of the write that a table's folder is, or is a partition of."""
+    return folder.partition(f"/{_PARTITION}=")[0]
 
 
 class Tables:
@@ -63,12 +69,20 @@ class Tables:
             )
         return self._tables[name].folders
 
+    def partitions(self, name: str) -> set[str]:
+        """The partitions of a partitioned table."""
+        return set(map(partition_of, self.folders(name)))
+
+    def read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's folders."""
+        return self._scan(_Table(self._tables[name].schema, list(folders)))
+
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or only the given partitions of it."""
         folders = self.folders(name)
         if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        return self._scan(_Table(self._tables[name].schema, folders))
+            folders = [folder for folder in folders if partition_of(folder) in partitions]
+        return self.read_folders(name, folders)
 
     def _scan(self, table: _Table) -> DataFrame:
         schema = StructType.fromJson(table.schema)
@@ -92,28 +106,38 @@ class Change(Tables):
         """Make the table an empty one with the given columns."""
         self._tables[name] = _Table(StructType.fromDDL(schema).jsonValue(), [])
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Column | None = None) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Column | None = None, sort_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored.
 
-        ``partition_by`` computes the name of the sub-folder that a row goes to.
+        ``partition_by`` computes the name of the sub-folder that a row goes to, and ``sort_by`` orders
+        the rows of each of its files.
         """
-        return self._write(name, rows, [], partition_by)
+        return self.write(name, rows, [], partition_by, sort_by)
 
     def append(self, name: str, rows: DataFrame, partition_by: Column | None = None) -> DataFrame:
         """Add ``rows`` to the table, which need not exist yet, and return them as stored."""
-        return self._write(name, rows, self.folders(name) if name in self else [], partition_by)
+        return self.write(name, rows, self.folders(name) if name in self else [], partition_by)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: Column, partitions: Collection[str]
     ) -> DataFrame:
         """Put ``rows`` in place of the given partitions, leaving the others' files untouched."""
-        kept = [folder for folder in self.folders(name) if _partition_of(folder) not in partitions]
-        return self._write(name, rows, kept, partition_by)
-
-    def _write(
-        self, name: str, rows: DataFrame, kept: list[str], partition_by: Column | None
+        kept = [folder for folder in self.folders(name) if partition_of(folder) not in partitions]
+        return self.write(name, rows, kept, partition_by)
+
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        kept: list[str],
+        partition_by: Column | None = None,
+        sort_by: Sequence[str] = (),
+        label: str = "data",
     ) -> DataFrame:
-        target = files.OwnFolder(self.spark, f"{self.root}/{name}", "data")
+        """Make the table its ``kept`` folders and ``rows``, in a new one whose name starts with ``label``."""
+        target = files.OwnFolder(self.spark, f"{self.root}/{name}", label)
         folder, path = f"{name}/{target.name}", target.path
         self._made[folder] = target
         if partition_by is None:
@@ -122,7 +146,7 @@ class Change(Tables):
         else:
             # Rebalancing gives files of even size and splits a large partition over many tasks.
             placed = rows.withColumn(_PARTITION, partition_by).hint("rebalance", _PARTITION)
-            placed.write.partitionBy(_PARTITION).parquet(path)
+            placed.sortWithinPartitions(_PARTITION, *sort_by).write.partitionBy(_PARTITION).parquet(path)
             written = files.list_names(self.spark, path)
             added = [f"{folder}/{part}" for part in written if part.startswith(_PARTITION)]
         schema = rows.schema.jsonValue()
@@ -131,22 +155,25 @@ class Change(Tables):
 
 
 class TableStore(Tables):
-    """The tables under ``root`` as they stood when it was opened, plus its own later changes."""
+    """The tables under ``root`` as they stood when it was opened, plus its own later changes.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    What it replaces stays readable for ``kept_versions`` changes, which should outlast the slowest
+    reader; with ``None``, for good.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, kept_versions: int | None = KEPT_VERSIONS) -> None:
+        if kept_versions is not None and kept_versions < 1:
+            raise ValueError(f"at least the current version must be kept, got {kept_versions}")
         super().__init__(spark, files.qualified(spark, root), {})
         self.last_batch = -1
-        self._version = 0
+        self._version = self._newest_version()
         self._lock = Lock()
-        self._made: dict[str, files.OwnFolder] = {}
-        self._recently_used: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
-        folder = f"{self.root}/_manifests"
-        published = [name for name in files.list_names(spark, folder) if name.endswith(".json")]
-        if published:
-            manifest = json.loads(files.read_text(spark, f"{folder}/{published[-1]}"))
+        self._made: dict[str, files.OwnPath] = {}
+        self._recently_used: deque[set[str]] = deque(maxlen=kept_versions)
+        if self._version:
+            manifest = json.loads(files.read_text(spark, self._manifest(self._version)))
             self._tables = {name: _Table(**table) for name, table in manifest["tables"].items()}
             self.last_batch = manifest["last_batch"]
-            self._version = int(published[-1].removesuffix(".json"))
 
     @contextmanager
     def change(self, batch: int = -1) -> Iterator[Change]:
@@ -179,14 +206,17 @@ class TableStore(Tables):
         return [f"{self.root}/{folder}" for folder in present if folder not in used]
 
     def _used_folders(self) -> set[str]:
-        return {
-            folder.partition(f"/{_PARTITION}=")[0]
-            for table in self._tables.values()
-            for folder in table.folders
-        }
+        return {write_of(folder) for table in self._tables.values() for folder in table.folders}
+
+    def _manifest(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:012d}.json"
+
+    def _newest_version(self) -> int:
+        names = files.list_names(self.spark, f"{self.root}/_manifests")
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
     def _discard_own_old_data(self) -> None:
-        self._recently_used.append(self._used_folders())
+        self._recently_used.append({self._manifest(self._version), *self._used_folders()})
         for folder in set(self._made).difference(*self._recently_used):
             self._made.pop(folder).remove()
 
@@ -195,7 +225,9 @@ class TableStore(Tables):
             "last_batch": last_batch,
             "tables": {name: table._asdict() for name, table in tables.items()},
         }
-        path = f"{self.root}/_manifests/{self._version + 1:012d}.json"
-        files.create_whole(self.spark, path, json.dumps(manifest))
+        path = self._manifest(self._version + 1)
+        if self._newest_version() != self._version:
+            raise FileExistsError(f"another writer has published {path}")
+        self._made[path] = files.create_whole(self.spark, path, json.dumps(manifest))
         self._tables, self.last_batch = tables, last_batch
         self._version += 1

@@ -18,13 +18,14 @@ from tillhouse.operators.star import CUSTOMER, first_seen
 from tillhouse.operators.updates import drop_superseded, feed_sales
 from tillhouse.sources.store import Change, Tables, TableStore
 from tillhouse.streaming.invoices import first_deliveries
-from tillhouse.streaming.sink import KeyedTable, StreamJob
+from tillhouse.streaming.sink import StreamJob
+from tillhouse.streaming.tables import GrowingTable, KeyedTable
 
 REPORT = "revenue_by_country"
 # Revenue per invoice, version and customer. The history's rows have no received_at.
-ORDERS = "orders"
+ORDERS = GrowingTable("orders", looked_up_by="invoice_no")
 # Each customer's country, and the src_order of the feed line it is from; null for the history's.
-HOMES = KeyedTable("customer_countries", ["customer_id"])
+HOMES = KeyedTable("customer_countries", ["customer_id"], looked_up_by="customer_id")
 
 # Lines without an invoice number are never replaced, and only move with their customer.
 _SUBJECT = "coalesce('invoice ' || invoice_no, 'customer ' || customer_id) AS subject"
@@ -48,7 +49,7 @@ def _start_from(change: Change, history: DataFrame) -> None:
     no_line = F.lit(None).cast("struct<received_at: timestamp_ntz, line_id: bigint>")
     orders, homes = together(
         change.spark,
-        lambda: change.replace(ORDERS, _orders(undated)),
+        lambda: ORDERS.start_from(change, _orders(undated)),
         lambda: HOMES.upsert(change, first_seen(history, CUSTOMER).withColumn("src_order", no_line)),
     )
     change.replace(REPORT, _by_country(orders, homes))
@@ -57,11 +58,14 @@ def _start_from(change: Change, history: DataFrame) -> None:
 def _apply_updates(change: Change, batch: DataFrame) -> None:
     lines = stage(batch, change.spark)
     arrived, rehomed = together(
-        change.spark, lambda: change.append(ORDERS, _orders(lines)), lambda: _update_homes(change, lines)
+        change.spark, lambda: ORDERS.append(change, _orders(lines)), lambda: _update_homes(change, lines)
     )
-    stored = change.before.read(ORDERS)
-    moved = lookup(stored, rehomed.select("customer_id"), ["customer_id"], "semi")
-    affected = arrived.union(moved).selectExpr(_SUBJECT).distinct()
+    touched = arrived
+    if not rehomed.isEmpty():
+        # Only this rare case searches all the orders, since they are laid out by invoice.
+        moved = lookup(ORDERS.read(change.before), rehomed.select("customer_id"), ["customer_id"], "semi")
+        touched = arrived.union(stage(moved))
+    stored, affected = ORDERS.near(change.before, touched), touched.selectExpr(_SUBJECT).distinct()
     before = stage(lookup(stored.selectExpr("*", _SUBJECT), affected, ["subject"], "semi").drop("subject"))
 
     after = before.union(arrived)

@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.cluster.concurrency import together
 from tillhouse.operators.cleaning import clean_records
 from tillhouse.operators.reports import revenue
 from tillhouse.operators.sales import LineSales
 from tillhouse.sources import sales_csv
+from tillhouse.sources.archive import Folder, warn_about_files
 from tillhouse.sources.sales_csv import CsvFormat
 from tillhouse.sources.store import Change, Tables, TableStore
+from tillhouse.sources.tables import local_table
 from tillhouse.streaming.sink import StreamJob
+from tillhouse.streaming.tables import GrowingTable
 
-CLEAN_LINES = "clean_lines"
+CLEAN_LINES = GrowingTable("clean_lines")
+REJECTED_FILES = GrowingTable(sales_csv.REJECTED_FILES)
+HIDDEN_FILES = GrowingTable("loaded_hidden_files")
 
 
 def load_arriving_files(
@@ -24,27 +30,43 @@ def load_arriving_files(
 ) -> StreamJob:
     """Append the sales of each new file to ``CLEAN_LINES``, once per file name.
 
-    Files must appear whole. One that lacks a required column is logged and adds nothing.
+    Files must appear whole. One that lacks a required column adds nothing; it is logged and listed in
+    ``REJECTED_FILES``, unless it has no line at all. Spark's stream does not see names that start with
+    ``_`` or ``.``, so such files are taken along with the next batch, or at the end of ``catch_up``.
     """
+    spark = store.spark
+
+    def overlooked(tables: Tables, delivered: Folder) -> list[str]:
+        if not delivered.hidden or HIDDEN_FILES.name not in tables:
+            return delivered.hidden
+        return sorted(set(delivered.hidden) - {name for (name,) in HIDDEN_FILES.read(tables).collect()})
 
     def load(change: Change, text: DataFrame) -> None:
-        csv = sales_csv.from_text(text, csv_format)
+        delivered = Folder(spark, folder)
+        if hidden := overlooked(change, delivered):
+            text = text.union(sales_csv.read_text(spark, [delivered.reveal(hidden)]))
+            HIDDEN_FILES.append(change, local_table(spark, [[name] for name in hidden], "file_name string"))
+        csv = sales_csv.from_text(text, delivered, csv_format)
         sales = clean_records(csv.records(), csv_format.time_layouts)
-        change.append(CLEAN_LINES, sales.drop("src_order"))
-        csv.report_rejected_files()
+        _, rejected = together(
+            spark,
+            lambda: CLEAN_LINES.append(change, sales.drop("src_order")),
+            lambda: REJECTED_FILES.append(change, csv.rejected_files()),
+        )
+        warn_about_files(rejected, sales_csv.LACKS_COLUMN)
 
-    text = sales_csv.stream_text(store.spark, folder, files_per_batch)
-    return StreamJob(text, store, load, "append")
+    text = sales_csv.stream_text(spark, folder, files_per_batch)
+    return StreamJob(text, store, load, "append", lambda: bool(overlooked(store, Folder(spark, folder))))
 
 
 def loaded_sales(tables: Tables) -> LineSales:
     """The sales loaded so far, ready for any report or mining job."""
-    return LineSales(tables.read(CLEAN_LINES).withColumn("src_order", F.struct("file_name", "record_no")))
+    return LineSales(CLEAN_LINES.read(tables).withColumn("src_order", F.struct("file_name", "record_no")))
 
 
 def loaded_files(tables: Tables) -> DataFrame:
     """Per loaded file: its stored lines, their revenue and their first and last date."""
-    return tables.read(CLEAN_LINES).groupBy("file_name").agg(
+    return CLEAN_LINES.read(tables).groupBy("file_name").agg(
         F.count("*").alias("line_count"),
         revenue(),
         F.min("full_date").alias("first_date"),

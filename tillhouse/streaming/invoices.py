@@ -5,42 +5,29 @@ A line may be redelivered at any later time, so the ids already seen are kept wi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import is_sale, line_revenue
 from tillhouse.operators.updates import ON_TIME_HOURS, route_lines
 from tillhouse.sources.store import Change, TableStore
-from tillhouse.streaming.sink import KeyedTable, StreamJob
+from tillhouse.streaming.sink import StreamJob
+from tillhouse.streaming.tables import GrowingTable, KeyedTable
 
-ROUTED_LINES = "routed_lines"
-VERSIONS = KeyedTable("invoice_versions", ["invoice_no", "received_at"])
+ROUTED_LINES = GrowingTable("routed_lines", partitioned_by="route")
+VERSIONS = KeyedTable("invoice_versions", ["invoice_no", "received_at"], looked_up_by="invoice_no")
 INVOICES = KeyedTable("invoices", ["invoice_no"])
 
 
 def first_deliveries(updates: DataFrame) -> DataFrame:
     """The stream of the feed without its redeliveries."""
-
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["line_id"], return_index=True)[1])
-
-    # A stream's de-duplication shuffles every row, so all copies of a line would meet in one task.
-    return updates.mapInArrow(drop_nearby_copies, updates.schema).dropDuplicates(["line_id"])
+    return updates.dropDuplicates(["line_id"])
 
 
 def route_updates(updates: DataFrame, store: TableStore, on_time_hours: int = ON_TIME_HOURS) -> StreamJob:
     """Store each line of the feed once in ``ROUTED_LINES``, in the partition of its route."""
-
-    def append(change: Change, lines: DataFrame) -> None:
-        change.append(ROUTED_LINES, lines, partition_by=F.col("route"))
-
     routed = route_lines(first_deliveries(updates), on_time_hours)
-    return StreamJob(routed, store, append, "append")
+    return StreamJob(routed, store, ROUTED_LINES.append, "append")
 
 
 def track_invoices(updates: DataFrame, store: TableStore) -> StreamJob:

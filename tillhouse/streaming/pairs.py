@@ -20,17 +20,18 @@ from tillhouse.functions.exact import ratio, ratio_at_least, wide
 from tillhouse.operators.cleaning import valid_sales
 from tillhouse.operators.itemsets import MIN_SUPPORT
 from tillhouse.sources.store import Change, TableStore
-from tillhouse.streaming.sink import StreamJob, SummedTable
+from tillhouse.streaming.sink import StreamJob
+from tillhouse.streaming.tables import GrowingTable, SummedTable
 
 PAIRS = "product_pairs"
-CONTENTS = "basket_contents"
+CONTENTS = GrowingTable("basket_contents", looked_up_by="invoice_no")
 BASKET_COUNT = "basket_count"
 CODES = SummedTable("code_counts", ["stock_code"])
 FREQUENT_CODES = "frequent_codes"
 PAIR_COUNTS = "pair_counts"
 
 _STATE = {
-    CONTENTS: "invoice_no string, stock_code string",
+    CONTENTS.name: "invoice_no string, stock_code string",
     BASKET_COUNT: "baskets bigint",
     FREQUENT_CODES: "stock_code string, holders bigint, baskets bigint",
     PAIR_COUNTS: "code_a string, code_b string, freq bigint",
@@ -39,7 +40,7 @@ _STATE = {
 
 def track_pairs(lines: DataFrame, store: TableStore, min_support: float = MIN_SUPPORT) -> StreamJob:
     """Keep in ``PAIRS`` the pairs of codes that at least ``min_support`` of the baskets hold."""
-    if CONTENTS not in store:
+    if CONTENTS.name not in store:
         with store.change() as change:
             for name, schema in _STATE.items():
                 change.clear(name, schema)
@@ -50,11 +51,11 @@ def track_pairs(lines: DataFrame, store: TableStore, min_support: float = MIN_SU
 def _apply(min_support: float, change: Change, batch: DataFrame) -> None:
     delivered = stage(batch.distinct(), change.spark)
     invoices = delivered.select("invoice_no").distinct()
-    continued = stage(lookup(change.read(CONTENTS), invoices, ["invoice_no"], "semi"))
+    continued = stage(CONTENTS.read(change, among=invoices))
     arrived = delivered.join(continued, delivered.columns, "anti")
     arrived, *_ = together(
         change.spark,
-        partial(change.append, CONTENTS, arrived),
+        partial(CONTENTS.append, change, arrived),
         partial(CODES.add, change, arrived.selectExpr("stock_code", "1 AS holders")),
         partial(_count_baskets, change, invoices, continued),
     )
@@ -79,7 +80,7 @@ def _changed_baskets(change: Change, arrived: DataFrame, continued: DataFrame) -
     codes = pin(compared.selectExpr("stock_code", "counted IS NULL AS fresh")).rows
     known = lookup(continued, codes, ["stock_code"])
     if not codes.where("fresh").isEmpty():
-        history = lookup(change.before.read(CONTENTS), codes, ["stock_code"])
+        history = lookup(CONTENTS.read(change.before), codes, ["stock_code"])
         revisited = history.where("fresh").select("invoice_no").distinct()
         known = known.union(lookup(history, revisited, ["invoice_no"], "semi")).distinct()
     return known.union(lookup(arrived, codes, ["stock_code"]).withColumn("fresh", F.lit(True)))

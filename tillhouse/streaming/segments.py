@@ -13,18 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cluster.concurrency import together
-from tillhouse.cluster.scratch import stage
+from tillhouse.cluster.scratch import cached
 from tillhouse.operators import segments
-from tillhouse.operators.kmeans import seed_centres, settle_centres
+from tillhouse.operators.kmeans import settle_centres
 from tillhouse.operators.rfm import METRICS, with_recency
 from tillhouse.operators.scaling import Scaler
+from tillhouse.operators.seeding import seed_centres
 from tillhouse.operators.segments import FEATURES, SEGMENT_NAMES
 from tillhouse.sources.store import Change, TableStore
 from tillhouse.sources.tables import local_table
 from tillhouse.streaming.sink import StreamJob
+from tillhouse.streaming.tables import KeyedTable
 from tillhouse.streaming.totals import CUSTOMERS, customer_totals
 
-SEGMENTS = "customer_segments"
+# Each customer's cluster and label, the label before that, and the batch in which they last changed.
+LABELS = KeyedTable("customer_labels", ["customer_id"])
 CENTRES = "segment_centres"
 _CENTRE_SCHEMA = "cluster int, recency_days double, frequency double, monetary double"
 _K = len(SEGMENT_NAMES)
@@ -33,14 +36,17 @@ _K = len(SEGMENT_NAMES)
 def adapt_segments(
     lines: DataFrame, labels: DataFrame, store: TableStore, steps: int = 3, seed: int = 42
 ) -> StreamJob:
-    """Keep ``CENTRES``, and every customer's old and new label in ``SEGMENTS``, current.
+    """Keep ``CENTRES`` and ``LABELS`` current; a batch writes only the labels that it changes.
 
     The centres start at the means of the customers in ``labels``, and take ``steps`` per batch.
     """
 
     def adapt(change: Change, changed: DataFrame) -> None:
         CUSTOMERS.upsert(change, changed)
-        metrics = with_recency(stage(CUSTOMERS.read(change))).select("customer_id", *METRICS)
+        with cached(CUSTOMERS.read(change)) as customers:
+            relabel(change, with_recency(customers).select("customer_id", *METRICS))
+
+    def relabel(change: Change, metrics: DataFrame) -> None:
         scaler = Scaler.fit(metrics, METRICS)
         points = scaler.standardize(metrics, FEATURES)
         start = {_K: _starting_centres(change, scaler, points, labels, seed)}
@@ -51,14 +57,34 @@ def adapt_segments(
             change.replace(CENTRES, local_table(change.spark, rows, _CENTRE_SCHEMA).coalesce(1))
 
         def store_labels() -> None:
-            placed = segments.place_in_segments(points, model).drop(*FEATURES)
-            change.replace(SEGMENTS, segments.with_labels(placed, labels, "left", "previous_label"))
+            LABELS.upsert(change, _moves(change, segments.place_in_segments(points, model), labels))
 
         together(change.spark, store_centres, store_labels)
 
     return StreamJob(customer_totals(lines), store, adapt, "update")
 
 
+def current_segments(store: TableStore) -> DataFrame:
+    """Every customer's metrics, cluster and label, and their ``previous_label`` before the last batch.
+
+    For a customer who was new in that batch, it is the label that the stream was given for them.
+    """
+    before = F.expr(f"if(moved_in = {store.last_batch}, previous_label, segment_label) AS previous_label")
+    labelled = with_recency(CUSTOMERS.read(store)).join(LABELS.read(store), "customer_id")
+    return labelled.select("customer_id", *METRICS, "cluster", "segment_label", before)
+
+
+def _moves(change: Change, placed: DataFrame, labels: DataFrame) -> DataFrame:
+    """The customers who are new, or whose cluster or label is not the stored one."""
+    placed = placed.select("customer_id", "cluster", "segment_label")
+    known = LABELS.read(change).select(*placed.columns) if LABELS.name in change else placed.limit(0)
+    compared = placed.join(known.toDF("customer_id", "old_cluster", "old_label"), "customer_id", "left")
+    moved = compared.where("NOT (cluster <=> old_cluster AND segment_label <=> old_label)")
+    return segments.with_labels(moved, labels, "left", "given_label").selectExpr(
+        *placed.columns, "coalesce(old_label, given_label) AS previous_label", f"{change.batch}L AS moved_in"
+    )
+
+
 def _starting_centres(
     change: Change, scaler: Scaler, points: DataFrame, labels: DataFrame, seed: int
 ) -> np.ndarray:
@@ -68,5 +94,5 @@ def _starting_centres(
         if len(stored) == _K:
             return scaler.scaled(np.array(stored)[:, 1:])
     named = labels.where(F.col("segment_label").isin(*SEGMENT_NAMES))
-    _, means = segments.label_centres(points, named)
+    _, means = segments.inline_centres(segments.label_means(points, named))
     return means if len(means) == _K else seed_centres(points, FEATURES, [_K], seed)[_K]

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.cluster.distribution import lookup
 from tillhouse.cluster.scratch import scratch_scope
-from tillhouse.operators.ordering import top_n_per_group
-from tillhouse.sources.store import Change, Tables, TableStore
+from tillhouse.sources.store import Change, TableStore
 
-MOST_FOLDERS = 16
+# No line is ever too late, so state only grows. These keep it off the heap, unless the session has chosen.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -30,20 +34,32 @@ class StreamJob:
     store: TableStore
     apply: Callable[[Change, DataFrame], object]
     output_mode: str
+    #: Whether ``apply`` has work even if the stream brings no rows.
+    has_other_input: Callable[[], bool] = lambda: False
 
     def start(self, interval: str) -> StreamingQuery:
         """Start or resume the job, with a batch every ``interval``, such as ``"1 minute"``."""
-        return self._writer().trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
     def catch_up(self) -> None:
         """Work off all that has arrived, then stop. The tables exist afterwards, if only empty."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
-        if self.store.last_batch < 0:
+        self._start(availableNow=True).awaitTermination()
+        if self.store.last_batch < 0 or self.has_other_input():
             self._commit(self.store.spark.createDataFrame([], self.stream.schema).limit(0), -1)
 
-    def _writer(self) -> DataStreamWriter:
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
-        return writer.option("checkpointLocation", f"{self.store.root}/_checkpoint")
+        settings = self.stream.sparkSession.conf
+        # A query copies the settings as it starts, so the session is left as it was.
+        with _starting:
+            added = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+            try:
+                for name in added:
+                    settings.set(name, STATE_SETTINGS[name])
+                return writer.trigger(**trigger).start(checkpointLocation=f"{self.store.root}/_checkpoint")
+            finally:
+                for name in added:
+                    settings.unset(name)
 
     def _apply_once(self, batch: DataFrame, number: int) -> None:
         if number > self.store.last_batch:
@@ -55,58 +71,3 @@ class StreamJob:
     def _commit(self, batch: DataFrame, number: int) -> None:
         with scratch_scope(), self.store.change(number) as change:
             self.apply(change, batch)
-
-
-@dataclass(frozen=True)
-class _BatchedTable(ABC):
-    """A stored table with one row per key, to which a batch writes only what it changes.
-
-    Reading merges the batches' rows. Every so many batches the merged rows are written out as a
-    whole, which keeps reading cheap.
-    """
-
-    name: str
-    key: Sequence[str]
-
-    def read(self, tables: Tables, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key columns match one of the distinct rows of ``among``."""
-        return self._current(tables, among).drop("batch_no")
-
-    @abstractmethod
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        """One row per key, from the rows of several batches."""
-
-    def _current(self, tables: Tables, among: DataFrame | None = None) -> DataFrame:
-        rows = tables.read(self.name)
-        if among is not None:
-            rows = lookup(rows, among, among.columns, "semi")
-        return self._merge(rows) if len(tables.folders(self.name)) > 1 else rows
-
-    def _write(self, change: Change, rows: DataFrame) -> DataFrame:
-        if self.name in change and len(change.folders(self.name)) >= MOST_FOLDERS:
-            change.replace(self.name, self._current(change))
-        return change.append(self.name, rows)
-
-
-class KeyedTable(_BatchedTable):
-    """A table in which a key's row from the latest batch counts."""
-
-    def upsert(self, change: Change, rows: DataFrame) -> DataFrame:
-        """Insert or replace rows, at most one per key, and return them as stored."""
-        stamped = rows.withColumn("batch_no", F.lit(change.batch).cast("bigint"))
-        return self._write(change, stamped).drop("batch_no")
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return top_n_per_group(rows, self.key, [F.desc("batch_no")], 1).drop("rank")
-
-
-class SummedTable(_BatchedTable):
-    """A table of totals, in which a key's rows from all batches add up."""
-
-    def add(self, change: Change, amounts: DataFrame) -> None:
-        """Add amounts, any number per key, to the totals."""
-        self._write(change, self._merge(amounts))
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in rows.columns if name not in self.key]
-        return rows.groupBy(*self.key).agg(*sums)

@@ -17,7 +17,8 @@ from tillhouse.operators.rfm import METRICS, with_recency
 from tillhouse.operators.sales import CUSTOMER_TOTALS
 from tillhouse.operators.star import Total
 from tillhouse.sources.store import Change, Tables, TableStore
-from tillhouse.streaming.sink import KeyedTable, StreamJob, SummedTable
+from tillhouse.streaming.sink import StreamJob
+from tillhouse.streaming.tables import KeyedTable, SummedTable
 
 DAYS = KeyedTable("daily_revenue", ["full_date"])
 CUSTOMERS = KeyedTable("customer_totals", ["customer_id"])
