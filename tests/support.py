@@ -1,10 +1,12 @@
 """Builders for small inputs, and comparisons of results."""
 
 import math
+from collections import namedtuple
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,8 @@ from tillhouse.operators.cleaning import valid_sales
 from tillhouse.operators.sales import LineSales
 from tillhouse.sources.tables import SCHEMAS
 
+Work = namedtuple("Work", "read shuffled")
+
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 
 _LINE_TYPES = {
@@ -117,6 +121,23 @@ def recorded_plans(spark):
     plans += [run.get().physicalPlanDescription() for run in runs if run.isDefined()]
 
 
+def work_of(spark, action):
+    """How many rows an action reads from files, and how many it writes to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {
+        stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds
+    }
+    stages = [history.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    return Work(sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages))
+
+
 def rows_of(result):
     return [tuple(row) for row in result.collect()]
 

@@ -4,24 +4,30 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import assert_same_rows, basket_lines, rows_of, run_sql, sales_of, write_tables
+from tests.support import assert_same_rows, basket_lines, rows_of, run_sql, sales_of, work_of, write_tables
+from tillhouse.cluster.scratch import stage
 from tillhouse.operators import affinity
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.cooccurrence import StandIns, shared_baskets
+from tillhouse.operators.cooccurrence import shared_baskets
+from tillhouse.operators.large_baskets import Connecting, Strongest
 from tillhouse.queries import baskets_sql
 from tillhouse.sources.tables import local_table
 
 
+def holders_of(contents):
+    return stage(contents.groupBy("item_id").count().toDF("item_id", "holders"))
+
+
 def mixed_baskets(seed, large):
     """Many small baskets, and some large ones that overlap in items which sell nowhere else."""
     chance = random.Random(seed)
     names = [f"ITEM {number}" for number in range(150)]
     small = [chance.sample(names[start : start + 4], 2) for start in chance.choices(range(0, 90, 3), k=500)]
-    sizes = chance.choices(range(13, 90 if large < 10 else 19), k=large)
+    sizes = chance.choices(range(13, 90 if large <= 20 else 19), k=large)
     return small + [chance.sample(names[60:], size) for size in sizes]
 
 
-@pytest.mark.parametrize("large, tile_size", [(9, 8), (9, 25), (80, 8), (80, 12)])
+@pytest.mark.parametrize("large, tile_size", [(9, 8), (9, 25), (20, 8), (80, 8), (80, 12)])
 @pytest.mark.parametrize(
     "operator, sql",
     [
@@ -35,22 +41,34 @@ def test_large_baskets_give_the_same_as_counting_all_pairs(spark, tmp_path, oper
     assert_same_rows(operator(sales_of(spark, lines), tile_size=tile_size), expected)
 
 
-def test_slow_sellers_are_counted_exactly_in_baskets_cut_into_tiles(spark):
+def test_slow_sellers_are_counted_exactly_in_many_large_baskets(spark):
     chance = random.Random(0)
     baskets = [chance.sample(range(start, start + 16), 13) for start in range(0, 600, 4)]
     rows = [(str(number), item) for number, basket in enumerate(baskets) for item in basket]
     contents = local_table(spark, rows, "invoice_no string, item_id bigint")
-    everyone = StandIns(contents.select("item_id").distinct(), ["item_id"], 16)
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     expected = [(*pair, count) for pair, count in counts.items() if count >= 3]
-    assert_same_rows(shared_baskets(contents, 3, everyone, tile_size=8), expected)
+    assert_same_rows(shared_baskets(contents, holders_of(contents), 3, Strongest(16), tile_size=8), expected)
 
 
 def test_invoices_that_list_a_whole_catalogue_are_not_paired_off(spark):
     size = 50_000
     contents = spark.range(3 * size).selectExpr("string(id % 3) AS invoice_no", "id div 3 AS item_id")
-    pairs = shared_baskets(contents, 2, StandIns(spark.range(size).toDF("item_id"), ["item_id"], 1))
-    assert rows_of(pairs.groupBy("low", "freq").count()) == [(0, 3, size - 1)]
+    pairs = stage(shared_baskets(contents, holders_of(contents), 2, Strongest(1)))
+    assert rows_of(pairs.where("low = 0").groupBy("low", "freq").count()) == [(0, 3, size - 1)]
+    assert pairs.count() < 20 * size
+
+
+@pytest.mark.parametrize("selection", [Strongest(5), Connecting(10**6, 0.3, 5)])
+def test_twice_the_catalogue_in_overlapping_baskets_shuffles_about_twice_the_rows(spark, selection):
+    def shuffled(size):
+        grid = spark.range(80 * size).where("hash(id) % 2 = 0")
+        contents = stage(grid.selectExpr("string(id % 80) AS invoice_no", "id div 80 AS item_id"))
+        return work_of(
+            spark, lambda: shared_baskets(contents, holders_of(contents), 2, selection, 100).count()
+        )
+
+    assert shuffled(2000).shuffled < 2.3 * shuffled(1000).shuffled < 400_000
 
 
 @pytest.mark.parametrize("edges_per_block", [3, 10_000])

@@ -6,11 +6,11 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
-from tillhouse.cluster.distribution import lookup
-from tillhouse.cluster.scratch import materialize
-from tillhouse.operators.ordering import running_totals, top_n, with_ordinal
-from tillhouse.queries import revenue
+from tests.support import assert_same_rows, recorded_plans, rows_of, work_of
+from tillhouse.cluster.distribution import even_lookup, lookup
+from tillhouse.cluster.scratch import materialize, stage
+from tillhouse.operators.ordering import hash_sample, running_totals, top_n, with_ordinal, with_ranks
+from tillhouse.queries import baskets, revenue, warehouse
 
 
 def plan_of(result):
@@ -49,6 +49,41 @@ def test_running_totals_continue_across_ranges(wide_spark, partitions):
         sums = list(accumulate(amount for *_, amount in group))
         expected += [(*row, index + 1, sums[index], len(group), sums[-1]) for index, row in enumerate(group)]
     assert_same_rows(running_totals(materialize(table), ["place"], values, ["name"]), expected)
+    ranks = [(*row[:4], row[5]) for row in expected]
+    assert_same_rows(with_ranks(materialize(table), ["place"], "rank", ["name"]), ranks)
+
+
+def test_numbering_shuffles_its_rows_once(spark):
+    rows = materialize(spark.range(0, 50_000, 1, 4))
+    assert work_of(spark, lambda: with_ordinal(rows, [F.desc("id")], "number").toArrow()).shuffled < 50_100
+
+
+def test_a_sample_is_narrowed_by_a_threshold_and_still_exact(spark):
+    rows = spark.range(0, 200_000, 1, 20)
+    expected = rows_of(rows.orderBy(F.xxhash64(F.lit(42), "id")).limit(5000))
+    sample = hash_sample(rows, ["id"], 5000, 42, 200_000)
+    assert rows_of(sample) == expected
+    assert work_of(spark, lambda: stage(sample)).shuffled < 11_000
+    assert rows_of(hash_sample(rows, ["id"], 5000, 42, total=10**7)) == expected
+
+
+@pytest.mark.parametrize("join", [lookup, even_lookup])
+def test_gigabytes_of_names_that_compress_well_are_not_broadcast(spark, join):
+    names = stage(spark.range(300_000).selectExpr("id", "repeat('NAME ', 2000) AS description"))
+    assert "BroadcastHashJoin" in plan_of(spark.range(10**9).join(names, "id"))
+    assert "Broadcast" not in plan_of(join(spark.range(10**6), names, ["id"], "left"))
+    assert "Broadcast" in plan_of(join(spark.range(10**6), names.select("id"), ["id"], "left"))
+
+
+@pytest.mark.parametrize(
+    "query, scans",
+    [(revenue.revenue_by_country, 2), (baskets.build_baskets, 2), (warehouse.star_join, 4)],
+)
+def test_without_broadcasts_no_scan_runs_only_to_choose_salts(wide_spark, sample_dir, query, scans):
+    with recorded_plans(wide_spark) as plans:
+        query(wide_spark, sample_dir).toArrow()
+    assert sum("invoice_lines.parquet" in plan for plan in plans) == scans
+    assert not any("spark_grouping_id" in plan and "invoice_no" in plan for plan in plans)
 
 
 def test_numbers_and_salted_joins_survive_the_loss_of_all_shuffle_output(wide_spark):

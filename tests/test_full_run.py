@@ -7,10 +7,10 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, work_of
 from tillhouse import cli
 from tillhouse.operators import baskets, forecast, reports, rfm, star
-from tillhouse.plans import exports, mining, warehouse
+from tillhouse.plans import exports, full_run, mining, warehouse
 from tillhouse.plans.exports import ReportData
 from tillhouse.plans.full_run import run_all
 from tillhouse.sources.store import MissingTableError, TableStore
@@ -204,3 +204,36 @@ def test_questions_on_the_command_line(command):
 def test_asking_before_a_run_is_a_clear_error(spark, tmp_path, capsys):
     assert cli.main(["top", "products", "--output", str(tmp_path)]) == 1
     assert "no finished table" in capsys.readouterr().err
+
+
+def test_a_run_stores_how_it_went(tables):
+    assert rows_of(tables.read(full_run.LOAD_STATS)) == [(9, 5, 4, 5, 225, "2010-12-30 → 2011-01-07")]
+    assert tables.read(full_run.FORECAST_SUMMARY).first().slope_per_day == 4.5
+    assert [row.status for row in tables.read(full_run.REPORT_STATUSES).collect()] == ["ok"] * 7
+
+
+def test_a_run_takes_other_header_names_and_fails_with_a_report(spark, tmp_path, monkeypatch, capsys):
+    (tmp_path / "sales.csv").write_text(SALES_CSV.replace("UnitPrice", "Price = net"), "latin-1")
+    broken = exports.Dataset(lambda data: data.series().select("absent"))
+    monkeypatch.setitem(exports.CHART_DATASETS, "02_monthly_revenue", broken)
+    folders = ["--input", str(tmp_path / "sales.csv"), "--output", str(tmp_path / "out")]
+    assert cli.main(["run", *folders, "--header", "unit_price=Price = net"]) == 1
+    printed = capsys.readouterr()
+    assert '"fact_sales_line","row_count":9,"amount":225.0' in printed.out
+    assert "failed reports: 02_monthly_revenue" in printed.err
+
+
+def test_replaced_data_is_listed(command, tables):
+    (replaced,) = tables.folders(mining.FORECAST)
+    tables.replace(mining.FORECAST, tables.read(mining.FORECAST))
+    listed = {record["folder"].removeprefix(f"{tables.root}/") for record in command("unused")}
+    assert replaced in listed and listed.isdisjoint(tables.folders(mining.FORECAST))
+
+
+def test_a_date_filter_prunes_the_stored_facts(spark, tables, sales, capsys):
+    january = sales.lines.where("full_date >= '2011-01-01'")
+    january.explain("formatted")
+    assert "GreaterThanOrEqual(full_date,2011-01-01)" in capsys.readouterr().out
+    assert work_of(spark, january.collect).read == 4
+    period = warehouse.stored_sales(tables, first=date(2011, 1, 3)).lines
+    assert period.count() == 3 and all("=201101/" in path for path in period.inputFiles())

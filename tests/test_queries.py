@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import pytest
 
-from tests.support import assert_same_rows, line, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, line, recorded_plans, rows_of, run_sql, write_tables
 from tillhouse.queries import (
     baskets,
     baskets_sql,
@@ -146,9 +146,10 @@ def outcomes(request, spark, wide_spark, sample_dir, awkward_dir, tmp_path_facto
 
     def run(query, data):
         session, data_dir = setups[data]
-        result = query(session, data_dir)
-        rows = rows_of(result)
-        plan = result._jdf.queryExecution().executedPlan().toString()
+        with recorded_plans(session) as plans:
+            result = query(session, data_dir)
+            rows = rows_of(result)
+        plan = "".join(plans)
         return Outcome(result.columns, rows, plan, STATEMENTS[query] and run_sql(data_dir, STATEMENTS[query]))
 
     items = [item for item in request.session.items if item.module is request.module]
@@ -161,6 +162,7 @@ def outcomes(request, spark, wide_spark, sample_dir, awkward_dir, tmp_path_facto
 @pytest.mark.parametrize("case", CASES)
 def test_query_matches_its_sql_without_a_cross_join(case, outcomes):
     outcome = outcomes[case].result()
+    assert "Physical Plan" in outcome.plan
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in outcome.plan
     if outcome.expected:

@@ -112,8 +112,9 @@ def test_compared_profiles_are_those_of_settled_clusterings(spark, sample_dir):
         assert profile.within_ss.sum() + between == pytest.approx(points.size)
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_refinement_equals_plain_lloyd_iteration(request, spark, data):
+@pytest.mark.parametrize("data, most_inline", [("sample_dir", 256), ("awkward_dir", 256), ("awkward_dir", 0)])
+def test_refinement_equals_plain_lloyd_iteration(request, spark, monkeypatch, data, most_inline):
+    monkeypatch.setattr(segments, "MOST_INLINE_CENTRES", most_inline)
     data_dir = request.getfixturevalue(data)
     everyone = table_of(
         data_dir,
@@ -144,6 +145,29 @@ def test_a_customer_halfway_between_centres_takes_the_smaller_label(spark):
     assert_same_rows(segments.assign_unlabelled(metrics, labels), [("2", "Z", 1.5**0.5)])
 
 
+def test_ten_thousand_and_one_labels(spark):
+    size = 10_001
+    metrics = metrics_of(
+        spark, [(1, 1, 10 * n + 10) for n in range(size)] + [(1, 1, 12), (1, 1, 10 * size + 1)]
+    )
+    labels = frame(spark, "segment_labels", [(n, f"L{n}") for n in range(size)])
+    placed = segments.assign_unlabelled(metrics, labels).drop("distance")
+    assert_same_rows(placed, [(str(size), "L0"), (str(size + 1), f"L{size - 1}")])
+    names = segments.segment_names(size)
+    expected = [(str(n), f"L{n}", names[-1 - n]) for n in range(size)]
+    expected += [(str(size), None, names[-1]), (str(size + 1), None, names[0])]
+    assert_same_rows(segments.refine_segments(metrics, labels), expected)
+
+
+def test_a_lone_outlier_is_seeded_and_no_tolerance_settles_everyone(spark):
+    chance = random.Random(4)
+    points = [(chance.randrange(700), chance.randrange(9), chance.randrange(99)) for _ in range(3000)]
+    table = segments.cluster_customers(metrics_of(spark, [*points, (1, 1, 10**7)]), 3, tolerance=0).toPandas()
+    means = np.array([z_scores(table)[table.cluster == cluster].mean(axis=0) for cluster in range(3)])
+    assert (nearest(z_scores(table), means) == table.cluster).all()
+    assert table[table.segment_label == NAMES[0]].customer_id.tolist() == ["3000"]
+
+
 def test_any_number_of_centres(spark):
     points = spark.range(200).selectExpr("double(id) AS x")
     assigned = kmeans.assign(points, ["x"], {0: np.arange(0.0, 200.0, 2).reshape(-1, 1)})

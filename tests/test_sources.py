@@ -9,12 +9,16 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.awkward_data import awkward_rows
-from tests.support import HEADER, assert_same_rows, frame, rows_of
+from tests.support import HEADER, assert_same_rows, frame, rows_of, write_tables
+from tillhouse.cluster import files
 from tillhouse.operators import cleaning
+from tillhouse.queries import baskets, ingest
 from tillhouse.sources import rule_json, sales_csv
-from tillhouse.sources.archive import restore_files
+from tillhouse.sources.archive import restore_files, warn_about_files
 from tillhouse.sources.sales_csv import HEADER_COLUMNS, CsvFormat
+from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import local_table
+from tillhouse.streaming import csv_files
 
 
 def records_of(spark, *lines):
@@ -30,8 +34,7 @@ def test_values_lose_their_quoting_and_nothing_else(spark):
     ]
 
 
-def test_a_file_cut_into_many_blocks_is_numbered_as_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sales_csv, "WHOLE_FILE_BYTES", 1000)
+def test_a_file_cut_into_many_blocks_is_numbered_as_one(spark, tmp_path):
     lines = [f"{number},A,MUG,1,2024-01-01,1,1,UK" + "\r\n" * (1 + number % 3) for number in range(1, 301)]
     (tmp_path / "big.csv").write_bytes(("\n" * 1500 + HEADER + "\r\n" + "".join(lines)).encode())
     session = spark.newSession()
@@ -43,14 +46,70 @@ def test_a_file_cut_into_many_blocks_is_numbered_as_one(spark, tmp_path, monkeyp
     assert_same_rows(records.select("record_no", "invoice_no"), [(n, str(n)) for n in range(1, 301)])
 
 
-def test_files_read_the_same_whole_or_in_blocks(spark, monkeypatch):
+def test_files_read_the_same_whole_or_in_blocks(spark):
     archive = frame(spark, "export_files", awkward_rows()["export_files"])
-    monkeypatch.setattr(sales_csv, "WHOLE_FILE_BYTES", len(HEADER))
     whole, mixed = sales_csv.from_archive(archive), sales_csv.from_folder(spark, restore_files(archive))
     assert_same_rows(mixed.records(), rows_of(whole.records()))
     assert_same_rows(mixed.files(), rows_of(whole.files()))
 
 
+@pytest.mark.parametrize("encoding, accepted", [("ISO-8859-1", 5), ("UTF-8", 8)])
+def test_the_same_bytes_give_the_same_answer_on_every_path(spark, store, tmp_path, encoding, accepted):
+    mark, record = b"\xef\xbb\xbf", b"1,A,MUG,1,2024-01-01,1,1,UK"
+    body = b"\r\n".join([HEADER.encode(), record, b" ", mark + record, record])
+    archive = [(name, body) for name in ("plain.csv", "plain.txt", "語" * 80 + ".csv", "_march.csv", ".april")]
+    archive += [
+        ("marked.csv", mark + body), ("marked.txt", mark + body + b"\n"), ("late", mark + b"\n" + body)
+    ]
+    archive += [("twice", 2 * mark + body), ("mark only", mark), ("_empty.csv", b""), ("blank.csv", b"\n \n")]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, content in [*archive, ("_SUCCESS", b"")]:
+        (landing / name).write_bytes(content)
+
+    layout, table, in_blocks = CsvFormat(encoding), frame(spark, "export_files", archive), spark.newSession()
+    in_blocks.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    expected = sales_csv.from_archive(table, layout)
+    assert expected.records().count() == 3 * accepted
+    for session, folder in [(spark, str(landing)), (in_blocks, str(landing)), (spark, restore_files(table))]:
+        found = sales_csv.from_folder(session, folder, layout)
+        assert_same_rows(found.records(), rows_of(expected.records()))
+        assert_same_rows(found.files(), rows_of(expected.files()))
+
+    for _ in range(2):
+        csv_files.load_arriving_files(str(landing), store, layout).catch_up()
+    sales = cleaning.clean_records(expected.records()).drop("src_order")
+    assert_same_rows(csv_files.CLEAN_LINES.read(store), rows_of(sales))
+    with_lines = expected.rejected_files().where("file_name NOT IN ('mark only', '_empty.csv')")
+    assert_same_rows(csv_files.REJECTED_FILES.read(store), rows_of(with_lines))
+
+
+def test_records_and_rejections_come_from_one_reading(spark, tmp_path):
+    (tmp_path / "good.csv").write_text(f"{HEADER}\n1,A")
+    (tmp_path / "bad.csv").write_text("no header")
+    csv = sales_csv.from_folder(spark, str(tmp_path))
+    for path in tmp_path.iterdir():
+        path.write_text("")
+    assert (csv.records().count(), csv.rejected_files().count()) == (1, 1)
+
+
+@pytest.mark.parametrize(
+    "query, table, stored",
+    [
+        (ingest.read_sales_csv, "export_files", sales_csv.REJECTED_FILES),
+        (baskets.read_stored_rules, "rule_files", rule_json.UNREADABLE_FILES),
+    ],
+)
+def test_every_bad_file_is_named(spark, tmp_path, caplog, query, table, stored):
+    names = [f"bad {number}.csv" for number in range(60)]
+    data_dir = write_tables(tmp_path, **{table: [(name, "made up") for name in names]})
+    assert query(spark, data_dir, output_dir=str(tmp_path / "out")).isEmpty()
+    assert {
+        row.file_name for row in TableStore(spark, str(tmp_path / "out")).read(stored).collect()
+    } == set(names)
+    assert all(name in caplog.text for name in names)
+
+
 def test_a_compressed_file_is_unpacked(spark, tmp_path):
     (tmp_path / "f.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n1,A,É".encode("latin-1")))
     records = sales_csv.from_folder(spark, str(tmp_path)).records()
@@ -69,7 +128,7 @@ def test_files_that_lack_a_column_are_reported(spark, tmp_path, caplog):
     (tmp_path / "lower.csv").write_text(HEADER.replace("Country", "country") + "\n1,A,B,1,2024-01-01,1,1,UK")
     (tmp_path / "fine.csv").write_text(HEADER)
     csv = sales_csv.from_folder(spark, str(tmp_path))
-    csv.report_rejected_files()
+    warn_about_files(csv.rejected_files(), sales_csv.LACKS_COLUMN)
     assert_same_rows(csv.rejected_files(), [("empty.csv", HEADER.split(",")), ("lower.csv", ["Country"])])
     assert "2 file(s) skipped for lack of a required column: empty.csv, lower.csv" in caplog.text
     assert csv.records().isEmpty()
@@ -132,17 +191,32 @@ def test_rules_read_back_as_written(spark, tmp_path):
     assert json.loads(path.read_text()) == []
 
 
+def test_a_stop_leaves_the_published_rules_as_they_were(spark, tmp_path, monkeypatch):
+    def stop_halfway(session, path, text):
+        write(session, path, text[:1])
+        raise InterruptedError
+
+    path, write = tmp_path / "rules.json", files._draft
+    path.write_text('[{"lift": 2}]')
+    monkeypatch.setattr(files, "_draft", stop_halfway)
+    schema = "rank int, " + ", ".join(map(" ".join, rule_json.RULE_FIELDS.items()))
+    with pytest.raises(InterruptedError):
+        rule_json.write_rules(local_table(spark, [], schema), str(path))
+    assert json.loads(path.read_text()) == [{"lift": 2}]
+
+
 def test_unreadable_rule_files_give_no_rows_and_are_named(spark, tmp_path, caplog):
     # The broken files are made up for the test.
     broken = ['[{"lift": 1}, {"lift"', '[{"lift": 1}', '{"lift": 1}', "[{'lift': 1}]", "[] []", "null", ""]
+    broken += ['[{"lift": 1}],"x":1', '[{"lift": 1}],"complete":true}', '[{"lift": 1}]]']
     for number, content in enumerate(broken):
         (tmp_path / f"{number}.json").write_text(content)
     (tmp_path / "fine.json").write_text("\n[]\n")
-    files = rule_json.read_files(spark, str(tmp_path))
-    rule_json.report_unreadable_files(files)
-    assert rule_json.parse_rules(files).isEmpty()
+    contents = rule_json.read_files(spark, str(tmp_path))
+    warn_about_files(rule_json.unreadable_files(contents), rule_json.NO_ARRAY)
+    assert rule_json.parse_rules(contents).isEmpty()
     names = ", ".join(f"{number}.json" for number in range(len(broken)))
-    assert f"7 file(s) skipped as no complete JSON array: {names}" in caplog.messages
+    assert f"10 file(s) skipped as no complete JSON array: {names}" in caplog.messages
 
 
 def test_a_missing_rule_file_is_an_error(spark, tmp_path):

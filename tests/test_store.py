@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import recorded_plans
 from tillhouse.cluster import files, scratch
 from tillhouse.cluster.concurrency import together
 from tillhouse.sources.store import MissingTableError, TableStore
@@ -36,16 +37,18 @@ def test_a_reader_keeps_the_tables_that_it_opened(spark, store):
     assert store.unused_folders() == [f"{store.root}/{folder}" for folder in reader.folders("numbers")]
 
 
-def test_a_writer_clears_away_only_its_own_replaced_data(spark, store, monkeypatch):
+def test_a_writer_clears_away_only_its_own_replaced_data(spark, store):
     store.replace("numbers", spark.range(1))
     (from_earlier_run,) = store.folders("numbers")
-    monkeypatch.setattr("tillhouse.sources.store.KEPT_VERSIONS", 2)
-    writer = TableStore(spark, store.root)
+    writer = TableStore(spark, store.root, kept_versions=2)
     writer.replace("steady", spark.range(9))
     *_, previous, current = (writer.replace("numbers", spark.range(size)) for size in (2, 3, 4))
     assert (previous.count(), current.count(), writer.read("steady").count()) == (3, 4, 9)
     assert len(writer.unused_folders()) == 2
     assert f"{store.root}/{from_earlier_run}" in writer.unused_folders()
+    assert len(files.list_names(spark, f"{store.root}/_manifests")) == 3
+    with pytest.raises(FileExistsError):
+        store.replace("numbers", spark.range(1))
 
 
 def test_a_second_writer_is_refused(spark, store):
@@ -81,10 +84,12 @@ def test_a_scope_removes_only_its_own_scratch_folders(spark):
     assert ids(outside) == [0, 1]
 
 
-def test_a_result_too_long_to_pin_stays_whole(spark):
+def test_a_result_too_long_to_pin_is_computed_once_and_stays_whole(spark):
     size = scratch.MOST_PINNED_ROWS + 5
-    rows, count = scratch.pin(spark.range(size))
-    assert rows.inputFiles()
+    with recorded_plans(spark) as plans:
+        rows, count = scratch.pin(spark.range(size))
+    assert not rows.isLocal()
+    assert sum("Range (0" in plan for plan in plans) == 1
     assert count == size
     assert ids(rows) == list(range(size))
 

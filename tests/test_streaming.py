@@ -21,13 +21,15 @@ from tests.support import (
     update,
     write_tables,
 )
-from tillhouse.cluster import files
+from tillhouse.cluster import files, scratch
 from tillhouse.operators import reports
 from tillhouse.queries import ingest_sql, streams, streams_sql
 from tillhouse.queries.common import as_doubles
 from tillhouse.sources.store import TableStore
-from tillhouse.sources.tables import stream_table
-from tillhouse.streaming import countries, csv_files, pairs, segments, sink, totals
+from tillhouse.sources.tables import local_table, stream_table
+from tillhouse.streaming import countries, csv_files, pairs, segments, totals
+from tillhouse.streaming import tables as stream_tables
+from tillhouse.streaming.sink import StreamJob
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +76,7 @@ def crash(monkeypatch, run, after_publishing):
     ],
 )
 def test_batches_and_crashes_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, query, table, sql):
-    monkeypatch.setattr(sink, "MOST_FOLDERS", 3)
+    monkeypatch.setattr(stream_tables, "MOST_FOLDERS", 3)
     tables = awkward_rows()
     rows = tables[table]
     random.Random(0).shuffle(rows)
@@ -114,6 +116,41 @@ def test_each_arriving_file_is_loaded_once(spark, tmp_path, monkeypatch):
     assert_same_rows(as_doubles(reports.load_stats(sales)), run_sql(data_dir, ingest_sql.LOAD_WAREHOUSE)[1])
 
 
+def test_the_ready_made_file_stream_resumes_after_a_crash(spark, tmp_path, monkeypatch):
+    def run():
+        return streams.stream_load_export_files(spark, str(tmp_path), str(tmp_path / "output"))
+
+    archive = awkward_rows()["export_files"]
+    for delivered in (archive[:3], archive):
+        write_tables(tmp_path, export_files=delivered)
+        crash(monkeypatch, run, after_publishing=delivered is archive)
+        result = run()
+    assert_same_rows(result, run_sql(str(tmp_path), streams_sql.LOADED_FILES)[1])
+    assert TableStore(spark, str(tmp_path / "output")).last_batch == 1
+
+
+def test_forty_batches_leave_few_folders_no_scratch_and_a_table_that_can_be_skipped(spark, tmp_path):
+    def append(change, batch):
+        history.append(change, scratch.stage(scratch.materialize(batch.select("invoice_no"))))
+
+    history = stream_tables.GrowingTable("history", looked_up_by="invoice_no")
+    store = TableStore(spark, str(tmp_path / "store"), kept_versions=2)
+    for batch in range(40):
+        deliver(tmp_path, "invoice_lines", [line(str(10_000 + 100 * batch + number)) for number in range(5)])
+    scratch_before = files.list_names(spark, scratch.shared_folder(spark))
+    backlog = stream_table(spark, str(tmp_path), "invoice_lines", files_per_batch=1)
+    StreamJob(backlog, store, append, "append").catch_up()
+
+    assert store.last_batch == 39 and history.read(
+        store
+    ).distinct().count() == history.read(store).count() == 200
+    assert set(files.list_names(spark, scratch.shared_folder(spark))) <= set(scratch_before)
+    assert len(files.list_names(spark, f"{store.root}/history")) == 7
+    asked = local_table(spark, [["10003"], ["10004"]], "invoice_no string")
+    assert_same_rows(history.read(store, among=asked), rows_of(asked))
+    assert len(history.near(store, asked).inputFiles()) <= len(history.read(store).inputFiles()) / 4
+
+
 def test_a_running_stream_restates_a_day_after_each_batch(spark, store, tmp_path):
     deliver(tmp_path, "invoice_lines", [line(day="2024-06-01"), line(day="2020-01-01")])
     job = totals.track_daily_revenue(stream_table(spark, str(tmp_path), "invoice_lines"), store)
@@ -124,12 +161,13 @@ def test_a_running_stream_restates_a_day_after_each_batch(spark, store, tmp_path
         deliver(tmp_path, "invoice_lines", [line(day="2020-01-01", price="2")])
         running.processAllAvailable()
         assert (date(2020, 1, 1), 3, 2) in rows_of(totals.DAYS.read(store))
+        assert "rocksdbSstFileSize" in running.lastProgress.stateOperators[0].customMetrics
     finally:
         running.stop()
 
 
 def test_a_backlog_is_worked_off_in_batches_without_piling_up_folders(spark, store, tmp_path, monkeypatch):
-    monkeypatch.setattr(sink, "MOST_FOLDERS", 2)
+    monkeypatch.setattr(stream_tables, "MOST_FOLDERS", 2)
     for _ in range(5):
         deliver(tmp_path, "invoice_lines", [line(day="2024-01-07")])
     backlog = stream_table(spark, str(tmp_path), "invoice_lines", files_per_batch=1)
@@ -175,7 +213,7 @@ def test_centres_drift_and_customers_are_relabelled(spark, store, tmp_path):
     def after(lines):
         deliver(tmp_path, "invoice_lines", lines)
         segments.adapt_segments(stream_table(spark, str(tmp_path), "invoice_lines"), labels, store).catch_up()
-        current = store.read(segments.SEGMENTS).select("customer_id", "segment_label")
+        current = segments.current_segments(store).select("customer_id", "segment_label")
         return dict(rows_of(current)), sorted(rows_of(store.read(segments.CENTRES)))
 
     first, centres = after([row for n in range(20) for row in purchases(n, *habits[n % 4])])
@@ -184,3 +222,6 @@ def test_centres_drift_and_customers_are_relabelled(spark, store, tmp_path):
     second, drifted = after(purchases(3, -10, 45))
     assert second == {**first, "3": "Champions"}
     assert Counter(round(new[1] - old[1]) for old, new in zip(centres, drifted)) == {10: 3, 8: 1}
+    moved = segments.current_segments(store).where("segment_label != previous_label")
+    assert rows_of(moved.select("customer_id", "previous_label")) == [("3", "Lost")]
+    assert store.read(segments.LABELS.name).count() == 21
