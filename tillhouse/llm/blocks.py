@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -198,30 +198,32 @@ def _send(rows: DataFrame, sender: str, make: TableFunction, receiver: str, grou
     """
     fan_out = FAN_OUT
 
-    def hop(grouped: DataFrame, by: list[Column | str], content: TableFunction, relays: int) -> DataFrame:
-        def packed(group: pa.Table) -> pa.Table:
+    def hop(grouped: DataFrame, by: list[str], content: TableFunction, relays: int) -> DataFrame:
+        def packed(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
             table = content(group)
             target = table[receiver].to_numpy()
             if relays < groups:
                 target = (mix(target) % np.uint64(relays)).view(np.int64)
-            return _packets(table, target).rename_columns([receiver, "packet"])
+            # The route follows from the group's key alone, so a repeated task takes the same one.
+            origin = pa.scalar(hash(tuple(part.as_py() for part in key)))
+            return with_constant(_packets(table, receiver, target), "origin", origin)
 
-        return grouped.groupBy(*by).applyInArrow(packed, f"{receiver} bigint, packet binary")
+        return grouped.groupBy(*by).applyInArrow(packed, f"{receiver} bigint, packet binary, origin bigint")
 
     relays = fan_out
     packets = hop(rows, [sender], make, relays)
     while relays < groups:
-        packets = packets.withColumn("lane", F.pmod(F.xxhash64("packet"), F.lit(ceil(groups / relays))))
+        packets = packets.withColumn("lane", F.pmod(F.xxhash64("origin"), F.lit(ceil(groups / relays))))
         relays *= fan_out
         packets = hop(packets, [receiver, "lane"], _opened, relays)
     return packets
 
 
-def _packets(table: pa.Table, target: np.ndarray) -> pa.Table:
+def _packets(table: pa.Table, receiver: str, target: np.ndarray) -> pa.Table:
     order = np.argsort(target, kind="stable")
     table, runs = table.combine_chunks(), run_bounds(target[order])
     packets = [_packed(table.take(order[first:last])) for first, last in pairwise(runs)]
-    return pa.table({"target": target[order[runs[:-1]]], "packet": pa.array(packets, pa.binary())})
+    return pa.table({receiver: target[order[runs[:-1]]], "packet": pa.array(packets, pa.binary())})
 
 
 def _packed(table: pa.Table) -> bytes:
