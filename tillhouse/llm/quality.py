@@ -39,15 +39,17 @@ def grade_quality(
     of them and as many of all documents. The share of good texts is estimated from the scores of the
     whole corpus, in turns with the fit. A score depends on the whole text and on nothing else.
 
-    A null text, or one without words, scores 0. Every row with a trusted id counts as trusted, and a
-    null id never does. Without any trusted row nothing can be learned, and texts score 0.5. The rows'
-    statistics are written once; without ``keep_text``, their texts are left out.
+    A null text, or one without words, scores 0. Every row with a trusted id counts as trusted, a null
+    id never does, and a repeated row is learned from once. Without any trusted row nothing can be
+    learned, and texts score 0.5. The rows' statistics are written once; without ``keep_text``, their
+    texts are left out.
     """
     require_positive(sample_rows=sample_rows)
     carried = Carried(docs)
-    measured = on_all_cores(carried.rows).withColumn("statistics", map_texts(_listed, "array<double>", carried["text"]))
+    statistics = map_texts(_listed, "array<double>", carried["text"])
+    measured = on_all_cores(carried.rows).withColumn("statistics", statistics)
     measured = stage(measured if keep_text else measured.drop(carried.alias("text")))
-    unlabelled = measured.select(carried["doc_id"].alias("doc_id"), "statistics")
+    unlabelled = stage(measured.select(carried["doc_id"].alias("doc_id"), "statistics").distinct())
     known = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
     positives = stage(lookup(unlabelled, known, ["doc_id"], "semi"))
 
@@ -67,9 +69,7 @@ def _listed(texts: Texts) -> pa.Array:
 
 
 def _sample(rows: DataFrame, size: int, seed: int) -> np.ndarray:
-    # Numbered, each of many equal rows gets a draw of its own.
-    numbered = rows.withColumn("number", F.monotonically_increasing_id())
-    drawn = hash_sample(numbered, ["number"], size, seed, rows.count()).select("statistics").toArrow()
+    drawn = hash_sample(rows, rows.columns, size, seed, rows.count()).select("statistics").toArrow()
     return drawn["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, len(STATISTICS))
 
 
