@@ -45,11 +45,15 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their ``token_ids`` and ``n_tokens``, and the ``text`` that those decode to."""
+    """The documents with their ``token_ids`` and ``n_tokens``, and the ``text`` that those decode to.
+
+    A null text has no tokens and comes back empty.
+    """
     vocabulary, carried = bpe.Vocabulary.load(VOCABULARY_FILE), Carried(docs)
     encoded = bpe.encode(carried.revealing("text"), vocabulary).withColumn("ids", F.col("token_ids"))
     text, n_tokens = F.col("decoded").cast("string"), F.size("ids").cast("bigint")
-    return carried.restore(bpe.decode(encoded, vocabulary), {"text": text, "n_tokens": n_tokens, "token_ids": "ids"})
+    outputs = {"text": text, "n_tokens": n_tokens, "token_ids": "ids"}
+    return carried.restore(bpe.decode(encoded, vocabulary), outputs)
 
 
 STAGES = [
