@@ -27,10 +27,12 @@ _BYTE_CLASSES = [
 _IN_LINE = byte_class(rb"[^\n]")
 # Added to every denominator, so that a very short text has no extreme shares.
 _SMOOTHING = 4
+# Of a word, a line and a text. Lengths level off beyond these, so that none outweighs everything else.
+_USUAL_LENGTHS = (6, 30, 100)
 
 
 def text_statistics(texts: Texts) -> np.ndarray:
-    """A row of ``STATISTICS`` for each whole text: roots of shares, then logarithms of lengths."""
+    """A row of ``STATISTICS`` for each whole text: roots of shares, then lengths; all from 0 to 1."""
     words, lines = texts.words(NOT_SPACE), texts.words(_IN_LINE)
     size, n_words, n_lines = np.diff(texts.bounds), np.diff(words.bounds), np.diff(lines.bounds)
     text, (hashes, _), pairs = owners(words.bounds), words.hashes(), window_starts(words.bounds, 2)
@@ -45,9 +47,9 @@ def text_statistics(texts: Texts) -> np.ndarray:
         (_repeats(owners(lines.bounds), lines.hashes()[0], texts.size, np.add), n_lines),
     ]
     lengths = [in_words / np.maximum(n_words, 1), n_words / np.maximum(n_lines, 1), n_words]
-    return np.column_stack(
-        [*(np.sqrt(part / (whole + _SMOOTHING)) for part, whole in shares), *(np.log1p(lengths) / 10)]
-    )
+    roots = [np.sqrt(part / (whole + _SMOOTHING)) for part, whole in shares]
+    levelled = [length / (length + usual) / 2 for length, usual in zip(lengths, _USUAL_LENGTHS)]
+    return np.column_stack([*roots, *levelled])
 
 
 def _repeats(text: np.ndarray, hashes: np.ndarray, texts: int, combine: np.ufunc) -> np.ndarray:
