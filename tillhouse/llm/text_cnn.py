@@ -7,19 +7,22 @@ networks for sentence classification", 2014). So one passage decides, however lo
 
 from __future__ import annotations
 
+from io import BytesIO
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from tillhouse.llm.learning import Adam, sigmoid
-from tillhouse.llm.texts import ALPHANUMERIC, Texts, bounds_of, owners, ranges, run_bounds, run_starts
+from tillhouse.llm.texts import ALPHANUMERIC, Texts, bounds_of, owners, ranges, run_bounds
 
+_PARAMETERS = ("embeddings", "filters", "filter_bias", "weights", "bias")
 _PADDING = 0
 _WINDOWS_AT_ONCE = 4096
 # Among some hundred thousand words, chance alone puts one this many deviations above its usual count.
 _CHANCE_DEVIATIONS = 4.5
 _STRONGEST_START = 4
+_COMMON_WORD_TEXTS, _START_NOISE = 10, 0.03
 
 
 class Architecture(NamedTuple):
@@ -67,6 +70,19 @@ class TextCnn:
         self.weights = np.full(len(widths), 1 / len(widths), np.float32)
         self.bias = np.float32([-3])
 
+    def to_bytes(self) -> bytes:
+        """The learned parameters, compressed."""
+        packed = BytesIO()
+        np.savez_compressed(packed, **{name: getattr(self, name) for name in _PARAMETERS})
+        return packed.getvalue()
+
+    @classmethod
+    def from_bytes(cls, packed: bytes, shape: Architecture = Architecture()) -> TextCnn:
+        """A network of that shape with the parameters from ``to_bytes``."""
+        network = cls(shape)
+        vars(network).update(np.load(BytesIO(packed)))
+        return network
+
     def scores(self, texts: Texts) -> np.ndarray:
         """The probability of label 1 for each text. One without words gets that of the bias alone."""
         hashed = self.hashed(texts)
@@ -144,6 +160,9 @@ class TextCnn:
             holders[label, examples.words[:, first:last].ravel()] += 1
         usual, seen = labels.mean(), holders.sum(axis=0)
         excess = holders[1] - usual * seen - _CHANCE_DEVIATIONS * np.sqrt(seen * usual * (1 - usual))
+        # The noise lets the wider filters tell apart words that mean nothing on their own.
+        is_common = seen >= _COMMON_WORD_TEXTS
+        self.embeddings[is_common] = self._chance.normal(0, _START_NOISE, (is_common.sum(), self._shape.dimension))
         self.embeddings[:, 0] = _STRONGEST_START * np.maximum(excess, 0) / (seen + 1)
         self.filters[0] = 1
 
