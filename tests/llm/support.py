@@ -29,11 +29,15 @@ def odd_corpus(seed=0):
         parts = [prose(chance, chance.randrange(40)) for _ in range(3)] + chance.sample(passages, 2)
         parts.append(chance.choice(passages)[: chance.randrange(400)])
         texts.append(chance.choice([" ", "\n", " \t "]).join(chance.sample(parts, len(parts))))
-    texts += [None, "", " \r\n", "one", "a" * 3000, "ab " * 700, "é" * 150, "語" * 67, texts[0], texts[0].upper()]
+    texts += [
+        None, "", " \r\n", "one", "a" * 3000, "ab " * 700, "é" * 150, "語" * 67, texts[0], texts[0].upper()
+    ]
     texts += [texts[1].replace(" ", "\x0b"), prose(chance, 30_000, 10**6) + " " + passages[-1], "x\x00y\xa0z"]
     rows = list(zip(chance.sample(range(-20, 500), len(texts)), texts))
     lonely = prose(chance, 80)
-    return rows + [rows[5], (rows[6][0], texts[7]), (None, texts[8]), (None, None), (2**62, lonely), (2**62, lonely)]
+    return rows + [
+        rows[5], (rows[6][0], texts[7]), (None, texts[8]), (None, None), (2**62, lonely), (2**62, lonely)
+    ]
 
 
 def documents(spark, rows, partitions=3):
@@ -42,7 +46,9 @@ def documents(spark, rows, partitions=3):
 
 def with_clashing_columns(table):
     """The table with more columns of many types, under the names in ``CLASHING``."""
-    values = ["map('k', 1)", "timestamp'2024-03-10 02:30'", "named_struct('a', array(1.5))", "NULL", "'kept'", "7"]
+    values = [
+        "map('k', 1)", "timestamp'2024-03-10 02:30'", "named_struct('a', array(1.5))", "NULL", "'kept'", "7"
+    ]
     extra = [F.expr(values[place % len(values)]) for place in range(len(CLASHING))]
     return table.select("*", *extra).toDF(*table.columns, *CLASHING)
 
@@ -85,8 +91,12 @@ def without_earlier_windows(rows, window):
             first.setdefault(content, rank(doc_id))
     for doc_id, text in rows:
         words = words_of(text)
-        gone = {at + n for at, content in windows(words) if first[content] < rank(doc_id) for n in range(window)}
-        yield doc_id, len(words), len(gone), b" ".join(word for at, word in enumerate(words) if at not in gone)
+        gone = {
+            at + n for at, content in windows(words) if first[content] < rank(doc_id) for n in range(window)
+        }
+        yield doc_id, len(words), len(gone), b" ".join(
+            word for at, word in enumerate(words) if at not in gone
+        )
 
 
 def without_repeated_bytes(rows, length):

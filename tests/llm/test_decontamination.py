@@ -7,7 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import assert_clashing_columns_kept, counted, documents, odd_corpus, with_clashing_columns
+from tests.llm.support import (
+    assert_clashing_columns_kept,
+    counted,
+    documents,
+    odd_corpus,
+    with_clashing_columns,
+)
 from tillhouse.llm.automaton import SuffixAutomaton
 from tillhouse.llm.decontamination import decontaminate
 from tillhouse.sources.tables import local_table
@@ -38,7 +44,9 @@ def brute_force(text, items, coverage):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.integers(0, 2), max_size=12), max_size=6), st.lists(st.integers(0, 2), max_size=30))
+@given(
+    st.lists(st.lists(st.integers(0, 2), max_size=12), max_size=6), st.lists(st.integers(0, 2), max_size=30)
+)
 def test_the_automaton_finds_every_window_with_the_longest_match(items, text):
     text = [word for word in text if any(word in item for item in items)]
     lengths = [min(4, len(item)) for item in items]
@@ -50,7 +58,9 @@ def test_the_automaton_finds_every_window_with_the_longest_match(items, text):
         if run and run in runs(item, length)
     ]
     automaton = SuffixAutomaton(items, lengths)
-    found = [(end, item, size) for end, window, size in automaton.scan(text) for item in automaton.holders(window)]
+    found = [
+        (end, item, size) for end, window, size in automaton.scan(text) for item in automaton.holders(window)
+    ]
     assert sorted(found) == sorted(expected)
 
 
@@ -59,7 +69,9 @@ def test_the_same_words_are_hit_as_by_brute_force(spark, coverage, automaton_byt
     rows, chance = odd_corpus(), random.Random(5)
     items = [(n, ", ".join(rows[n][1].split()[n : n + chance.randrange(3, 25)]).title()) for n in range(25)]
     items += [(30, None), (31, "?!"), (100, items[2][1]), (3, "ONE"), (None, "ab ab"), items[4]]
-    result = decontaminate(documents(spark, rows), benchmark(spark, items), 10, coverage, "text", automaton_bytes)
+    result = decontaminate(
+        documents(spark, rows), benchmark(spark, items), 10, coverage, "text", automaton_bytes
+    )
     found = [(r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), normalised(r.text)) for r in result.collect()]
     assert Counter(found) == Counter((doc_id, *brute_force(text, items, coverage)) for doc_id, text in rows)
 

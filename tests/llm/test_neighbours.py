@@ -52,7 +52,9 @@ def test_large_groups_of_equal_and_nearly_equal_vectors_are_searched_whole(wide_
     matrix[1::3] = matrix[1] + chance.normal(size=(300, 20)) / 1000
     rows = vectors(wide_spark, list(enumerate(matrix.tolist())))
     queries = [number for number in range(0, 900, 4) if number % 3 < 2]
-    result = nearest_neighbours(rows, rows.where(rows.vec_id.isin(queries)), index=Index(tables=4, tile_rows=50))
+    result = nearest_neighbours(
+        rows, rows.where(rows.vec_id.isin(queries)), index=Index(tables=4, tile_rows=50)
+    )
     assert_recall(result, matrix, queries, 1)
 
 

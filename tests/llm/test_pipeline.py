@@ -40,18 +40,24 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, tmp_path
     }
     rows = [(n, text, "en", None, text and len(text)) for n, text in (clean | toxic | planted).items()]
     labels = [(number, 1, int(number in toxic)) for number in range(20, 250)]
-    folder = data_folder(spark, tmp_path, documents=rows + rows[5:7], labels=labels, benchmark=[(1, question)])
+    folder = data_folder(
+        spark, tmp_path, documents=rows + rows[5:7], labels=labels, benchmark=[(1, question)]
+    )
 
     kept = clean | {302: f"{own[0]}<>", 303: f"[]{own[1]}", 304: "Ask: ?", 306: "", None: "without an id"}
     result = corpus_pipeline.run(spark, folder).collect()
     assert Counter((row.doc_id, row.text) for row in result) == Counter(kept.items())
-    assert all(row.token_ids == library_ids(row.text) and row.n_tokens == len(row.token_ids) for row in result)
+    assert all(
+        row.token_ids == library_ids(row.text) and row.n_tokens == len(row.token_ids) for row in result
+    )
     assert all((row.n_chars or 0) == len(row.text) for row in result)
 
 
 @pytest.mark.parametrize("name, apply", corpus_pipeline.STAGES)
 def test_a_stage_passes_on_columns_that_are_named_like_its_own(spark, tmp_path, name, apply):
-    named_alike = [f"'own' AS {column}" for column in ("score", "rejected", "removed", "n_words", "ids", "decoded")]
+    named_alike = [
+        f"'own' AS {column}" for column in ("score", "rejected", "removed", "n_words", "ids", "decoded")
+    ]
     docs = with_clashing_columns(documents(spark, [(1, "some words")]).selectExpr("*", *named_alike))
     result = apply(spark, docs, data_folder(spark, tmp_path))
     assert result.columns == docs.columns or name == corpus_pipeline.STAGES[-1][0]

@@ -18,7 +18,9 @@ from tillhouse.sources.tables import local_table
 def test_statistics_are_those_of_each_text_alone():
     alone = text_statistics(Texts.of(pa.array(["Go go go |\nGo go go |"])))[0]
     shares = dict(zip(STATISTICS, alone**2))
-    assert [shares[name] for name in ("capitals", "symbols", "commonest_word", "doubled_words", "repeated_lines")] == (
+    assert [
+        shares[name] for name in ("capitals", "symbols", "commonest_word", "doubled_words", "repeated_lines")
+    ] == (
         pytest.approx([2 / 25, 2 / 25, 3 / 12, 2 / 12, 1 / 6])
     )
     among = text_statistics(Texts.of(pa.array(["Go", None, "Go go go |\nGo go go |", "|"])))
@@ -42,7 +44,11 @@ def test_the_prior_is_the_ratio_of_the_pure_tails():
 @pytest.mark.parametrize("session_name, good_share", [("spark", 0.85), ("wide_spark", 0.4)])
 def test_the_prior_and_the_unlabelled_texts_come_out_right(request, session_name, good_share):
     session, chance = request.getfixturevalue(session_name), random.Random(10)
-    spoil = [lambda text: text.replace(" ", " | "), lambda text: "buy " * len(text), lambda text: text.replace(" ", "$$$ ")]
+    spoil = [
+        lambda text: text.replace(" ", " | "),
+        lambda text: "buy " * len(text),
+        lambda text: text.replace(" ", "$$$ "),
+    ]
     good = int(2000 * good_share)
     texts = [prose(chance, chance.randrange(40, 150), 10**4) for _ in range(2000)]
     rows = list(enumerate(texts[:good] + [chance.choice(spoil)(text) for text in texts[good:]]))
@@ -53,7 +59,9 @@ def test_the_prior_and_the_unlabelled_texts_come_out_right(request, session_name
     result = graded.rows.collect()
     assert Counter(row[:2] for row in result) == Counter(rows)
     assert graded.prior == pytest.approx(good_share, abs=0.05)
-    assert np.mean([(row.score >= 0.3) == (row.doc_id < good) for row in result if (row.doc_id or 0) % 2]) > 0.97
+    assert np.mean(
+        [(row.score >= 0.3) == (row.doc_id < good) for row in result if (row.doc_id or 0) % 2]
+    ) > 0.97
     scores = {row.doc_id: row.score for row in result}
     assert scores[None] == scores[3000] == 0 and scores[3001] < 0.3
 

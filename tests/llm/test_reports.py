@@ -48,7 +48,9 @@ def test_a_report_equals_its_sql(spark, sample_dir, report, sql):
 
 def test_token_digests(spark, sample_dir, texts, library_ids):
     ids = [np.array(library_ids(text), "<u4") for _, text in texts]
-    expected = [(n, len(own), digest(own.tobytes()), digest(text.encode())) for (n, text), own in zip(texts, ids)]
+    expected = [
+        (n, len(own), digest(own.tobytes()), digest(text.encode())) for (n, text), own in zip(texts, ids)
+    ]
     assert counted(queries.token_round_trip(spark, sample_dir)) == Counter(expected)
 
 
@@ -63,7 +65,9 @@ def test_near_duplicate_groups(spark, sample_dir, texts):
 
 
 def test_recall_of_the_nearest_vectors(spark, sample_dir):
-    matrix = np.array([vector for _, vector in sorted(table(sample_dir, "embeddings", "vec_id", "embedding"))])
+    matrix = np.array(
+        [vector for _, vector in sorted(table(sample_dir, "embeddings", "vec_id", "embedding"))]
+    )
     assert_recall(queries.nearest_vectors(spark, sample_dir), matrix, range(0, len(matrix), 50), 0.9)
 
 
@@ -81,13 +85,17 @@ def test_sharding_and_url_rules_run_no_python_and_no_cross_join(spark, sample_di
     assert len(plans) > 3 and not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", "".join(plans))
 
 
-@pytest.mark.parametrize("report, label", [(queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")])
+@pytest.mark.parametrize(
+    "report, label", [(queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")]
+)
 def test_held_out_accuracy_in_both_classes(spark, data_root, report, label):
     data_dir = str(data_root / "sf0.1")
     truth, result = dict(table(data_dir, "labels", "doc_id", label)), report(spark, data_dir).collect()
     assert all(row.held_out == is_held_out(row.doc_id) for row in result)
     for wanted in (0, 1):
-        assert np.mean([r.predicted == wanted for r in result if r.held_out and truth.get(r.doc_id) == wanted]) > 0.85
+        assert np.mean(
+            [r.predicted == wanted for r in result if r.held_out and truth.get(r.doc_id) == wanted]
+        ) > 0.85
 
 
 @pytest.mark.parametrize("report", [queries.toxicity_scores, queries.quality_scores])

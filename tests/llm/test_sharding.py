@@ -5,12 +5,20 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import assert_clashing_columns_kept, counted, documents, odd_corpus, with_clashing_columns
+from tests.llm.support import (
+    assert_clashing_columns_kept,
+    counted,
+    documents,
+    odd_corpus,
+    with_clashing_columns,
+)
 from tillhouse.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 
 
 def cells(spark, sources, lanes, seed=0):
-    return np.diff([row.bounds for row in sorted(communication_matrix(spark, sources, lanes, seed).collect())])
+    return np.diff(
+        [row.bounds for row in sorted(communication_matrix(spark, sources, lanes, seed).collect())]
+    )
 
 
 def test_the_matrix_has_exact_margins_even_for_billions_of_rows(spark):
@@ -51,7 +59,9 @@ def test_written_files_are_in_slot_order(spark, tmp_path):
     write_shards(spark.range(101), str(tmp_path / "out"), 2)
     for shard, size in enumerate([51, 50]):
         files = sorted((tmp_path / "out" / f"shard={shard}").glob("*.parquet"))
-        assert [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()] == [*range(size)]
+        assert [
+            slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()
+        ] == [*range(size)]
 
 
 def test_an_empty_table_and_clashing_columns(wide_spark):

@@ -58,7 +58,9 @@ def test_texts_are_not_shuffled(spark):
 
 def test_an_empty_table_and_clashing_columns(spark):
     assert remove_repeated_windows(documents(spark, [])).collect() == []
-    table = with_clashing_columns(documents(spark, [(1, "a b"), (2, "a b")]).selectExpr("*", "'old' AS N_Words"))
+    table = with_clashing_columns(
+        documents(spark, [(1, "a b"), (2, "a b")]).selectExpr("*", "'old' AS N_Words")
+    )
     result = remove_repeated_windows(table, 2)
     assert counted(result, "doc_id", "text", "n_words") == Counter([(1, "a b", 2), (2, "", 2)])
     assert_clashing_columns_kept(result)

@@ -27,7 +27,9 @@ def outcome(result):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=30).map(bytes), min_size=1), st.integers(1, 12))
+@given(
+    st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=30).map(bytes), min_size=1), st.integers(1, 12)
+)
 def test_suffix_order_and_bounded_prefixes_equal_those_of_a_plain_sort(strings, limit):
     suffixes = [string[at:] for string in strings for at in range(len(string) + 1)]
     order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
@@ -55,7 +57,10 @@ def test_a_passage_in_most_documents_is_resolved_by_longer_anchors_in_small_inde
     search, chance = bwt.repeated_spans, random.Random(1)
     monkeypatch.setattr(suffix_dedup, "repeated_spans", bounded_search)
     passages = [prose(chance, 24), prose(chance, 60)]
-    texts = [f"{chance.randbytes(150).hex()}{chance.choice(passages)}{chance.randbytes(150).hex()}" for _ in range(300)]
+    texts = [
+        f"{chance.randbytes(150).hex()}{chance.choice(passages)}{chance.randbytes(150).hex()}"
+        for _ in range(300)
+    ]
     rows = list(enumerate(texts + texts[:1] * 150))
     result = remove_repeated_bytes(documents(wide_spark, rows), block_bytes=50_000, index_bytes=4000)
     assert outcome(result) == Counter(without_repeated_bytes(rows, 200))

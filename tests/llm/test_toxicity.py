@@ -48,7 +48,10 @@ def test_gradients_equal_finite_differences():
 def test_wide_filters_learn_a_phrase_whose_words_are_harmless_alone():
     chance = random.Random(8)
     labels = np.arange(1200) % 2
-    texts = [f"{prose(chance, 4, 30)} {'get lost' if toxic else 'lost get'} {prose(chance, 4, 30)}" for toxic in labels]
+    texts = [
+        f"{prose(chance, 4, 30)} {'get lost' if toxic else 'lost get'} {prose(chance, 4, 30)}"
+        for toxic in labels
+    ]
     network = TextCnn(SMALL)
     network.fit(network.hashed(Texts.of(pa.array(texts[:1000]))), labels[:1000])
     assert ((network.scores(Texts.of(pa.array(texts[1000:]))) >= 0.5) == labels[1000:]).mean() > 0.95
@@ -57,7 +60,9 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_alone():
 def test_unlabelled_odd_and_very_long_texts_are_judged_by_their_words(wide_spark):
     examples = list(labelled_texts(800))
     long = prose(random.Random(9), 20_000)
-    odd = [(None, None, 0), (900, "", 0), (901, long, 0), (901, f"{long} Snarflö", 1), examples[0], examples[1]]
+    odd = [
+        (None, None, 0), (900, "", 0), (901, long, 0), (901, f"{long} Snarflö", 1), examples[0], examples[1]
+    ]
     rows = [(n, text, ["en", "de", None][len(text or "") % 3], toxic) for n, text, toxic in examples + odd]
     docs = local_table(wide_spark, rows, "doc_id bigint, text string, lang string, toxic int")
     labels = [(n, toxic) for n, _, toxic in examples[:600]] + [(None, 1), (601, None), (0, 0), (5000, 1)]
@@ -87,7 +92,9 @@ def test_each_language_gets_the_threshold_that_its_labels_support(spark):
 
 
 def test_without_labels_nothing_is_rejected_and_other_columns_stay(spark):
-    result = flag_toxic(with_clashing_columns(documents(spark, [(1, "a")])), label_table(spark, []), shape=SMALL)
+    result = flag_toxic(
+        with_clashing_columns(documents(spark, [(1, "a")])), label_table(spark, []), shape=SMALL
+    )
     assert counted(result, "threshold", "rejected") == Counter([(0.5, False)])
     assert_clashing_columns_kept(result)
 

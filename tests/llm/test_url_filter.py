@@ -58,7 +58,9 @@ def test_deeply_nested_rules_of_many_lengths_against_brute_force(request, sessio
     rules = [(chance.choice(["allow", "block"]), *address(4)) for _ in range(300)]
     urls = ["http://" + "".join(address(5)) for _ in range(1000)] + ["http://a.a/a"] * 500
     assert len({len(host + path) for _, host, path in rules}) > 32
-    result = judge_urls(pages(session, urls), local_table(session, rules, "verdict string, host string, path string"))
+    result = judge_urls(
+        pages(session, urls), local_table(session, rules, "verdict string, host string, path string")
+    )
     assert counted(result) == Counter(brute_force(url, rules) for url in urls)
 
 

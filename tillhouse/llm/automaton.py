@@ -33,7 +33,8 @@ class SuffixAutomaton:
         self.window_length = array("i", (length for _, length in windows))
         self._first_holder = array("i", accumulate((len(holders[window]) for window in windows), initial=0))
         self._holder = array("i", chain.from_iterable(holders[window] for window in windows))
-        self._window, self._shorter = array("i", [_NONE]) * len(states.link), array("i", [_NONE]) * len(windows)
+        self._window = array("i", [_NONE]) * len(states.link)
+        self._shorter = array("i", [_NONE]) * len(windows)
         for state in sorted(range(1, len(states.link)), key=states.longest.__getitem__):
             self._window[state] = self._window[states.link[state]]
             for window in range(bisect_left(windows, (state,)), bisect_left(windows, (state + 1,))):
@@ -77,7 +78,9 @@ class _States:
             for word in item:
                 state = self._extend(state, word)
 
-    def windows(self, items: Sequence[Sequence[int]], lengths: Sequence[int]) -> dict[tuple[int, int], list[int]]:
+    def windows(
+        self, items: Sequence[Sequence[int]], lengths: Sequence[int]
+    ) -> dict[tuple[int, int], list[int]]:
         """The items of each distinct window. A state and a length identify one string."""
         holders = defaultdict(list)
         for number, (item, length) in enumerate(zip(items, lengths, strict=True)):
@@ -109,7 +112,8 @@ class _States:
         target = self.edges[state][word]
         if self.longest[target] == self.longest[state] + 1:
             return target
-        clone = self.link[target] = self._add(dict(self.edges[target]), self.link[target], self.longest[state] + 1)
+        clone = self._add(dict(self.edges[target]), self.link[target], self.longest[state] + 1)
+        self.link[target] = clone
         while state != _NONE and self.edges[state].get(word) == target:
             self.edges[state][word] = clone
             state = self.link[state]

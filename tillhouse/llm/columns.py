@@ -49,7 +49,9 @@ class Carried:
     def restore(self, rows: DataFrame, outputs: Mapping[str, Column | str]) -> DataFrame:
         """The carried columns that ``rows`` still has, under their own names, and the ``outputs``."""
         taken, present = {name.lower() for name in outputs}, set(rows.columns)
-        kept = [alias for alias, name in self._names.items() if alias in present and name.lower() not in taken]
+        kept = [
+            alias for alias, name in self._names.items() if alias in present and name.lower() not in taken
+        ]
         return rows.select(*kept, *outputs.values()).toDF(*map(self._names.get, kept), *outputs)
 
 

@@ -39,7 +39,8 @@ class CrossPolytopeTables:
             rotated = _rotated(units, rounds)[:, :axes]
             corners, along = _largest(np.hstack([rotated, -rotated]), probes)
             combined = (2 * axes * buckets[:, :, None] + corners[:, None, :]).reshape(len(units), -1)
-            best, closeness = _largest((closeness[:, :, None] + along[:, None, :]).reshape(len(units), -1), probes)
+            summed = (closeness[:, :, None] + along[:, None, :]).reshape(len(units), -1)
+            best, closeness = _largest(summed, probes)
             buckets = np.take_along_axis(combined, best, axis=1)
         return buckets
 

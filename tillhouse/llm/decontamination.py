@@ -111,7 +111,8 @@ class _Matcher:
         for text, seen in windows.items():
             ids = {self._ids[item] for window in seen for item in self._automaton.holders(window)}
             item_ids[text] = sorted(ids.union(item_ids[text]) - {None})
-        hits = Spans(*np.array(found, np.int64).reshape(-1, 3).T).plus(Spans.of(earlier.field("hits"))).merged()
+        hits = Spans(*np.array(found, np.int64).reshape(-1, 3).T)
+        hits = hits.plus(Spans.of(earlier.field("hits"))).merged()
         removed, n_hit = words.in_bytes(hits), hits.total_lengths(texts.size)
         fields = {
             "hits": hits.to_arrow(texts.size),

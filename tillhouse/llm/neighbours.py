@@ -124,8 +124,8 @@ def _needed_probes(
 
     truth = _ranked(points.mapInArrow(brute_force, _PAIR), k).selectExpr("query_id", "vec_id AS id")
     # At most k rows for each row of the sample. An id with several vectors is represented by one.
-    truth = points.join(F.broadcast(truth), "id").groupBy("query_id", "id").agg(F.min("vector").alias("vector"))
-    truth = truth.toArrow()
+    by_pair = points.join(F.broadcast(truth), "id").groupBy("query_id", "id")
+    truth = by_pair.agg(F.min("vector").alias("vector")).toArrow()
     if not truth.num_rows:
         return tables.buckets
     homes = np.concatenate(list(_probed(tables, _Vectors.of(truth, dimension).values, 1)))
@@ -170,7 +170,9 @@ def _tiles(filed: DataFrame, probing: DataFrame, tile_rows: int) -> DataFrame:
         .fillna(1, list(sides))
         .withColumn("own", F.expr("pmod(xxhash64(id, vector), if(asks, query_parts, row_parts))"))
         .withColumn("other", F.expr("explode(sequence(0, if(asks, row_parts, query_parts) - 1))"))
-        .selectExpr("id", "vector", "asks", "xxhash64(bucket, if(asks, own, other), if(asks, other, own)) AS tile")
+        .selectExpr(
+            "id", "vector", "asks", "xxhash64(bucket, if(asks, own, other), if(asks, other, own)) AS tile"
+        )
     )
 
 
@@ -184,7 +186,8 @@ def _reranked(tiles: DataFrame, shares: int, dimension: int, k: int) -> DataFram
             best += _nearest(tile.only(asks), tile.only(~asks), k)
         return _best(best, k)
 
-    return tiles.withColumn("share", F.pmod("tile", F.lit(shares))).groupBy("share").applyInArrow(rerank, _PAIR)
+    dealt = tiles.withColumn("share", F.pmod("tile", F.lit(shares)))
+    return dealt.groupBy("share").applyInArrow(rerank, _PAIR)
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:

@@ -39,12 +39,15 @@ def minimise_risk(
 ) -> Linear:
     """The model with the least ``non_negative_risk``, plus a ``penalty`` on its squared weights."""
     centre = positives.mean(axis=0)
-    positives, unlabelled = (np.column_stack([rows - centre, np.ones(len(rows))]) for rows in (positives, unlabelled))
+    positives, unlabelled = (
+        np.column_stack([rows - centre, np.ones(len(rows))]) for rows in (positives, unlabelled)
+    )
     parameters, is_weight = np.zeros(len(centre) + 1), np.arange(len(centre) + 1) < len(centre)
     optimiser = Adam(parameters)
     for step in range(steps):
         known, unknown = positives @ parameters, unlabelled @ parameters
-        on_negatives = sigmoid(unknown) @ unlabelled / len(unknown) - prior * sigmoid(known) @ positives / len(known)
+        on_unlabelled = sigmoid(unknown) @ unlabelled / len(unknown)
+        on_negatives = on_unlabelled - prior * sigmoid(known) @ positives / len(known)
         if _loss_on_negatives(known, unknown, prior) < 0:
             # The model has begun to fit the noise, so this step undoes some of that.
             gradient = -on_negatives

@@ -65,7 +65,9 @@ def grade_quality(
 
 
 def _listed(texts: Texts) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(texts.size + 1) * len(STATISTICS), text_statistics(texts).ravel())
+    return pa.ListArray.from_arrays(
+        np.arange(texts.size + 1) * len(STATISTICS), text_statistics(texts).ravel()
+    )
 
 
 def _sample(rows: DataFrame, size: int, seed: int) -> np.ndarray:

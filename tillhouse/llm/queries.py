@@ -10,14 +10,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import bpe, decontamination, neighbours, quality, sharding, simhash, substrings, suffix_dedup, toxicity, url_filter
+from tillhouse.llm import (
+    bpe,
+    decontamination,
+    neighbours,
+    quality,
+    sharding,
+    simhash,
+    substrings,
+    suffix_dedup,
+    toxicity,
+    url_filter,
+)
 from tillhouse.llm.columns import Carried, utf8
 from tillhouse.llm.learning import is_held_out, training_labels
 from tillhouse.llm.url_filter import ALLOW, BLOCK
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 #: The verdict, host and path of each rule.
-URL_RULES = [(BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/")]
+URL_RULES = [
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+]
 
 
 def read_columns(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
@@ -30,7 +46,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score, its class at 0.5, and the verdict at its language's threshold."""
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text", "lang")
     labels = training_labels(read_columns(spark, data_dir, "labels", "doc_id", "toxic"), "toxic")
-    return toxicity.flag_toxic(docs, labels, keep_text=False).select(*_prediction(0.5), "threshold", "rejected")
+    flagged = toxicity.flag_toxic(docs, labels, keep_text=False)
+    return flagged.select(*_prediction(0.5), "threshold", "rejected")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -39,7 +56,8 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     encoded = bpe.encode(_texts(spark, data_dir), vocabulary, packed=True).selectExpr(
         "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "sha2(packed_ids, 256) AS ids_sha256"
     )
-    return bpe.decode(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    decoded = bpe.decode(encoded, vocabulary)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +75,8 @@ def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
-    groups = simhash.near_duplicate_groups(_texts(spark, data_dir), simhash.Closeness(shingle_words=3, max_distance=3))
+    closeness = simhash.Closeness(shingle_words=3, max_distance=3)
+    groups = simhash.near_duplicate_groups(_texts(spark, data_dir), closeness)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

@@ -36,7 +36,8 @@ WITH rules (verdict, host, path) AS (
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 )
-SELECT page_id, parsed.host, parsed.path, rules.host || rules.path AS rule, coalesce(verdict, 'allow') AS verdict
+SELECT page_id, parsed.host, parsed.path, rules.host || rules.path AS rule,
+       coalesce(verdict, 'allow') AS verdict
 FROM parsed
 LEFT JOIN rules ON ends_with('.' || parsed.host, '.' || rules.host) AND starts_with(parsed.path, rules.path)
 QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY length(rule) DESC) = 1
@@ -55,17 +56,20 @@ WITH items AS (
 ), texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, {_WORDS} AS words FROM documents
 ), starts AS (
-    SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    SELECT *, list(word) OVER (
+        PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
     FROM (SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
 ), runs AS (
     SELECT row_no, place, ahead[1 : size] AS content
     FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM windows)) AS size FROM starts)
 ), hits AS (
     SELECT row_no, count(DISTINCT hit) AS n_hit, list_sort(list_distinct(list(item_id))) AS item_ids
-    FROM (SELECT row_no, item_id, unnest(range(place, place + size)) AS hit FROM runs JOIN windows USING (content))
+    FROM (SELECT row_no, item_id, unnest(range(place, place + size)) AS hit
+          FROM runs JOIN windows USING (content))
     GROUP BY row_no
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,
-       sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
+       sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256,
+       hits.n_hit IS NOT NULL AS contaminated
 FROM texts LEFT JOIN hits USING (row_no)
 """

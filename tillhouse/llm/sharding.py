@@ -37,7 +37,8 @@ _HYPERGEOMETRIC = """
         (so_far, k) -> named_struct(
             'weight', so_far.weight
                 + ln((urn.good - k) / (k + 1D) * (urn.draws - k) / (urn.bad - urn.draws + k + 1D)),
-            'best', greatest(so_far.best, named_struct('score', so_far.weight - ln(-ln({uniform})), 'good', k))),
+            'best', greatest(
+                so_far.best, named_struct('score', so_far.weight - ln(-ln({uniform})), 'good', k))),
         so_far -> so_far.best.good)
 """
 
@@ -99,7 +100,7 @@ def communication_matrix(
     """
     source_levels, lane_levels = _levels(sources), _levels(lanes)
     starts = number_array(_bounds(sources))
-    matrix = spark.range(0, 1, 1, 1).select(F.col("id").alias("source"), number_array(_bounds(lanes)).alias("bounds"))
+    matrix = spark.range(0, 1, 1, 1).toDF("source").withColumn("bounds", number_array(_bounds(lanes)))
     for level in range(source_levels):
         if level and level % _LEVELS_PER_STAGE == 0:
             matrix = matrix.repartition(min(2**level, shuffle_width(spark)))

@@ -61,10 +61,11 @@ def near_duplicate_groups(
     and null texts are copies of each other. A group without any id has a null ``component_id``.
     """
     signed = _signed(Carried(docs), closeness, id_column, text_column)
-    groups = stage(_groups(signed, closeness).selectExpr("fingerprint", "copies", "leader.id AS leader_id"))
+    groups = _groups(signed, closeness)
+    groups = stage(groups.selectExpr("fingerprint", "copies", "leader.id AS component_id"))
     counts = groups.select("fingerprint", "copies")
     placed = lookup(signed, groups.drop("copies"), ["fingerprint"], counts=counts)
-    return placed.select("leader.id", "fingerprint", "leader_id").toDF(id_column, "fingerprint", "component_id")
+    return placed.select(F.col("leader.id").alias(id_column), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

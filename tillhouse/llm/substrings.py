@@ -62,8 +62,8 @@ def remove_repeated_windows(
     carried = Carried(docs)
     corpus = _stored(carried, id_column, text_column, block_bytes)
     candidates = _whole_texts(corpus)
-    for _, candidates in _levels(candidates, first_length, window):
-        pass
+    for _, survivors in _levels(candidates, first_length, window):
+        candidates = survivors
 
     def cut(block: pa.Table, found: pa.Table) -> pa.Table:
         words, spans = Texts.of(block["text"]).words(NOT_SPACE), spans_in(block, found)
@@ -99,7 +99,8 @@ def repeat_lengths(
     corpus = _whole_texts(_stored(Carried(docs), id_column, text_column, block_bytes))
     survivors = [corpus.rows.limit(0).select(F.lit(0).alias("length"), "row")]
     survivors += [level.rows.select(F.lit(length), "row") for length, level in _levels(corpus, first_length)]
-    return reduce(DataFrame.union, survivors).groupBy("length").agg(F.count_distinct("row").alias("documents"))
+    by_length = reduce(DataFrame.union, survivors).groupBy("length")
+    return by_length.agg(F.count_distinct("row").alias("documents"))
 
 
 def _stored(carried: Carried, id_column: str, text_column: str, block_bytes: int) -> Blocks:

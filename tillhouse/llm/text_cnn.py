@@ -162,7 +162,9 @@ class TextCnn:
         excess = holders[1] - usual * seen - _CHANCE_DEVIATIONS * np.sqrt(seen * usual * (1 - usual))
         # The noise lets the wider filters tell apart words that mean nothing on their own.
         is_common = seen >= _COMMON_WORD_TEXTS
-        self.embeddings[is_common] = self._chance.normal(0, _START_NOISE, (is_common.sum(), self._shape.dimension))
+        self.embeddings[is_common] = self._chance.normal(
+            0, _START_NOISE, (is_common.sum(), self._shape.dimension)
+        )
         self.embeddings[:, 0] = _STRONGEST_START * np.maximum(excess, 0) / (seen + 1)
         self.filters[0] = 1
 

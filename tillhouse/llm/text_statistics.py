@@ -22,7 +22,9 @@ STATISTICS = (
 )
 # Capitals, digits, the punctuation of prose, and all other ASCII signs.
 _BYTE_CLASSES = [
-    byte_class(pattern) for pattern in (rb"[A-Z]", rb"[0-9]", rb"""[.,;:?'"()-]""", rb"""[^\w\s.,;:?'"()\x80-\xFF-]""")
+    byte_class(pattern) for pattern in (
+        rb"[A-Z]", rb"[0-9]", rb"""[.,;:?'"()-]""", rb"""[^\w\s.,;:?'"()\x80-\xFF-]"""
+    )
 ]
 _IN_LINE = byte_class(rb"[^\n]")
 # Added to every denominator, so that a very short text has no extreme shares.
@@ -37,7 +39,9 @@ def text_statistics(texts: Texts) -> np.ndarray:
     size, n_words, n_lines = np.diff(texts.bounds), np.diff(words.bounds), np.diff(lines.bounds)
     text, (hashes, _), pairs = owners(words.bounds), words.hashes(), window_starts(words.bounds, 2)
     in_words = np.bincount(text, words.ends - words.starts, texts.size)
-    by_class = (np.searchsorted(np.flatnonzero(texts.matches(members)), texts.bounds) for members in _BYTE_CLASSES)
+    by_class = (
+        np.searchsorted(np.flatnonzero(texts.matches(members)), texts.bounds) for members in _BYTE_CLASSES
+    )
     shares = [
         *((np.diff(bounds), size) for bounds in by_class),
         (size - in_words, size),

@@ -34,7 +34,9 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return each.selectExpr("rule[0] AS verdict", "rule[1] AS host", "rule[2] AS path")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, url_column: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, url_column: str = "url"
+) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the ``rule`` that decides, and its ``verdict``.
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z lower-cased; a port or
@@ -53,11 +55,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, url_col
     parsed = carried.rows.withColumns({"host": _lower(host), "path": path})
     addresses = stage(key_counts(parsed, _ADDRESS))
     decided = _deciding_rules(addresses.select(*_ADDRESS), _canonical(rules))
-    outputs = {"host": "host", "path": "path", "rule": "rule", "verdict": F.coalesce("verdict", F.lit(default))}
+    outputs = {
+        "host": "host", "path": "path", "rule": "rule", "verdict": F.coalesce("verdict", F.lit(default))
+    }
     return carried.restore(lookup(parsed, stage(decided), _ADDRESS, "left", addresses), outputs)
 
 
 def _canonical(rules: DataFrame) -> DataFrame:
+    """Each usable ``host`` and ``path`` once, with a ``flag`` if it is blocked."""
     given = Carried(rules)
     usable = given.rows.where(given["host"].isNotNull() & given["verdict"].isin(ALLOW, BLOCK))
     same = usable.groupBy(_lower(_text(given["host"])).alias("host"), _text(given["path"]).alias("path"))
@@ -73,12 +78,15 @@ def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     # No host holds a slash, so one site's keys never start with those of another.
     under_site = F.concat("prefix", F.lit("/"), "path").alias("key")
     fitting = _sweep(
-        rules.withColumn("prefix", site).select(under_site, "flag"), stage(on_sites.select(*_ADDRESS, under_site))
+        rules.withColumn("prefix", site).select(under_site, "flag"), stage(
+            on_sites.select(*_ADDRESS, under_site)
+        )
     )
     claim = F.struct(F.length("prefix"), F.instr("prefix", "/").alias("slash"), "prefix", "flag")
     best = fitting.groupBy(*_ADDRESS).agg(F.max(claim).alias("best")).select(*_ADDRESS, "best.*")
     rule = F.concat(_reversed_labels(F.expr("left(prefix, slash - 2)")), F.expr("substr(prefix, slash + 1)"))
-    return best.select(*_ADDRESS, rule.alias("rule"), F.when(F.col("flag"), BLOCK).otherwise(ALLOW).alias("verdict"))
+    verdict = F.when(F.col("flag"), BLOCK).otherwise(ALLOW)
+    return best.select(*_ADDRESS, rule.alias("rule"), verdict.alias("verdict"))
 
 
 def _sweep(prefixes: DataFrame, probes: DataFrame) -> DataFrame:
@@ -92,9 +100,9 @@ def _sweep(prefixes: DataFrame, probes: DataFrame) -> DataFrame:
     width = shuffle_width(probes.sparkSession)
     lengths = sorted(length for (length,) in prefixes.select(F.length("key")).distinct().collect()) or [0]
     stack = [f"stack{word}" for word in range((len(lengths) + 31) // 32)]
+    level = F.array_position(number_array(lengths), F.length("key")) - 1
     # No UTF-8 text holds the byte FF, so it sorts after every key that starts with the prefix.
-    pushes_and_pops = prefixes.withColumn("level", F.array_position(number_array(lengths), F.length("key")) - 1)
-    pushes_and_pops = pushes_and_pops.selectExpr(
+    pushes_and_pops = prefixes.withColumn("level", level).selectExpr(
         "explode(array(binary(key), concat(binary(key), X'FF'))) AS key",
         *(
             f"if(level div 32 = {word}, shiftleft(if(flag, 3L, 1L), int(level % 32 * 2)), 0L) AS {name}"
@@ -108,7 +116,8 @@ def _sweep(prefixes: DataFrame, probes: DataFrame) -> DataFrame:
     events = pushes_and_pops.unionByName(visits, allowMissingColumns=True).repartitionByRange(width, *order)
     # Spark draws the bounds of the ranges from a sample, so they are fixed before being used twice.
     events = stage(events.withColumn("range", F.spark_partition_id()))
-    toggled = {row["range"]: row for row in events.groupBy("range").agg(*(F.bit_xor(n).alias(n) for n in stack)).collect()}
+    by_range = events.groupBy("range").agg(*(F.bit_xor(name).alias(name) for name in stack))
+    toggled = {row["range"]: row for row in by_range.collect()}
 
     so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     words = []
@@ -116,10 +125,11 @@ def _sweep(prefixes: DataFrame, probes: DataFrame) -> DataFrame:
         toggles = (toggled[part][name] if part in toggled else 0 for part in range(width))
         inherited = number_array(accumulate(toggles, xor, initial=0))[F.col("range")]
         words.append(inherited.bitwiseXOR(F.bit_xor(name).over(so_far)))
-    swept = events.repartitionById(width, "range").withColumn("stack", F.array(*words)).where("host IS NOT NULL")
+    swept = events.repartitionById(width, "range").withColumn("stack", F.array(*words))
 
     bit = "getbit(stack[level div 32], level % 32 * 2 + {}) = 1".format
-    active = swept.withColumn("level", F.expr(f"explode(filter(sequence(0, {len(lengths) - 1}), level -> {bit(0)}))"))
+    on_stack = F.expr(f"filter(sequence(0, {len(lengths) - 1}), level -> {bit(0)})")
+    active = swept.where("host IS NOT NULL").withColumn("level", F.explode(on_stack))
     prefix = F.left(F.col("key").cast("string"), number_array(lengths)[F.col("level")].cast("int"))
     return active.select(*_ADDRESS, prefix.alias("prefix"), F.expr(bit(1)).alias("flag"))
 
