@@ -1,12 +1,21 @@
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import assert_clashing_columns_kept, counted, documents, odd_corpus, with_clashing_columns
+from tests.llm.support import (
+    assert_clashing_columns_kept,
+    counted,
+    documents,
+    odd_corpus,
+    with_clashing_columns,
+)
 from tillhouse.llm import blocks
 from tillhouse.llm.bpe import Vocabulary, decode, encode, merge_word
+from tillhouse.llm.pretokens import SPLIT_PATTERN, split_words
+from tillhouse.llm.texts import Texts
 from tillhouse.sources.tables import local_table
 
 AWKWARD = [
@@ -15,6 +24,7 @@ AWKWARD = [
     "a\x1c \x1f b\x85 \u2028\u3000 \u180e\ufeff\ufffd",
     " " * 5000,
     "".join(map(chr, range(0x3000))),
+    "'s".join(map(chr, range(0xE000, 0x40000, 23))),
 ]
 
 
@@ -24,7 +34,9 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(
 ):
     monkeypatch.setattr(blocks, "FAN_OUT", 5)
     rows = odd_corpus() + list(enumerate(AWKWARD))
-    encoded = encode(documents(request.getfixturevalue(session_name), rows), vocabulary, block_bytes=block_bytes)
+    encoded = encode(
+        documents(request.getfixturevalue(session_name), rows), vocabulary, block_bytes=block_bytes
+    )
     result = decode(encoded.selectExpr("*", "token_ids AS ids"), vocabulary).collect()
     expected = [(doc_id, tuple(library_ids(text)), (text or "").encode()) for doc_id, text in rows]
     assert Counter((row.doc_id, tuple(row.ids), row.decoded) for row in result) == Counter(expected)
@@ -36,6 +48,14 @@ def test_a_word_is_merged_as_the_library_merges_it(vocabulary, library_ids, word
     assert merge_word(word.encode(), vocabulary.ranks) == library_ids(word)
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text("'' \n\xa0strevmldS1٣.é😀").map(str.encode) | st.binary(), min_size=1))
+def test_the_fast_split_equals_the_pattern(texts):
+    batch = Texts.of(pa.array(texts))
+    (words, counts), (matches, sizes) = (split_words(batch, p) for p in (SPLIT_PATTERN, f"({SPLIT_PATTERN})"))
+    assert words == matches and counts.tolist() == sizes.tolist()
+
+
 def test_bytes_that_are_no_text_survive_and_other_columns_stay(wide_spark, vocabulary):
     # Deliberately broken UTF-8, made up for this test.
     table = with_clashing_columns(wide_spark.range(1).selectExpr("string(X'61FF20C328') AS text"))

@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import base64
 import os
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from heapq import heappop, heappush
-from itertools import count, groupby, pairwise
+from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
@@ -21,7 +20,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +34,9 @@ from tillhouse.llm.blocks import (
     with_arrays,
 )
 from tillhouse.llm.columns import Carried, on_all_cores, require_positive, utf8
+from tillhouse.llm.pretokens import SPLIT_PATTERN, split_words
 from tillhouse.llm.texts import Texts, bounds_of, run_bounds
 
-#: The usual split for byte-level BPE: English endings, letters, digits, other signs, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 16 * 2**20
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -94,7 +91,9 @@ def encode(
 
     outputs = {"token_ids": "array<int>", **({"packed_ids": "binary"} if packed else {})}
     schema = extended(texts, others, ", ".join(map(" ".join, outputs.items())))
-    encoded = with_answers(corpus.rows.drop("words"), _word_ids(word_lists, vocabulary.ranks), reassemble, schema)
+    encoded = with_answers(
+        corpus.rows.drop("words"), _word_ids(word_lists, vocabulary.ranks), reassemble, schema
+    )
     return carried.restore(encoded, {name: name for name in outputs})
 
 
@@ -176,13 +175,10 @@ def _split_into_words(texts: DataFrame, pattern: str, block_bytes: int) -> DataF
 
 
 def _words_and_slots(texts: pa.ChunkedArray, pattern: str) -> tuple[pa.Array, pa.Array]:
-    find_words = regex.compile(pattern).findall
+    found, counts = zip(*(split_words(batch, pattern) for batch in Texts.of(texts).batches()))
     # With the empty word, even a block of empty texts has something to ask and gets an answer.
-    seen = defaultdict(count(1).__next__, {"": 0})
-    readable = ((text.as_py() or b"").decode(errors="surrogateescape") for text in texts)
-    codes = [np.fromiter(map(seen.__getitem__, find_words(text)), np.int32) for text in readable]
-    bounds, codes = bounds_of(list(map(len, codes))), np.concatenate(codes)
-    words = pa.array([word.encode(errors="surrogateescape") for word in seen], pa.binary())
+    coded = pa.concat_arrays([*found, pa.array([b""])]).dictionary_encode()
+    words, codes, bounds = coded.dictionary, coded.indices.to_numpy()[:-1], bounds_of(np.concatenate(counts))
 
     # The commonest words get the lowest slots, which take the fewest bytes.
     ranking = pa.table({"uses": np.bincount(codes, minlength=len(words)), "word": words})
