@@ -19,6 +19,7 @@ from tillhouse.llm.texts import ALPHANUMERIC, Texts, bounds_of, owners, ranges,
 _PARAMETERS = ("embeddings", "filters", "filter_bias", "weights", "bias")
 _PADDING = 0
 _WINDOWS_AT_ONCE = 4096
+_GRID = 256
 # Among some hundred thousand words, chance alone puts one this many deviations above its usual count.
 _CHANCE_DEVIATIONS = 4.5
 _STRONGEST_START = 4
@@ -123,6 +124,9 @@ class TextCnn:
             dense.step(shape.rate * decay, *gradients)
             np.subtract.at(self.embeddings, rows, shape.embedding_rate * decay * by_row)
             self.embeddings[_PADDING] = 0
+        # On this grid a filter's sum is exact in any order, so a score cannot depend on a text's batch.
+        for values in (self.embeddings, self.filters):
+            values[:] = np.round(values * _GRID) / _GRID
 
     def gradients(self, batch: Hashed, labels: np.ndarray) -> tuple:
         """Of the mean log loss: by embedding (as rows and values), filters, their bias, weights and bias."""
