@@ -12,7 +12,9 @@ from tillhouse.sources.tables import local_table
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 # Names that the operators use for their own columns, and names that are awkward in SQL.
-CLASHING = "block row rank key source lane bounds found lang statistics _salt _carried0 a.b a`b twice TWICE".split()
+CLASHING = (
+    "block row rank key source lane bounds found lang statistics _salt _carried0 a.b a`b twice TWICE"
+).split()
 
 
 def prose(chance, words, vocabulary=400):

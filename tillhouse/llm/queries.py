@@ -83,7 +83,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_byte_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes each document loses to repeats of 200 bytes, and a digest of the rest."""
     return suffix_dedup.remove_repeated_bytes(_texts(spark, data_dir), min_bytes=200).selectExpr(
-        "doc_id", "n_bytes", "n_removed", "bigint(size(removed)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
     )
 
 

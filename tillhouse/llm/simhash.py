@@ -106,7 +106,10 @@ def _groups(signed: DataFrame, closeness: Closeness) -> DataFrame:
     groups = stage(linked.groupBy("component").agg(size, leader).withColumnRenamed("leader", "first"))
     led = lookup(linked, groups.drop("copies"), ["component"], counts=groups.drop("first"))
     return distinct.join(led.select("fingerprint", "first"), "fingerprint", "left").selectExpr(
-        "fingerprint", "copies", "coalesce(first = leader, true) AS leads", "coalesce(first, leader) AS leader"
+        "fingerprint",
+        "copies",
+        "coalesce(first = leader, true) AS leads",
+        "coalesce(first, leader) AS leader",
     )
 
 
