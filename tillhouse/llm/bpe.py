@@ -35,9 +35,10 @@ from tillhouse.llm.blocks import (
 )
 from tillhouse.llm.columns import Carried, on_all_cores, require_positive, utf8
 from tillhouse.llm.pretokens import SPLIT_PATTERN, split_words
-from tillhouse.llm.texts import Texts, bounds_of, run_bounds
+from tillhouse.llm.texts import Texts, bounds_of, even_cuts, run_bounds
 
 BLOCK_BYTES = 16 * 2**20
+_IDS_JOINED_AT_ONCE = 2**20
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -104,27 +105,22 @@ def decode(
 
     A null or empty list gives no bytes. A null or unknown id gives the replacement character.
     """
-    carried = Carried(rows)
-    others = carried.rows.drop(carried.alias(ids_column)).columns
-    # This table is as large as the vocabulary, whatever the corpus. Broadcast, it keeps rows in order.
-    tokens = pa.table({"id": list(vocabulary.ranks.values()), "token": list(vocabulary.ranks)})
-    tokens = F.broadcast(rows.sparkSession.createDataFrame(tokens))
-    exploded = carried.rows.select(*others, F.posexplode_outer(carried[ids_column]).alias("position", "id"))
-    opens = F.coalesce("position", F.lit(0)) == 0
-    spelled = exploded.join(tokens, "id", "left").select(
-        F.when(opens, F.struct(*others, "position")).alias("head"),
-        F.coalesce("token", F.when(F.col("position").isNotNull(), F.lit(_UNKNOWN))).alias("token"),
-    )
-
-    def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in _whole_rows(batches):
-            firsts, tokens = np.flatnonzero(whole["head"].is_valid()), Texts.of(whole["token"])
-            decoded = Texts(tokens.data, np.append(tokens.bounds[firsts], len(tokens.data))).to_arrow()
-            heads = pa.Table.from_struct_array(whole["head"].take(firsts))
-            yield from with_arrays(heads, decoded=decoded).drop_columns("position").to_batches()
+    # This table is as large as the vocabulary, whatever the corpus, so every task joins its own ids to it.
+    tokens = pa.table({"id": list(vocabulary.ranks.values()), "bytes": list(vocabulary.ranks)})
+
+    @F.arrow_udf("binary")
+    def spelled(lists: pa.Array) -> pa.Array:
+        bounds, decoded = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy()), []
+        for first, last in pairwise(even_cuts(bounds, _IDS_JOINED_AT_ONCE)):
+            matches = pc.index_in(lists[first:last].flatten(), tokens["id"].combine_chunks())
+            joined = Texts.of(tokens["bytes"].take(matches).fill_null(_UNKNOWN))
+            first_tokens = bounds[first : last + 1] - bounds[first]
+            decoded.append(Texts(joined.data, joined.bounds[first_tokens]).to_arrow())
+        return pa.concat_arrays(decoded)
 
-    decoded = spelled.mapInArrow(concatenate, extended(carried.rows, others, "decoded binary"))
-    return carried.restore(decoded, {output: "decoded"})
+    carried = Carried(rows)
+    result = carried.rows.withColumn("decoded", spelled(carried[ids_column]))
+    return carried.restore(result.drop(carried.alias(ids_column)), {output: "decoded"})
 
 
 def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -204,19 +200,6 @@ def _word_ids(word_lists: Blocks, ranks: Mapping[bytes, int]) -> DataFrame:
     return consult(word_lists, ask, answer)
 
 
-def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The batches, cut anew so that each ends just before a ``head``."""
-    waiting = []
-    for batch in batches:
-        firsts = np.flatnonzero(batch["head"].is_valid())
-        if len(firsts) and waiting:
-            yield pa.Table.from_batches([*waiting, batch[: firsts[-1]]])
-            waiting, batch = [], batch[firsts[-1] :]
-        waiting.append(batch)
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def _to_varints(values: np.ndarray, bounds: np.ndarray) -> Texts:
     """Lists of numbers as bytes: seven bits to a byte, lowest first, the eighth set if more follow."""
     starts = bounds_of(sum((values >= 2**bits for bits in (7, 14, 21, 28)), np.ones(len(values), np.int8)))
