@@ -16,6 +16,7 @@ from tests.support import (
     clean_frame,
     frame,
     line,
+    recorded_plans,
     rows_of,
     run_sql,
     update,
@@ -27,9 +28,9 @@ from tillhouse.queries import ingest_sql, streams, streams_sql
 from tillhouse.queries.common import as_doubles
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import local_table, stream_table
-from tillhouse.streaming import countries, csv_files, pairs, segments, totals
+from tillhouse.streaming import countries, csv_files, invoices, pairs, segments, totals
 from tillhouse.streaming import tables as stream_tables
-from tillhouse.streaming.sink import StreamJob
+from tillhouse.streaming.sink import STATE_SETTINGS, StreamJob
 
 
 @pytest.fixture(scope="module")
@@ -161,11 +162,20 @@ def test_a_running_stream_restates_a_day_after_each_batch(spark, store, tmp_path
         deliver(tmp_path, "invoice_lines", [line(day="2020-01-01", price="2")])
         running.processAllAvailable()
         assert (date(2020, 1, 1), 3, 2) in rows_of(totals.DAYS.read(store))
-        assert "rocksdbSstFileSize" in running.lastProgress.stateOperators[0].customMetrics
     finally:
         running.stop()
 
 
+def test_redeliveries_are_dropped_in_the_jvm_with_state_off_the_heap(spark, store, tmp_path):
+    deliver(tmp_path, "invoice_updates", [update(1, "2025-01-01")] * 3)
+    with recorded_plans(spark) as plans:
+        invoices.route_updates(stream_table(spark, str(tmp_path), "invoice_updates"), store).catch_up()
+    assert invoices.ROUTED_LINES.read(store).count() == 1
+    assert not any("Arrow" in plan for plan in plans)
+    assert any((tmp_path / "store").rglob("*.changelog"))
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
 def test_a_backlog_is_worked_off_in_batches_without_piling_up_folders(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr(stream_tables, "MOST_FOLDERS", 2)
     for _ in range(5):

@@ -9,7 +9,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tillhouse.cluster import files
 from tillhouse.cluster.files import OwnFolder, OwnPath
@@ -106,8 +107,11 @@ def pin(rows: DataFrame) -> Pinned:
     job of their own. A larger one stays in its checkpoint, whole.
     """
     computed = materialize(rows)
-    measured = computed.select(row_bytes(rows.schema)).coalesce(1)
-    (sizes,) = measured.limit(MOST_PINNED_ROWS + 1).toArrow().columns
-    if len(sizes) > MOST_PINNED_ROWS or sum(sizes.to_pylist()) > MOST_PINNED_BYTES:
+    head, whole = computed.coalesce(1).limit(MOST_PINNED_ROWS + 1), Window.partitionBy(F.spark_partition_id())
+    is_short = F.count("*").over(whole) <= MOST_PINNED_ROWS
+    is_light = F.sum(row_bytes(rows.schema)).over(whole) <= MOST_PINNED_BYTES
+    # The task hands over all of the rows or none.
+    small = head.withColumn("_fits", is_short & is_light).where("_fits").drop("_fits").toArrow()
+    if not small.num_rows:
         return Pinned(computed, computed.count())
-    return Pinned(rows.sparkSession.createDataFrame(computed.toArrow(), rows.schema), len(sizes))
+    return Pinned(rows.sparkSession.createDataFrame(small, rows.schema), small.num_rows)

@@ -109,8 +109,11 @@ def _pruned(frontier: DataFrame, sets: DataFrame) -> DataFrame:
 
     A group has no more frequent items than its mean basket size divided by the support.
     """
-    items = sets.selectExpr("explode(ids)").distinct().collect()
-    alive = ", ".join(f"{item}L" for (item,) in items)
+    if sets.isLocal():
+        items = {item for (ids,) in sets.select("ids").collect() for item in ids}
+    else:
+        items = {item for (item,) in sets.selectExpr("explode(ids)").distinct().collect()}
+    alive = ", ".join(f"{item}L" for item in items)
     return frontier.withColumn("rest", F.expr(f"filter(rest, id -> id IN ({alive}))"))
 
 

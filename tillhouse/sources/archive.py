@@ -44,7 +44,9 @@ class Folder:
         self.hidden = [name for name, is_file in listed if is_file and not _NO_DELIVERY.fullmatch(name)]
         self._aliases = []
         if (_ALIASES, False) in listed:
-            self._aliases.append(spark.read.schema(_ALIAS_SCHEMA).parquet(f"{path}/{_ALIASES}").distinct())
+            restored = spark.read.schema(_ALIAS_SCHEMA).parquet(f"{path}/{_ALIASES}")
+            if not restored.coalesce(1).isEmpty():
+                self._aliases.append(restored.distinct())
 
     def readable_paths(self) -> list[str]:
         """The paths under which Spark sees all the files."""

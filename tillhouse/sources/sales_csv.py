@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.cluster import files
 from tillhouse.cluster.distribution import computed_once, lookup, spread
-from tillhouse.cluster.scratch import materialize, stage
+from tillhouse.cluster.scratch import stage
 from tillhouse.functions.literals import is_one_of, text_array
 from tillhouse.functions.parsing import ISO, MONTH_FIRST, TimeLayout, csv_fields, strip_space
 from tillhouse.sources.archive import COMPRESSED, Folder
@@ -208,7 +208,7 @@ def from_text(text: DataFrame, folder: Folder, csv_format: CsvFormat = CsvFormat
     if not _is_utf8(csv_format):
         blocks = _with_mark_restored(blocks)
     blocks = _with_positions(blocks.withColumn("header", _line("header", csv_format)), "header", csv_format)
-    blocks = materialize(folder.named(blocks.drop("header", "starts_blank", "unseen_bytes")))
+    blocks = stage(folder.named(blocks.drop("header", "starts_blank", "unseen_bytes")))
 
     places = blocks.drop("records", "size")
     numbered = lookup(lines, places, ["uri", "block"], counts=blocks.select("uri", "block", "size")).select(

@@ -36,6 +36,8 @@ class StreamJob:
     output_mode: str
     #: Whether ``apply`` has work even if the stream brings no rows.
     has_other_input: Callable[[], bool] = lambda: False
+    #: Whether the stream's state grows with the data. If not, it may stay on the heap.
+    state_grows: bool = True
 
     def start(self, interval: str) -> StreamingQuery:
         """Start or resume the job, with a batch every ``interval``, such as ``"1 minute"``."""
@@ -52,7 +54,7 @@ class StreamJob:
         settings = self.stream.sparkSession.conf
         # A query copies the settings as it starts, so the session is left as it was.
         with _starting:
-            added = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+            added = [name for name in STATE_SETTINGS if self.state_grows and settings.get(name, None) is None]
             try:
                 for name in added:
                     settings.set(name, STATE_SETTINGS[name])

@@ -29,7 +29,7 @@ def track_daily_revenue(lines: DataFrame, store: TableStore) -> StreamJob:
     """Keep ``DAYS`` current; a day is restated whenever it gets a late line."""
     days = valid_sales(lines).groupBy("full_date")
     totals = days.agg(F.sum("line_revenue").alias("daily_revenue"), F.count("*").alias("line_count"))
-    return StreamJob(totals, store, DAYS.upsert, "update")
+    return StreamJob(totals, store, DAYS.upsert, "update", state_grows=False)
 
 
 def customer_totals(lines: DataFrame) -> DataFrame:
