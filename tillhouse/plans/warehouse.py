@@ -20,6 +20,7 @@ from tillhouse.sources.archive import warn_about_files
 from tillhouse.sources.sales_csv import REJECTED_FILES, CsvFormat
 from tillhouse.sources.store import Change, Tables, TableStore
 
+FLAT_SALES = "flat_sales"
 QUARANTINE = "quarantined_lines"
 
 
@@ -118,6 +119,11 @@ def open_warehouse(tables: Tables) -> None:
 
 
 def run_sql(tables: Tables, sql: str) -> DataFrame:
-    """Answer SQL that names the stored tables."""
+    """Answer SQL that names the stored tables.
+
+    It may also name the view ``flat_sales``, whose joins to the dimensions split the hot keys.
+    """
     open_warehouse(tables)
+    if FLAT_SALES in sql.lower():
+        flat_sales(tables).createOrReplaceTempView(FLAT_SALES)
     return tables.spark.sql(sql)

@@ -9,19 +9,15 @@ from tillhouse.plans import incremental, mining, warehouse
 from tillhouse.queries.common import as_doubles, clean_lines, open_store, sales_in
 from tillhouse.sources.tables import read_table
 
-# These are plain joins of stored tables, whose hot keys adaptive execution splits by itself.
 QUARTERLY_FIGURES = """
-    SELECT d.year, d.quarter, c.country,
-           double(sum(f.line_revenue)) AS revenue,
-           sum(f.quantity) AS units,
-           count(DISTINCT f.invoice_no) AS orders,
-           count(DISTINCT customer_key) AS customers,
-           count(DISTINCT p.description) AS distinct_items
-    FROM fact_sales_line f
-    JOIN dim_date d USING (date_key)
-    JOIN dim_customer c USING (customer_key)
-    JOIN dim_product p USING (product_key)
-    GROUP BY d.year, d.quarter, c.country
+    SELECT year, quarter, country,
+           double(sum(line_revenue)) AS revenue,
+           sum(quantity) AS units,
+           count(DISTINCT invoice_no) AS orders,
+           count(DISTINCT customer_id) AS customers,
+           count(DISTINCT description) AS distinct_items
+    FROM flat_sales
+    GROUP BY year, quarter, country
 """
 
 
