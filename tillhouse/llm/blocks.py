@@ -97,6 +97,12 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def tidied(result: pa.Table) -> pa.Table:
+    """Give back the memory that went into a result. A Python worker outlives its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    return result
+
+
 def consult(blocks: Blocks, ask: TableFunction, answer: TableFunction) -> DataFrame:
     """Packets of answers, by ``block``, to be opened by ``with_answers``.
 
@@ -131,7 +137,7 @@ def per_block(
     columns = to_arrow_schema(schema)
 
     def apply(block: pa.Table, other: pa.Table) -> pa.Table:
-        return use(block, other).select(columns.names).cast(columns)
+        return tidied(use(block, other).select(columns.names).cast(columns))
 
     return rows.groupBy("block").cogroup(others.groupBy("block")).applyInArrow(apply, schema)
 
@@ -206,7 +212,7 @@ def _send(rows: DataFrame, sender: str, make: TableFunction, receiver: str, grou
                 target = (mix(target) % np.uint64(relays)).view(np.int64)
             # The route follows from the group's key alone, so a repeated task takes the same one.
             origin = pa.scalar(hash(tuple(part.as_py() for part in key)))
-            return with_constant(_packets(table, receiver, target), "origin", origin)
+            return tidied(with_constant(_packets(table, receiver, target), "origin", origin))
 
         return grouped.groupBy(*by).applyInArrow(packed, f"{receiver} bigint, packet binary, origin bigint")
 

@@ -30,16 +30,15 @@ from tillhouse.llm.blocks import (
     consult,
     extended,
     store_blocks,
+    tidied,
     with_answers,
     with_arrays,
 )
 from tillhouse.llm.columns import Carried, on_all_cores, require_positive, utf8
 from tillhouse.llm.pretokens import SPLIT_PATTERN, split_words
-from tillhouse.llm.texts import Texts, bounds_of, even_cuts, run_bounds
+from tillhouse.llm.texts import Texts, bounds_of, run_bounds
 
 BLOCK_BYTES = 16 * 2**20
-_IDS_JOINED_AT_ONCE = 2**20
-_UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
 class Vocabulary(NamedTuple):
@@ -105,22 +104,17 @@ def decode(
 
     A null or empty list gives no bytes. A null or unknown id gives the replacement character.
     """
-    # This table is as large as the vocabulary, whatever the corpus, so every task joins its own ids to it.
-    tokens = pa.table({"id": list(vocabulary.ranks.values()), "bytes": list(vocabulary.ranks)})
-
-    @F.arrow_udf("binary")
-    def spelled(lists: pa.Array) -> pa.Array:
-        bounds, decoded = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy()), []
-        for first, last in pairwise(even_cuts(bounds, _IDS_JOINED_AT_ONCE)):
-            matches = pc.index_in(lists[first:last].flatten(), tokens["id"].combine_chunks())
-            joined = Texts.of(tokens["bytes"].take(matches).fill_null(_UNKNOWN))
-            first_tokens = bounds[first : last + 1] - bounds[first]
-            decoded.append(Texts(joined.data, joined.bounds[first_tokens]).to_arrow())
-        return pa.concat_arrays(decoded)
-
+    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+    listed = pa.array([list(map(by_id.get, range(max(by_id) + 1)))], pa.list_(pa.binary()))
+    table = rows.sparkSession.createDataFrame(pa.table({"token_bytes": listed}))
+    # The table is as large as the vocabulary, whatever the corpus. So it goes to every task, indexed by
+    # id, and each list of ids is joined to it in place, in order.
     carried = Carried(rows)
-    result = carried.rows.withColumn("decoded", spelled(carried[ids_column]))
-    return carried.restore(result.drop(carried.alias(ids_column)), {output: "decoded"})
+    joined = carried.rows.withColumn("token_bytes", table.scalar())
+    tokens = F.transform(carried[ids_column], lambda number: F.get("token_bytes", number).cast("string"))
+    decoded = F.coalesce(F.array_join(tokens, "", "\N{REPLACEMENT CHARACTER}"), F.lit("")).cast("binary")
+    result = joined.withColumn("decoded", decoded).drop(carried.alias(ids_column))
+    return carried.restore(result, {output: "decoded"})
 
 
 def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -164,22 +158,32 @@ def _split_into_words(texts: DataFrame, pattern: str, block_bytes: int) -> DataF
             words, slots = _words_and_slots(block["text"], pattern)
             listed = pa.ListArray.from_arrays([0, *[None] * (block.num_rows - 1), len(words)], words)
             block = with_arrays(block, block=np.full(block.num_rows, number), slots=slots, words=listed)
-            yield from block.drop_columns("text").to_batches()
+            yield from tidied(block.drop_columns("text")).to_batches()
 
     added = "block bigint, slots binary, words array<binary>"
     return texts.mapInArrow(split, extended(texts, texts.drop("text").columns, added))
 
 
 def _words_and_slots(texts: pa.ChunkedArray, pattern: str) -> tuple[pa.Array, pa.Array]:
-    found, counts = zip(*(split_words(batch, pattern) for batch in Texts.of(texts).batches()))
+    coded, counts = [], []
+    for batch in Texts.of(texts).batches():
+        words, sizes = split_words(batch, pattern)
+        coded.append(words.dictionary_encode())
+        counts.append(sizes)
     # With the empty word, even a block of empty texts has something to ask and gets an answer.
-    coded = pa.concat_arrays([*found, pa.array([b""])]).dictionary_encode()
-    words, codes, bounds = coded.dictionary, coded.indices.to_numpy()[:-1], bounds_of(np.concatenate(counts))
+    *coded, empty = pa.chunked_array(
+        [*coded, pa.array([b""]).dictionary_encode()]
+    ).unify_dictionaries().chunks
+    words, codes = empty.dictionary, [batch.indices.to_numpy() for batch in coded]
 
     # The commonest words get the lowest slots, which take the fewest bytes.
-    ranking = pa.table({"uses": np.bincount(codes, minlength=len(words)), "word": words})
+    ranking = pa.table(
+        {"uses": sum(np.bincount(some, minlength=len(words)) for some in codes), "word": words}
+    )
     order = pc.sort_indices(ranking, [("uses", "descending"), ("word", "ascending")]).to_numpy()
-    return words.take(order), _to_varints(np.argsort(order).astype(np.int32)[codes], bounds).to_arrow()
+    slot = np.argsort(order).astype(np.int32)
+    slots = [_to_varints(slot[some], bounds_of(sizes)).to_arrow() for some, sizes in zip(codes, counts)]
+    return words.take(order), pa.concat_arrays(slots)
 
 
 def _word_ids(word_lists: Blocks, ranks: Mapping[bytes, int]) -> DataFrame:
