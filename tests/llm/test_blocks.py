@@ -13,9 +13,9 @@ def keyed_blocks(spark):
     return blocks.into_blocks(rows, "text", 5000)
 
 
-def test_blocks_are_bounded_and_leave_no_table_behind(spark):
+def test_blocks_are_bounded_share_a_file_per_task_and_leave_no_table_behind(spark):
     stored = keyed_blocks(spark)
-    assert stored.size == 60
+    assert (stored.size, len(stored.rows.inputFiles())) == (60, 3)
     assert stored.rows.groupBy("block").count().agg(F.max("count")).first()[0] == 50
     assert stored.rows.select("row").distinct().count() == 3000
     assert all(table.isTemporary for table in spark.catalog.listTables())

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import pairwise
+from itertools import chain, count, islice, pairwise
 from math import ceil
 from typing import NamedTuple
 from uuid import uuid4
@@ -50,10 +50,11 @@ class Blocks(NamedTuple):
 
 def into_blocks(rows: DataFrame, text: str, block_bytes: int) -> Blocks:
     """Store rows in blocks of about ``block_bytes`` of ``text``, each with a unique number, ``row``."""
+    buckets = table_buckets(rows.sparkSession)
 
     @F.arrow_udf("bigint")
     def block_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        numbering = BlockNumbering(block_bytes)
+        numbering = BlockNumbering(block_bytes, buckets)
         return (pa.array(numbering.place(sizes.fill_null(0).to_numpy())) for sizes in batches)
 
     placed = rows.withColumn("block", block_of.asNondeterministic()(F.octet_length(text)))
@@ -61,23 +62,48 @@ def into_blocks(rows: DataFrame, text: str, block_bytes: int) -> Blocks:
 
 
 class BlockNumbering:
-    """Fills one task's blocks in turn. Their numbers are unique across the tasks of a stage."""
+    """Fills one task's blocks in turn. Their numbers are unique across the tasks of a stage.
 
-    def __init__(self, block_bytes: int) -> None:
-        self._block_bytes, self._filled = block_bytes, 0
-        self._first = TaskContext.get().partitionId() << 32
+    They are picked so as to fall into one of the table's ``buckets``, the task's own. So a task writes
+    a single file, and the buckets fill evenly. No result depends on that.
+    """
+
+    def __init__(self, block_bytes: int, buckets: int) -> None:
+        task = TaskContext.get().partitionId()
+        tried = (np.arange(first, first + buckets) for first in count(task << 40, buckets))
+        self._free = chain.from_iterable(some[_murmur3(some) % buckets == task % buckets] for some in tried)
+        self._block_bytes, self._filled, self._numbers = block_bytes, 0, []
 
     def place(self, sizes: np.ndarray) -> np.ndarray:
         """The blocks of the next texts, given their sizes."""
         filled = np.cumsum(np.append(self._filled, sizes.astype(np.int64) + _ROW_BYTES))
         self._filled = filled[-1]
-        return self._first + filled[:-1] // self._block_bytes
+        self._numbers += islice(self._free, self._filled // self._block_bytes + 1 - len(self._numbers))
+        return np.array(self._numbers)[filled[:-1] // self._block_bytes]
+
+
+def _murmur3(values: np.ndarray) -> np.ndarray:
+    """What SQL's ``hash`` gives for 64-bit integers: 32-bit MurmurHash3 with the seed 42."""
+    state = np.full(len(values), 42, np.uint32)
+    for half in values.astype("<i8").view("<u4").reshape(-1, 2).T:
+        half = half * 0xCC9E2D51
+        state ^= (half << 15 | half >> 17) * 0x1B873593
+        state = (state << 13 | state >> 19) * 5 + 0xE6546B64
+    state ^= 8
+    state = (state ^ state >> 16) * 0x85EBCA6B
+    state = (state ^ state >> 13) * 0xC2B2AE35
+    return (state ^ state >> 16).view(np.int32)
+
+
+def table_buckets(spark: SparkSession) -> int:
+    """The number of buckets of a table of blocks, and so of the tasks that read it."""
+    return min(shuffle_width(spark), _MOST_BUCKETS)
 
 
 def store_blocks(rows: DataFrame) -> Blocks:
     """Write rows that have a ``block`` to the shared folder, which fixes them for all later steps."""
     spark, name = rows.sparkSession, f"tillhouse_blocks_{uuid4().hex}"
-    writer = rows.write.bucketBy(min(shuffle_width(spark), _MOST_BUCKETS), "block")
+    writer = rows.write.bucketBy(table_buckets(spark), "block")
     with releasing_shuffles(spark):
         writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "blocks"), compression="zstd")
     stored = spark.table(name)

@@ -30,6 +30,7 @@ from tillhouse.llm.blocks import (
     consult,
     extended,
     store_blocks,
+    table_buckets,
     tidied,
     with_answers,
     with_arrays,
@@ -145,9 +146,10 @@ def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 def _split_into_words(texts: DataFrame, pattern: str, block_bytes: int) -> DataFrame:
     """Replace each ``text`` by the ``slots`` of its words. A ``block``'s first row lists the ``words``."""
+    buckets = table_buckets(texts.sparkSession)
 
     def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-        numbering = BlockNumbering(block_bytes)
+        numbering = BlockNumbering(block_bytes, buckets)
         for batch in batches:
             block = numbering.place(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
             yield from ((block[first], batch[first:last]) for first, last in pairwise(run_bounds(block)))
