@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import log
 from typing import NamedTuple
 
@@ -31,6 +32,8 @@ class SampleBounds(NamedTuple):
     toxic_rows: int = 3000
     clean_rows: int = 7000
     text_bytes: int = 40 * 2**20
+    #: A longer text is scored like any other, but not trained on.
+    bytes_of_one_text: int = 2**18
 
 
 def flag_toxic(
@@ -55,9 +58,10 @@ def flag_toxic(
     doc_id, text, lang = carried["doc_id"], carried["text"], carried["lang"]
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").cast("int").isin(0, 1))
     known = stage(usable.groupBy("doc_id").agg(F.max(F.col("label").cast("int")).alias("label")))
-    network, trained_on = train(carried.rows.select(doc_id.alias("doc_id"), text.alias("text")), known, bounds, shape)
+    network, trained_on = train(carried.revealing("doc_id", "text"), known, bounds, shape)
 
-    scored = on_all_cores(carried.rows).withColumns({"lang": lang.cast("string"), "score": score(network, text)})
+    rows = on_all_cores(carried.rows)
+    scored = rows.withColumns({"lang": lang.cast("string"), "score": score(network, text)})
     scored = stage(scored if keep_text else scored.drop(carried.alias("text")))
     unseen = known.join(trained_on, "doc_id", "anti")
     thresholds = calibrate(lookup(scored.select(doc_id.alias("doc_id"), "lang", "score"), unseen, ["doc_id"]))
@@ -67,7 +71,10 @@ def flag_toxic(
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, bounds: SampleBounds = SampleBounds(), shape: Architecture = Architecture()
+    docs: DataFrame,
+    labels: DataFrame,
+    bounds: SampleBounds = SampleBounds(),
+    shape: Architecture = Architecture(),
 ) -> tuple[TextCnn, DataFrame]:
     """A network fitted to a sample of the labelled texts, and the ids in it. Each id has one label."""
     counts = dict(labels.groupBy("label").count().collect())
@@ -81,19 +88,30 @@ def train(
     filled = F.sum(size).over(Window.orderBy(F.xxhash64(F.lit("order"), "doc_id"), "doc_id"))
     sample = (
         examples.agg(F.min(utf8(F.col("text"))).alias("text"))
-        .where(size <= bounds.text_bytes)
+        .where(size <= bounds.bytes_of_one_text)
         .withColumn("filled", filled)
         .where(F.col("filled") <= bounds.text_bytes)
-        .toArrow()
     )
 
-    network, is_toxic = TextCnn(shape), sample["label"].to_numpy()
-    network.fit(network.hashed(Texts.of(sample["text"])), is_toxic)
-    if 0 < is_toxic.sum() < len(is_toxic):
-        # The sample has another share of toxic texts than the corpus, which shifts the log-odds.
-        network.bias += log(counts[1] / counts[0]) - log(is_toxic.sum() / (1 - is_toxic).sum())
-    ids = docs.sparkSession.createDataFrame(sample.select(["doc_id"]), docs.select("doc_id").schema)
-    return network, ids
+    # The task that cuts the sample to size also fits it, so only the parameters come back.
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        chosen, network = pa.Table.from_batches(batches), TextCnn(shape)
+        is_toxic = chosen["label"].to_numpy()
+        network.fit(network.hashed(Texts.of(chosen["text"])), is_toxic)
+        if 0 < is_toxic.sum() < len(is_toxic):
+            # The sample has another share of toxic texts than the corpus, which shifts the log-odds.
+            network.bias += log(counts[1] / counts[0]) - log(is_toxic.sum() / (1 - is_toxic).sum())
+        ids = pa.ListArray.from_arrays([0, len(chosen)], chosen["doc_id"].combine_chunks())
+        yield pa.record_batch({"parameters": [network.to_bytes()], "ids": ids})
+
+    fitted = sample.mapInArrow(
+        fit, f"parameters binary, ids array<{dict(sample.dtypes)['doc_id']}>"
+    ).toArrow()
+    network = TextCnn.from_bytes(fitted["parameters"][0].as_py(), shape) if fitted else TextCnn(shape)
+    ids = pa.table({"doc_id": fitted["ids"].combine_chunks().flatten()})
+    return network, docs.sparkSession.createDataFrame(ids)
 
 
 def score(network: TextCnn, text: Column) -> Column:
@@ -107,9 +125,13 @@ def calibrate(scored: DataFrame) -> DataFrame:
     A small charge for leaving the default keeps a language with few labels close to it.
     """
     logit = "ln(greatest(score, 1e-9)) - ln(greatest(1 - score, 1e-9))"
-    histogram = scored.groupBy("lang", "label", F.expr(f"floor(({logit}) * {_STEPS_PER_LOGIT}) AS bin")).count()
+    histogram = scored.groupBy(
+        "lang", "label", F.expr(f"floor(({logit}) * {_STEPS_PER_LOGIT}) AS bin")
+    ).count()
     tried = histogram.withColumn("step", F.expr(f"explode(sequence({-_LAST_STEP}, {_LAST_STEP}))"))
-    mistakes = tried.groupBy("lang", "step").agg(F.expr("sum(if(int(bin >= step) = label, 0, count)) AS mistakes"))
+    mistakes = tried.groupBy("lang", "step").agg(
+        F.expr("sum(if(int(bin >= step) = label, 0, count)) AS mistakes")
+    )
     cost = f"mistakes + {_MISTAKES_PER_LOGIT} * abs(step) / {_STEPS_PER_LOGIT}"
     best = f"min_by(step, struct({cost}, abs(step), -step)) / {_STEPS_PER_LOGIT}"
     return mistakes.groupBy("lang").agg(F.expr(f"1 / (1 + exp(-({best}))) AS threshold"))
