@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import cleaning, quality
+from tillhouse.operators import cleaning, quality, returns
 from tillhouse.plans import warehouse
 from tillhouse.queries.common import as_doubles, clean_lines, export_folder, open_store
 from tillhouse.sources import sales_csv
@@ -71,3 +71,8 @@ def cleaning_loss_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identical sales lines that the load keeps, and the revenue that their copies add."""
     return as_doubles(quality.repeated_sale_lines(clean_lines(spark, data_dir)))
+
+
+def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every return that the load drops, with the sale that it reverses and the revenue that came back."""
+    return as_doubles(returns.match_returns(read_table(spark, data_dir, "invoice_lines")))

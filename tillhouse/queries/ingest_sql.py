@@ -147,3 +147,22 @@ FROM sales
 GROUP BY invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country
 HAVING count(*) > 1
 """
+
+MATCHED_RETURNS = f"""
+WITH {SALES},
+matches AS (
+    SELECT r.src_order, r.invoice_date, -r.quantity::BIGINT AS returned_units, s.src_order AS sale_src_order,
+           (r.invoice_date::DATE - s.full_date)::INT AS days_to_return, s.quantity AS sold, s.unit_price
+    FROM (FROM invoice_lines WHERE quantity < 0) r LEFT JOIN sales s
+      ON s.customer_id = r.customer_id AND s.stock_code = r.stock_code AND s.invoice_date <= r.invoice_date
+    QUALIFY row_number() OVER (PARTITION BY r.src_order ORDER BY s.invoice_date DESC, s.src_order DESC) = 1
+),
+credits AS (
+    SELECT *, sold + returned_units - sum(returned_units) OVER in_turn AS rest
+    FROM matches WINDOW in_turn AS (PARTITION BY sale_src_order ORDER BY invoice_date, src_order)
+)
+SELECT src_order, returned_units, sale_src_order, days_to_return,
+       least(returned_units, greatest(coalesce(rest, 0), 0))::BIGINT AS credited_units,
+       coalesce(credited_units * unit_price::DECIMAL(28, 4), 0)::DOUBLE AS credited_revenue
+FROM credits
+"""
