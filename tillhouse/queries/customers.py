@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import rfm, segment_reports, segments
+from tillhouse.operators import cohorts, rfm, segment_reports, segments
 from tillhouse.operators.segments import SETTLED_SHARE
 from tillhouse.plans import mining
 from tillhouse.queries.common import as_doubles, labels_in, open_store, sales_in
@@ -106,3 +106,8 @@ def lookup_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all requests from the customer search box at once."""
     requests = read_table(spark, data_dir, "customer_lookups")
     return segment_reports.answer_lookups(requests, customer_details(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new customers over time: how many buy again, and what they have spent so far."""
+    return as_doubles(cohorts.cohort_retention(sales_in(spark, data_dir)))

@@ -122,3 +122,25 @@ SELECT request_id, details.*
 FROM customer_lookups JOIN ({CUSTOMER_DETAILS}) details
   ON customer_id = regexp_replace(typed_id, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')
 """
+
+COHORT_RETENTION = f"""
+WITH {SALES},
+dated AS (SELECT *, date_trunc('month', min(full_date) OVER (PARTITION BY customer_id)) AS joined FROM sales),
+activity AS (
+    SELECT joined, date_diff('month', joined, full_date) AS months_since,
+           count(DISTINCT customer_id) AS active, sum(line_revenue) AS spent
+    FROM dated GROUP BY ALL
+),
+calendar AS (
+    SELECT *,
+           unnest(range(date_diff('month', joined, last_date) + 1)) AS months_since
+    FROM (SELECT joined, count(DISTINCT customer_id) AS cohort_size FROM dated GROUP BY joined),
+         (SELECT max(full_date) AS last_date FROM sales)
+)
+SELECT strftime(joined, '%Y-%m') AS cohort, months_since::INT AS months_since, cohort_size,
+       coalesce(active, 0) AS active_customers, coalesce(active, 0) / cohort_size AS retention,
+       coalesce(spent, 0)::DOUBLE AS revenue,
+       (sum(spent) OVER (PARTITION BY joined ORDER BY months_since))::DOUBLE / cohort_size
+           AS value_per_customer
+FROM calendar LEFT JOIN activity USING (joined, months_since)
+"""
