@@ -24,6 +24,8 @@ LINE_COLUMNS = (
     "customer_id",
     "country",
 )
+#: An optional column of text records, with which a source numbers its own rows.
+ROW_NUMBER = "row_no"
 # The columns that can keep a record out, in the order in which they are blamed.
 _TESTED_COLUMNS = ("quantity", "unit_price", "customer_id", "description", "invoice_date")
 
@@ -49,14 +51,18 @@ def valid_sales(lines: DataFrame) -> DataFrame:
 def clean_records(
     records: DataFrame, time_layouts: Sequence[TimeLayout] = (MONTH_FIRST, ISO)
 ) -> DataFrame:
-    """The sales among text records, typed, with ``full_date``, ``line_revenue`` and ``src_order``."""
+    """The sales among text records, typed, with ``full_date``, ``line_revenue`` and ``src_order``.
+
+    That order goes by file name and record. If the records have a ``row_no``, it goes by that first, so
+    it does not matter how they were dealt to files; an unreadable number is null and comes first.
+    """
+    own_number = [f"try_cast({ROW_NUMBER} AS BIGINT) AS {ROW_NUMBER}"] * (ROW_NUMBER in records.columns)
+    order = ", ".join([*own_number, "file_name", "record_no"])
     usable = " AND ".join(f"typed.{name} IS NOT NULL" for name in _TESTED_COLUMNS)
     columns = [f"typed.{name}" if name in _TESTED_COLUMNS else name for name in LINE_COLUMNS]
     sales = _with_typed_values(records, time_layouts).where(usable)
     return _with_measures(
-        sales.selectExpr(
-            "file_name", "record_no", *columns, "struct(file_name, record_no) AS src_order"
-        )
+        sales.selectExpr("file_name", "record_no", *columns, f"struct({order}) AS src_order")
     )
 
 

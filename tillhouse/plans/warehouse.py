@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -12,7 +13,7 @@ from tillhouse.cluster.concurrency import together
 from tillhouse.cluster.scratch import scratch_scope, stage
 from tillhouse.functions.calendar import date_from_key
 from tillhouse.operators import reports, star
-from tillhouse.operators.cleaning import clean_records
+from tillhouse.operators.cleaning import LINE_COLUMNS, clean_records
 from tillhouse.operators.sales import StarSales
 from tillhouse.operators.star import CUSTOMER, FACT, KEY_COUNTS, KEYS, PRODUCT, STAR_TABLES
 from tillhouse.sources import sales_csv
@@ -22,30 +23,26 @@ from tillhouse.sources.store import Change, Tables, TableStore
 
 FLAT_SALES = "flat_sales"
 QUARANTINE = "quarantined_lines"
+SALES_LINES = "delivered_sales"
+#: The files that have been added to the star since it was loaded.
+CHANNEL_FILES = "channel_files"
+CHANNEL_FILES_SCHEMA = "file_name string, digest string, duplicate_of string, missing_columns array<string>"
 
 
-def write_star(change: Change, sales: DataFrame) -> None:
-    """Replace the four star tables, and the counts of their keys. The facts are laid out by month."""
+def write_star(change: Change, sales: DataFrame, channel: str | None = None) -> None:
+    """Replace the four star tables and the counts of their keys, and forget the files added earlier."""
+    if CHANNEL_FILES in change:
+        change.clear(CHANNEL_FILES, CHANNEL_FILES_SCHEMA)
     dimensions = together(
         change.spark,
         lambda: stage(star.date_dimension(sales, counted=True)),
         lambda: stage(star.member_dimension(sales, CUSTOMER, counted=True)),
         lambda: stage(star.member_dimension(sales, PRODUCT, counted=True)),
     )
-    counts = (
-        members.select(F.lit(key).alias("key_column"), F.col(key).cast("bigint").alias("key"), "line_count")
-        for key, members in zip(KEYS, dimensions)
-    )
-
-    def write_facts() -> None:
-        # With the date in the files, and in order, a filter on it skips the other row groups.
-        facts = star.fact_table(sales, *dimensions[1:]).withColumn("full_date", date_from_key("date_key"))
-        change.replace(FACT, facts, partition_by=F.expr("date_key div 100"), sort_by=["date_key"])
-
     together(
         change.spark,
-        write_facts,
-        partial(change.replace, KEY_COUNTS, reduce(DataFrame.union, counts)),
+        partial(write_facts, change, sales, *dimensions[1:], channel),
+        partial(change.replace, KEY_COUNTS, counts_by_key(dimensions)),
         *(
             partial(change.replace, name, rows.drop("line_count"))
             for name, rows in zip(STAR_TABLES, dimensions)
@@ -53,10 +50,35 @@ def write_star(change: Change, sales: DataFrame) -> None:
     )
 
 
-def store_star(store: TableStore, sales: DataFrame) -> None:
+def write_facts(
+    change: Change,
+    sales: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    channel: str | None = None,
+    kept: Sequence[str] = (),
+) -> None:
+    """Make the fact table its ``kept`` folders and the sales, by month and marked with any ``channel``."""
+    # With the date in the files, and in order, a filter on it skips the other row groups.
+    facts = star.fact_table(sales, customers, products).withColumn("full_date", date_from_key("date_key"))
+    if channel is not None:
+        facts = facts.withColumn("channel", F.lit(channel))
+    change.write(FACT, facts, list(kept), partition_by=F.expr("date_key div 100"), sort_by=["date_key"])
+
+
+def counts_by_key(dimensions: Sequence[DataFrame]) -> DataFrame:
+    """The ``line_count`` of each ``key_column`` and ``key``, from counted days, customers and products."""
+    counts = (
+        members.select(F.lit(key).alias("key_column"), F.col(key).cast("bigint").alias("key"), "line_count")
+        for key, members in zip(KEYS, dimensions)
+    )
+    return reduce(DataFrame.union, counts)
+
+
+def store_star(store: TableStore, sales: DataFrame, channel: str | None = None) -> None:
     """Replace the star schema with the given clean sales, all four tables in one step."""
     with scratch_scope(), store.change() as change:
-        write_star(change, sales)
+        write_star(change, sales, channel)
 
 
 def load_warehouse(store: TableStore, csv_folder: str, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
@@ -78,6 +100,28 @@ def load_warehouse(store: TableStore, csv_folder: str, csv_format: CsvFormat = C
     return reports.load_stats(stored_sales(store))
 
 
+def load_sales_lines(store: TableStore, csv_folder: str, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
+    """Replace the flat table ``delivered_sales`` with the typed sales in a folder of CSV files.
+
+    Each sale keeps its ``file_name``, its ``record_no`` and, if the header map has one, its ``row_no``.
+    Files that lack a mapped column are logged and listed in the table ``rejected_files``.
+    """
+    with scratch_scope(), store.change() as change:
+        csv = sales_csv.from_folder(store.spark, csv_folder, csv_format)
+        sales = (
+            clean_records(csv.records(), csv_format.time_layouts)
+            .withColumn("customer_id", F.col("customer_id").cast("string"))
+            .select("src_order.*", *LINE_COLUMNS, "line_revenue")
+        )
+        loaded, rejected = together(
+            store.spark,
+            partial(change.replace, SALES_LINES, sales),
+            partial(change.replace, REJECTED_FILES, csv.rejected_files()),
+        )
+    warn_about_files(rejected, sales_csv.LACKS_COLUMN)
+    return loaded
+
+
 def stored_facts(tables: Tables) -> DataFrame:
     """The fact table, without the copy of the date that its files keep for filters."""
     return tables.read(FACT).drop("full_date")

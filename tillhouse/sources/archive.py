@@ -75,6 +75,16 @@ def _alias(name: str) -> str:
     return sha256(name.encode()).hexdigest() + re.search(f"({COMPRESSED})?$", name)[0]
 
 
+def archive_of(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a folder, or a single file, as an archive. Each is one row, so it must be below 2 GB."""
+    folder = Folder(spark, path)
+    scan = spark.read.format("binaryFile").load(folder.readable_paths())
+    filled = folder.named(scan.selectExpr("_metadata.file_path AS uri", "content")).drop("uri")
+    # Empty files give the reader no rows.
+    empty = folder.named(files.scanned_files(scan)).join(filled.select("file_name"), "file_name", "anti")
+    return empty.selectExpr("file_name", "X'' AS content").unionByName(filled)
+
+
 def restore_files(archive: DataFrame, folder: str | None = None) -> str:
     """Write an archive's files, byte for byte, to ``folder`` or a new shared one, and return its path.
 

@@ -19,6 +19,7 @@ from tillhouse.cluster.scratch import stage
 from tillhouse.functions.literals import is_one_of, text_array
 from tillhouse.functions.parsing import ISO, MONTH_FIRST, TimeLayout, csv_fields, strip_space
 from tillhouse.sources.archive import COMPRESSED, Folder
+from tillhouse.sources.multiline import closed, records_in, whole_records
 from tillhouse.sources.tables import arriving_files
 
 # The usual header of an export, and the column that each name stands for.
@@ -51,12 +52,16 @@ class CsvFormat:
 
     The encoding is ISO-8859-1, UTF-8 or US-ASCII. Only UTF-8 has a byte order mark. In the others
     its three bytes are part of the first header name, as a sign that the encoding is the wrong one.
+
+    With ``multiline``, a line break inside a quoted value is part of the value. That costs two more
+    shuffles, and an unclosed quote then spoils the following lines and not just its own.
     """
 
     encoding: str = "ISO-8859-1"
     header_columns: Mapping[str, str] = field(default_factory=HEADER_COLUMNS.copy)
     missing_tokens: Sequence[str] = MISSING_TOKENS
     time_layouts: Sequence[TimeLayout] = (MONTH_FIRST, ISO)
+    multiline: bool = False
 
 
 @dataclass(frozen=True)
@@ -88,6 +93,7 @@ class SalesCsv:
         columns = list(self.csv_format.header_columns.values())
         picked = (
             self.lines.where(_is_complete())
+            .withColumn("line", closed(F.col("line")) if self.csv_format.multiline else F.col("line"))
             .withColumn("fields", csv_fields("line"))
             .selectExpr(
                 "file_name",
@@ -126,7 +132,10 @@ def from_archive(archive: DataFrame, csv_format: CsvFormat = CsvFormat()) -> Sal
     """The CSV files in a table of ``file_name`` and ``content``."""
     unmarked = f"if(startswith(content, {_BYTE_ORDER_MARK}), substr(content, 4), content)"
     text = F.concat(_decoded(unmarked if _is_utf8(csv_format) else "content", csv_format), F.lit("\n"))
-    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    if csv_format.multiline:
+        lines = records_in(text)
+    else:
+        lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
     cut = archive.select("file_name", F.filter(lines, lambda line: F.trim(line) != "").alias("lines"))
     headed = _with_positions(cut, "get(lines, 0)", csv_format)
     numbered = headed.select("file_name", "positions", F.posexplode("lines").alias("record_no", "line"))
@@ -176,12 +185,12 @@ def from_text(text: DataFrame, folder: Folder, csv_format: CsvFormat = CsvFormat
     A task numbers the lines of its own block of a file. One summary row per block then tells
     what the file's header is and how many lines precede the block.
     """
-    scanned = text.selectExpr(
+    scanned = (whole_records(text) if csv_format.multiline else text).selectExpr(
         "*",
         "monotonically_increasing_id() AS scan_id",
         r"if(ltrim(value) IN ('', '\r'), NULL, monotonically_increasing_id()) AS line_id",
     )
-    lines = stage(spread(scanned, F.expr(f"scan_id div {_CHUNK_LINES}")))
+    lines = stage(scanned if csv_format.multiline else spread(scanned, F.expr(f"scan_id div {_CHUNK_LINES}")))
     in_file = Window.partitionBy("uri").orderBy("block")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     blocks = (
