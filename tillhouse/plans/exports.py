@@ -126,16 +126,24 @@ def export_reports(
 
     A report that fails is logged with its error and does not stop the others.
     """
+    return publish_reports(spark, data, folder, file_format).drop("error")
+
+
+def publish_reports(
+    spark: SparkSession, data: ReportData, folder: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Like ``export_reports``, with the ``error`` of each failed report as a further column."""
 
     def export(name: str, dataset: Dataset) -> tuple:
         try:
-            return name, "ok", *_publish(data, dataset, f"{folder}/{name}", file_format)
-        except Exception:
+            return name, "ok", *_publish(data, dataset, f"{folder}/{name}", file_format), None
+        except Exception as error:
             log.exception("report %s failed", name)
-            return name, "failed", None, None
+            return name, "failed", None, None, f"{type(error).__name__}: {error}"
 
     statuses = together(spark, *(partial(export, *entry) for entry in CHART_DATASETS.items()))
-    return local_table(spark, statuses, "report string, status string, row_count bigint, total double")
+    columns = "report string, status string, row_count bigint, total double, error string"
+    return local_table(spark, statuses, columns)
 
 
 def export_service_json(spark: SparkSession, data: ReportData, folder: str) -> DataFrame:

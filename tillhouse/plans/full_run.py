@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tillhouse.cluster.concurrency import together
 from tillhouse.cluster.scratch import scratch_scope
@@ -16,7 +18,7 @@ from tillhouse.operators.rules import MIN_CONFIDENCE
 from tillhouse.operators.segments import SETTLED_SHARE
 from tillhouse.operators.star import CUSTOMER, DIM_DATE, FACT, PRODUCT
 from tillhouse.plans import mining
-from tillhouse.plans.exports import ReportData, control_totals, export_reports
+from tillhouse.plans.exports import ReportData, control_totals, publish_reports
 from tillhouse.plans.warehouse import load_warehouse, stored_sales
 from tillhouse.sources.sales_csv import CsvFormat
 from tillhouse.sources.store import Tables, TableStore
@@ -29,6 +31,8 @@ REPORTS_FOLDER = "reports"
 RULES_FILE = "association_rules.json"
 # The tables that say how the latest run went.
 LOAD_STATS, FORECAST_SUMMARY, REPORT_STATUSES = "load_stats", "forecast_summary", "report_statuses"
+RUN_REPORT = "run_report"
+_REPORT_CELLS = {"figure": "double", "detail": "string", "customers": "bigint", "revenue": "double"}
 
 # The tables of a run, with the columns that add up to each one's control total.
 _CONTROLLED = {
@@ -65,8 +69,27 @@ def run_all(
 ) -> DataFrame:
     """Load, segment, mine, forecast and export; return each table's row count and control total.
 
-    Every step replaces its own output, so a run that was stopped is simply started again. The load
-    statistics, the forecast's fit and each report's status are logged and stored as tables.
+    This is ``run_and_report``, for those who reconcile the stored tables afterwards.
+    """
+    run_and_report(spark, input_folder, output_folder, settings)
+    tables = TableStore(spark, f"{output_folder}/{WAREHOUSE_FOLDER}")
+
+    def measure(name: str, amounts: list[str]) -> tuple:
+        return name, *control_totals(tables.read(name), amounts)
+
+    totals = together(spark, *(partial(measure, *entry) for entry in _CONTROLLED.items()))
+    return local_table(spark, totals, "table_name string, row_count bigint, amount double")
+
+
+def run_and_report(
+    spark: SparkSession, input_folder: str, output_folder: str, settings: RunSettings = RunSettings()
+) -> DataFrame:
+    """Load, segment, mine, forecast and export; store and return the table ``run_report``.
+
+    It has a row for each ``step`` and ``measure``: the load's statistics, the segments' sizes, the numbers
+    of itemsets and rules, the forecast's fit and each report's status. The error of a failed report is in
+    the table ``report_statuses``. Every step replaces its own output, so a run that was stopped is simply
+    started again.
     """
     store = TableStore(spark, f"{output_folder}/{WAREHOUSE_FOLDER}")
     statistics = load_warehouse(store, input_folder, settings.csv_format)
@@ -76,7 +99,7 @@ def run_all(
         for (row,) in store.replace(name, outcome.coalesce(1)).selectExpr("to_json(struct(*))").collect():
             log.info("%s: %s", name, row)
 
-    def mine_and_publish() -> None:
+    def mine_and_publish() -> mining.MinedRules:
         mined = mining.mine_basket_rules(
             store,
             sales,
@@ -88,6 +111,7 @@ def run_all(
             settings.seed,
         )
         mining.publish_top_rules(mined.rules, f"{output_folder}/{RULES_FILE}")
+        return mined
 
     def model_and_report() -> None:
         together(
@@ -98,15 +122,43 @@ def run_all(
             lambda: record(FORECAST_SUMMARY, mining.run_forecast(store, sales, settings.forecast_days)),
         )
         data = ReportData.from_warehouse(store)
-        record(REPORT_STATUSES, export_reports(spark, data, f"{output_folder}/{REPORTS_FOLDER}"))
-
-    def measure(name: str, amounts: list[str]) -> tuple:
-        return name, *control_totals(store.read(name), amounts)
+        record(REPORT_STATUSES, publish_reports(spark, data, f"{output_folder}/{REPORTS_FOLDER}"))
 
     with scratch_scope():
-        together(spark, mine_and_publish, model_and_report, partial(record, LOAD_STATS, statistics))
-    totals = together(spark, *(partial(measure, *entry) for entry in _CONTROLLED.items()))
-    return local_table(spark, totals, "table_name string, row_count bigint, amount double")
+        record_load = partial(record, LOAD_STATS, statistics)
+        mined, *_ = together(spark, mine_and_publish, model_and_report, record_load)
+    return store.replace(RUN_REPORT, _report(store, mined))
+
+
+def _report(tables: Tables, mined: mining.MinedRules) -> DataFrame:
+    sizes = [(mining.ITEMSETS, mined.itemset_count), (mining.RULES, mined.rule_count)]
+    segments = tables.read(mining.SEGMENTS).groupBy("segment_label")
+    segments = segments.agg(F.count("*").alias("members"), F.sum("monetary").alias("spend"))
+    steps = [
+        _step("load", _by_column(tables.read(LOAD_STATS)), "name", figure="number", detail="text"),
+        _step("segments", segments, "segment_label", customers="members", revenue="spend"),
+        _step("rules", local_table(tables.spark, sizes, "name string, size bigint"), "name", figure="size"),
+        _step("forecast", _by_column(tables.read(FORECAST_SUMMARY)), "name", figure="number", detail="text"),
+        _step("reports", tables.read(REPORT_STATUSES), "report", figure="row_count", detail="status"),
+    ]
+    return reduce(DataFrame.union, steps)
+
+
+def _step(step: str, rows: DataFrame, measure: str, **cells: str) -> DataFrame:
+    """Rows of the report. ``cells`` names the columns that fill its cells; the others are null."""
+    filled = (f"{kind}({cells.get(cell, 'NULL')}) AS {cell}" for cell, kind in _REPORT_CELLS.items())
+    return rows.selectExpr(f"'{step}' AS step", f"{measure} AS measure", *filled)
+
+
+def _by_column(summary: DataFrame) -> DataFrame:
+    """A row for each column of a summary: its ``name``, and its value as a ``number`` or else as ``text``."""
+    cells = [
+        f"'{field.name}', double({field.name}), NULL"
+        if isinstance(field.dataType, NumericType)
+        else f"'{field.name}', NULL, string({field.name})"
+        for field in summary.schema
+    ]
+    return summary.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (name, number, text)")
 
 
 def failed_reports(tables: Tables) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import exports
 from tillhouse.plans.exports import ReportData
-from tillhouse.plans.full_run import RunSettings, run_all
+from tillhouse.plans.full_run import RunSettings, run_all, run_and_report
 from tillhouse.queries.common import export_folder, labels_in, output_folder, sales_in
 
 
@@ -30,3 +30,10 @@ def run_all_from_csv(
 ) -> DataFrame:
     """Load the CSV exports, segment, mine, forecast and export; measure every stored table."""
     return run_all(spark, export_folder(spark, data_dir), output_folder(spark, output_dir), settings)
+
+
+def report_full_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RunSettings = RunSettings()
+) -> DataFrame:
+    """Do the whole run and tell how it went: load, segments, rules, forecast and each report's outcome."""
+    return run_and_report(spark, export_folder(spark, data_dir), output_folder(spark, output_dir), settings)
