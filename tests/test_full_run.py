@@ -213,14 +213,35 @@ def test_a_run_stores_how_it_went(tables):
 
 
 def test_a_run_takes_other_header_names_and_fails_with_a_report(spark, tmp_path, monkeypatch, capsys):
-    (tmp_path / "sales.csv").write_text(SALES_CSV.replace("UnitPrice", "Price = net"), "latin-1")
+    text = SALES_CSV.replace("UnitPrice", "Price = net").replace("TIN, RED", "TIN,\nRED")
+    (tmp_path / "sales.csv").write_text(text, "latin-1")
     broken = exports.Dataset(lambda data: data.series().select("absent"))
     monkeypatch.setitem(exports.CHART_DATASETS, "02_monthly_revenue", broken)
     folders = ["--input", str(tmp_path / "sales.csv"), "--output", str(tmp_path / "out")]
-    assert cli.main(["run", *folders, "--header", "unit_price=Price = net"]) == 1
+    assert cli.main(["run", *folders, "--header", "unit_price=Price = net", "--multiline"]) == 1
     printed = capsys.readouterr()
     assert '"fact_sales_line","row_count":9,"amount":225.0' in printed.out
     assert "failed reports: 02_monthly_revenue" in printed.err
+    stored = TableStore(spark, str(tmp_path / "out" / "warehouse"))
+    (failed,) = stored.read(full_run.REPORT_STATUSES).where("error IS NOT NULL").collect()
+    assert failed.report == "02_monthly_revenue" and "absent" in failed.error
+    told = stored.read(full_run.RUN_REPORT).where("detail = 'failed'").select("measure", "figure")
+    assert rows_of(told) == [("02_monthly_revenue", None)]
+
+
+def test_the_stored_report_tells_how_the_run_went(command, totals):
+    report = {(row.pop("step"), row.pop("measure")): row for row in command("status")}
+    assert list(report["load", "total_rows_loaded"].values()) == [9, None, None, None]
+    assert report["load", "date_range"]["detail"] == "2010-12-30 → 2011-01-07"
+    assert report["forecast", "forecast_start"]["detail"] == "2011-01-08"
+    for name, row_count, _ in totals:
+        if name in (mining.ITEMSETS, mining.RULES):
+            assert report["rules", name]["figure"] == row_count
+    assert [row["detail"] for (step, _), row in report.items() if step == "reports"] == ["ok"] * 7
+    segments = [report["segments", name] for name in ("Champions", "Loyal Customers", "At Risk", "Lost")]
+    assert [sum(row[cell] for row in segments) for cell in ("customers", "revenue")] == [5, 225]
+    spend = [row["revenue"] / row["customers"] for row in segments]
+    assert spend == sorted(spend, reverse=True)
 
 
 def test_replaced_data_is_listed(command, tables):

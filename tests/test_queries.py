@@ -1,5 +1,6 @@
 """Every ready-made query against its SQL, on ordinary, awkward and empty tables."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -37,6 +38,7 @@ STATEMENTS = {
     ingest.filter_valid_sales: ingest_sql.VALID_SALES,
     ingest.cleaning_loss_by_month: ingest_sql.CLEANING_LOSS_BY_MONTH,
     ingest.repeated_sale_lines: ingest_sql.REPEATED_SALE_LINES,
+    ingest.match_returns_to_sales: ingest_sql.MATCHED_RETURNS,
     warehouse.build_dim_date: warehouse_sql.DATE_DIMENSION,
     warehouse.build_dim_customer: warehouse_sql.CUSTOMER_DIMENSION,
     warehouse.build_dim_product: warehouse_sql.PRODUCT_DIMENSION,
@@ -47,6 +49,8 @@ STATEMENTS = {
     warehouse.merge_invoice_updates: warehouse_sql.MERGED_SALES,
     warehouse.upsert_dimension_keys: warehouse_sql.EXTENDED_DIMENSIONS,
     warehouse.refresh_daily_revenue: warehouse_sql.RESTATED_DAILY_REVENUE,
+    warehouse.revenue_by_country_after_updates: warehouse_sql.UPDATED_COUNTRY_RANKING,
+    warehouse.merge_sales_channels: warehouse_sql.PURCHASES_BY_CHANNEL,
     revenue.warehouse_summary: revenue_sql.WAREHOUSE_SUMMARY,
     revenue.revenue_by_country: revenue_sql.REVENUE_BY_COUNTRY,
     revenue.top_products: revenue_sql.TOP_PRODUCTS,
@@ -72,6 +76,7 @@ STATEMENTS = {
     customers.segment_monthly_revenue: customers_sql.SEGMENT_MONTHLY_REVENUE,
     customers.customer_details: customers_sql.CUSTOMER_DETAILS,
     customers.lookup_customers: customers_sql.ANSWERED_LOOKUPS,
+    customers.customer_cohort_retention: customers_sql.COHORT_RETENTION,
     baskets.basket_lines: baskets_sql.BASKET_LINES,
     baskets.top_basket_items: baskets_sql.TOP_BASKET_ITEMS,
     baskets.build_baskets: baskets_sql.BASKETS,
@@ -104,6 +109,7 @@ STATEMENTS = {
     exports.export_reports: exports_sql.REPORT_STATUSES,
     exports.export_api_json: exports_sql.SERVICE_TOTALS,
     exports.run_all_from_csv: exports_sql.RUN_TOTALS,
+    exports.report_full_run: None,
     streams.stream_load_export_files: streams_sql.LOADED_FILES,
     streams.stream_daily_revenue: streams_sql.DAILY_TOTALS,
     streams.stream_customer_rfm: streams_sql.CUSTOMER_METRICS,
@@ -171,5 +177,7 @@ def test_query_matches_its_sql_without_a_cross_join(case, outcomes):
         assert_same_rows(outcome.rows, rows)
     if case[1] != "no_sales":
         assert outcome.rows, "the tables give this query nothing to find"
+    elif case[0] is exports.report_full_run:
+        assert Counter(step for step, *_ in outcome.rows) == {"load": 6, "rules": 2, "reports": 7}
     elif not outcome.expected:
         assert outcome.rows == []

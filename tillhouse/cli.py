@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from tillhouse.cluster.session import create_session
 from tillhouse.functions.parsing import DAY_FIRST, ISO, MONTH_FIRST
 from tillhouse.operators import reports, rules, segment_reports
-from tillhouse.plans import exports, mining, warehouse
+from tillhouse.operators.cleaning import LINE_COLUMNS, ROW_NUMBER
+from tillhouse.plans import channels, exports, mining, warehouse
 from tillhouse.plans.exports import CHART_DATASETS, SERVICE_DATASETS, ReportData
-from tillhouse.plans.full_run import WAREHOUSE_FOLDER, RunSettings, failed_reports, run_all
+from tillhouse.plans.full_run import RUN_REPORT, WAREHOUSE_FOLDER, RunSettings, failed_reports, run_all
+from tillhouse.sources.archive import archive_of
 from tillhouse.sources.sales_csv import HEADER_COLUMNS, CsvFormat
 from tillhouse.sources.store import MissingTableError, TableStore
 from tillhouse.sources.tables import local_table
@@ -33,15 +35,26 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> TableStore:
     return TableStore(spark, f"{args.output}/{WAREHOUSE_FOLDER}")
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _csv_format(args: argparse.Namespace) -> CsvFormat:
     layouts = (DAY_FIRST if args.day_first else MONTH_FIRST, ISO)
-    given = {field.name: getattr(args, field.name) for field in fields(RunSettings) if field.name in args}
-    renamed = dict(args.header)
-    headers = {renamed.get(column, name): column for name, column in HEADER_COLUMNS.items()}
-    if len(headers) < len(HEADER_COLUMNS):
+    names = {column: name for name, column in HEADER_COLUMNS.items()} | dict(args.header)
+    headers = {name: column for column, name in names.items()}
+    if len(headers) < len(names):
         raise SystemExit("each column needs a header name of its own")
-    settings = RunSettings(CsvFormat(args.encoding, headers, time_layouts=layouts), **given)
-    return run_all(spark, args.input, args.output, settings)
+    return CsvFormat(args.encoding, headers, time_layouts=layouts, multiline=args.multiline)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    given = {field.name: getattr(args, field.name) for field in fields(RunSettings) if field.name in args}
+    return run_all(spark, args.input, args.output, RunSettings(_csv_format(args), **given))
+
+
+def _status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return _store(spark, args).read(RUN_REPORT).orderBy("step", "measure")
+
+
+def _add_exports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return channels.add_exports(_store(spark, args), archive_of(spark, args.input), _csv_format(args))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -75,10 +88,9 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _header(text: str) -> tuple[str, str]:
     column, _, name = text.partition("=")
-    if column not in HEADER_COLUMNS.values() or not name:
-        raise argparse.ArgumentTypeError(
-            f"expected COLUMN=NAME with one of {', '.join(HEADER_COLUMNS.values())}"
-        )
+    known = [*LINE_COLUMNS, ROW_NUMBER]
+    if column not in known or not name:
+        raise argparse.ArgumentTypeError(f"expected COLUMN=NAME with one of {', '.join(known)}")
     return column, name
 
 
@@ -86,6 +98,21 @@ def _or_all(convert: Callable[[str], object]) -> Callable[[str], object]:
     return lambda text: None if text == "all" else convert(text)
 
 
+def _add_csv_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--input", required=True, help="a CSV file, or a folder of them")
+    command.add_argument("--encoding", default=CsvFormat().encoding)
+    command.add_argument(
+        "--header",
+        type=_header,
+        action="append",
+        default=[],
+        metavar="COLUMN=NAME",
+        help="what the files call a column, such as 'unit_price=Price'; may be repeated",
+    )
+    command.add_argument("--day-first", action="store_true", help="read 3/7/2024 as 3 July")
+    command.add_argument("--multiline", action="store_true", help="quoted values may hold line breaks")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
@@ -99,17 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     defaults = RunSettings()
     run = command("run", _run, "load CSV files, segment, mine, forecast and export")
-    run.add_argument("--input", required=True, help="a CSV file, or a folder of them")
-    run.add_argument("--encoding", default=defaults.csv_format.encoding)
-    run.add_argument(
-        "--header",
-        type=_header,
-        action="append",
-        default=[],
-        metavar="COLUMN=NAME",
-        help="what the files call a column, such as 'unit_price=Price'; may be repeated",
-    )
-    run.add_argument("--day-first", action="store_true", help="read 3/7/2024 as 3 July")
+    _add_csv_options(run)
     run.add_argument("--clusters", type=int, default=defaults.clusters)
     run.add_argument(
         "--cluster-tolerance",
@@ -125,6 +142,8 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--forecast-days", type=int, default=defaults.forecast_days)
     run.add_argument("--seed", type=int, default=defaults.seed)
 
+    command("status", _status, "print how the latest finished run went")
+    _add_csv_options(command("add-exports", _add_exports, "add further CSV files to the stored warehouse"))
     command("report", _report, "print a report").add_argument("name", choices=_DATASETS)
     top = command("top", _top, "print the head of a ranking")
     top.add_argument("ranking", choices=[*_RANKINGS, "rules"])

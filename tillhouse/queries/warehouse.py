@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import forecast, quality, star
-from tillhouse.plans import incremental, mining, warehouse
+from tillhouse.operators import forecast, quality, reports, star
+from tillhouse.plans import channels, incremental, mining, warehouse
 from tillhouse.queries.common import as_doubles, clean_lines, open_store, sales_in
 from tillhouse.sources.tables import read_table
 
@@ -88,3 +88,22 @@ def refresh_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str |
     store.replace(mining.DAILY_REVENUE, forecast.revenue_series(sales_in(spark, data_dir)))
     updates = read_table(spark, data_dir, "invoice_updates")
     return as_doubles(incremental.refresh_daily_revenue(store, clean_lines(spark, data_dir), updates))
+
+
+def revenue_by_country_after_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int | None = 20
+) -> DataFrame:
+    """Store the sales and their dimensions, merge the feed into both, and rank the countries from them."""
+    store, sales = open_store(spark, output_dir), clean_lines(spark, data_dir)
+    incremental.store_dimensions(store, sales)
+    incremental.store_sales(store, sales)
+    incremental.apply_updates(store, read_table(spark, data_dir, "invoice_updates"))
+    return as_doubles(reports.revenue_by_country(incremental.updated_sales(store), limit))
+
+
+def merge_sales_channels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the star schema, add the CSV exports to it, and show what each customer bought in both."""
+    store = open_store(spark, output_dir)
+    warehouse.store_star(store, clean_lines(spark, data_dir), channels.HISTORY)
+    channels.add_exports(store, read_table(spark, data_dir, "export_files"))
+    return as_doubles(channels.purchases_by_channel(store))

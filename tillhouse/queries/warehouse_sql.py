@@ -1,6 +1,8 @@
 """The warehouse's tables and updates in DuckDB's SQL."""
 
-from tillhouse.queries.common_sql import IS_SALE, MERGED, SALES
+from tillhouse.queries.common_sql import IS_SALE, MERGED, SALES, half_up
+from tillhouse.queries.ingest_sql import CLEAN_CSV_LINES, VALID_SALES
+from tillhouse.queries.streams_sql import UPDATED_COUNTRY_REVENUE
 
 DATE_DIMENSION = f"""
 WITH {SALES}
@@ -108,3 +110,28 @@ SELECT full_date, was::DOUBLE AS previous_revenue, now::DOUBLE AS daily_revenue,
             WHEN was = now THEN 'same' ELSE 'changed' END AS status
 FROM before FULL JOIN after USING (full_date)
 """
+
+UPDATED_COUNTRY_RANKING = f"""
+WITH countries AS ({UPDATED_COUNTRY_REVENUE})
+SELECT row_number() OVER (ORDER BY revenue DESC, country NULLS LAST)::INT AS rank, country, revenue, orders,
+       {half_up("100 * revenue::DECIMAL(30, 4)", "SELECT max(revenue) FROM countries", 1)} AS pct_of_leader
+FROM countries QUALIFY rank <= 20
+"""
+
+PURCHASES_BY_CHANNEL = f"""
+WITH channels AS (
+    SELECT *, false AS exported FROM ({VALID_SALES})
+    UNION ALL BY NAME
+    SELECT *, true AS exported FROM ({CLEAN_CSV_LINES})
+    WHERE file_name IN (SELECT min(file_name) FROM export_files GROUP BY content)
+),
+placed AS (SELECT *, row_number() OVER (ORDER BY exported, src_order, file_name, record_no) AS place FROM channels)
+SELECT customer_id, row_number() OVER (ORDER BY min(place)) AS customer_key,
+       first(country ORDER BY place) AS country,
+       count(*) FILTER (NOT exported) AS history_lines,
+       sum(if(exported, 0, line_revenue))::DOUBLE AS history_revenue,
+       count(*) FILTER (exported) AS export_lines,
+       sum(if(exported, line_revenue, 0))::DOUBLE AS export_revenue,
+       count(DISTINCT [stock_code]) AS products, max(invoice_date)::DATE AS last_purchase
+FROM placed GROUP BY customer_id
+"""
