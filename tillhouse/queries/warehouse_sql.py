@@ -125,7 +125,9 @@ WITH channels AS (
     SELECT *, true AS exported FROM ({CLEAN_CSV_LINES})
     WHERE file_name IN (SELECT min(file_name) FROM export_files GROUP BY content)
 ),
-placed AS (SELECT *, row_number() OVER (ORDER BY exported, src_order, file_name, record_no) AS place FROM channels)
+placed AS (
+    SELECT *, row_number() OVER (ORDER BY exported, src_order, file_name, record_no) AS place FROM channels
+)
 SELECT customer_id, row_number() OVER (ORDER BY min(place)) AS customer_key,
        first(country ORDER BY place) AS country,
        count(*) FILTER (NOT exported) AS history_lines,
