@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tests.support import HEADER, assert_same_rows, rows_of
+from tests.support import HEADER, assert_same_rows, rows_of, work_of
 from tillhouse.plans import warehouse
 from tillhouse.sources import sales_csv
 from tillhouse.sources.archive import archive_of
@@ -60,3 +60,19 @@ def test_an_unclosed_quote_spoils_only_the_rest_of_its_own_file(store, tmp_path)
     expected = [(20, "a.csv", "MUG,\nRED"), (10, "b.csv", "MUG,\nRED")]
     assert_same_rows(sales.select("row_no", "file_name", "description"), expected)
     assert rows_of(store.read(sales_csv.REJECTED_FILES)) == [("c.csv", ["Row"])]
+
+
+def test_only_the_lines_of_broken_records_are_shuffled(spark, tmp_path):
+    values = ["MUG,\n\nRED" if number % 100 == 0 else "MUG, RED" for number in range(1, 5001)]
+    records = "".join(f'{number},"{value}"\n' for number, value in enumerate(values, 1))
+    (tmp_path / "a.csv").write_text(f"A,B\n{records}")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    csv_format = CsvFormat("UTF-8", {"A": "a", "B": "b"}, multiline=True)
+
+    def read():
+        expected = [("a.csv", number, str(number), value) for number, value in enumerate(values, 1)]
+        assert_same_rows(sales_csv.from_folder(session, str(tmp_path), csv_format).records(), expected)
+
+    assert work_of(session, read).shuffled < 500

@@ -82,14 +82,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, reader: SparkSession | None = None, codec: str | None = None) -> DataFrame:
     """Compute rows once, as a Parquet table, to be read in their own session or by ``reader``.
 
     Unlike a checkpoint it can be read by column, and the planner knows its true size. That makes
-    it the choice for large results and for those that are joined afterwards.
+    it the choice for large results and for those that are joined afterwards. A ``codec`` takes the
+    place of the session's compression.
     """
     folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=codec)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 

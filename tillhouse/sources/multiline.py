@@ -7,12 +7,26 @@ block is followed under both assumptions. One summary row per block then settles
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.cluster.distribution import lookup
+from tillhouse.cluster.grouping import grouped
 from tillhouse.cluster.scratch import stage
 
+# Tasks carry this code with them, so the library need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+#: Whether a raw line holds only spaces, or nothing.
+IS_BLANK = r"ltrim(value) IN ('', '\r')"
 _OPEN_VALUE = r'"[^"]*+(?:""[^"]*+)*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:{_OPEN_VALUE}"|(?!"))[^,]*+,)*+{_OPEN_VALUE}\z'
 _FIELD = rf'(?:{_OPEN_VALUE}"?)?+[^,\n]*+'
@@ -35,67 +49,108 @@ def closed(record: Column) -> Column:
 def whole_records(text: DataFrame) -> DataFrame:
     """Raw lines (``uri``, ``block``, ``file_size``, ``value``) in scan order, joined into records.
 
-    The records have the same columns and order, and belong to the block in which they begin. A quote
-    opens a value only at the start of a field, so a stray one, as in ``7" TIN``, joins nothing. A value
-    that is never closed runs to the end of its file.
+    The records have the same columns, and the block and ``scan_id`` of their first line. ``line_id``
+    counts up by one through those of a block, and is null for a blank one. The text is read once, and
+    only the lines of records that have several are shuffled.
+
+    A quote opens a value only at the start of a field, so a stray one, as in ``7" TIN``, joins nothing.
+    A value that is never closed runs to the end of its file.
     """
-    lines = stage(_followed_both_ways(text))
-    placed = lookup(lines, _settled_blocks(lines), ["uri", "block"], counts="size")
-    head = F.expr("coalesce(if(starts_inside, head_from_inside, head_from_outside), earlier_head)")
-    parts = placed.select(
+    lines = stage(_followed_both_ways(text), codec="zstd")
+    settled = "if(starts_inside, {0}_from_inside, {0}_from_outside)".format
+    placed = lookup(lines, _settled_blocks(lines), ["uri", "block"], counts="size").withColumns(
+        {
+            "line_id": F.expr(f"scan_id - {settled('skipped')}"),
+            "is_part": F.expr(f"{settled('continues')} OR {settled('open')}"),
+        }
+    )
+    head = F.expr("if(line_id < first_id, earlier_head, struct(block, line_id))")
+    parts = placed.where("is_part").select(
         "uri",
         head["block"].alias("block"),
         "file_size",
-        head["scan_id"].alias("head"),
+        head["line_id"].alias("line_id"),
         F.struct("block", "scan_id", "value").alias("part"),
     )
-    return (
-        parts.repartition("uri", "block")
-        .groupBy("uri", "block", "file_size", "head")
-        .agg(F.array_join(F.sort_array(F.collect_list("part"))["value"], "\n").alias("value"))
-        .sortWithinPartitions("uri", "block", "head")
-        .drop("head")
+    record = ["uri", "block", "file_size", "line_id"]
+    joined = grouped(parts, record, F.sort_array(F.collect_list("part")).alias("parts")).selectExpr(
+        *record, "parts[0].scan_id AS scan_id", r"array_join(parts.value, '\n') AS value"
     )
+    single = placed.where("NOT is_part").withColumn("line_id", F.expr(f"if({IS_BLANK}, NULL, line_id)"))
+    return single.select(*joined.columns).union(stage(joined, codec="zstd"))
 
 
 def _followed_both_ways(text: DataFrame) -> DataFrame:
-    """For either start of its block: whether a line leaves a value open, and where its record begins.
+    """For either start of its block: whether a line ``continues`` a value, and leaves one ``open``.
 
-    That place, the record's head, is null if it lies in an earlier block.
+    ``skipped`` counts the block's lines, up to this one, that begin no record. So ``scan_id`` less that
+    count is the same for the lines of a record, and one more for those of the next.
     """
     has_quote = F.col("value").contains('"')
-    lines = text.withColumns(
-        {
-            "scan_id": F.monotonically_increasing_id(),
-            "open_from_outside": has_quote & F.col("value").rlike(_ENDS_IN_QUOTES),
-            "open_from_inside": ~has_quote | F.concat(F.lit('"'), "value").rlike(_ENDS_IN_QUOTES),
-        }
+    lines = text.select(
+        "uri",
+        "block",
+        "file_size",
+        F.col("value").cast("binary"),
+        F.monotonically_increasing_id().alias("scan_id"),
+        F.expr(IS_BLANK).alias("blank"),
+        (has_quote & F.col("value").rlike(_ENDS_IN_QUOTES)).alias("outside"),
+        (~has_quote | F.concat(F.lit('"'), "value").rlike(_ENDS_IN_QUOTES)).alias("inside"),
     )
-    in_block = Window.partitionBy("uri", "block").orderBy("scan_id")
-
-    def head(start: str) -> Column:
-        continues = F.lag(f"open_from_{start}", default=_STARTS[start]).over(in_block)
-        return F.last(F.when(~continues, F.struct("block", "scan_id")), ignorenulls=True).over(in_block)
-
-    return _chained(lines, in_block).withColumns({f"head_from_{start}": head(start) for start in _STARTS})
+    states = "continues_from_{0} boolean, open_from_{0} boolean, skipped_from_{0} bigint".format
+    schema = ", ".join([lines.drop("blank", *_STARTS).schema.toDDL(), *map(states, _STARTS)])
+    return lines.mapInArrow(_follow, schema).withColumn("value", F.col("value").cast("string"))
+
+
+def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Carry both states through the lines as they are read. A window would shuffle and sort the text."""
+    current, carried = None, {}
+    for lines in _cut_at_blocks(batches):
+        if current != (block := (lines["uri"][0].as_py(), lines["block"][0].as_py())):
+            current, carried = block, {start: (is_open, 0) for start, is_open in _STARTS.items()}
+        blank, outside, inside = (lines[name].to_numpy(zero_copy_only=False) for name in ("blank", *_STARTS))
+        # The rule of ``_chained``, with lines as the steps.
+        flipped = np.logical_xor.accumulate(outside & ~inside)
+        last_set = np.maximum.accumulate(np.where(outside == inside, np.arange(len(lines)), -1))
+        followed = lines.drop_columns(["blank", *_STARTS])
+        for start, (was_open, earlier) in carried.items():
+            is_open = np.where(last_set < 0, was_open, (outside ^ flipped)[last_set]) ^ flipped
+            continues = np.append(was_open, is_open[:-1])
+            skipped = earlier + np.cumsum(continues | blank, dtype=np.int64)
+            carried[start] = is_open[-1], skipped[-1]
+            for name, values in (("continues", continues), ("open", is_open), ("skipped", skipped)):
+                followed = followed.append_column(f"{name}_from_{start}", pa.array(values))
+        yield followed
+
+
+def _cut_at_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("uri", "block")))
+        cuts = np.flatnonzero(changes.to_numpy(zero_copy_only=False)) + 1
+        for first, end in pairwise([0, *cuts.tolist(), len(batch)]):
+            yield batch[first:end]
 
 
 def _settled_blocks(lines: DataFrame) -> DataFrame:
-    """Per block: whether it ``starts_inside`` a value, the last head before it, and its ``size``."""
+    """Per block: whether it ``starts_inside`` a value, its ``first_id`` and its ``size``.
+
+    ``earlier_head`` has the block and ``line_id`` of the last record to begin before it.
+    """
     blocks = lines.groupBy("uri", "block").agg(
         F.count("*").alias("size"),
+        F.min("scan_id").alias("first_id"),
         *(F.max_by(f"open_from_{start}", "scan_id").alias(f"open_from_{start}") for start in _STARTS),
-        *(F.max(f"head_from_{start}.scan_id").alias(f"head_from_{start}") for start in _STARTS),
+        *(F.expr(f"max(scan_id - skipped_from_{start}) AS last_from_{start}") for start in _STARTS),
     )
     in_file = Window.partitionBy("uri").orderBy("block")
-    last_head = F.when(F.isnotnull("scan_id"), F.struct("block", "scan_id"))
+    last_head = F.when(F.col("line_id") >= F.col("first_id"), F.struct("block", "line_id"))
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
     earlier_head = F.last(last_head, ignorenulls=True).over(before)
     return (
         _chained(blocks, in_file)
         .withColumn("starts_inside", F.lag("open_from_outside", default=False).over(in_file))
-        .withColumn("scan_id", F.expr("if(starts_inside, head_from_inside, head_from_outside)"))
-        .select("uri", "block", "size", "starts_inside", earlier_head.alias("earlier_head"))
+        .withColumn("line_id", F.expr("if(starts_inside, last_from_inside, last_from_outside)"))
+        .select("uri", "block", "size", "first_id", "starts_inside", earlier_head.alias("earlier_head"))
     )
 
 

@@ -19,7 +19,7 @@ from tillhouse.cluster.scratch import stage
 from tillhouse.functions.literals import is_one_of, text_array
 from tillhouse.functions.parsing import ISO, MONTH_FIRST, TimeLayout, csv_fields, strip_space
 from tillhouse.sources.archive import COMPRESSED, Folder
-from tillhouse.sources.multiline import closed, records_in, whole_records
+from tillhouse.sources.multiline import IS_BLANK, closed, records_in, whole_records
 from tillhouse.sources.tables import arriving_files
 
 # The usual header of an export, and the column that each name stands for.
@@ -53,8 +53,8 @@ class CsvFormat:
     The encoding is ISO-8859-1, UTF-8 or US-ASCII. Only UTF-8 has a byte order mark. In the others
     its three bytes are part of the first header name, as a sign that the encoding is the wrong one.
 
-    With ``multiline``, a line break inside a quoted value is part of the value. That costs two more
-    shuffles, and an unclosed quote then spoils the following lines and not just its own.
+    With ``multiline``, a line break inside a quoted value is part of the value. The lines of such
+    records are shuffled, and an unclosed quote then spoils the following lines and not just its own.
     """
 
     encoding: str = "ISO-8859-1"
@@ -185,12 +185,7 @@ def from_text(text: DataFrame, folder: Folder, csv_format: CsvFormat = CsvFormat
     A task numbers the lines of its own block of a file. One summary row per block then tells
     what the file's header is and how many lines precede the block.
     """
-    scanned = (whole_records(text) if csv_format.multiline else text).selectExpr(
-        "*",
-        "monotonically_increasing_id() AS scan_id",
-        r"if(ltrim(value) IN ('', '\r'), NULL, monotonically_increasing_id()) AS line_id",
-    )
-    lines = stage(scanned if csv_format.multiline else spread(scanned, F.expr(f"scan_id div {_CHUNK_LINES}")))
+    lines = whole_records(text) if csv_format.multiline else _single_lines(text)
     in_file = Window.partitionBy("uri").orderBy("block")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     blocks = (
@@ -232,6 +227,16 @@ def from_text(text: DataFrame, folder: Folder, csv_format: CsvFormat = CsvFormat
     return SalesCsv(headers, numbered.where("record_no > 0"), csv_format)
 
 
+def _single_lines(text: DataFrame) -> DataFrame:
+    """Store the lines, each a record of its own, with the ids that ``whole_records`` would add."""
+    scanned = text.selectExpr(
+        "*",
+        "monotonically_increasing_id() AS scan_id",
+        f"if({IS_BLANK}, NULL, monotonically_increasing_id()) AS line_id",
+    )
+    return stage(spread(scanned, F.expr(f"scan_id div {_CHUNK_LINES}")))
+
+
 def _line(raw: str, csv_format: CsvFormat) -> Column:
     raw = f"binary({raw})"
     return _decoded(f"if(endswith({raw}, X'0D'), substr({raw}, 1, length({raw}) - 1), {raw})", csv_format)
