@@ -75,6 +75,20 @@ def test_gigabytes_of_names_that_compress_well_are_not_broadcast(spark, join):
     assert "Broadcast" in plan_of(join(spark.range(10**6), names.select("id"), ["id"], "left"))
 
 
+@pytest.mark.parametrize(
+    "limit, rows_each, broadcast",
+    [("10k", 50, True), ("10k", 2, False), ("1k", 50, False), ("-1", 50, False)],
+)
+def test_many_rows_stay_in_place_for_a_dimension_somewhat_over_the_limit(spark, limit, rows_each, broadcast):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    members = session.range(1000).selectExpr("id AS key", "repeat('x', 50) AS name", f"{rows_each} AS lines")
+    rows = session.range(1000 * rows_each).selectExpr("id % 1000 AS key")
+    joined = lookup(rows, stage(members), ["key"], counts="lines")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
+    assert joined.count() == 1000 * rows_each
+
+
 @pytest.mark.parametrize(
     "query, scans",
     [(revenue.revenue_by_country, 2), (baskets.build_baskets, 2), (warehouse.star_join, 4)],

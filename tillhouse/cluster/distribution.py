@@ -15,6 +15,11 @@ _SELF_BALANCING_WAVES = 64
 _MOST_SALTED_KEYS = 1000
 # Salts fall on partitions at random, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 16
+# Members with this many rows each are a dimension: copying them costs far less than moving the rows.
+_ROWS_PER_MEMBER = 10
+# A dimension may be this many times the session's broadcast limit, and this share of a heap.
+_DIMENSION_LIMITS = 32
+_DIMENSION_HEAP_SHARE = 1 / 16
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -59,13 +64,17 @@ def lookup(
     sides are shuffled, with each of the commonest keys salted by its share of the rows. ``counts``
     gives those shares: as a table of the key columns followed by a number, or as the name of a column
     of the members, which is not joined. Without it the rows are counted, which takes a pass over them.
+
+    Where ``counts`` shows many rows for each member, the broadcast limit is up to 32 times as high,
+    as far as the memory of the driver and the executors allows.
     """
     if not _looks_small(members):
         # Size estimates after joins and aggregates are far too high; a written table's is not.
         members = stored(members)
     if isinstance(counts, str):
         members, counts = members.drop(counts), members.select(*on, counts)
-    if _looks_small(members) and _is_small(members):
+    is_small = _looks_small(members) and _is_small(members)
+    if is_small or (counts is not None and _is_light_dimension(members, counts)):
         return join_on(rows, F.broadcast(members), on, how)
 
     salts = _salt_count((key_counts(rows, on) if counts is None else counts).toDF(*on, "_count"), on)
@@ -139,6 +148,23 @@ def _is_small(rows: DataFrame) -> bool:
     return (size or 0) <= _broadcast_limit(rows)
 
 
+def _is_light_dimension(members: DataFrame, counts: DataFrame) -> bool:
+    """Whether the members fit every heap with ease, and all their copies are fewer than the counted rows."""
+    spark = members.sparkSession
+    limit = min(_DIMENSION_LIMITS * _broadcast_limit(members), _DIMENSION_HEAP_SHARE * _least_heap(spark))
+    if estimated_bytes(members) > limit:
+        return False
+    measured = members.agg(F.count("*"), F.sum(row_bytes(members.schema)))
+    ((number, size, rows),) = measured.select("*", counts.agg(F.sum(counts.columns[-1])).scalar()).collect()
+    copies = len(spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos())
+    return (size or 0) <= limit and number * max(copies, _ROWS_PER_MEMBER) <= (rows or 0)
+
+
+def _least_heap(spark: SparkSession) -> int:
+    driver, context = spark._jvm.java.lang.Runtime.getRuntime().maxMemory(), spark.sparkContext._jsc.sc()
+    return driver if context.isLocal() else min(driver, context.executorMemory() * 2**20)
+
+
 def _is_constant(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
 
