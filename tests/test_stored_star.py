@@ -1,5 +1,7 @@
 """Every operator answers the same from the stored star schema as from the clean lines."""
 
+import re
+
 import pytest
 
 from tests.support import assert_same_rows, rows_of
@@ -39,3 +41,14 @@ def stored(spark, awkward_dir, tmp_path_factory):
 def test_both_views_of_the_sales_agree(spark, awkward_dir, stored, operator):
     direct = sales_in(spark, awkward_dir)
     assert_same_rows(*together(spark, lambda: rows_of(operator(stored)), lambda: rows_of(operator(direct))))
+
+
+def test_facts_are_shuffled_without_their_calendar_columns(wide_spark, awkward_dir, tmp_path, capsys):
+    store = TableStore(wide_spark, str(tmp_path))
+    warehouse.store_star(store, clean_lines(wide_spark, awkward_dir))
+    flat = warehouse.flat_sales(store)
+    flat.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    facts = [columns for columns in shuffled if "invoice_no" in columns]
+    assert facts and not any("month_name" in columns for columns in facts)
+    assert flat.columns[-5:] == ["day_name", "customer_id", "country", "stock_code", "description"]

@@ -123,10 +123,11 @@ def fact_table(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
 def star_join(fact: DataFrame, dimensions: Sequence[DataFrame], counts: Mapping[str, DataFrame]) -> DataFrame:
     """The facts with the columns of the dimensions, each joined on its first column.
 
-    ``counts`` has the facts per key for those columns that it is known for.
+    ``counts`` has the facts per key for those columns that it is known for. The days are few and have
+    many columns, so they come last, after any join that has to shuffle the facts.
     """
     joined = fact
-    for dimension in dimensions:
+    for dimension in sorted(dimensions, key=lambda members: members.columns[0] == "date_key"):
         key = dimension.columns[0]
         joined = lookup(joined, dimension, [key], counts=counts.get(key))
-    return joined
+    return joined.select(*fact.columns, *(name for members in dimensions for name in members.columns[1:]))
