@@ -31,6 +31,15 @@ def wide_spark(spark):
     return session
 
 
+@pytest.fixture
+def cramped_spark(spark, monkeypatch):
+    """A session with far too few shuffle partitions for its tasks, which have room for 5,000 rows."""
+    monkeypatch.setattr("tillhouse.cluster.grouping.TASK_ROWS", 5000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:

@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tillhouse.cluster.scratch import stage
 from tillhouse.operators.cleaning import valid_sales
 from tillhouse.operators.sales import LineSales
 from tillhouse.sources.tables import SCHEMAS
@@ -123,6 +124,37 @@ def recorded_plans(spark):
 
 def work_of(spark, action):
     """How many rows an action reads from files, and how many it writes to shuffles."""
+    stages = _stages_of(spark, action)
+    return Work(sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages))
+
+
+def busiest_task(spark, action):
+    """The most rows that one task of an action gets from shuffles."""
+    history = spark.sparkContext._jsc.sc().statusStore()
+    stages = [stage for stage in _stages_of(spark, action) if stage.shuffleReadRecords()]
+    lists = [history.taskList(stage.stageId(), stage.attemptId(), stage.numTasks()) for stage in stages]
+    tasks = [listed.apply(index) for listed in lists for index in range(listed.size())]
+    return max(task.taskMetrics().get().shuffleReadMetrics().recordsRead() for task in tasks)
+
+
+def numbered_sales(spark, count, **columns):
+    """Stored sales whose columns are constants, or the given SQL expressions of their number, ``id``."""
+    usual = {
+        "src_order": "id",
+        "invoice_no": "'1'",
+        "stock_code": "'A'",
+        "description": "'MUG'",
+        "quantity": "1",
+        "invoice_date": "timestamp_ntz'2024-01-01'",
+        "unit_price": "CAST(1 AS DECIMAL(18,4))",
+        "customer_id": "1L",
+        "country": "'Spain'",
+    }
+    named = (f"{value} AS {name}" for name, value in (usual | columns).items())
+    return valid_sales(stage(spark.range(0, count, 1, 2).selectExpr(*named)))
+
+
+def _stages_of(spark, action):
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -134,8 +166,7 @@ def work_of(spark, action):
     numbers = {
         stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds
     }
-    stages = [history.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
-    return Work(sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages))
+    return [history.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
 
 
 def rows_of(result):

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.cluster.grouping import grouped
 from tillhouse.cluster.scratch import materialize
 from tillhouse.functions.calendar import (
     MONTH_NAMES,
@@ -126,10 +127,12 @@ def top_products_by_country_month(sales: Sales, limit: int = 10) -> DataFrame:
     lines = sales.lines.select(
         "customer_key", "product_key", month_start("full_date").alias("month"), "quantity", "line_revenue"
     )
-    totals = (
-        sales.with_product(sales.with_customer(lines, "country"), "stock_code")
-        .groupingSets([[*market, "stock_code", "product_key"], market], *market, "stock_code", "product_key")
-        .agg(revenue(), F.sum("quantity").alias("units_sold"), F.grouping_id().alias("rolled_up"))
+    placed = sales.with_product(sales.with_customer(lines, "country"), "stock_code")
+    units = F.sum("quantity").alias("units_sold")
+    sold = grouped(placed, [*market, "stock_code", "product_key"], revenue(), units)
+    markets = sold.groupBy(*market).agg(*(F.sum(name).alias(name) for name in ("revenue", "units_sold")))
+    totals = sold.withColumn("rolled_up", F.lit(0)).unionByName(
+        markets.withColumn("rolled_up", F.lit(1)), allowMissingColumns=True
     )
     # A market's own total is ranked ahead of its products, so one pass yields both.
     leaders = top_n_per_group(totals, market, [F.desc("rolled_up"), *by_revenue("stock_code")], limit + 1)
