@@ -4,7 +4,16 @@ from datetime import date
 
 import pytest
 
-from tests.support import HEADER, assert_same_rows, clean_frame, frame, line, rows_of
+from tests.support import (
+    HEADER,
+    assert_same_rows,
+    busiest_task,
+    clean_frame,
+    frame,
+    line,
+    numbered_sales,
+    rows_of,
+)
 from tillhouse import cli
 from tillhouse.operators.star import DIM_DATE, KEY_COUNTS, PRODUCT
 from tillhouse.plans import channels, warehouse
@@ -56,3 +65,15 @@ def test_a_reloaded_warehouse_takes_the_files_again_on_the_command_line(spark, t
     (tmp_path / "b.csv").write_bytes(FEBRUARY)
     assert cli.main(["add-exports", "--input", str(tmp_path / "b.csv"), "--output", str(tmp_path)]) == 0
     assert_same_rows(channels.purchases_by_channel(TableStore(spark, store.root)), PURCHASES)
+
+
+def test_more_purchases_are_added_up_by_more_tasks_and_not_by_larger_ones(cramped_spark, tmp_path):
+    store = TableStore(cramped_spark, str(tmp_path))
+    sales = numbered_sales(cramped_spark, 100_000, stock_code="string(id % 1000)", customer_id="id div 1000")
+    warehouse.store_star(store, sales, channels.HISTORY)
+    expected = [(str(no), no + 1, "Spain", 1000, 1000, 0, 0, 1000, date(2024, 1, 1)) for no in range(100)]
+
+    def add_up():
+        assert_same_rows(channels.purchases_by_channel(store), expected)
+
+    assert busiest_task(cramped_spark, add_up) < 10_000

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.cluster.concurrency import together
 from tillhouse.cluster.distribution import even_lookup, lookup
+from tillhouse.cluster.grouping import grouped
 from tillhouse.cluster.scratch import scratch_scope, stage
 from tillhouse.operators import star
 from tillhouse.operators.cleaning import clean_records
@@ -80,7 +81,7 @@ def purchases_by_channel(tables: Tables) -> DataFrame:
     facts, totals = tables.read(FACT), (*_PURCHASES, _LAST_PURCHASE)
     if "channel" not in facts.columns:
         facts = facts.withColumn("channel", F.lit(HISTORY))
-    by_product = facts.groupBy("customer_key", "product_key").agg(*map(Total.of_lines, totals))
+    by_product = grouped(facts, ["customer_key", "product_key"], *map(Total.of_lines, totals))
     by_customer = by_product.groupBy("customer_key").agg(
         *map(Total.of_parts, _PURCHASES), F.count("*").alias("products"), _LAST_PURCHASE.of_parts()
     )
