@@ -4,12 +4,23 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import assert_same_rows, basket_lines, rows_of, run_sql, sales_of, work_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    basket_lines,
+    busiest_task,
+    numbered_sales,
+    rows_of,
+    run_sql,
+    sales_of,
+    work_of,
+    write_tables,
+)
 from tillhouse.cluster.scratch import stage
 from tillhouse.operators import affinity
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import shared_baskets
 from tillhouse.operators.large_baskets import Connecting, Strongest
+from tillhouse.operators.sales import LineSales
 from tillhouse.queries import baskets_sql
 from tillhouse.sources.tables import local_table
 
@@ -71,6 +82,19 @@ def test_twice_the_catalogue_in_overlapping_baskets_shuffles_about_twice_the_row
     assert shuffled(2000).shuffled < 2.3 * shuffled(1000).shuffled < 400_000
 
 
+def test_more_baskets_are_paired_by_more_tasks_and_not_by_larger_ones(cramped_spark):
+    item = "string(id % 1000)"
+    sales = numbered_sales(
+        cramped_spark, 100_000, invoice_no="string(id div 2)", stock_code=item, description=item
+    )
+    expected = [(str(number), 1, str(number ^ 1), 100, 1.0, 500.0) for number in range(1000)]
+
+    def pair():
+        assert_same_rows(affinity.bought_together(LineSales(sales)), expected)
+
+    assert busiest_task(cramped_spark, pair) < 10_000
+
+
 @pytest.mark.parametrize("edges_per_block", [3, 10_000])
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, edges_per_block):
     session = spark.newSession()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.cluster.concurrency import together
 from tillhouse.cluster.distribution import lookup
+from tillhouse.cluster.grouping import grouped
 from tillhouse.cluster.scratch import materialize, stage
 from tillhouse.functions.exact import ratio, ratio_above, ratio_at_least, wide
 from tillhouse.operators.baskets import counted_products, invoiced, item_codes, lines_per_item
@@ -41,7 +42,8 @@ def _catalogue(sales: Sales, min_shared: int) -> _Catalogue:
         coded = lookup(
             lines, item_codes(counted, names), ["product_key"], counts=counted.line_counts("product_key")
         )
-        return names, stage(coded.select("invoice_no", "item_id").distinct())
+        bought = grouped(coded, ["invoice_no", "item_id"], F.count("*").alias("lines"))
+        return names, stage(bought.drop("lines"))
 
     (names, contents), baskets = together(
         lines.sparkSession, encode, lines.select("invoice_no").distinct().count

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.cluster.distribution import lookup, shuffle_width
+from tillhouse.cluster.distribution import lookup
+from tillhouse.cluster.grouping import grouped, width_for
 from tillhouse.cluster.scratch import pin, stage
 from tillhouse.operators.large_baskets import Selection, with_large_baskets
 
@@ -23,6 +24,8 @@ TILE_SIZE = 1000
 # An item's key is its id, below a byte with minus the number of times that a partner must recur.
 _ID_BITS = 56
 _MOST_NEEDED = 127
+# So many partners in an array take about the room of one row.
+_PARTNERS_PER_ROW = 8
 
 
 def shared_baskets(
@@ -34,12 +37,14 @@ def shared_baskets(
     them per item; both should already be computed. Every ``freq`` is exact. Of the pairs that meet only
     in baskets of more than ``tile_size`` items, just those are there that the ``selection`` needs.
     """
-    sizes = contents.groupBy("invoice_no").count().where(F.col("count") > tile_size)
-    large, large_count = pin(sizes.withColumn("basket", F.monotonically_increasing_id()))
+    sizes = stage(grouped(contents, ["invoice_no"], F.count("*").alias("count")))
+    is_large = F.col("count") > tile_size
+    large, large_count = pin(sizes.where(is_large).withColumn("basket", F.monotonically_increasing_id()))
+    width = _pairing_width(sizes.where(~is_large))
     # A partner must recur this often in an item's list; once is enough if the list could be too long.
     needs = holders.where(F.col("holders") > tile_size).selectExpr("item_id", "1 AS needed")
     if not large_count:
-        return _ordinary_pairs(contents, needs, holders, min_shared).where(F.col("freq") >= min_shared)
+        return _ordinary_pairs(contents, needs, holders, min_shared, width).where(F.col("freq") >= min_shared)
 
     lengths = large.drop("basket")
     in_large = lookup(contents, large.drop("count"), ["invoice_no"], counts=lengths).groupBy("item_id")
@@ -50,7 +55,7 @@ def shared_baskets(
     needs = needs.union(items.selectExpr("item_id", f"{min_shared} - size(large)"))
     needs = needs.groupBy("item_id").agg(F.min("needed").alias("needed"))
     ordinary = lookup(contents, large.select("invoice_no"), ["invoice_no"], "anti", lengths)
-    pairs = _ordinary_pairs(ordinary, needs, holders, min_shared)
+    pairs = _ordinary_pairs(ordinary, needs, holders, min_shared, width)
     for end in ("low", "high"):
         pairs = lookup(
             pairs, items.selectExpr(f"item_id AS {end}", f"true AS {end}_in"), [end], "left", holders
@@ -60,17 +65,32 @@ def shared_baskets(
     return grown.union(pairs.where("NOT may_grow").drop("may_grow")).where(F.col("freq") >= min_shared)
 
 
-def _ordinary_pairs(contents: DataFrame, needs: DataFrame, holders: DataFrame, min_shared: int) -> DataFrame:
+def _pairing_width(sizes: DataFrame) -> int:
+    """The partitions for the items of baskets of those sizes, together with their arrays of partners."""
+    ((rows,),) = sizes.selectExpr(f"sum(count + count * (count - 1) / 2 / {_PARTNERS_PER_ROW})").collect()
+    return width_for(sizes.sparkSession, rows or 0)
+
+
+def _ordinary_pairs(
+    contents: DataFrame, needs: DataFrame, holders: DataFrame, min_shared: int, width: int
+) -> DataFrame:
     """The count of each pair that recurs as often as its first item needs; by default, ``min_shared``."""
     needed = f"bigint(least(greatest(coalesce(needed, {min_shared}), 1), {_MOST_NEEDED}))"
     keyed = lookup(contents, needs, ["item_id"], "left", holders).selectExpr(
         "invoice_no", f"shiftleft(-{needed}, {_ID_BITS}) + item_id AS key"
     )
-    arrays = _partner_arrays(keyed).withColumn("needed", F.expr(f"int(-shiftright(key, {_ID_BITS}))"))
-    direct = arrays.where("needed = 1").selectExpr("key", "explode(partners) AS partner", "1 AS freq")
+    arrays = _partner_arrays(keyed, width).withColumn("needed", F.expr(f"int(-shiftright(key, {_ID_BITS}))"))
+    # Each portion of the baskets adds up its own pairs, where it lies.
+    direct = (
+        arrays.where("needed = 1")
+        .selectExpr("portion", "key", "explode(partners) AS partner")
+        .groupBy("portion", "key", "partner")
+        .agg(F.count("*").alias("freq"))
+        .repartition(width, "key", "partner")
+    )
     lists = (
         arrays.where("needed > 1")
-        .repartition(shuffle_width(keyed.sparkSession), "key")
+        .repartition(width, "key")
         .groupBy("key", "needed")
         .agg(F.sort_array(F.flatten(F.collect_list("partners"))).alias("partners"))
     )
@@ -80,18 +100,25 @@ def _ordinary_pairs(contents: DataFrame, needs: DataFrame, holders: DataFrame, m
         .where("get(partners, place + needed - 1) = partner")
         .selectExpr("key", "partner", "if(get(partners, place - 1) = partner, 1, needed) AS freq")
     )
+    # A pair has one first item, so it is on one side only, and there in one partition.
+    pairs = DataFrame.union(
+        *(parts.groupBy("key", "partner").agg(F.sum("freq").alias("freq")) for parts in (direct, recurring))
+    )
     ids = f"key & {2**_ID_BITS - 1}, partner & {2**_ID_BITS - 1}"
-    parts = direct.union(recurring).selectExpr(f"least({ids}) AS low", f"greatest({ids}) AS high", "freq")
-    return parts.groupBy("low", "high").agg(F.sum("freq").alias("freq"))
+    return pairs.selectExpr(f"least({ids}) AS low", f"greatest({ids}) AS high", "freq")
+
 
+def _partner_arrays(keyed: DataFrame, width: int) -> DataFrame:
+    """For each ``key`` of a basket, the greater keys as an array of ``partners``.
 
-def _partner_arrays(keyed: DataFrame) -> DataFrame:
-    """For each ``key`` of a basket, the greater keys as an array of ``partners``."""
+    The baskets are dealt to ``width`` partitions, and ``portion`` tells to which.
+    """
     # The width is fixed because the rows multiply afterwards, which adaptive coalescing cannot see.
     baskets = (
-        keyed.repartition(shuffle_width(keyed.sparkSession), "invoice_no")
-        .groupBy("invoice_no")
+        keyed.withColumn("portion", F.pmod(F.hash("invoice_no"), F.lit(width)))
+        .repartitionById(width, "portion")
+        .groupBy("portion", "invoice_no")
         .agg(F.sort_array(F.collect_list("key")).alias("keys"))
     )
-    members = baskets.selectExpr("keys", "posexplode(keys) AS (place, key)")
-    return members.selectExpr("key", "slice(keys, place + 2, size(keys)) AS partners")
+    members = baskets.selectExpr("portion", "keys", "posexplode(keys) AS (place, key)")
+    return members.selectExpr("portion", "key", "slice(keys, place + 2, size(keys)) AS partners")
