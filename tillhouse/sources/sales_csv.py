@@ -188,26 +188,16 @@ def from_text(text: DataFrame, folder: Folder, csv_format: CsvFormat = CsvFormat
     lines = whole_records(text) if csv_format.multiline else _single_lines(text)
     in_file = Window.partitionBy("uri").orderBy("block")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    blocks = (
-        lines.groupBy("uri", "block", "file_size")
-        .agg(
-            F.count("line_id").alias("size"),
-            F.sum(F.octet_length("value") + 1).alias("bytes"),
-            F.min("line_id").alias("first_id"),
-            F.min_by("value", "line_id").alias("first_line"),
-            F.min_by(F.isnull("line_id"), "scan_id").alias("starts_blank"),
-        )
-        .select(
-            "uri",
-            "block",
-            "first_id",
-            "size",
-            (F.sum("size").over(in_file) - F.col("size")).alias("preceding"),
-            (F.sum("size").over(whole_file) - 1).alias("records"),
-            F.first("first_line", ignorenulls=True).over(whole_file).alias("header"),
-            F.first("starts_blank").over(whole_file).alias("starts_blank"),
-            (F.col("file_size") - F.sum("bytes").over(whole_file)).alias("unseen_bytes"),
-        )
+    blocks = _block_summaries(lines).select(
+        "uri",
+        "block",
+        "first_id",
+        "size",
+        (F.sum("size").over(in_file) - F.col("size")).alias("preceding"),
+        (F.sum("size").over(whole_file) - 1).alias("records"),
+        F.first("first_line", ignorenulls=True).over(whole_file).alias("header"),
+        F.first("starts_blank").over(whole_file).alias("starts_blank"),
+        (F.col("file_size") - F.sum("bytes").over(whole_file)).alias("unseen_bytes"),
     )
     if not _is_utf8(csv_format):
         blocks = _with_mark_restored(blocks)
@@ -237,6 +227,23 @@ def _single_lines(text: DataFrame) -> DataFrame:
     return stage(spread(scanned, F.expr(f"scan_id div {_CHUNK_LINES}")))
 
 
+def _block_summaries(lines: DataFrame) -> DataFrame:
+    """Per block: its ``bytes``, and the number (``size``), first id and first of its non-blank lines.
+
+    The text of that line is fetched afterwards. Picking it in the aggregate would make Spark sort all lines.
+    """
+    blocks = lines.groupBy("uri", "block", "file_size").agg(
+        F.count("line_id").alias("size"),
+        F.sum(F.octet_length("value") + 1).alias("bytes"),
+        F.min("line_id").alias("first_id"),
+        F.coalesce(F.min_by("scan_id", "line_id"), F.min("scan_id")).alias("scan_id"),
+        F.min_by(F.isnull("line_id"), "scan_id").alias("starts_blank"),
+        F.count("*").alias("lines"),
+    )
+    texts = lines.select("scan_id", F.when(F.isnotnull("line_id"), F.col("value")).alias("first_line"))
+    return lookup(texts, stage(blocks), ["scan_id"], counts="lines").drop("scan_id")
+
+
 def _line(raw: str, csv_format: CsvFormat) -> Column:
     raw = f"binary({raw})"
     return _decoded(f"if(endswith({raw}, X'0D'), substr({raw}, 1, length({raw}) - 1), {raw})", csv_format)
