@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cluster.distribution import lookup
+from tillhouse.cluster.grouping import grouped
 from tillhouse.cluster.scratch import materialize
 from tillhouse.functions.calendar import month_start, period_label
 from tillhouse.operators.cleaning import LINE_COLUMNS, clean_records, line_revenue
@@ -35,8 +36,8 @@ def cleaning_loss_by_month(lines: DataFrame) -> DataFrame:
 
 def repeated_sale_lines(sales: DataFrame) -> DataFrame:
     """Groups of sales that agree in every column, and the revenue that the extra copies add."""
-    groups = sales.groupBy(*LINE_COLUMNS).agg(
-        F.min("src_order").alias("first_src_order"), F.count("*").alias("copies")
+    groups = grouped(
+        sales, LINE_COLUMNS, F.min("src_order").alias("first_src_order"), F.count("*").alias("copies")
     )
     return groups.where("copies > 1").select(
         "first_src_order",
