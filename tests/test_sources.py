@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.awkward_data import awkward_rows
-from tests.support import HEADER, assert_same_rows, frame, rows_of, write_tables
+from tests.support import HEADER, assert_same_rows, frame, recorded_plans, rows_of, write_tables
 from tillhouse.cluster import files
 from tillhouse.operators import cleaning
 from tillhouse.queries import baskets, ingest
@@ -222,3 +222,16 @@ def test_unreadable_rule_files_give_no_rows_and_are_named(spark, tmp_path, caplo
 def test_a_missing_rule_file_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="Path does not exist"):
         rule_json.read_files(spark, str(tmp_path / "absent.json"))
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, tmp_path):
+    # Made-up files: one has whole blocks of blank lines before its header, and one has nothing else.
+    blank = b"  \n" * 100
+    archive = [("a.csv", blank + f"{HEADER}\n1,A\n\n2,B\n".encode()), ("b.csv", blank)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 100)
+    with recorded_plans(session) as plans:
+        records = ingest.read_sales_csv(session, write_tables(tmp_path, export_files=archive))
+        numbered = records.select("file_name", "record_no", "stock_code")
+        assert_same_rows(numbered, [("a.csv", 1, "A"), ("a.csv", 2, "B")])
+    assert not any("SortAggregate" in plan for plan in plans)
