@@ -46,7 +46,7 @@ def _catalogue(sales: Sales, min_shared: int) -> _Catalogue:
         return names, stage(bought.drop("lines"))
 
     (names, contents), baskets = together(
-        lines.sparkSession, encode, lines.select("invoice_no").distinct().count
+        lines.sparkSession, encode, lambda: grouped(lines, ["invoice_no"], F.count("*")).count()
     )
     counts = stage(contents.groupBy("item_id").agg(F.count("*").alias("holders")))
     return _Catalogue(names, counts, contents, baskets)
