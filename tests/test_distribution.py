@@ -29,6 +29,17 @@ def test_a_lookup_equals_a_null_safe_join(request, session_name, how):
     assert_same_rows(joined, rows_of(expected))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_lookup_in_bounded_tasks_equals_a_null_safe_join(wide_spark, how):
+    rows = wide_spark.range(200).selectExpr("nullif(if(id < 100, 1, id % 9), 3) AS key", "id")
+    members = wide_spark.range(6).selectExpr("nullif(id, 3) AS key", "id * 10 AS value")
+    expected = rows.join(members, rows.key.eqNullSafe(members.key), how).drop(members.key)
+    joined = lookup(rows, members, ["key"], how, task_rows=5)
+    assert joined.columns == expected.columns
+    assert joined.rdd.getNumPartitions() >= 40
+    assert_same_rows(joined, rows_of(expected))
+
+
 def test_identical_rows_of_a_hot_key_are_spread_over_the_tasks(wide_spark):
     rows = wide_spark.range(0, 6000, 1, 60).selectExpr("if(id % 10 = 0, id, 7) AS key")
     members = wide_spark.range(6000).selectExpr("id AS key")

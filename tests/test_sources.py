@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.awkward_data import awkward_rows
-from tests.support import HEADER, assert_same_rows, frame, recorded_plans, rows_of, write_tables
+from tests.support import HEADER, assert_same_rows, busiest_task, frame, recorded_plans, rows_of, write_tables
 from tillhouse.cluster import files
 from tillhouse.operators import cleaning
 from tillhouse.queries import baskets, ingest
@@ -235,3 +235,21 @@ def test_headers_are_found_without_sorting_the_lines(spark, tmp_path):
         numbered = records.select("file_name", "record_no", "stock_code")
         assert_same_rows(numbered, [("a.csv", 1, "A"), ("a.csv", 2, "B")])
     assert not any("SortAggregate" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_without_broadcasts_more_lines_make_no_task_larger(cramped_spark, tmp_path, multiline):
+    # Made-up files: many short ones, and one that holds half of all lines.
+    lengths = {"long.csv": 60_000} | {f"{number}.csv": 1500 for number in range(40)}
+    for name, length in lengths.items():
+        (tmp_path / name).write_text("\n".join(["A", *(f"{name} {n}" for n in range(1, length + 1))]))
+    expected = [(name, n, f"{name} {n}") for name, length in lengths.items() for n in range(1, length + 1)]
+    cramped_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # With a partition for each file, the tasks that only store the lines are smaller than those that join.
+    cramped_spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    csv_format = CsvFormat(header_columns={"A": "a"}, multiline=multiline)
+
+    def read():
+        assert_same_rows(sales_csv.from_folder(cramped_spark, str(tmp_path), csv_format).records(), expected)
+
+    assert busiest_task(cramped_spark, read) < 15_000

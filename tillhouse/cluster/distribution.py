@@ -56,6 +56,7 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     counts: DataFrame | str | None = None,
+    task_rows: int | None = None,
 ) -> DataFrame:
     """Like ``join_on``, for ``rows`` among which a key may be hot.
 
@@ -67,6 +68,9 @@ def lookup(
 
     Where ``counts`` shows many rows for each member, the broadcast limit is up to 32 times as high,
     as far as the memory of the driver and the executors allows.
+
+    With ``task_rows``, a shuffled join has enough tasks to give each about that many of the counted
+    rows. Without it, it has the session's number of partitions.
     """
     if not _looks_small(members):
         # Size estimates after joins and aggregates are far too high; a written table's is not.
@@ -77,11 +81,18 @@ def lookup(
     if is_small or (counts is not None and _is_light_dimension(members, counts)):
         return join_on(rows, F.broadcast(members), on, how)
 
-    salts = _salt_count((key_counts(rows, on) if counts is None else counts).toDF(*on, "_count"), on)
+    counts = (key_counts(rows, on) if counts is None else counts).toDF(*on, "_count")
+    width = shuffle_width(counts.sparkSession)
+    if task_rows is not None:
+        ((total,),) = counts.agg(F.sum("_count")).collect()
+        width = max(width, ceil((total or 0) / task_rows))
+    salts = _salt_count(counts, on, width)
     # The input partition tells identical rows apart, and is the same again in a repeated task.
     content = [field.name for field in rows.schema if is_hashable(field.dataType)]
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *content), salts).cast("int"))
     copies = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if task_rows is not None:
+        return _merge_join(salted, copies, [*on, "_salt"], how, width).drop("_salt")
     return join_on(salted, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
@@ -112,9 +123,21 @@ def with_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str] = ()
     return rows.withColumn("_values", only_row).select(*rows.columns, "_values.*")
 
 
-def _salt_count(counts: DataFrame, on: Sequence[str]) -> Column:
+def _merge_join(rows: DataFrame, members: DataFrame, on: Sequence[str], how: str, width: int) -> DataFrame:
+    """Like ``join_on``, in ``width`` tasks.
+
+    For a null-safe condition Spark would shuffle again. So the keys go into a struct, where nulls match.
+    """
+    left, right = (
+        side.withColumn("_key", F.struct(*on)).drop(*on).repartition(width, "_key")
+        for side in (rows, members)
+    )
+    joined = left.join(right.hint("merge"), "_key", how)
+    return joined.select("*", "_key.*").select(*rows.columns, *joined.drop(*left.columns).columns)
+
+
+def _salt_count(counts: DataFrame, on: Sequence[str], width: int) -> Column:
     """Into how many parts a row's key is split. A hash collision only splits a key needlessly."""
-    width = shuffle_width(counts.sparkSession)
     fingerprint = f"xxhash64({', '.join(on)})"
     # The rollup adds the grand total, under a null key.
     keyed = counts.selectExpr(f"{fingerprint} AS key", "_count")

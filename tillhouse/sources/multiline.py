@@ -18,8 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.cluster import grouping
 from tillhouse.cluster.distribution import lookup
-from tillhouse.cluster.grouping import grouped
 from tillhouse.cluster.scratch import stage
 
 # Tasks carry this code with them, so the library need not be installed on the executors.
@@ -58,7 +58,8 @@ def whole_records(text: DataFrame) -> DataFrame:
     """
     lines = stage(_followed_both_ways(text), codec="zstd")
     settled = "if(starts_inside, {0}_from_inside, {0}_from_outside)".format
-    placed = lookup(lines, _settled_blocks(lines), ["uri", "block"], counts="size").withColumns(
+    blocks = _settled_blocks(lines)
+    placed = lookup(lines, blocks, ["uri", "block"], counts="size", task_rows=grouping.TASK_ROWS).withColumns(
         {
             "line_id": F.expr(f"scan_id - {settled('skipped')}"),
             "is_part": F.expr(f"{settled('continues')} OR {settled('open')}"),
@@ -73,7 +74,7 @@ def whole_records(text: DataFrame) -> DataFrame:
         F.struct("block", "scan_id", "value").alias("part"),
     )
     record = ["uri", "block", "file_size", "line_id"]
-    joined = grouped(parts, record, F.sort_array(F.collect_list("part")).alias("parts")).selectExpr(
+    joined = grouping.grouped(parts, record, F.sort_array(F.collect_list("part")).alias("parts")).selectExpr(
         *record, "parts[0].scan_id AS scan_id", r"array_join(parts.value, '\n') AS value"
     )
     single = placed.where("NOT is_part").withColumn("line_id", F.expr(f"if({IS_BLANK}, NULL, line_id)"))

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.cluster import files
+from tillhouse.cluster import files, grouping
 from tillhouse.cluster.distribution import computed_once, lookup, spread
 from tillhouse.cluster.scratch import stage
 from tillhouse.functions.literals import is_one_of, text_array
@@ -204,8 +204,9 @@ def from_text(text: DataFrame, folder: Folder, csv_format: CsvFormat = CsvFormat
     blocks = _with_positions(blocks.withColumn("header", _line("header", csv_format)), "header", csv_format)
     blocks = stage(folder.named(blocks.drop("header", "starts_blank", "unseen_bytes")))
 
-    places = blocks.drop("records", "size")
-    numbered = lookup(lines, places, ["uri", "block"], counts=blocks.select("uri", "block", "size")).select(
+    places, sizes = blocks.drop("records", "size"), blocks.select("uri", "block", "size")
+    filled = lines.where("line_id IS NOT NULL")
+    numbered = lookup(filled, places, ["uri", "block"], counts=sizes, task_rows=grouping.TASK_ROWS).select(
         "file_name",
         "positions",
         F.expr("preceding + line_id - first_id AS record_no"),
@@ -241,7 +242,8 @@ def _block_summaries(lines: DataFrame) -> DataFrame:
         F.count("*").alias("lines"),
     )
     texts = lines.select("scan_id", F.when(F.isnotnull("line_id"), F.col("value")).alias("first_line"))
-    return lookup(texts, stage(blocks), ["scan_id"], counts="lines").drop("scan_id")
+    fetched = lookup(texts, stage(blocks), ["scan_id"], counts="lines", task_rows=grouping.TASK_ROWS)
+    return fetched.drop("scan_id")
 
 
 def _line(raw: str, csv_format: CsvFormat) -> Column:
