@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, recorded_plans, rows_of, work_of
+from tests.support import assert_same_rows, busiest_task, recorded_plans, rows_of, work_of
 from tillhouse.cluster.distribution import even_lookup, lookup
 from tillhouse.cluster.scratch import materialize, stage
 from tillhouse.operators.ordering import hash_sample, running_totals, top_n, with_ordinal, with_ranks
@@ -40,6 +40,14 @@ def test_a_lookup_in_bounded_tasks_equals_a_null_safe_join(wide_spark, how):
     assert_same_rows(joined, rows_of(expected))
 
 
+@pytest.mark.parametrize(("how", "kept"), [("semi", range(1000)), ("anti", range(1000, 4000))])
+def test_a_filtering_lookup_keeps_to_its_task_size(cramped_spark, how, kept):
+    cramped_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    members = cramped_spark.range(2000).selectExpr("id % 1000 AS id")
+    joined = lookup(cramped_spark.range(4000), members, ["id"], how, task_rows=200)
+    assert busiest_task(cramped_spark, lambda: assert_same_rows(joined, zip(kept))) < 600
+
+
 def test_identical_rows_of_a_hot_key_are_spread_over_the_tasks(wide_spark):
     rows = wide_spark.range(0, 6000, 1, 60).selectExpr("if(id % 10 = 0, id, 7) AS key")
     members = wide_spark.range(6000).selectExpr("id AS key")

@@ -9,7 +9,16 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.awkward_data import awkward_rows
-from tests.support import HEADER, assert_same_rows, busiest_task, frame, recorded_plans, rows_of, write_tables
+from tests.support import (
+    HEADER,
+    assert_same_rows,
+    busiest_task,
+    frame,
+    recorded_plans,
+    rows_of,
+    work_of,
+    write_tables,
+)
 from tillhouse.cluster import files
 from tillhouse.operators import cleaning
 from tillhouse.queries import baskets, ingest
@@ -253,3 +262,20 @@ def test_without_broadcasts_more_lines_make_no_task_larger(cramped_spark, tmp_pa
         assert_same_rows(sales_csv.from_folder(cramped_spark, str(tmp_path), csv_format).records(), expected)
 
     assert busiest_task(cramped_spark, read) < 15_000
+
+
+def test_the_headers_of_many_files_are_fetched_without_moving_the_lines(spark, tmp_path):
+    # Made-up files, in two column orders, and one of blank lines.
+    names, length = [f"{number}.csv" for number in range(200)], 100
+    for name, header in zip(names, ["A,B", "B,A"] * 100):
+        (tmp_path / name).write_text(f" \n{header}\n" + f"{header.lower()}\n" * length)
+    (tmp_path / "blank.csv").write_text(" \n\n")
+    session = spark.newSession()
+    # This leaves room for a number per file, but not for its path.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 500)
+    csv_format, read = CsvFormat(header_columns={"A": "a"}), []
+    work = work_of(session, lambda: read.append(sales_csv.from_folder(session, str(tmp_path), csv_format)))
+    # The lines are dealt out once, to be stored.
+    assert work.shuffled < 1.1 * len(names) * length
+    assert_same_rows(read[0].records(), [(name, n + 1, "a") for name in names for n in range(length)])
+    assert rows_of(read[0].rejected_files()) == [("blank.csv", ["A"])]

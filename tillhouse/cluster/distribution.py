@@ -127,12 +127,20 @@ def _merge_join(rows: DataFrame, members: DataFrame, on: Sequence[str], how: str
     """Like ``join_on``, in ``width`` tasks.
 
     For a null-safe condition Spark would shuffle again. So the keys go into a struct, where nulls match.
+    It would also do so if the two structs differed in type, if only in which of their fields may be null.
     """
+    key_type = rows.select(*on).union(members.select(*on)).schema
     left, right = (
-        side.withColumn("_key", F.struct(*on)).drop(*on).repartition(width, "_key")
+        side.withColumn("_key", F.struct(*on).cast(key_type)).drop(*on).repartition(width, "_key")
         for side in (rows, members)
     )
-    joined = left.join(right.hint("merge"), "_key", how)
+    if how in ("semi", "anti"):
+        # Spark would move a join of these kinds ahead of the repartitioning.
+        keys = right.select("_key").distinct().withColumn("_found", F.lit(True))
+        marked = left.join(keys.hint("merge"), "_key", "left")
+        joined = marked.where(F.isnull("_found") if how == "anti" else "_found").drop("_found")
+    else:
+        joined = left.join(right.hint("merge"), "_key", how)
     return joined.select("*", "_key.*").select(*rows.columns, *joined.drop(*left.columns).columns)
 
 

@@ -232,6 +232,7 @@ def _block_summaries(lines: DataFrame) -> DataFrame:
     """Per block: its ``bytes``, and the number (``size``), first id and first of its non-blank lines.
 
     The text of that line is fetched afterwards. Picking it in the aggregate would make Spark sort all lines.
+    So would a shuffled join, which is why only the ids of the wanted lines are sent to where the lines lie.
     """
     blocks = lines.groupBy("uri", "block", "file_size").agg(
         F.count("line_id").alias("size"),
@@ -239,11 +240,12 @@ def _block_summaries(lines: DataFrame) -> DataFrame:
         F.min("line_id").alias("first_id"),
         F.coalesce(F.min_by("scan_id", "line_id"), F.min("scan_id")).alias("scan_id"),
         F.min_by(F.isnull("line_id"), "scan_id").alias("starts_blank"),
-        F.count("*").alias("lines"),
     )
-    texts = lines.select("scan_id", F.when(F.isnotnull("line_id"), F.col("value")).alias("first_line"))
-    fetched = lookup(texts, stage(blocks), ["scan_id"], counts="lines", task_rows=grouping.TASK_ROWS)
-    return fetched.drop("scan_id")
+    blocks = stage(blocks)
+    texts = lines.where("line_id IS NOT NULL").selectExpr("scan_id", "value AS first_line")
+    wanted = blocks.select("scan_id", "size")
+    fetched = lookup(texts, wanted, ["scan_id"], "semi", counts="size", task_rows=grouping.TASK_ROWS)
+    return blocks.join(fetched, "scan_id", "left").drop("scan_id")
 
 
 def _line(raw: str, csv_format: CsvFormat) -> Column:
